@@ -1,0 +1,197 @@
+"""Encrypting, decrypting, pseudonymising and masking chosen fields of a table.
+
+Fields are dotted paths, so they may be columns or lie inside structs. Each entity has its own key:
+``keys`` is a table with the id column ``on`` and ``encryption_key``, at most one row per id. Keys
+travel as columns and never appear in a query plan.
+"""
+
+import operator
+from collections.abc import Iterable, Sequence
+from enum import Enum
+from functools import reduce
+from typing import Literal
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from placevault.functions import fernet, gcm
+from placevault.functions.digests import fingerprint, sha256_hex
+from placevault.functions.keys import KEY_COLUMN, is_usable_key, prepare_key
+from placevault.operators.dedup import one_per_fingerprint
+from placevault.operators.joins import lookup_join
+from placevault.operators.nested import compute_once, leaf_name, set_fields
+from placevault.operators.sizing import spread
+
+KEY = "_key"
+SECOND_KEY = "_second_key"
+
+
+class TokenFormat(Enum):
+    """How a protected value is stored."""
+
+    FERNET = "fernet"
+    GCM = "gcm"
+
+    def seal(self, text: Column, field: str) -> Column:
+        """The token for ``text`` in ``field``, under the key that :func:`attach_keys` added."""
+        key = F.col(KEY)
+        return gcm.seal(text, key, field) if self is TokenFormat.GCM else fernet.seal(text, key)
+
+    def unseal(self, field: str) -> Column:
+        """The clear text of ``field`` under that key; null if it does not open."""
+        token, key = F.col(field), F.col(KEY)
+        if self is TokenFormat.GCM:
+            return gcm.unseal(token, key, field)
+        return fernet.unseal(token, key)
+
+
+def attach_keys(
+    df: DataFrame, keys: DataFrame, on: str, how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Append each row's prepared key as the column :data:`KEY`. Drop it before any output."""
+    return lookup_join(spread(df), _prepared(keys, on, KEY), [on], how).select(*df.columns, KEY)
+
+
+def attach_two_keys(df: DataFrame, keys: DataFrame, second_keys: DataFrame, on: str) -> DataFrame:
+    """Append :data:`KEY` and :data:`SECOND_KEY`, pairing them first so that ``df`` joins once."""
+    pairs = _prepared(keys, on, KEY).join(_prepared(second_keys, on, SECOND_KEY), on, "full")
+    return lookup_join(spread(df), pairs, [on]).select(*df.columns, KEY, SECOND_KEY)
+
+
+def has_usable_key() -> Column:
+    """Whether :func:`attach_keys` found a usable key for the row."""
+    return F.isnotnull(f"{KEY}.secret")
+
+
+def encrypt_fields(
+    df: DataFrame,
+    keys: DataFrame,
+    on: str,
+    fields: Sequence[str],
+    *,
+    on_missing_key: Literal["raise", "drop", "null"] = "raise",
+    token_format: TokenFormat = TokenFormat.FERNET,
+) -> DataFrame:
+    """Replace each field by a random token under its entity's key. Null stays null.
+
+    A row without a usable key fails the job, is dropped or has its fields set to null, as
+    ``on_missing_key`` says. It is never passed on in clear.
+    """
+    _check_choice("on_missing_key", on_missing_key, "raise", "drop", "null")
+    if on_missing_key == "drop":
+        keyed = attach_keys(df, keys.where(is_usable_key(KEY_COLUMN)), on, "inner")
+    else:
+        keyed = attach_keys(df, keys, on)
+
+    def token(field: str) -> Column:
+        sealed = token_format.seal(F.col(field), field)
+        if on_missing_key != "raise":
+            return sealed
+        return F.when(has_usable_key(), sealed).otherwise(_failure("no usable key", on))
+
+    return set_fields(keyed, {field: token(field) for field in fields}).drop(KEY)
+
+
+def decrypt_fields(
+    df: DataFrame,
+    keys: DataFrame,
+    on: str,
+    fields: Sequence[str],
+    *,
+    on_missing_key: Literal["null", "drop"] = "null",
+    on_error: Literal["raise", "null"] = "raise",
+    count_unopened_as: str | None = None,
+    token_format: TokenFormat = TokenFormat.FERNET,
+) -> DataFrame:
+    """Replace each token by its clear text, after checking its signature. Null stays null.
+
+    Args:
+        on_missing_key: a row whose id is not in ``keys`` gets null fields, or is dropped.
+        on_error: a value that does not open under its stored key fails the job, or becomes null.
+        count_unopened_as: a column to add that counts the row's values which did not open.
+    """
+    _check_choice("on_missing_key", on_missing_key, "null", "drop")
+    _check_choice("on_error", on_error, "raise", "null")
+    keyed = attach_keys(df, keys, on, "inner" if on_missing_key == "drop" else "left")
+    clear = {field: f"_clear_{position}" for position, field in enumerate(fields)}
+    opened = compute_once(keyed, {clear[field]: token_format.unseal(field) for field in fields})
+
+    unopened = {field: F.isnotnull(field) & F.isnull(clear[field]) for field in fields}
+    values = {field: F.col(clear[field]) for field in fields}
+    if on_error == "raise":
+        for field in fields:
+            failure = _failure(f"{field} does not open", on)
+            values[field] = F.when(unopened[field] & F.isnotnull(KEY), failure).otherwise(
+                values[field]
+            )
+    if count_unopened_as:
+        values[count_unopened_as] = count_true(unopened.values())
+    return set_fields(opened, values).drop(KEY, *clear.values())
+
+
+def dedup_encrypted(
+    df: DataFrame,
+    keys: DataFrame,
+    on: str,
+    fields: Sequence[str],
+    token_format: TokenFormat = TokenFormat.FERNET,
+) -> DataFrame:
+    """One row, with ``n_copies``, for each set of rows that differ only in their random tokens.
+
+    Values are compared by their clear text if they open, otherwise as stored. Rows are grouped by
+    a digest that includes the key, so nothing in the shuffle lets a clear value be guessed.
+    """
+
+    def meaning(field: str) -> Column:
+        opened = F.concat(F.lit("clear:"), token_format.unseal(field))
+        return F.coalesce(opened, F.concat(F.lit("stored:"), field))
+
+    keyed = attach_keys(df, keys, on).withColumn("_stored", F.struct(*df.columns))
+    comparable = set_fields(keyed, {field: meaning(field) for field in fields})
+    digest = fingerprint(f"{KEY}.secret", *df.columns)
+    return one_per_fingerprint(comparable.select("_stored.*", digest.alias("_digest")), "_digest")
+
+
+def pseudonymise(
+    df: DataFrame, fields: Sequence[str], *, salt: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Add ``pseudo_<field>`` beside each field, or with ``replace`` put the pseudonym in its place.
+
+    A pseudonym is the hex SHA-256 of the salt followed by the value. Without a secret salt, short
+    values such as house numbers are easy to guess from it.
+    """
+    # The salt is read from a one-row table, because a literal would be printed in query plans.
+    salts = [] if salt is None else [df.sparkSession.createDataFrame(pa.table({"salt": [salt]}))]
+
+    def target(field: str) -> str:
+        name = leaf_name(field)
+        return field if replace else f"{field.removesuffix(name)}pseudo_{name}"
+
+    def pseudonym(field: str) -> Column:
+        return sha256_hex(F.concat(*(table.scalar() for table in salts), field))
+
+    return set_fields(df, {target(field): pseudonym(field) for field in fields})
+
+
+def mask_fields(df: DataFrame, fields: Sequence[str], mask: str = "***") -> DataFrame:
+    """Replace every non-null value of the fields by the same text."""
+    return set_fields(df, {field: F.when(F.isnotnull(field), mask) for field in fields})
+
+
+def count_true(conditions: Iterable[Column]) -> Column:
+    """How many of the conditions hold in a row."""
+    return reduce(operator.add, (condition.cast("int") for condition in conditions))
+
+
+def _prepared(keys: DataFrame, on: str, name: str) -> DataFrame:
+    return keys.select(on, prepare_key(F.col(KEY_COLUMN)).alias(name))
+
+
+def _failure(problem: str, on: str) -> Column:
+    return F.raise_error(F.format_string("%s for %s %s", F.lit(problem), F.lit(on), on))
+
+
+def _check_choice(name: str, value: str, *allowed: str) -> None:
+    if value not in allowed:
+        raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {value!r}")

@@ -1,0 +1,81 @@
+"""What the other operators need to know about size and skew to choose a plan.
+
+The answers only decide how rows are laid out over tasks. They never change a result.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SAMPLE_FRACTION = 0.01
+_MIN_SIGHTINGS = 10
+_MAX_HOT_KEYS = 10_000
+# More pieces than partitions, so that hashing them fills the partitions evenly.
+_PIECES_PER_PARTITION = 8
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys too frequent for one task, by their 64-bit hash, and the pieces each needs."""
+
+    pieces_by_hash: dict[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces_by_hash)
+
+    def include(self, *key: Column | str) -> Column:
+        """Whether a row's key is hot."""
+        return F.xxhash64(*key).isin(list(self.pieces_by_hash))
+
+    def pieces(self, *key: Column | str) -> Column:
+        """Into how many pieces a row's key must be split: 1 unless it is hot."""
+        table = F.create_map(*map(F.lit, chain.from_iterable(self.pieces_by_hash.items())))
+        return F.when(self.include(*key), table[F.xxhash64(*key)]).otherwise(1)
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark would broadcast ``df`` by itself, going by its estimated size."""
+    return _estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that would fill more than half of an average shuffle partition.
+
+    This runs a job over the key columns unless ``df`` is small, so materialise costly input.
+    """
+    if is_small(df):
+        return HotKeys({})
+    sample = df.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
+    commonest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
+    sightings = dict(commonest.collect())
+    per_partition = sightings.pop(None, 0) / _settings(df).numShufflePartitions()
+    return HotKeys(
+        {
+            key_hash: math.ceil(_PIECES_PER_PARTITION * count / per_partition)
+            for key_hash, count in sightings.items()
+            if count >= max(per_partition / 2, _MIN_SIGHTINGS)
+        }
+    )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Share out an input too small to occupy all cores, ahead of costly work on every row.
+
+    An input large enough to be read by all cores is returned as it is, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or _estimated_bytes(df) >= cores * _settings(df).filesOpenCostInBytes():
+        return df
+    return df if len(df.inputFiles()) >= cores else df.repartition(cores)
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _settings(df: DataFrame):
+    return df.sparkSession._jsparkSession.sessionState().conf()

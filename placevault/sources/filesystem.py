@@ -1,0 +1,50 @@
+"""Folder listings and marker files on any file system that Spark can read."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location, under the session's settings."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder is missing."""
+    system, location = locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    system, location = locate(spark, path)
+    system.create(location).close()
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse locations that are equal or nested, since replacing one would destroy the other."""
+    located = (locate(spark, path) for path in paths)
+    folders = sorted(f"{system.makeQualified(path).toString()}/" for system, path in located)
+    for outer, inner in zip(folders, folders[1:]):
+        if inner.startswith(outer):
+            raise ValueError(f"locations must be apart, but {inner} lies within {outer}")

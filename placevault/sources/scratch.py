@@ -1,0 +1,66 @@
+"""Scratch folders on shared storage, for intermediate tables that must survive a lost executor."""
+
+import tempfile
+import uuid
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from placevault.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Scratch:
+    """A new, uniquely named folder under the session's checkpoint folder.
+
+    It is removed at the end of a ``with`` block. Without one it lasts until the application ends,
+    so that DataFrames which read from it can be handed to the caller.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._root = f"{_shared_folder(spark)}/placevault-{uuid.uuid4().hex}"
+        self._system, self._location = filesystem.locate(spark, self._root)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def path(self, name: str) -> str:
+        """A location inside the folder."""
+        return f"{self._root}/{name}"
+
+    def materialise(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and return it as read from a table in this folder.
+
+        Unlike a checkpoint, the table has a known size and lets later steps read single columns.
+        """
+        path = self.path(uuid.uuid4().hex)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        """Remove the folder; DataFrames that read from it stop working."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.close()
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep the result until the application ends."""
+    return Scratch(df.sparkSession).materialise(df)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="placevault-"))
+    return context.getCheckpointDir()
