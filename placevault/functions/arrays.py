@@ -39,3 +39,17 @@ def fan_out(*arrays: ColumnOrName) -> Column:
     """How many rows exploding all the lists would give, if a list without entries gives one."""
     sizes = (F.greatest(length(array), F.lit(1)).cast("bigint") for array in arrays)
     return reduce(operator.mul, sizes)
+
+
+def covered_length(intervals: ColumnOrName) -> Column:
+    """How much a list of integer ``(start, stop)`` structs covers, counting overlaps once."""
+
+    def progress(covered: Column, reached: Column) -> Column:
+        return F.struct(covered.alias("covered"), reached.alias("reached"))
+
+    def extend(so_far: Column, interval: Column) -> Column:
+        start, stop = (F.greatest(interval[end], so_far["reached"]) for end in ("start", "stop"))
+        return progress(so_far["covered"] + stop - start, stop)
+
+    nothing = progress(F.lit(0), F.lit(None).cast("int"))
+    return F.aggregate(F.sort_array(intervals), nothing, extend)["covered"]

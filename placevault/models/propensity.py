@@ -1,11 +1,12 @@
 """Estimating the probability of a yes/no property from categorical traits."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +14,16 @@ from placevault.sources.scratch import Scratch
 
 
 def trait(name: str, value: Column) -> Column:
-    """A categorical value as a text that no other attribute can produce; null is a category too."""
-    return F.concat_ws("=", F.lit(name), value.cast("string"))
+    """A number that stands for one value of one attribute; null is a value too."""
+    return F.xxhash64(F.lit(name), value)
 
 
 @dataclass(frozen=True)
 class PropensityModel:
     """Logistic regression on a set of traits. They are hashed, so no vocabulary is gathered."""
 
-    hasher: HashingTF
-    regression: LogisticRegressionModel | None
+    intercept: float
+    weights: Sequence[float]
 
     @classmethod
     def fit(
@@ -34,38 +35,42 @@ class PropensityModel:
         n_features: int = 2**14,
         prior_spread: float = 0.6,
     ) -> Self:
-        """Learn the 0/1 column ``outcome`` from the list column ``traits``.
+        """Learn the 0/1 column ``outcome`` from ``traits``, a list of results of :func:`trait`.
 
         Equal rows are counted first and the optimiser passes over the weighted counts only.
         ``prior_spread`` is how far a trait is expected to move the log-odds; it keeps rare traits
         from being overrated and loses its effect as the data grows.
         """
-        hasher = HashingTF(
-            inputCol=traits, outputCol="_features", numFeatures=n_features, binary=True
-        )
-        canonical = F.array_sort(F.array_distinct(traits)).alias(traits)
         with Scratch(rows.sparkSession) as scratch:
-            counted = scratch.materialise(rows.groupBy(canonical, outcome).count())
+            examples = rows.groupBy(_as_set(traits).alias("traits"), F.col(outcome).alias("label"))
+            counted = scratch.materialise(examples.count())
             n_rows = counted.agg(F.sum("count")).first()[0]
             if not n_rows:
-                return cls(hasher, None)
+                return cls(0.0, [0.0])
+            hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_features)
             learner = LogisticRegression(
-                featuresCol="_features",
-                labelCol=outcome,
                 weightCol="count",
-                probabilityCol="_probabilities",
-                rawPredictionCol="",
-                predictionCol="",
                 regParam=1 / (prior_spread**2 * n_rows),
                 standardization=False,
                 family="binomial",
                 tol=1e-4,
             )
-            return cls(hasher, learner.fit(hasher.transform(counted)))
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Append the probability of outcome 1; one half if there was nothing to learn from."""
-        if self.regression is None:
-            return rows.withColumn(name, F.lit(0.5))
-        scored = self.regression.transform(self.hasher.transform(rows))
-        return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))
+            fitted = learner.fit(hasher.transform(counted))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
+
+    def probability(self, traits: str) -> Column:
+        """The probability of outcome 1; one half if there was nothing to learn from.
+
+        It is a plain expression, so it also scores streams. ``hash`` finds a trait's weight because
+        it is the function that ``HashingTF`` applies to numbers.
+        """
+        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
+
+        def add_weight(log_odds: Column, one: Column) -> Column:
+            return log_odds + weights[F.pmod(F.hash(one), F.lit(len(self.weights)))]
+
+        return 1 / (1 + F.exp(-F.aggregate(_as_set(traits), F.lit(self.intercept), add_weight)))
+
+
+def _as_set(traits: str) -> Column:
+    return F.sort_array(F.array_distinct(traits))

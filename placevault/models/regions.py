@@ -64,16 +64,17 @@ class RegionModel:
         for grid, verdict in zip(self.grids, verdicts):
             cells = self.cells.where(F.col(_CELL[0]) == grid).withColumnRenamed("region", verdict)
             voted = lookup_join(voted.withColumns(_cell_in(F.lit(grid))), cells, _CELL)
-        prediction = F.coalesce(*verdicts, self._nearest_centre())
-        return voted.select(*points.columns, prediction.alias(name))
+        one_per_region = self.centres.agg(F.collect_list(F.struct("*"))).scalar()
+        prediction = F.coalesce(*verdicts, _nearest(F.col("_centres"))).alias(name)
+        return voted.withColumn("_centres", one_per_region).select(*points.columns, prediction)
 
-    def _nearest_centre(self) -> Column:
-        def by_distance(centre: Column) -> Column:
-            offsets = (F.col(axis) - centre[axis] for axis in ("latitude", "longitude"))
-            return F.struct(F.hypot(*offsets).alias("distance"), centre["region"].alias("region"))
 
-        one_per_region = self.centres.agg(F.collect_list(F.struct("*"))).scalar()
-        return F.array_min(F.transform(one_per_region, by_distance))["region"]
+def _nearest(centres: Column) -> Column:
+    def by_distance(centre: Column) -> Column:
+        offsets = (F.col(axis) - centre[axis] for axis in ("latitude", "longitude"))
+        return F.struct(F.hypot(*offsets).alias("distance"), centre["region"].alias("region"))
+
+    return F.array_min(F.transform(centres, by_distance))["region"]
 
 
 def _cell_in(grid: Column) -> dict[str, Column]:

@@ -7,6 +7,8 @@ from placevault.operators.schema import lower_case_names
 BRAND = "brand"
 PLACE_ID = "placeid"
 PLACE = (BRAND, PLACE_ID)
+# The same columns for grouping and joining. Spark sorts much faster when the first one decides.
+PLACE_KEY = (PLACE_ID, BRAND)
 
 STREET = "address.streetname"
 HOUSE_NUMBER = "address.housenumber"

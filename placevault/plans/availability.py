@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.functions.arrays import distinct_labels
+from placevault.functions.arrays import covered_length, distinct_labels, length
 from placevault.functions.dates import MINUTES_PER_DAY, day_number, day_text, minute_of_day
 from placevault.operators.encoding import add_indicators, indicator_names
 from placevault.operators.intervals import count_covering, merge_intervals
 from placevault.operators.nested import compute_once
 from placevault.places.feeds import Feeds, feeds_with, merge_feeds, read_feeds
 from placevault.places.provinces import read_provinces, with_province
-from placevault.places.schema import BRAND, CLOSURES, HOURS, PARTNERS, PLACE, PLACE_ID, SERVICES
+from placevault.places.schema import (
+    BRAND,
+    CLOSURES,
+    HOURS,
+    PARTNERS,
+    PLACE,
+    PLACE_ID,
+    PLACE_KEY,
+    SERVICES,
+)
 
 MAIN_SERVICES = ("COUNTER", "PICKUP", "DELIVERY")
 
@@ -51,7 +60,7 @@ def service_partner_reach(spark: SparkSession, folder: str) -> DataFrame:
 def closure_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Each place's overlapping or adjoining closures, merged into unbroken closed periods."""
     closures = _closures(_identified_rows(feeds_with(read_feeds(spark, folder), CLOSURES)))
-    return merge_intervals(closures.where(F.isnotnull("stop")), PLACE).select(
+    return merge_intervals(closures.where(F.isnotnull("stop")), PLACE_KEY).select(
         *PLACE,
         day_text("start").alias("closed_from"),
         day_text(F.col("stop") - 1).alias("closed_till"),
@@ -66,24 +75,18 @@ def daily_open_minutes(spark: SparkSession, folder: str) -> DataFrame:
     A shift that closes before it opens runs past midnight and belongs to the day it starts on.
     """
     entries = _dated_hours(_identified_rows(feeds_with(read_feeds(spark, folder), HOURS)))
-    opens, closes = minute_of_day(F.col("opens")), minute_of_day(F.col("closes"))
+    clocked = entries.withColumns({end: minute_of_day(F.col(end)) for end in ("opens", "closes")})
+    opens, closes = F.col("opens"), F.col("closes")
+    stop = F.when(closes < opens, closes + MINUTES_PER_DAY).otherwise(closes)
     is_shift = F.col("isopenfortheday") & opens.isNotNull() & closes.isNotNull()
-    shift = F.when(is_shift, F.struct(opens.alias("opens"), closes.alias("closes")))
-    shifts = entries.select(*PLACE, F.col("date").alias("hours_date"), shift.alias("shift"))
-
-    # Entries that are no shift stay as an interval of nulls, so that their day is reported.
-    day = [*PLACE, "hours_date"]
-    start, end = F.col("shift.opens"), F.col("shift.closes")
-    stop = F.when(end < start, end + MINUTES_PER_DAY).otherwise(end)
-    intervals = shifts.distinct().select(*day, start.alias("start"), stop.alias("stop"))
-    totals = {
-        "open_minutes": F.col("stop") - F.col("start"),
-        "n_shifts": F.when(F.isnotnull("start"), F.col("n_intervals")),
-    }
-    return (
-        merge_intervals(intervals, day)
-        .groupBy(*day)
-        .agg(*(F.zeroifnull(F.sum(n)).cast("int").alias(name) for name, n in totals.items()))
+    shift = F.when(is_shift, F.struct(opens.alias("start"), stop.alias("stop")))
+    # A day has only so many pairs of clock times, which bounds the set however many entries it has.
+    days = clocked.groupBy(*PLACE_KEY, "date").agg(F.collect_set(shift).alias("shifts"))
+    return days.select(
+        *PLACE,
+        F.col("date").alias("hours_date"),
+        covered_length("shifts").alias("open_minutes"),
+        length("shifts").alias("n_shifts"),
     )
 
 
@@ -91,7 +94,7 @@ def open_during_closure(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a place advertises opening hours although it has announced a closure."""
     rows = _identified_rows(feeds_with(read_feeds(spark, folder), HOURS, CLOSURES))
     open_days = _dated_hours(rows).where("isopenfortheday").withColumnRenamed("day", "point")
-    covered = count_covering(open_days, _closures(rows), PLACE).where("n_intervals > 0")
+    covered = count_covering(open_days, _closures(rows), PLACE_KEY).where("n_intervals > 0")
     return covered.select(
         *PLACE, day_text("point").alias("hours_date"), F.col("n_intervals").alias("n_closures")
     )

@@ -40,7 +40,7 @@ def missing_service_model(spark: SparkSession, folder: str) -> DataFrame:
     )
     examples = materialise(examples.withColumn("split", _split("has_pickup")))
     model = PropensityModel.fit(examples.where("split = 'train'"), "traits", "has_pickup")
-    return model.predict(examples, "probability").drop("traits")
+    return examples.withColumn("probability", model.probability("traits")).drop("traits")
 
 
 def _split(target: str) -> Column:

@@ -16,6 +16,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark reads a quoted empty text as null unless another text, here a non-character, stands for null.
+_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST"}
 # A CSV file that may hold quoted line breaks is read by one task, so files are kept short.
 _CSV_ROWS_PER_FILE = 2_000_000
 
@@ -34,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> Da
 
     Without a schema the types are inferred, which turns an id like ``007`` into ``7``.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, recursiveFileLookup=True)
+    reader = spark.read.options(**_CSV_READING, recursiveFileLookup=True)
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)
 
 
