@@ -1,0 +1,155 @@
+"""The command line: one subcommand for each job."""
+
+import logging
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from inspect import getdoc
+
+from pyspark.sql import DataFrame, SparkSession
+
+import placevault
+from placevault.jobs import access, intake, key_lifecycle, publish, refresh
+from placevault.places.feeds import merge_feeds, read_json_feeds
+from placevault.places.provinces import belgian_provinces, province_table
+from placevault.places.schema import BRAND, DELIVERY_LINE
+from placevault.plans.registry import find_queries
+from placevault.sources import files
+from placevault.sources.key_store import KeyStore
+from placevault.streaming.base import read_inbox
+from placevault.streaming.loading import IngestStream, ProtectedStream
+
+_ARGUMENTS = {
+    "feeds": "folder with one JSON-lines file or subfolder per brand",
+    "lines": "Parquet table of delivery lines",
+    "inbox": "folder in which Parquet files of delivery lines arrive",
+    "table": "published table",
+    "output": "where to write the result",
+    "keys": "key store",
+    "new_keys": "key store to create",
+    "quarantine": "where to write the invalid lines",
+    "erasure_log": "table to which the erased ids are appended",
+    "release": "name of this publish; give the same name to resume it",
+    "brand": "brand, in upper case",
+    "name": "name of the query",
+    "folder": "folder of tables, each stored as <name>.parquet",
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, in the current or a new Spark session."""
+    options = vars(_parser().parse_args(argv))
+    job, rows = options.pop("job"), options.pop("rows", None)
+    arguments = [options.pop(name) for name in options.pop("argument_names")]
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("placevault").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("placevault").getOrCreate()
+    if options.get("provinces"):
+        options["provinces"] = province_table(spark.read.parquet(options["provinces"]))
+
+    result = job(spark, *arguments, **options)
+    if rows:
+        result.show(rows, truncate=False)
+
+
+def _resume_publish(spark: SparkSession, feeds: str, output: str, keys: str, release: str) -> None:
+    """Publish the feeds' records brand by brand, skipping the brands that are already done."""
+    publish.publish_resumably(read_json_feeds(spark, feeds), output, KeyStore(spark, keys), release)
+
+
+def _validate(spark: SparkSession, feeds: str, output: str) -> None:
+    """Sort the feeds' records into accepted and quarantined ones."""
+    intake.validate_feeds(read_json_feeds(spark, feeds), output)
+
+
+def _ingest(spark: SparkSession, lines: str, output: str) -> None:
+    """Load valid lines as typed records and quarantine the others."""
+    intake.ingest_lines(spark.read.schema(DELIVERY_LINE).parquet(lines), output)
+
+
+def _republish_brand(spark: SparkSession, lines: str, table: str, brand: str) -> None:
+    """Replace one brand of a table of clear records by its latest lines."""
+    refresh.republish_brand(spark.read.schema(DELIVERY_LINE).parquet(lines), table, brand)
+
+
+def _rotate_keys(spark: SparkSession, table: str, keys: str, output: str, new_keys: str) -> None:
+    """Write a copy of a published table under new keys."""
+    published = files.read_partitioned(spark, table, BRAND)
+    key_lifecycle.rotate_keys(published, KeyStore(spark, keys), KeyStore(spark, new_keys), output)
+
+
+def _erase_keys(spark: SparkSession, feeds: str, keys: str, erasure_log: str) -> None:
+    """Destroy, for good, the keys of all places that are in none of the feeds."""
+    remaining = merge_feeds(read_json_feeds(spark, feeds))
+    key_lifecycle.erase_keys(KeyStore(spark, keys), remaining, erasure_log)
+
+
+def _stream_ingest(spark: SparkSession, inbox: str, output: str, every: str | None) -> None:
+    """Append arriving lines to a table of typed records."""
+    stream = IngestStream(spark, output, belgian_provinces(spark))
+    stream.start(read_inbox(spark, inbox), every).awaitTermination()
+
+
+def _stream_publish(
+    spark: SparkSession, inbox: str, output: str, keys: str, every: str | None
+) -> None:
+    """Append arriving lines to a table of records with encrypted addresses."""
+    stream = ProtectedStream(spark, output, KeyStore(spark, keys))
+    stream.start(read_inbox(spark, inbox), every).awaitTermination()
+
+
+def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> DataFrame:
+    """Run one of the ready-made queries on a folder of tables."""
+    queries = find_queries()
+    if name not in queries:
+        raise SystemExit(f"no query named {name}; choose from {', '.join(sorted(queries))}")
+    result = queries[name](spark, folder)
+    if output is None:
+        return result
+    result.write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="placevault", description=placevault.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, job: Callable, *arguments: str) -> ArgumentParser:
+        summary = getdoc(job).partition("\n")[0]
+        added = commands.add_parser(name, help=summary, description=summary)
+        for argument in arguments:
+            added.add_argument(argument, help=_ARGUMENTS[argument])
+        added.set_defaults(job=job, argument_names=arguments)
+        return added
+
+    from_feeds = ("feeds", "output", "keys")
+    from_lines = ("lines", "output", "keys", "quarantine")
+    classic = command("publish-classic", publish.publish_classic_long_table, *from_feeds)
+    classic.add_argument("--keep-keys", action="store_true", help="keep the stored keys")
+    for publisher in (
+        classic,
+        command("publish-feed-places", publish.publish_feed_places, *from_feeds),
+        command("publish-lossless", publish.publish_lossless_long_table, *from_lines),
+        command("publish-places", publish.publish_places, *from_lines),
+    ):
+        publisher.add_argument("--provinces", help="table of ranges to use instead of Belgium's")
+    command("publish-resumably", _resume_publish, *from_feeds, "release")
+
+    read = command("read", access.read_in_clear, "table", "keys")
+    query = command("query", _query, "name", "folder")
+    query.add_argument("--output", help="new location for the whole result, as Parquet")
+    for viewer in (read, query, command("describe", access.describe_long_table, "table")):
+        viewer.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command("pseudonymise", access.copy_with_pseudonyms, "table", "output")
+
+    command("validate", _validate, "feeds", "output")
+    command("ingest", _ingest, "lines", "output")
+    command("republish-brand", _republish_brand, "lines", "table", "brand")
+    command("rotate-keys", _rotate_keys, "table", "keys", "output", "new_keys")
+    command("erase-keys", _erase_keys, "feeds", "keys", "erasure_log")
+    for stream in (
+        command("stream-ingest", _stream_ingest, "inbox", "output"),
+        command("stream-publish", _stream_publish, "inbox", "output", "keys"),
+    ):
+        stream.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
+    return parser

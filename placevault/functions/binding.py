@@ -1,4 +1,4 @@
-"""Local variables for column expressions."""
+"""Local variables for column expressions, and quoting for those written as SQL."""
 
 from collections.abc import Callable
 
@@ -24,3 +24,8 @@ def let_sql(name: str, value: str, body: str) -> str:
 def quoted(name: str) -> str:
     """A column or field name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,7 +5,7 @@ A token is padded URL-safe base64 of::
     0x80 | time (8 bytes) | IV (16) | AES-128-CBC ciphertext (16 per block) | HMAC-SHA256 (32)
 
 The first half of the key signs and the second half encrypts. Tokens never expire. Every ``key``
-here is the result of :func:`placevault.functions.keys.prepare_key`.
+here is the result of :func:`placevault.functions.keys.key_material`.
 """
 
 from pyspark.sql import Column

@@ -2,7 +2,7 @@
 
 They are shorter than Fernet tokens and bound to the name of their field, so a token copied into
 another field does not open. Every ``key`` here is the result of
-:func:`placevault.functions.keys.prepare_key`.
+:func:`placevault.functions.keys.key_material`.
 """
 
 from pyspark.sql import Column

@@ -12,7 +12,7 @@ _OUTER_PAD = b"\x5c"
 
 
 def padded_keys(key: Column) -> Column:
-    """The key XORed with the inner pad, then with the outer pad: 32 bytes, made once per key."""
+    """The key XORed with the inner pad, then with the outer pad: 32 bytes."""
     words = [
         F.conv(F.hex(F.substring(key, start, 8)), 16, -10).cast("bigint")
         for start in range(1, _KEY_BYTES, 8)

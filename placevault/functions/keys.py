@@ -4,11 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placevault.functions import ColumnOrName, base64, hmac
-from placevault.functions.binding import let
 from placevault.functions.digests import sha256_bytes
 
 KEY_COLUMN = "encryption_key"
-_USABLE_KEY = r"\A[A-Za-z0-9_-]{43}=\z"
+_USABLE_KEY = r"\A[\w-]{43}=\z"
 
 
 def fresh_key() -> Column:
@@ -27,14 +26,11 @@ def is_usable_key(key: ColumnOrName) -> Column:
     return F.rlike(key, F.lit(_USABLE_KEY))
 
 
-def prepare_key(key: Column) -> Column:
-    """Decode a stored key into the struct that the ciphers take.
+def secret_of(key: ColumnOrName) -> Column:
+    """The 32 bytes of a stored key; null if it is unusable."""
+    return F.when(is_usable_key(key), base64.url_decode_unchecked(key))
 
-    ``secret`` is the 32 bytes and ``signing`` the padded HMAC keys of the first 16. Both are null
-    if the key is unusable. Prepare keys before joining them to data, so it is done once per key.
-    """
-
-    def material(secret: Column) -> Column:
-        return F.struct(secret.alias("secret"), hmac.padded_keys(secret).alias("signing"))
 
-    return let(F.when(is_usable_key(key), base64.url_decode(key)), material)
+def key_material(secret: Column) -> Column:
+    """What the ciphers take: the ``secret``, and as ``signing`` the HMAC keys of its first half."""
+    return F.struct(secret.alias("secret"), hmac.padded_keys(secret).alias("signing"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placevault.functions.binding import let_sql, quoted
+from placevault.functions.binding import let_sql, literal, quoted
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -57,7 +57,7 @@ def json_record(column: str, schema: T.StructType) -> Column:
     entry = T.StructType([*schema.fields, T.StructField("_hash", T.LongType())])
     wrapped = f"""concat('{{"entries":[', {text}, ',{{"_hash":', xxhash64({text}), '}}]}}')"""
     wrapper = f"entries ARRAY<{_ddl(entry)}>, damage STRING"
-    quick = f"from_json({wrapped}, {_literal(wrapper)}, {_STRICT_OPTIONS})"
+    quick = f"from_json({wrapped}, {literal(wrapper)}, {_STRICT_OPTIONS})"
 
     record = "get(quick.entries, 0)"
     is_clean = (
@@ -120,7 +120,7 @@ def _scalar_from_variant(value: str, data_type: T.DataType) -> str:
 
 
 def _struct(source: str, fields: dict[str, str]) -> str:
-    members = ", ".join(f"{_literal(name)}, {value}" for name, value in fields.items())
+    members = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
     return f"CASE WHEN {source} IS NOT NULL THEN named_struct({members}) END"
 
 
@@ -131,7 +131,3 @@ def _ddl(data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
         return f"ARRAY<{_ddl(data_type.elementType)}>"
     return data_type.simpleString()
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

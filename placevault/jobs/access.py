@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.functions.text import non_blank
-from placevault.operators.protection import decrypt_fields, pseudonymise
+from placevault.operators.encryption import decrypt_fields
+from placevault.operators.masking import pseudonymise
 from placevault.operators.schema import union_all
 from placevault.places.schema import BRAND, PLACE_ID, PROTECTED, SERVICES
-from placevault.sources import files, filesystem
+from placevault.runtime import filesystem
+from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 
 log = logging.getLogger(__name__)
 
 
-def read_in_clear(spark: SparkSession, table: str, keys: str) -> DataFrame:
+def read_in_clear(
+    spark: SparkSession, table: str, keys: str, *, tokens_repeat: bool = False
+) -> DataFrame:
     """The published rows of the places that have a key, with their real addresses.
 
-    A value that does not open is null and counted in ``n_unopened``. Nothing is written.
+    A value that does not open is null and counted in ``n_unopened``. No clear value is stored.
+    Set ``tokens_repeat`` for a long table from this library, whose rows share their record's tokens.
     """
     return decrypt_fields(
         files.read_partitioned(spark, table, BRAND),
@@ -28,6 +33,7 @@ def read_in_clear(spark: SparkSession, table: str, keys: str) -> DataFrame:
         on_missing_key="drop",
         on_error="null",
         count_unopened_as="n_unopened",
+        tokens_repeat=tokens_repeat,
     )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.jobs.report import JobResult, Report
-from placevault.operators.protection import decrypt_fields, encrypt_fields
+from placevault.jobs.report import JobResult, report
+from placevault.operators.encryption import decrypt_fields, encrypt_fields
 from placevault.sources.catalog import save_table
 
 CUSTOMER_ID = "id"
@@ -17,9 +17,7 @@ def protect_emails(contacts: DataFrame, keys: DataFrame, table_name: str) -> Job
     sealed = encrypt_fields(contacts, keys, CUSTOMER_ID, [EMAIL], on_missing_key="drop")
     saved = save_table(sealed, table_name)
     n_saved = saved.count()
-    report = Report("protect emails")
-    report.add({"rows_written": n_saved, "rows_without_key": n_contacts - n_saved})
-    return report.finish(saved)
+    return report("protect emails", saved, rows_written=n_saved, rows_left_out=n_contacts - n_saved)
 
 
 def reveal_emails(spark: SparkSession, contacts_table: str, keys_table: str) -> DataFrame:

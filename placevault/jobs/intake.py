@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placevault.functions.arrays import has_entries, length
+from placevault.functions.flags import names_of_true
 from placevault.functions.text import is_blank, is_digits
-from placevault.jobs.report import JobResult, Report
+from placevault.jobs.report import JobResult, report
 from placevault.operators.profile import stage_counts
 from placevault.places.deliveries import is_invalid, screen_lines
 from placevault.places.feeds import CLOSURE_NOTES, Feeds, merge_feeds
@@ -25,9 +26,8 @@ from placevault.sources.quarantine import ScreenedTable, write_screened
 def conform_feeds(feeds: Feeds) -> JobResult:
     """Merge the feeds into the record schema and report how many text closures that discards."""
     merged = merge_feeds(feeds, keep_notes=True)
-    report = Report("conform feeds")
-    report.add({"text_closures_discarded": merged.agg(F.sum(length(CLOSURE_NOTES))).first()[0]})
-    return report.finish(merged.drop(CLOSURE_NOTES))
+    n_notes = merged.agg(F.sum(length(CLOSURE_NOTES))).first()[0] or 0
+    return report("conform feeds", merged.drop(CLOSURE_NOTES), text_closures_discarded=n_notes)
 
 
 def validate_feeds(feeds: Feeds, output: str) -> ScreenedTable:
@@ -52,10 +52,10 @@ def quarantine_lines(lines: DataFrame, quarantine: str) -> JobResult:
     )
     counted = stage_counts({"read": lines, "rejected": stored}, [BRAND])
     per_brand = counted.groupBy(BRAND).pivot("stage", ["read", "rejected"]).sum("n_rows").fillna(0)
-    report = Report("quarantine lines")
+    counts = {}
     for brand, n_read, n_rejected in sorted(per_brand.collect()):
-        report.add({f"accepted_{brand}": n_read - n_rejected, f"rejected_{brand}": n_rejected})
-    return report.finish(stored)
+        counts |= {f"accepted_{brand}": n_read - n_rejected, f"rejected_{brand}": n_rejected}
+    return report("quarantine lines", stored, **counts)
 
 
 def _problems() -> Column:
@@ -67,4 +67,4 @@ def _problems() -> Column:
         "bad_position": ~has_position(),
         "text_closures": has_entries(CLOSURE_NOTES),
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    return names_of_true(rules)

@@ -9,33 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placevault.functions import fernet
-from placevault.jobs.report import JobResult, Report
-from placevault.operators.nested import compute_once, set_fields
-from placevault.operators.protection import (
+from placevault.functions.flags import count_true
+from placevault.functions.keys import KEY_COLUMN, is_usable_key
+from placevault.jobs.report import JobResult, report
+from placevault.operators.encryption import (
     KEY,
     SECOND_KEY,
     TokenFormat,
     attach_keys,
     attach_two_keys,
-    count_true,
     encrypt_fields,
     has_usable_key,
 )
+from placevault.operators.nested import compute_once, set_fields
 from placevault.places.schema import BRAND, PLACE_ID, PROTECTED
-from placevault.sources import files, filesystem
+from placevault.runtime import filesystem
+from placevault.runtime.scratch import Scratch
 from placevault.sources.key_store import KeyStore
 from placevault.sources.quarantine import ScreenedTable, write_screened
-from placevault.sources.scratch import Scratch
 
 
-def encrypt_with_existing_keys(records: DataFrame, keys: DataFrame, output: str) -> JobResult:
-    """Store the records whose place has a usable key, encrypted, and report how many have none."""
+def encrypt_with_existing_keys(records: DataFrame, keys: DataFrame) -> JobResult:
+    """Encrypt the records whose place has a usable key, and report how many others are left out."""
     sealed = encrypt_fields(records, keys, PLACE_ID, PROTECTED, on_missing_key="drop")
-    stored = files.write_partitioned(sealed, output, BRAND)
-    n_stored = stored.count()
-    report = Report("encrypt addresses")
-    report.add({"rows_written": n_stored, "rows_without_key": records.count() - n_stored})
-    return report.finish(stored)
+    places = records.groupBy(PLACE_ID).count()
+    without_key = places.join(keys.where(is_usable_key(KEY_COLUMN)), PLACE_ID, "left_anti")
+    n_left_out = without_key.agg(F.sum("count")).first()[0] or 0
+    return report("encrypt addresses", sealed, rows_left_out=n_left_out)
 
 
 def rotate_keys(
@@ -56,13 +56,12 @@ def rotate_keys(
     """
     filesystem.require_apart(published.sparkSession, old_store.path, new_store.path, output)
     on, old_keys = old_store.id_column, old_store.read()
-    if not new_store.exists():
-        new_store.replace(old_keys.join(published.select(on).distinct(), on, "left_anti"))
+    new_store.adopt(old_keys.join(published.select(on).distinct(), on, "left_anti"))
     new_store.ensure(published)
 
     tokens = {field: f"_token_{position}" for position, field in enumerate(fields)}
     resealed = compute_once(
-        attach_two_keys(published, old_keys, new_store.read(), on),
+        attach_two_keys(published, old_keys, new_store.read(), on, fields),
         {
             token: fernet.seal(fernet.unseal(F.col(field), F.col(KEY)), F.col(SECOND_KEY))
             for field, token in tokens.items()
@@ -92,15 +91,19 @@ def erase_keys(store: KeyStore, remaining: DataFrame, erasure_log: str) -> JobRe
     """
     spark, on = store.spark, store.id_column
     filesystem.require_apart(spark, store.path, erasure_log)
-    report = Report("erase keys")
     keys = store.read()
     with Scratch(spark) as scratch:
-        ids = scratch.materialise(remaining.select(on).distinct())
-        erased = keys.select(on, F.current_timestamp().alias("erased_at")).join(ids, on, "anti")
-        counted = report.watch(erased, {"keys_erased": F.count("*")})
-        counted.write.parquet(erasure_log, mode="append")
-        store.replace(keys.join(ids, on, "semi"))
-    return report.finish(spark.read.schema(erased.schema).parquet(erasure_log))
+        erased = scratch.materialise(
+            keys.select(on, F.current_timestamp().alias("erased_at")).join(
+                remaining.select(on).distinct(), on, "left_anti"
+            )
+        )
+        n_erased = erased.count()
+        erased.write.parquet(erasure_log, mode="append")
+        if n_erased:
+            store.replace(keys.where(F.isnotnull(on)).join(erased, on, "left_anti"))
+    log = spark.read.schema(erased.schema).parquet(erasure_log)
+    return report("erase keys", log, keys_erased=n_erased)
 
 
 def migrate_to_gcm(
@@ -111,8 +114,8 @@ def migrate_to_gcm(
     ``status`` is ``migrated`` or ``null`` on the accepted side. Rows with the status ``no_key`` or
     ``failed`` are quarantined with their value as it was stored.
     """
-    token = TokenFormat.GCM.seal(TokenFormat.FERNET.unseal(field), field)
-    converted = compute_once(attach_keys(table, keys, on), {"_token": token})
+    token = TokenFormat.GCM.seal(TokenFormat.FERNET.unseal(F.col(field), field), field)
+    converted = compute_once(attach_keys(table, keys, on, [field]), {"_token": token})
     status = (
         F.when(F.isnull(field), "null")
         .when(~has_usable_key(), "no_key")

@@ -5,38 +5,34 @@ tables hold clear addresses, so they live in scratch folders that are removed wh
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.functions.arrays import fan_out
-from placevault.jobs.report import JobResult, Report
+from placevault.jobs.report import JobResult, report
 from placevault.operators.dedup import latest_per_key
-from placevault.operators.encoding import add_indicators, indicator_names, list_labels
-from placevault.operators.protection import encrypt_fields
+from placevault.operators.encryption import encrypt_fields
 from placevault.operators.ranges import RangeTable
 from placevault.places import long_table
-from placevault.places.deliveries import RECENCY, is_invalid, screen_lines
+from placevault.places.deliveries import RECENCY, identify_lines, is_invalid, screen_lines
 from placevault.places.feeds import Feeds, distinct_records, merge_feeds, read_json_feeds
+from placevault.places.place_table import place_rows
 from placevault.places.provinces import belgian_provinces, with_classic_province, with_province
 from placevault.places.schema import (
     BRAND,
     DELIVERY_LINE,
     HOURS,
-    LATITUDE,
-    LISTS,
-    LONGITUDE,
-    PLACE,
     PLACE_ID,
-    POSTAL_CODE,
+    PLACE_KEY,
     PROTECTED,
     RECORD,
-    SERVICES,
 )
-from placevault.sources import files, filesystem
+from placevault.runtime import filesystem
+from placevault.runtime.scratch import Scratch
+from placevault.runtime.threads import side_by_side
+from placevault.sources import files
 from placevault.sources.key_store import KeyStore
-from placevault.sources.scratch import Scratch
 
 
 def publish_classic_long_table(
@@ -45,7 +41,7 @@ def publish_classic_long_table(
     output: str,
     keys: str,
     *,
-    schemas: dict[str, files.Schema] | None = None,
+    schemas: Mapping[str, files.Schema] | None = None,
     provinces: RangeTable | None = None,
     keep_keys: bool = False,
 ) -> JobResult:
@@ -59,23 +55,44 @@ def publish_classic_long_table(
         provinces: the postal-code ranges; Belgium's by default.
     """
     filesystem.require_apart(spark, source, output, keys)
-    report = Report("classic long table")
-    feeds = read_json_feeds(spark, source, schemas)
-    rows_read = {f"rows_read_{brand}": F.count_if(F.col(BRAND) == brand) for brand in feeds}
-    store = KeyStore(spark, keys)
-
+    feeds, store = read_json_feeds(spark, source, schemas), KeyStore(spark, keys)
     with Scratch(spark) as scratch:
-        records = report.watch(long_table.classic_records(feeds), rows_read)
-        blocks = long_table.classic_blocks(records, scratch)
-        blocks = scratch.materialise(report.watch(blocks, {"rows_merged": F.sum(fan_out(*LISTS))}))
-        services = long_table.fit_services(blocks)
-        if keep_keys:
-            store.ensure(blocks)
-        else:
-            store.renew(blocks)
+        records = scratch.materialise(long_table.classic_records(feeds))
+        blocks = scratch.materialise(long_table.classic_blocks(records, scratch))
+        services, _, rows_read, rows_merged = side_by_side(
+            spark,
+            lambda: long_table.fit_services(blocks),
+            lambda: store.ensure(blocks) if keep_keys else store.renew(blocks),
+            lambda: dict(records.groupBy(BRAND).sum("n_copies").collect()),
+            lambda: long_table.count_rows(blocks),
+        )
         sealed = seal_addresses(blocks.where(F.isnotnull(PLACE_ID)), store)
         located = with_classic_province(sealed, provinces or belgian_provinces(spark))
-        return _write(long_table.classic_rows(located, services), output, report)
+        table = files.write_partitioned(long_table.classic_rows(located, services), output, BRAND)
+    per_feed = {f"rows_read_{brand}": rows_read.get(brand, 0) for brand in feeds}
+    return report(
+        "classic long table", table, **per_feed, rows_merged=rows_merged, rows_written=table.count()
+    )
+
+
+def publish_feed_places(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    keys: str,
+    *,
+    schemas: Mapping[str, files.Schema] | None = None,
+    provinces: RangeTable | None = None,
+) -> JobResult:
+    """Publish the place table from one JSON feed per brand: a row for each distinct record.
+
+    The arguments are those of :func:`publish_classic_long_table`, but existing keys are always
+    kept. A record without an id cannot have a key, so its street and house number become null.
+    """
+    filesystem.require_apart(spark, source, output, keys)
+    with Scratch(spark) as scratch:
+        records = distinct_records(read_json_feeds(spark, source, schemas)).drop(HOURS)
+        return _write_places(scratch.materialise(records), output, keys, provinces)
 
 
 def publish_lossless_long_table(
@@ -97,15 +114,16 @@ def publish_lossless_long_table(
         provinces: the postal-code ranges; Belgium's by default.
     """
     filesystem.require_apart(spark, source, output, keys, quarantine)
-    report = Report("lossless long table")
     store = KeyStore(spark, keys)
     with Scratch(spark) as scratch:
-        records = _load_latest(spark, source, RECORD.names, quarantine, scratch, report)
-        report.add({"keys_added": store.ensure(records)})
+        records, counts = _load_latest(spark, source, RECORD.names, quarantine, scratch)
         blocks = long_table.lossless_blocks(records)
+        services, counts["keys_added"] = side_by_side(
+            spark, lambda: long_table.fit_services(blocks), lambda: store.ensure(records)
+        )
         sealed = with_province(seal_addresses(blocks, store), provinces or belgian_provinces(spark))
-        rows = long_table.lossless_rows(sealed, long_table.fit_services(blocks))
-        return _write(rows, output, report)
+        table = files.write_partitioned(long_table.lossless_rows(sealed, services), output, BRAND)
+    return report("lossless long table", table, **counts, rows_written=table.count())
 
 
 def publish_places(
@@ -117,24 +135,15 @@ def publish_places(
     *,
     provinces: RangeTable | None = None,
 ) -> JobResult:
-    """Publish one row per brand and place from its latest line, without the opening hours.
+    """Publish the place table from deliveries: one row per brand and place, from its latest line.
 
-    The table gains ``postal_code``, ``lat``, ``lon``, ``province`` and a 0/1 column for each
-    service. The arguments are those of :func:`publish_lossless_long_table`.
+    The arguments are those of :func:`publish_lossless_long_table`.
     """
     filesystem.require_apart(spark, source, output, keys, quarantine)
-    report = Report("place table")
-    store = KeyStore(spark, keys)
     fields = [name for name in RECORD.names if name != HOURS]
     with Scratch(spark) as scratch:
-        records = _load_latest(spark, source, fields, quarantine, scratch, report)
-        report.add({"keys_added": store.ensure(records)})
-        places = seal_addresses(records, store).withColumns(
-            {"postal_code": F.col(POSTAL_CODE), "lat": F.col(LATITUDE), "lon": F.col(LONGITUDE)}
-        )
-        places = with_province(places.drop("geocoordinates"), provinces or belgian_provinces(spark))
-        names = indicator_names(list_labels(records, SERVICES), "service")
-        return _write(add_indicators(places, SERVICES, names), output, report)
+        records, counts = _load_latest(spark, source, fields, quarantine, scratch)
+        return _write_places(records, output, keys, provinces, **counts)
 
 
 def publish_resumably(
@@ -154,48 +163,53 @@ def publish_resumably(
         raise ValueError("a release name may only have letters, digits, '_', '.' and '-'")
     spark = store.spark
     filesystem.require_apart(spark, output, store.path)
-    report = Report("resumable publish")
-    report.add({"keys_added": store.ensure(merge_feeds(feeds))})
 
-    for brand, feed in feeds.items():
-        marker = f"{files.partition_folder(output, BRAND, brand)}/_RELEASE-{release}"
-        if filesystem.exists(spark, marker):
-            continue
+    def marker(brand: str) -> str:
+        return f"{files.partition_folder(output, BRAND, brand)}/_RELEASE-{release}"
+
+    pending = {brand: feeds[brand] for brand in feeds if not filesystem.exists(spark, marker(brand))}
+    keys_added = store.ensure(merge_feeds(pending)) if pending else 0
+    for brand, feed in pending.items():
         records = distinct_records({brand: feed}).where(F.isnotnull(PLACE_ID))
-        rows_written = {f"rows_written_{brand}": F.count("*")}
-        sealed = report.watch(seal_addresses(records, store), rows_written)
-        files.write_partition(sealed, output, BRAND, brand)
-        filesystem.touch(spark, marker)
+        files.write_partition(seal_addresses(records, store), output, BRAND, brand)
+        filesystem.touch(spark, marker(brand))
         if on_brand_written:
             on_brand_written(brand)
-    return report.finish(files.read_partitioned(spark, output, BRAND))
+    table = files.read_partitioned(spark, output, BRAND)
+    return report("resumable publish", table, keys_added=keys_added, brands_written=len(pending))
 
 
 def seal_addresses(records: DataFrame, store: KeyStore) -> DataFrame:
-    """Encrypt the protected fields; they become null for a place whose stored key is unusable."""
+    """Encrypt the protected fields; they become null for a place without a usable key."""
     return encrypt_fields(records, store.read(), PLACE_ID, PROTECTED, on_missing_key="null")
 
 
 def _load_latest(
-    spark: SparkSession,
-    source: str,
-    fields: list[str],
-    quarantine: str,
-    scratch: Scratch,
-    report: Report,
-) -> DataFrame:
-    """Parse the lines once: quarantine the invalid ones and return each place's latest record."""
-    lines = screen_lines(spark.read.schema(DELIVERY_LINE).parquet(source), fields)
+    spark: SparkSession, source: str, fields: Sequence[str], quarantine: str, scratch: Scratch
+) -> tuple[DataFrame, dict[str, int]]:
+    """Read the lines once: quarantine the invalid ones and return each place's latest record."""
+    lines = identify_lines(spark.read.schema(DELIVERY_LINE).parquet(source))
     # Every invalid line is a group of its own, so it passes through the same shuffle.
     grouped = lines.withColumn("_invalid_line", F.when(is_invalid(), F.col("line_id")))
-    latest = latest_per_key(grouped, [*PLACE, "_invalid_line"], RECENCY, F.count("*").alias("n"))
-    counts = {"lines_read": F.sum("n"), "lines_rejected": F.count_if(is_invalid())}
-    latest = scratch.materialise(report.watch(latest, counts))
-    rejected = latest.where(is_invalid()).select(*DELIVERY_LINE.names, "reason")
+    n_lines = F.count("*").alias("n_lines")
+    latest = latest_per_key(grouped, [*PLACE_KEY, "_invalid_line"], RECENCY, n_lines)
+    screened = scratch.materialise(screen_lines(latest, fields))
+
+    rejected = screened.where(is_invalid()).select(*DELIVERY_LINE.names, "reason")
     rejected.write.parquet(quarantine, mode="overwrite")
-    return latest.where(~is_invalid()).select(*fields, BRAND)
+    counts = screened.agg(
+        F.zeroifnull(F.sum("n_lines")).alias("lines_read"),
+        F.count_if(is_invalid()).alias("lines_rejected"),
+    )
+    return screened.where(~is_invalid()).select(*fields, BRAND), counts.first().asDict()
 
 
-def _write(rows: DataFrame, output: str, report: Report) -> JobResult:
-    counted = report.watch(rows, {"rows_written": F.count("*")})
-    return report.finish(files.write_partitioned(counted, output, BRAND))
+def _write_places(
+    records: DataFrame, output: str, keys: str, provinces: RangeTable | None, **counts: int
+) -> JobResult:
+    spark = records.sparkSession
+    store = KeyStore(spark, keys)
+    keys_added = store.ensure(records)
+    places = place_rows(records, provinces or belgian_provinces(spark))
+    table = files.write_partitioned(seal_addresses(places, store), output, BRAND)
+    return report("place table", table, **counts, keys_added=keys_added, rows_written=table.count())

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.operators.schema import add_missing, conform, select_fields
-from placevault.places.deliveries import RECENCY, latest_records
+from placevault.places.deliveries import RECENCY, latest_lines, valid_lines
 from placevault.places.feeds import Feeds, distinct_records
-from placevault.places.schema import BRAND, DELIVERY_LINE, PLACE
+from placevault.places.schema import BRAND, DELIVERY_LINE, PLACE_KEY
 from placevault.sources import files
 from placevault.sources.upsert_table import UpsertTable
 
@@ -19,7 +19,7 @@ class CurrentPlaces:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, PLACE)
+        self._table = UpsertTable(spark, path, PLACE_KEY)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -36,18 +36,15 @@ class CurrentPlaces:
         So a late, older line overwrites nothing, and merging a batch again changes nothing.
         """
         recency = F.struct(*RECENCY)
-        stored = (
-            self.read()
-            .groupBy(*PLACE)
-            .agg(
-                F.max(recency).alias("_stored"),
-                F.bool_or(F.col("action") != "inserted").alias("_in_snapshot"),
-            )
+        versions = self._table.read_versions().groupBy(*PLACE_KEY)
+        stored = versions.agg(
+            F.max(recency).alias("_stored"),
+            F.bool_or(F.col("action") != "inserted").alias("_in_snapshot"),
         )
-        compared = latest_records(lines).join(stored, list(PLACE), "left")
+        compared = latest_lines(lines).join(stored, list(PLACE_KEY), "left")
         newer = compared.where(F.isnull("_stored") | (recency > F.col("_stored")))
-        action = F.when(F.col("_in_snapshot"), "updated").otherwise("inserted")
-        self._table.upsert(newer.withColumn("action", action).drop("_stored", "_in_snapshot"))
+        action = F.when(F.col("_in_snapshot"), "updated").otherwise("inserted").alias("action")
+        self._table.upsert(valid_lines(newer.select(BRAND, *RECENCY, action, "payload")))
 
 
 def republish_brand(lines: DataFrame, table: str, brand: str) -> DataFrame:
@@ -57,6 +54,6 @@ def republish_brand(lines: DataFrame, table: str, brand: str) -> DataFrame:
     """
     spark = lines.sparkSession
     schema = files.read_partitioned(spark, table, BRAND).schema
-    records = latest_records(lines.where(F.col(BRAND) == brand))
+    records = valid_lines(latest_lines(lines.where(F.col(BRAND) == brand)))
     files.write_partition(conform(records, schema), table, BRAND, brand)
     return spark.read.schema(schema).parquet(table)

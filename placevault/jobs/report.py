@@ -1,42 +1,25 @@
-"""What a job hands back: the table it wrote and the counts it gathered on the way."""
+"""What a job hands back: its table and the counts that account for its rows.
+
+Counts are taken from stored tables and not from accumulators, which a retried task may add to twice.
+"""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's output, as read back from storage, and its counts."""
+    """A job's output and its counts."""
 
     table: DataFrame
     counts: dict[str, int]
 
 
-class Report:
-    """Gathers the counts of one run of a job."""
-
-    def __init__(self, job: str) -> None:
-        self._job = job
-        self._parts: list[Observation | Mapping[str, int]] = []
-
-    def add(self, counts: Mapping[str, int]) -> None:
-        """Record counts that are already known."""
-        self._parts.append(counts)
-
-    def watch(self, df: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-        """Let the write of the returned DataFrame compute the aggregates, at no extra pass."""
-        observation = Observation()
-        self._parts.append(observation)
-        return df.observe(observation, *(value.alias(name) for name, value in counts.items()))
-
-    def finish(self, table: DataFrame) -> JobResult:
-        """Log the counts and return them. Everything that is watched must have been written."""
-        parts = (part.get if isinstance(part, Observation) else part for part in self._parts)
-        counts = {name: value or 0 for part in parts for name, value in part.items()}
-        log.info("%s: %s", self._job, ", ".join(f"{name}={n}" for name, n in counts.items()))
-        return JobResult(table, counts)
+def report(job: str, table: DataFrame, **counts: int) -> JobResult:
+    """Log the counts of a finished job and return them with its table."""
+    log.info("%s: %s", job, ", ".join(f"{name}={n}" for name, n in counts.items()))
+    return JobResult(table, counts)

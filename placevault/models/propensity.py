@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placevault.sources.scratch import Scratch
+from placevault.runtime.scratch import Scratch
 
 
 def trait(name: str, value: Column) -> Column:

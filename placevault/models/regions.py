@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placevault.functions.geo import cell
 from placevault.operators.joins import lookup_join
-from placevault.sources.scratch import materialise
+from placevault.runtime.scratch import materialise
 
 _CELL = ["_cells_per_degree", "_lat_cell", "_lon_cell"]
 

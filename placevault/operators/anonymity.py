@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placevault.functions.geo import cell
 from placevault.operators.joins import lookup_join
 from placevault.operators.schema import union_all
-from placevault.sources.scratch import materialise
+from placevault.runtime.scratch import materialise
 
 _LEAF = ["_lat_leaf", "_lon_leaf"]
 _CELL = ["level", "lat_cell", "lon_cell"]

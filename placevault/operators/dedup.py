@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placevault.operators.joins import lookup_join
+from placevault.runtime.scratch import Scratch
+
+_LIKENESS = "_likeness"
+
 
 def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """One row per distinct row, nested columns included, with the number of its copies."""
@@ -29,3 +34,19 @@ def latest_per_key(
     row = F.struct(*(column for column in df.columns if column not in keys))
     latest = df.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("_row"), *totals)
     return latest.select(*keys, "_row.*", *latest.columns[len(keys) + 1 :])
+
+
+def split_by_twins(
+    df: DataFrame, likeness: Column, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``likeness`` is null or unique, and those that share it with another row.
+
+    With a cheap hash as the likeness, a costly comparison need only look at the second part. The
+    input is read more than once.
+    """
+    rows = df.withColumn(_LIKENESS, likeness)
+    counts = rows.where(F.isnotnull(_LIKENESS)).groupBy(_LIKENESS).count()
+    shared = scratch.materialise(counts.where("count > 1").select(_LIKENESS))
+    alone = lookup_join(rows, shared, [_LIKENESS], "left_anti")
+    alike = lookup_join(rows, shared, [_LIKENESS], "left_semi")
+    return alone.drop(_LIKENESS), alike.drop(_LIKENESS)

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placevault.operators.sizing import find_hot_keys, is_small
+from placevault.runtime.sizing import find_hot_keys, is_small
 
 _PIECE = "_piece"
 
@@ -16,6 +16,8 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
+    *,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """The same as ``rows.join(lookup, on, how)``, for a lookup with few rows per key.
 
@@ -23,13 +25,16 @@ def lookup_join(
     key, null included, are split into pieces and only those keys' lookup rows are repeated. That
     also covers joins which feed a grouping on the same key, where adaptive execution leaves skew
     alone.
+
+    A row's piece follows from its input partition and, for a finer split, the columns ``split_by``.
+    It is never random, so a retried task routes its rows as before.
     """
     hot = None if is_small(lookup) else find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
 
-    # A whole input partition takes the same piece, so a retried task routes its rows as before.
-    split = rows.withColumn(_PIECE, F.spark_partition_id() % hot.pieces(*on))
+    salt = F.hash(F.spark_partition_id(), *split_by)
+    split = rows.withColumn(_PIECE, F.pmod(salt, hot.pieces(*on)))
     same_types = [F.col(key).try_cast(rows.select(key).schema[0].dataType) for key in on]
     every_piece = F.sequence(F.lit(0), hot.pieces(*same_types) - 1)
     repeated = lookup.withColumn(_PIECE, F.explode(every_piece))

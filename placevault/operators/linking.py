@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placevault.operators.joins import lookup_join
-from placevault.sources.scratch import Scratch, materialise
+from placevault.runtime.scratch import Scratch, materialise
 
 
 def link_groups(df: DataFrame, entity: str, shared: Sequence[Column], name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placevault.functions.arrays import distinct_labels, has_entries
+from placevault.functions.binding import quoted
 
 
 def explode_array(
@@ -60,11 +61,13 @@ def set_fields(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
 
     Sibling fields are left alone and a null struct stays null.
     """
-    columns: dict[str, Column] = {}
-    for path, value in values.items():
-        root, _, rest = path.partition(".")
-        columns[root] = columns.get(root, F.col(root)).withField(rest, value) if rest else value
-    return df.withColumns(columns)
+    return df.withColumns(_edited_columns(values))
+
+
+def columns_with(df: DataFrame, values: Mapping[str, Column]) -> list[Column]:
+    """The columns as :func:`set_fields` would leave them, for use beside the original ones."""
+    columns = {name: F.col(quoted(name)) for name in df.columns} | _edited_columns(values)
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -80,3 +83,11 @@ def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
 def leaf_name(path: str) -> str:
     """The last name of a dotted path."""
     return path.rpartition(".")[2]
+
+
+def _edited_columns(values: Mapping[str, Column]) -> dict[str, Column]:
+    columns: dict[str, Column] = {}
+    for path, value in values.items():
+        root, _, rest = path.partition(".")
+        columns[root] = columns.get(root, F.col(root)).withField(rest, value) if rest else value
+    return columns

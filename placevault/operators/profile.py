@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placevault.functions.binding import quoted
+from placevault.functions.binding import literal, quoted
 from placevault.functions.text import non_blank
 from placevault.operators.schema import find_field, union_sources
 
@@ -28,21 +28,18 @@ def field_coverage(df: DataFrame, expected: T.StructType) -> DataFrame:
     lists without entries and structs of nulls are not null, but empty.
     """
 
-    def coverage(path: str) -> Column:
+    def coverage(path: str) -> str:
         field = find_field(df.schema, path)
         value = ".".join(map(quoted, path.split(".")))
         non_null = f"count({value})" if field else "0L"
         non_empty = f"count_if({_has_content(value, field.dataType)})" if field else "0L"
-        return F.struct(
-            F.lit(path).alias("field"),
-            F.expr(f"{field is not None} AS in_schema"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"{non_null} AS n_non_null"),
-            F.expr(f"{non_empty} AS n_non_empty"),
+        return (
+            f"struct({literal(path)} AS field, {field is not None} AS in_schema,"
+            f" count(*) AS n_rows, {non_null} AS n_non_null, {non_empty} AS n_non_empty)"
         )
 
-    fields = F.array(*map(coverage, _field_paths(expected)))
-    return df.agg(fields.alias("fields")).select(F.inline("fields"))
+    fields = ", ".join(map(coverage, _field_paths(expected)))
+    return df.selectExpr(f"array({fields}) AS fields").select(F.inline("fields"))
 
 
 def frequent_values(df: DataFrame, attributes: Mapping[str, Column], min_percent: int) -> DataFrame:

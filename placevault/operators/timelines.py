@@ -7,8 +7,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placevault.operators.sizing import find_hot_keys
-from placevault.sources.scratch import materialise
+from placevault.runtime.scratch import materialise
+from placevault.runtime.sizing import find_hot_keys
 
 _SLICE = "_slice"
 

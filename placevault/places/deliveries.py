@@ -14,8 +14,8 @@ from placevault.functions.strict_json import allow_repeated_keys, json_record, j
 from placevault.operators.dedup import latest_per_key
 from placevault.operators.nested import compute_once
 from placevault.operators.schema import lower_case_names, select_fields
-from placevault.operators.sizing import spread
-from placevault.places.schema import JSON_RECORD, PLACE, PLACE_ID
+from placevault.places.schema import JSON_RECORD, PLACE_ID, PLACE_KEY
+from placevault.runtime.sizing import spread
 
 RECENCY = ("exported_at", "line_id")
 
@@ -28,7 +28,13 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFr
     allow_repeated_keys(lines.sparkSession)
     schema = JSON_RECORD if fields is None else select_fields(JSON_RECORD, [PLACE_ID, *fields])
     record = json_record("payload", schema).cast(lower_case_names(schema))
-    return compute_once(spread(lines), {"_record": record}).select(*lines.columns, "_record.*")
+    parsed = compute_once(spread(lines.drop(PLACE_ID)), {"_record": record})
+    return parsed.select("*", "_record.*").drop("_record")
+
+
+def identify_lines(lines: DataFrame) -> DataFrame:
+    """Append only ``placeid``, which takes a third of the time of parsing the whole record."""
+    return parse_lines(lines, fields=[])
 
 
 def is_invalid() -> Column:
@@ -49,10 +55,9 @@ def valid_lines(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFr
     return parse_lines(lines, fields).where(~is_invalid()).drop("payload")
 
 
-def latest_records(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Each place's latest valid record, with the ``line_id`` and ``exported_at`` of its line."""
-    records = valid_lines(lines, fields).drop("file_name", "received_at")
-    return latest_per_key(records, PLACE, RECENCY)
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """Each place's latest valid line, with its ``placeid`` but otherwise still unparsed."""
+    return latest_per_key(identify_lines(lines).where(~is_invalid()), PLACE_KEY, RECENCY)
 
 
 def arrival_waves(lines: DataFrame, n_waves: int) -> list[DataFrame]:

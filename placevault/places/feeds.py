@@ -5,6 +5,7 @@ feed has is always told from its schema, never from its name.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import types as T
 
 from placevault.operators.schema import conform, find_field, union_sources
 from placevault.places.schema import BRAND, CLOSURES, RECORD
-from placevault.sources import files, filesystem
+from placevault.runtime import filesystem
+from placevault.runtime.threads import side_by_side
+from placevault.sources import files
 from placevault.sources.tables import read_tables
 
 Feeds = Mapping[str, DataFrame]
@@ -39,10 +42,17 @@ def read_json_feeds(
     brands = {name.partition(".")[0].upper(): name for name in names}
     if not names or len(brands) < len(names):
         raise ValueError(f"{folder} must hold exactly one file or folder per brand")
-    return {
-        brand: files.read_json(spark, f"{folder}/{name}", (schemas or {}).get(brand))
+    reads = (
+        partial(files.read_json, spark, f"{folder}/{name}", (schemas or {}).get(brand))
         for brand, name in brands.items()
-    }
+    )
+    return dict(zip(brands, side_by_side(spark, *reads)))
+
+
+def write_json_feeds(spark: SparkSession, feeds: Feeds, folder: str) -> None:
+    """Export each feed as JSON lines, to a new subfolder named after its brand."""
+    writes = (partial(feed.write.json, f"{folder}/{brand}") for brand, feed in feeds.items())
+    side_by_side(spark, *writes)
 
 
 def has_list(feed: DataFrame, name: str) -> bool:

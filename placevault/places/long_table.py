@@ -26,10 +26,11 @@ from placevault.functions.arrays import (
     has_entries,
     length,
 )
+from placevault.operators.dedup import count_copies, split_by_twins
 from placevault.operators.encoding import Vocabulary
-from placevault.operators.joins import lookup_join
 from placevault.operators.nested import explode_combinations, extract_fields, flatten_structs
-from placevault.places.feeds import Feeds, feeds_with, merge_feeds
+from placevault.operators.schema import union_all
+from placevault.places.feeds import Feeds, feeds_with, has_list, merge_feeds
 from placevault.places.schema import (
     BRAND,
     CLOSURES,
@@ -42,8 +43,9 @@ from placevault.places.schema import (
     RECORD,
     SERVICES,
 )
-from placevault.sources.scratch import Scratch
+from placevault.runtime.scratch import Scratch
 
+_PARENT = "_parent"
 _CLOSURE_FIELDS = ("from", "till")
 _HOURS_FIELDS = ("date", "opens", "closes")
 
@@ -103,30 +105,39 @@ def classic_lists(feeds: Feeds) -> dict[str, Column]:
 
 
 def classic_records(feeds: Feeds) -> DataFrame:
-    """Every row of the feeds with its classic lists, as input for :func:`classic_blocks`."""
-    is_expanded = reduce(operator.or_, (_feed_has(feeds, name) for name in LISTS))
+    """The feeds' records with their classic lists and ``n_copies``, for :func:`classic_blocks`.
+
+    Equal rows count once, except in a feed that has no list to expand.
+    """
+    expanded = {b: feed for b, feed in feeds.items() if any(has_list(feed, n) for n in LISTS)}
+    flat = {brand: feed for brand, feed in feeds.items() if brand not in expanded}
     outside_lists = F.xxhash64(BRAND, *(name for name in RECORD.names if name not in LISTS))
-    parent = F.when(is_expanded, outside_lists)
-    return merge_feeds(feeds).withColumns({**classic_lists(feeds), "_parent": parent})
+    parts = []
+    if expanded:
+        parts.append(count_copies(merge_feeds(expanded)).withColumn(_PARENT, outside_lists))
+    if flat:
+        parts.append(merge_feeds(flat).withColumn("n_copies", F.lit(1)))
+    return union_all(parts).withColumns(classic_lists(feeds))
 
 
 def classic_blocks(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """Blocks in which equal rows count once, except in a feed that has no list to expand.
+    """Blocks that have no row in common, from records that are read more than once.
 
     Two records can only share rows if they are equal outside their lists. Just those few are
     expanded and deduplicated, each row becoming a block of its own. They are found by a hash, whose
     collisions cost time but cannot change the result.
     """
     yields_rows = reduce(operator.and_, map(has_entries, LISTS))
-    kept = scratch.materialise(records).where(yields_rows)
-    parents = kept.select("_parent").dropna().groupBy("_parent").count()
-    shared = scratch.materialise(parents.where("count > 1").drop("count"))
-
-    alone = lookup_join(kept, shared, ["_parent"], "left_anti")
-    overlapping = lookup_join(kept, shared, ["_parent"], "left_semi").distinct()
+    kept = records.where(yields_rows).drop("n_copies")
+    alone, overlapping = split_by_twins(kept, F.col(_PARENT), scratch)
     rows = explode_combinations(overlapping, LISTS).distinct()
     single_rows = rows.withColumns({name: F.array(name) for name in LISTS})
-    return alone.unionByName(single_rows).drop("_parent")
+    return alone.unionByName(single_rows).drop(_PARENT)
+
+
+def count_rows(blocks: DataFrame) -> int:
+    """The number of rows that the blocks stand for."""
+    return blocks.agg(F.sum(fan_out(*LISTS))).first()[0] or 0
 
 
 def fit_services(blocks: DataFrame) -> Vocabulary:

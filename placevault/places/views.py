@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placevault.functions.geo import cell, is_usable_position
+from placevault.operators.encryption import decrypt_fields
+from placevault.operators.masking import mask_fields
 from placevault.operators.nested import set_fields
-from placevault.operators.protection import decrypt_fields, mask_fields
 from placevault.places.schema import BRAND, LATITUDE, LONGITUDE, PLACE_ID, PROTECTED
 
 # Cells of about a kilometre.

@@ -44,6 +44,12 @@ def one_hot(index: str, n_labels: str) -> str:
     return f"CASE WHEN {index} IS NOT NULL THEN {slots} END"
 
 
+def one_hot_text(index: str, n_labels: str) -> str:
+    """The same vector in sparse form, as text."""
+    set_slots = f"if({index} < {n_labels} - 1, '[' || {index} || '],[1.0]', '[],[]')"
+    return f"'(' || ({n_labels} - 1) || ',' || {set_slots} || ')'"
+
+
 HAS_POSITION = """coalesce(
     abs(geocoordinates.latitude) <= 90 AND abs(geocoordinates.longitude) <= 180
     AND (geocoordinates.latitude <> 0 OR geocoordinates.longitude <> 0), false)"""

@@ -10,9 +10,8 @@ from placevault.jobs.refresh import CurrentPlaces, republish_brand
 from placevault.operators.dedup import latest_per_key
 from placevault.operators.joins import lookup_join
 from placevault.operators.nested import leaf_name
-from placevault.operators.sizing import spread
 from placevault.operators.timelines import Running, version_history, with_running
-from placevault.places.deliveries import arrival_waves, is_invalid, parse_lines, valid_lines
+from placevault.places.deliveries import arrival_waves, identify_lines, is_invalid, valid_lines
 from placevault.places.feeds import merge_feeds, read_feeds
 from placevault.places.schema import (
     BRAND,
@@ -23,15 +22,17 @@ from placevault.places.schema import (
     PARTNERS,
     PLACE,
     PLACE_ID,
+    PLACE_KEY,
     POSTAL_CODE,
     PROTECTED,
     SERVICES,
 )
+from placevault.runtime.scratch import Scratch, materialise
+from placevault.runtime.sizing import spread
 from placevault.sources import files
-from placevault.sources.scratch import Scratch, materialise
 from placevault.sources.tables import read_table
 
-_EXPORT = (*PLACE, "exported_at")
+_EXPORT = (*PLACE_KEY, "exported_at")
 
 
 def json_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +104,8 @@ def place_history(spark: SparkSession, folder: str) -> DataFrame:
     tracked = ["commercialname", *PROTECTED, POSTAL_CODE, "isactive"]
     lines = valid_lines(read_table(spark, folder, "delivery_lines"), tracked)
     states = latest_per_key(lines.select(*_EXPORT, "line_id", *tracked), _EXPORT, ["line_id"])
-    return version_history(states, PLACE, "exported_at", [leaf_name(path) for path in tracked])
+    history = version_history(states, PLACE_KEY, "exported_at", list(map(leaf_name, tracked)))
+    return history.select(*PLACE, *history.drop(*PLACE).columns)
 
 
 def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,7 @@ def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     A line is stale if a later export of its place had already been received.
     """
-    lines = parse_lines(read_table(spark, folder, "delivery_lines"), fields=[])
+    lines = identify_lines(read_table(spark, folder, "delivery_lines"))
     arrivals = materialise(lines.groupBy(*_EXPORT, "file_name", "received_at").count())
 
     exports = (
@@ -120,7 +122,7 @@ def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min("received_at").alias("first_in"), F.max("received_at").alias("last_in"))
     )
     overtaken_at = Running("min", F.col("first_in"), over="later")
-    overtaken = with_running(exports, PLACE, "exported_at", {"overtaken_at": overtaken_at})
+    overtaken = with_running(exports, PLACE_KEY, "exported_at", {"overtaken_at": overtaken_at})
     stale = overtaken.where("overtaken_at < last_in").select(*_EXPORT, "overtaken_at")
 
     def n_lines(condition: Column) -> Column:

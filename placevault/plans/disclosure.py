@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from placevault.functions import fernet
 from placevault.functions.digests import fingerprint
+from placevault.functions.flags import names_of_true
 from placevault.functions.text import match_form, non_blank
 from placevault.jobs.customers import CUSTOMER_ID, EMAIL
 from placevault.operators.anonymity import generalise_positions, singling_out
+from placevault.operators.encryption import decrypt_fields
 from placevault.operators.linking import link_groups, with_group_totals
-from placevault.operators.protection import decrypt_fields
 from placevault.operators.schema import union_all
 from placevault.places.feeds import merge_feeds, read_feeds
 from placevault.places.schema import (
@@ -52,8 +53,7 @@ def clear_text_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
         "street_in_name": names_street("commercialname"),
         "street_in_url": names_street("routeurl"),
     }
-    findings = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
-    found = opened.select(*PLACE, F.explode(findings).alias("finding"))
+    found = opened.select(*PLACE, F.explode(names_of_true(tests)).alias("finding"))
     return found.groupBy(*PLACE, "finding").agg(F.count("*").alias("n_rows"))
 
 

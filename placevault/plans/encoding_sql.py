@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`placevault.plans.encoding`."""
 
-from placevault.plans.common_sql import FEEDS, labels, non_blank, one_hot, province
+from placevault.plans.common_sql import FEEDS, labels, non_blank, one_hot, one_hot_text, province
 
 _VOCABULARY = f"""
 vocabulary AS (
@@ -15,6 +15,13 @@ WITH {_VOCABULARY}
 SELECT label, n_rows, rank::DOUBLE AS label_index FROM vocabulary
 """
 
+ENCODING_LEGEND = f"""
+WITH {_VOCABULARY}
+SELECT label AS handoverservices, rank || '.0' AS handoverservices_numeric,
+    {one_hot_text("rank", "n_labels")} AS handoverservices_onehot
+FROM vocabulary
+"""
+
 ENCODED_PUBLISHED_ROWS = f"""
 WITH {_VOCABULARY}
 SELECT placeid, brand, handoverservices, rank::DOUBLE AS handoverservices_numeric,

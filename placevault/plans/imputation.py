@@ -10,7 +10,7 @@ from placevault.places.feeds import distinct_records, feeds_with, merge_feeds, r
 from placevault.places.provinces import read_provinces, with_province
 from placevault.places.schema import BRAND, LATITUDE, LONGITUDE, PARTNERS, PLACE, PLACE_ID, SERVICES
 from placevault.places.views import has_position
-from placevault.sources.scratch import materialise
+from placevault.runtime.scratch import materialise
 
 
 def province_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:

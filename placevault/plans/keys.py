@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from placevault.functions import fernet
 from placevault.functions.digests import sha256_hex
+from placevault.functions.flags import count_true
 from placevault.functions.keys import KEY_COLUMN, is_usable_key
 from placevault.jobs.customers import CUSTOMER_ID, EMAIL
 from placevault.jobs.key_lifecycle import erase_keys, migrate_to_gcm, rotate_keys
-from placevault.operators.nested import leaf_name
-from placevault.operators.protection import (
+from placevault.operators.encryption import (
     KEY,
     SECOND_KEY,
     attach_keys,
     attach_two_keys,
-    count_true,
     decrypt_fields,
 )
+from placevault.operators.nested import compute_once, leaf_name
 from placevault.operators.schema import union_all
 from placevault.places.feeds import merge_feeds, read_feeds
 from placevault.places.schema import BRAND, PLACE, PLACE_ID, PROTECTED, SERVICES, STREET
+from placevault.runtime.scratch import Scratch
 from placevault.sources.key_store import KeyStore
-from placevault.sources.scratch import Scratch
 from placevault.sources.tables import read_table
 
 
@@ -83,7 +83,7 @@ def token_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
         for field in PROTECTED
     )
     return (
-        attach_keys(published, keys, PLACE_ID)
+        attach_keys(published, keys, PLACE_ID, PROTECTED)
         .select(PLACE_ID, F.inline(F.array(*verdicts)))
         .groupBy(PLACE_ID, "field")
         .agg(*(F.count_if(F.col("state") == state).alias(f"n_{state}") for state in fernet.STATES))
@@ -112,8 +112,14 @@ def key_erasure(spark: SparkSession, folder: str) -> DataFrame:
     def n_open(key: str) -> Column:
         return count_true(fernet.state(F.col(field), F.col(key)) == "ok" for field in PROTECTED)
 
-    counts = {"n_rows": F.lit(1), "n_open_before": n_open(KEY), "n_open_after": n_open(SECOND_KEY)}
-    rows = attach_two_keys(published, before, after, PLACE_ID).withColumns(counts)
+    keyed = attach_two_keys(published, before, after, PLACE_ID, PROTECTED)
+    is_unchanged = F.col(KEY).eqNullSafe(F.col(SECOND_KEY))
+    counts = {
+        "n_rows": F.lit(1),
+        "n_open_before": F.col("n_open"),
+        "n_open_after": F.when(is_unchanged, F.col("n_open")).otherwise(n_open(SECOND_KEY)),
+    }
+    rows = compute_once(keyed, {"n_open": n_open(KEY)}).withColumns(counts)
     evidence = union_all(
         [rows.select(PLACE_ID, *counts), _flagged(before, "had_key"), _flagged(after, "has_key")]
     )

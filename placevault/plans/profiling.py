@@ -15,8 +15,9 @@ from placevault.places.schema import (
     PLACE_ID,
     POSTAL_CODE,
 )
+from placevault.runtime.scratch import Scratch
+from placevault.sources import files
 from placevault.sources.catalog import query_views
-from placevault.sources.scratch import materialise
 from placevault.sources.tables import read_table
 
 
@@ -49,7 +50,8 @@ def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
         "approx_positions": F.when(has_both, F.struct(LATITUDE, LONGITUDE)),
     }
     sketches = profile.distinct_sketches(read_table(spark, folder, "sealed_places"), BRAND, values)
-    return profile.distinct_estimates(materialise(sketches), BRAND)
+    stored = files.write_partitioned(sketches, Scratch(spark).path("sketches"), BRAND)
+    return profile.distinct_estimates(stored, BRAND)
 
 
 def approx_fanout_quantiles(

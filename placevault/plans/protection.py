@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from placevault.jobs import access
 from placevault.jobs.customers import CUSTOMER_ID, EMAIL, protect_emails, reveal_emails
 from placevault.jobs.key_lifecycle import encrypt_with_existing_keys
-from placevault.operators.protection import decrypt_fields, dedup_encrypted, encrypt_fields
+from placevault.operators.encryption import (
+    TokenFormat,
+    decrypt_fields,
+    dedup_encrypted,
+    encrypt_fields,
+)
 from placevault.places.feeds import merge_feeds, read_feeds
 from placevault.places.schema import (
     BRAND,
@@ -23,17 +28,18 @@ from placevault.places.schema import (
     STREET,
 )
 from placevault.places.views import brand_scoped_view, masked_view
+from placevault.runtime.scratch import Scratch
+from placevault.runtime.threads import side_by_side
 from placevault.sources import files
 from placevault.sources.catalog import save_table, scratch_database
 from placevault.sources.key_store import KeyStore
-from placevault.sources.scratch import Scratch
 from placevault.sources.tables import read_table
 
 
 def encrypt_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The feed rows whose place has a usable key, with street and house number as Fernet tokens."""
     rows, keys = merge_feeds(read_feeds(spark, folder)), read_table(spark, folder, "place_keys")
-    sealed = encrypt_with_existing_keys(rows, keys, Scratch(spark).path("table")).table
+    sealed = encrypt_with_existing_keys(rows, keys).table
     return _with_token_lengths(sealed).select(
         *PLACE,
         F.col(STREET).alias("street_token"),
@@ -47,20 +53,22 @@ def encrypt_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Prove the protection: encrypt under fresh keys, then decrypt from what was stored alone."""
-    scratch = Scratch(spark)
-    rows = merge_feeds(read_feeds(spark, folder)).select(*PLACE, "address").dropna(subset=PLACE_ID)
-    store = KeyStore(spark, scratch.path("keys"))
-    store.renew(rows)
-    sealed = scratch.materialise(encrypt_fields(rows, store.read(), PLACE_ID, PROTECTED))
-    opened = decrypt_fields(_with_token_lengths(sealed), store.read(), PLACE_ID, PROTECTED)
-    return opened.select(*PLACE, "street_token_length", "house_token_length", *PROTECTED, CITY)
+    return _round_trip(spark, folder, TokenFormat.FERNET)
+
+
+def gcm_address_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The same proof for the shorter AES-256-GCM tokens."""
+    return _round_trip(spark, folder, TokenFormat.GCM)
 
 
 def authorised_read(spark: SparkSession, folder: str) -> DataFrame:
     """The published table as a holder of the key files reads it, with real addresses."""
     table, keys = map(Scratch(spark).path, ("table", "keys"))
-    files.write_partitioned(read_table(spark, folder, "sealed_places"), table, BRAND)
-    KeyStore(spark, keys).replace(read_table(spark, folder, "place_keys"))
+    side_by_side(
+        spark,
+        lambda: files.write_partitioned(read_table(spark, folder, "sealed_places"), table, BRAND),
+        lambda: KeyStore(spark, keys).replace(read_table(spark, folder, "place_keys")),
+    )
     return access.read_in_clear(spark, table, keys).select(
         PLACE_ID,
         BRAND,
@@ -149,6 +157,18 @@ def customer_email_reveal(spark: SparkSession, folder: str) -> DataFrame:
     return revealed.select(CUSTOMER_ID, EMAIL, "customer_pseudo_id", "status")
 
 
+def _round_trip(spark: SparkSession, folder: str, token_format: TokenFormat) -> DataFrame:
+    scratch = Scratch(spark)
+    rows = merge_feeds(read_feeds(spark, folder)).select(*PLACE, "address").dropna(subset=PLACE_ID)
+    store = KeyStore(spark, scratch.path("keys"))
+    store.renew(rows)
+    keys = store.read()
+    sealed = encrypt_fields(rows, keys, PLACE_ID, PROTECTED, token_format=token_format)
+    stored = _with_token_lengths(scratch.materialise(sealed))
+    opened = decrypt_fields(stored, keys, PLACE_ID, PROTECTED, token_format=token_format)
+    return opened.select(*PLACE, "street_token_length", "house_token_length", *PROTECTED, CITY)
+
+
 def _with_token_lengths(sealed: DataFrame) -> DataFrame:
     return sealed.withColumns(
         {"street_token_length": F.length(STREET), "house_token_length": F.length(HOUSE_NUMBER)}

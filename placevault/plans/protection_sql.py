@@ -3,18 +3,23 @@
 from placevault.plans.common_sql import FEEDS, HAS_POSITION
 
 
-def _token_length(text: str) -> str:
-    return f"(4 * ceil((73 + 16 * (strlen({text}) // 16)) / 3))::INTEGER"
+def _round_trip(token_bytes: str) -> str:
+    def token_length(text: str) -> str:
+        return f"(4 * ceil(({token_bytes.format(n=f'strlen({text})')}) / 3))::INTEGER"
 
-
-ROUND_TRIPPED_ADDRESSES = f"""
+    return f"""
 WITH {FEEDS}
-SELECT brand, placeid, {_token_length("address.streetname")} AS street_token_length,
-    {_token_length("address.housenumber")} AS house_token_length,
+SELECT brand, placeid, {token_length("address.streetname")} AS street_token_length,
+    {token_length("address.housenumber")} AS house_token_length,
     address.streetname, address.housenumber, address.cityname
 FROM feed_rows WHERE placeid IS NOT NULL
 """
 
+
+ADDRESSES_THROUGH_FERNET = _round_trip("73 + 16 * ({n} // 16)")
+
+ADDRESSES_THROUGH_GCM = _round_trip("28 + {n}")
+
 MASKED_PLACES = f"""
 WITH {FEEDS}
 SELECT brand, placeid, address IS NOT NULL AS has_address,

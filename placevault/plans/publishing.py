@@ -1,17 +1,25 @@
 """The publish jobs run from end to end, with their output read back by a holder of the keys."""
 
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.functions.keys import KEY_COLUMN, is_usable_key
 from placevault.jobs import access, publish
+from placevault.jobs.report import JobResult
 from placevault.operators.encoding import indicator_columns
-from placevault.operators.joins import lookup_join
-from placevault.operators.protection import decrypt_fields
+from placevault.operators.encryption import (
+    KEY,
+    SECOND_KEY,
+    TokenFormat,
+    attach_two_keys,
+    decrypt_fields,
+    has_usable_key,
+)
+from placevault.operators.nested import set_fields
 from placevault.places import long_table
-from placevault.places.feeds import merge_feeds, read_feeds
+from placevault.places.feeds import merge_feeds, read_feeds, write_json_feeds
 from placevault.places.provinces import read_provinces
 from placevault.places.schema import (
     BRAND,
@@ -22,11 +30,13 @@ from placevault.places.schema import (
     PROTECTED,
     SERVICES,
 )
+from placevault.runtime.scratch import Scratch
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
-from placevault.sources.scratch import Scratch
 from placevault.sources.tables import read_table, table_path
 
+_Job = Callable[..., JobResult]
+
 _LONG_TABLE_VIEW = (
     *PLACE,
     "commercialname",
@@ -48,48 +58,26 @@ class _PlannedStop(Exception):
 
 def publish_long_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the classic long table from the feeds as JSON files, and return it decrypted."""
-    source, output, keys = map(Scratch(spark).path, ("feeds", "table", "keys"))
-    feeds = read_feeds(spark, folder)
-    for brand, feed in feeds.items():
-        feed.write.json(f"{source}/{brand}")
-    result = publish.publish_classic_long_table(
-        spark,
-        source,
-        output,
-        keys,
-        schemas={brand: feed.schema for brand, feed in feeds.items()},
-        provinces=read_provinces(spark, folder),
-    )
-    return _decrypted(result.table, keys).select(*_LONG_TABLE_VIEW)
+    published, keys = _publish_from_json(spark, folder, publish.publish_classic_long_table)
+    opened = decrypt_fields(published, keys, PLACE_ID, PROTECTED, tokens_repeat=True)
+    return opened.select(*_LONG_TABLE_VIEW)
 
 
 def publish_long_table_lossless(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the typed long table from the delivery lines, and return it decrypted."""
-    output, keys, quarantine = map(Scratch(spark).path, ("table", "keys", "quarantine"))
-    source, provinces = table_path(folder, "delivery_lines"), read_provinces(spark, folder)
-    result = publish.publish_lossless_long_table(
-        spark, source, output, keys, quarantine, provinces=provinces
-    )
-    return _decrypted(result.table, keys).select(*_LONG_TABLE_VIEW)
+    published, keys = _publish_from_lines(spark, folder, publish.publish_lossless_long_table)
+    opened = decrypt_fields(published, keys, PLACE_ID, PROTECTED, tokens_repeat=True)
+    return opened.select(*_LONG_TABLE_VIEW)
 
 
 def publish_place_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish one row per place, and return it decrypted with its service indicators as a list."""
-    output, keys, quarantine = map(Scratch(spark).path, ("table", "keys", "quarantine"))
-    source, provinces = table_path(folder, "delivery_lines"), read_provinces(spark, folder)
-    result = publish.publish_places(spark, source, output, keys, quarantine, provinces=provinces)
-    flags = F.array(*indicator_columns(result.table).values()).cast("array<int>")
-    return _decrypted(result.table, keys).select(
-        *PLACE,
-        "commercialname",
-        *PROTECTED,
-        "postal_code",
-        "province",
-        "lat",
-        "lon",
-        PARTNERS,
-        flags.alias("service_flags"),
-    )
+    """Publish one row per place from the delivery lines, and return it decrypted."""
+    return _place_table_view(*_publish_from_lines(spark, folder, publish.publish_places))
+
+
+def publish_feed_place_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one row per distinct record from the feeds as JSON files, and return it decrypted."""
+    return _place_table_view(*_publish_from_json(spark, folder, publish.publish_feed_places))
 
 
 def publish_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,12 +118,42 @@ def decrypted_with_key_origin(
     published: DataFrame, store: KeyStore, first_keys: DataFrame
 ) -> DataFrame:
     """Decrypt a table and add whether each key is ``new``, or ``kept`` or ``unusable`` from before."""
-    origin = F.when(is_usable_key(KEY_COLUMN), "kept").otherwise("unusable")
-    origins = first_keys.select(PLACE_ID, origin.alias("key_origin"))
-    labelled = lookup_join(published, origins, [PLACE_ID]).fillna({"key_origin": "new"})
-    return decrypt_fields(labelled, store.read(), PLACE_ID, PROTECTED)
+    keyed = attach_two_keys(published, store.read(), first_keys, PLACE_ID, PROTECTED)
+    origin = F.when(F.isnull(SECOND_KEY), "new").when(has_usable_key(SECOND_KEY), "kept")
+    texts = {field: TokenFormat.FERNET.unseal(F.col(field), field) for field in PROTECTED}
+    opened = set_fields(keyed, {**texts, "key_origin": origin.otherwise("unusable")})
+    return opened.drop(KEY, SECOND_KEY)
+
+
+def _publish_from_json(spark: SparkSession, folder: str, job: _Job) -> tuple[DataFrame, DataFrame]:
+    """Run a job on the feeds as JSON files, and return its table and keys."""
+    source, output, keys = map(Scratch(spark).path, ("feeds", "table", "keys"))
+    feeds, provinces = read_feeds(spark, folder), read_provinces(spark, folder)
+    write_json_feeds(spark, feeds, source)
+    schemas = {brand: feed.schema for brand, feed in feeds.items()}
+    result = job(spark, source, output, keys, schemas=schemas, provinces=provinces)
+    return result.table, KeyStore(spark, keys).read()
 
 
-def _decrypted(published: DataFrame, keys: str) -> DataFrame:
-    stored = KeyStore(published.sparkSession, keys).read()
-    return decrypt_fields(published, stored, PLACE_ID, PROTECTED)
+def _publish_from_lines(spark: SparkSession, folder: str, job: _Job) -> tuple[DataFrame, DataFrame]:
+    """Run a job on the delivery lines, and return its table and keys."""
+    output, keys, quarantine = map(Scratch(spark).path, ("table", "keys", "quarantine"))
+    source, provinces = table_path(folder, "delivery_lines"), read_provinces(spark, folder)
+    result = job(spark, source, output, keys, quarantine, provinces=provinces)
+    return result.table, KeyStore(spark, keys).read()
+
+
+def _place_table_view(published: DataFrame, keys: DataFrame) -> DataFrame:
+    """The indicator columns depend on the data, so they are shown as one list."""
+    flags = F.array(*indicator_columns(published).values()).cast("array<int>")
+    return decrypt_fields(published, keys, PLACE_ID, PROTECTED).select(
+        *PLACE,
+        "commercialname",
+        *PROTECTED,
+        "postal_code",
+        "province",
+        "lat",
+        "lon",
+        PARTNERS,
+        flags.alias("service_flags"),
+    )

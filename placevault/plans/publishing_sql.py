@@ -7,6 +7,7 @@ from placevault.plans.common_sql import (
     labels,
     non_blank,
     one_hot,
+    one_hot_text,
     or_null_entry,
     province,
 )
@@ -38,14 +39,13 @@ merged AS (
 ),
 ranks AS (
     SELECT service, row_number() OVER (ORDER BY count(*) DESC, service) - 1 AS rank,
-        count(*) OVER () - 1 AS slots
+        count(*) OVER () AS n_labels
     FROM merged WHERE service <> '' GROUP BY service
 ),
 doubled AS (
     SELECT *, '' AS numeric_text, '' AS onehot_text FROM merged
     UNION ALL
-    SELECT merged.*, rank || '.0',
-        '(' || slots || if(rank < slots, ',[' || rank || '],[1.0])', ',[],[])')
+    SELECT merged.*, rank || '.0', {one_hot_text("rank", "n_labels")}
     FROM merged JOIN ranks USING (service)
 )
 SELECT brand, placeid, commercialname, address.streetname, address.housenumber, address.postalcode,
@@ -84,18 +84,24 @@ SELECT crossed.*, rank::DOUBLE AS handoverservices_numeric,
 FROM crossed LEFT JOIN ranks USING (handoverservices)
 """
 
-PLACE_TABLE = f"""
-WITH {LINES},
+_PLACE_TABLE = f"""
 vocabulary AS (
     SELECT coalesce(list(DISTINCT service ORDER BY service), []) AS services
-    FROM latest_lines, unnest({labels("handoverservices")}) s(service)
+    FROM places, unnest({labels("handoverservices")}) s(service)
 )
-SELECT brand, placeid, commercialname, streetname, housenumber, postalcode AS postal_code,
+SELECT brand, placeid, commercialname, if(placeid IS NULL, NULL, streetname) AS streetname,
+    if(placeid IS NULL, NULL, housenumber) AS housenumber, postalcode AS postal_code,
     {province("postalcode")} AS province, latitude AS lat, longitude AS lon, sellingpartners,
     list_transform(
         services, lambda s: coalesce(list_contains(handoverservices, s), false)::INTEGER
     ) AS service_flags
-FROM (SELECT *, (SELECT services FROM vocabulary) AS services FROM latest_lines)
+FROM (SELECT *, (SELECT services FROM vocabulary) AS services FROM places)
+"""
+
+PLACE_TABLE_FROM_LINES = f"WITH {LINES}, places AS (FROM latest_lines), {_PLACE_TABLE}"
+
+PLACE_TABLE_FROM_FEEDS = f"""
+WITH {FEEDS}, places AS (SELECT *, address.*, geocoordinates.* FROM records), {_PLACE_TABLE}
 """
 
 # What a reader with the final keys sees of a row that has been joined with its first key.

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from placevault.functions.arrays import fan_out, has_entries
 from placevault.functions.digests import fingerprint
+from placevault.functions.flags import names_of_true
 from placevault.functions.text import digits_value, is_blank, is_digits
 from placevault.jobs.intake import validate_feeds
 from placevault.operators import profile
-from placevault.operators.dedup import count_copies
+from placevault.operators.dedup import count_copies, split_by_twins
+from placevault.operators.encryption import decrypt_fields
 from placevault.operators.joins import lookup_join
-from placevault.operators.protection import decrypt_fields
+from placevault.operators.nested import split_on_empty
 from placevault.operators.ranking import top_rows
 from placevault.operators.schema import union_all, union_sources
 from placevault.places.feeds import distinct_records, merge_feeds, read_feeds
@@ -30,7 +32,7 @@ from placevault.places.schema import (
     RECORD,
     SERVICES,
 )
-from placevault.sources.scratch import Scratch, materialise
+from placevault.runtime.scratch import Scratch, materialise
 from placevault.sources.tables import read_table
 
 _STAGE_OF_LIST = {CLOSURES: "closures", SERVICES: "services", PARTNERS: "partners", HOURS: "hours"}
@@ -55,6 +57,13 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.unpivot(BRAND, stages, "stage", "n_rows")
 
 
+def closure_list_split(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each brand list a closure, and how many have an empty or null list."""
+    listed, unlisted = split_on_empty(merge_feeds(read_feeds(spark, folder)), CLOSURES)
+    counts = profile.stage_counts({"with_closures": listed, "without_closures": unlisted}, [BRAND])
+    return counts.select(BRAND, F.col("stage").alias("side"), "n_rows")
+
+
 def field_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields each brand's feed has, and in how many rows they are really filled."""
     feeds = read_feeds(spark, folder)
@@ -99,15 +108,16 @@ def largest_fanouts(spark: SparkSession, folder: str, n: int = 100) -> DataFrame
 def place_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that stand for several records, which would all share one key, and how they differ."""
     feeds = read_feeds(spark, folder)
-    brands = (F.when(F.bool_or(F.col(BRAND) == brand), brand) for brand in sorted(feeds))
+    rows = merge_feeds(feeds, keep_notes=True)
+    _, sharing_an_id = split_by_twins(rows, F.col(PLACE_ID), Scratch(spark))
+    brands = names_of_true({brand: F.bool_or(F.col(BRAND) == brand) for brand in sorted(feeds)})
     active_differs = ~F.min("isactive").eqNullSafe(F.max("isactive"))
     return (
-        distinct_records(feeds)
-        .where(F.isnotnull(PLACE_ID))
+        sharing_an_id.distinct()
         .groupBy(PLACE_ID)
         .agg(
             F.count("*").alias("n_records"),
-            F.array_compact(F.array(*brands)).alias("brands"),
+            brands.alias("brands"),
             F.count_distinct(F.struct(POSTAL_CODE, *PROTECTED)).alias("n_addresses"),
             F.count_distinct(F.struct(LATITUDE, LONGITUDE)).alias("n_positions"),
             active_differs.alias("active_differs"),

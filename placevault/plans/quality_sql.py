@@ -34,6 +34,13 @@ SELECT brand, stage, coalesce(n, 0)::BIGINT AS n_rows
 FROM totals UNPIVOT INCLUDE NULLS (n FOR stage IN (COLUMNS(* EXCLUDE (brand))))
 """
 
+ROWS_WITH_AND_WITHOUT_CLOSURES = f"""
+WITH {FEEDS}
+SELECT brand, if(len(temporaryclosures) > 0, 'with_closures', 'without_closures') AS side,
+    count(*) AS n_rows
+FROM feed_rows GROUP BY ALL
+"""
+
 _STRUCT_FIELDS = {
     "address": ("cityname", "countrycode", "countryname", "housenumber", "postalcode", "streetname"),
     "ensign": ("id", "name"),

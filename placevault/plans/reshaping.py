@@ -2,33 +2,42 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placevault.functions.arrays import distinct_entries, length
 from placevault.functions.text import non_blank
 from placevault.jobs.intake import conform_feeds
 from placevault.operators.dedup import count_copies
 from placevault.operators.nested import explode_array, flatten_structs
-from placevault.places.feeds import distinct_records, feeds_with, merge_feeds, read_feeds
+from placevault.operators.schema import add_missing, union_sources
+from placevault.places.feeds import (
+    distinct_records,
+    feeds_with,
+    has_list,
+    merge_feeds,
+    read_feeds,
+    read_json_feeds,
+    write_json_feeds,
+)
 from placevault.places.provinces import read_provinces, with_classic_province, with_province
-from placevault.places.schema import CLOSURES, HOURS, PARTNERS, PLACE, POSTAL_CODE, SERVICES
+from placevault.places.schema import BRAND, CLOSURES, HOURS, PARTNERS, PLACE, POSTAL_CODE, SERVICES
+from placevault.runtime.scratch import Scratch
 from placevault.sources.tables import read_table
 
 
 def feeds_conform_union(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every feed in one schema, with nulls for the lists that its feed lacks."""
-    return conform_feeds(read_feeds(spark, folder)).table.select(
-        *PLACE,
-        "branchid",
-        "commercialname",
-        POSTAL_CODE,
-        "isactive",
-        SERVICES,
-        PARTNERS,
-        length(HOURS).alias("n_hours"),
-        length(CLOSURES).alias("n_closures"),
-        F.get(HOURS, 0)["opens"].alias("first_opens"),
-        F.get(CLOSURES, 0)["from"].alias("first_closure_from"),
-    )
+    return _record_summary(conform_feeds(read_feeds(spark, folder)).table)
+
+
+def json_inferred_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The feeds read from JSON files without any declared schema, and merged into the one schema.
+
+    Inference leaves out a field that is never filled and takes empty lists for lists of text.
+    """
+    source = Scratch(spark).path("feeds")
+    write_json_feeds(spark, read_feeds(spark, folder), source)
+    return _record_summary(merge_feeds(read_json_feeds(spark, source)))
 
 
 def flatten_place_structs(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +84,18 @@ def explode_closures(spark: SparkSession, folder: str) -> DataFrame:
     return closures.select(*PLACE, has_closure.alias("has_closure"), *ends)
 
 
+def services_with_default(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per feed row and service: null if the row has none, ``''`` if its feed has no list."""
+    as_text = T.StructType().add(SERVICES, T.StringType())
+
+    def by_service(feed: DataFrame) -> DataFrame:
+        exploded = explode_array(feed, SERVICES) if has_list(feed, SERVICES) else feed
+        return add_missing(exploded.drop(CLOSURES, PARTNERS, HOURS), as_text, text_fill="")
+
+    feeds = {brand: by_service(feed) for brand, feed in read_feeds(spark, folder).items()}
+    return union_sources(feeds, BRAND).select(*PLACE, SERVICES)
+
+
 def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's distinct records, compared in all columns at any depth, and how often each came."""
     records = count_copies(merge_feeds(read_feeds(spark, folder), keep_notes=True))
@@ -112,3 +133,19 @@ def collapse_long_table(spark: SparkSession, folder: str) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
+
+
+def _record_summary(records: DataFrame) -> DataFrame:
+    return records.select(
+        *PLACE,
+        "branchid",
+        "commercialname",
+        POSTAL_CODE,
+        "isactive",
+        SERVICES,
+        PARTNERS,
+        length(HOURS).alias("n_hours"),
+        length(CLOSURES).alias("n_closures"),
+        F.get(HOURS, 0)["opens"].alias("first_opens"),
+        F.get(CLOSURES, 0)["from"].alias("first_closure_from"),
+    )

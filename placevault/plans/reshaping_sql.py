@@ -59,6 +59,12 @@ SELECT brand, placeid, closure IS NOT NULL AS has_closure,
 FROM records, unnest({or_null_entry(entries("temporaryclosures"))}) c(closure)
 """
 
+SERVICES_WITH_DEFAULT = f"""
+WITH {FEEDS}
+SELECT brand, placeid, if(brand IN ('DORSK', 'ELVUN'), '', service) AS handoverservices
+FROM feed_rows, unnest({or_null_entry(labels("feed_rows.handoverservices"))}) s(service)
+"""
+
 RECORD_COPIES = f"""
 WITH {FEEDS}
 SELECT brand, placeid, commercialname, address.postalcode, handoverservices, n_copies

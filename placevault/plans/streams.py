@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from placevault.places.provinces import read_provinces
 from placevault.places.schema import BRAND, PLACE, PLACE_ID, POSTAL_CODE, PROTECTED, SERVICES
 from placevault.plans.publishing import decrypted_with_key_origin
+from placevault.runtime.scratch import Scratch
 from placevault.sources.key_store import KeyStore
-from placevault.sources.scratch import Scratch
 from placevault.sources.tables import read_table
 from placevault.streaming.base import LineStream
 from placevault.streaming.loading import DedupStream, IngestStream, ProtectedStream

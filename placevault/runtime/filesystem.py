@@ -29,12 +29,6 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files under a folder."""
-    system, location = locate(spark, folder)
-    return system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = locate(spark, path)

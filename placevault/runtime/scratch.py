@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placevault.sources import filesystem
+from placevault.runtime import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -15,7 +15,7 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 10_000
 # More pieces than partitions, so that hashing them fills the partitions evenly.
-_PIECES_PER_PARTITION = 8
+_PIECES_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)

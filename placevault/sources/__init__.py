@@ -1 +1 @@
-"""Reading and writing: files, catalog tables, key stores and scratch space."""
+"""Reading and writing: files, catalog tables, quarantines, key stores and upserted tables."""

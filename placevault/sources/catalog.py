@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placevault.sources.scratch import Scratch
+from placevault.runtime.scratch import Scratch
 
 
 def save_table(df: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from placevault.sources import filesystem
+from placevault.runtime import filesystem
 
 Schema = T.StructType | str
 

@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placevault.functions.keys import KEY_COLUMN, fresh_key
-from placevault.sources import files, filesystem
-from placevault.sources.scratch import Scratch
+from placevault.runtime import filesystem
+from placevault.runtime.scratch import Scratch
+from placevault.runtime.sizing import spread
+from placevault.sources import files
 
 
 @dataclass(frozen=True)
@@ -16,8 +17,8 @@ class KeyStore:
     """The keys under ``path``. One job at a time may change them.
 
     A lost key is lost data, so every change can be interrupted safely. New keys go to a subfolder
-    of their own. A rewrite first completes a standby copy at ``<path>.standby``, from which the
-    store is restored if the rewrite is cut short; protect that location like the store itself.
+    of their own. A rewrite passes through a standby copy at ``<path>.standby``, from which it is
+    finished if it is cut short; protect that location like the store itself.
     """
 
     spark: SparkSession
@@ -48,35 +49,39 @@ class KeyStore:
         keys = keys.select(self.id_column, KEY_COLUMN)
         if self.exists():
             files.write_csv(keys, self._standby)
-            keys = self._read(self._standby)
-        files.write_csv(keys, self.path)
+            self._take_over_standby()
+        else:
+            files.write_csv(keys, self.path)
 
     def renew(self, entities: DataFrame) -> None:
         """Replace the store by a fresh key for each id, which makes earlier output unreadable."""
-        self.replace(self._ids(entities).withColumn(KEY_COLUMN, fresh_key()))
+        self.replace(spread(self._ids(entities)).withColumn(KEY_COLUMN, fresh_key()))
 
     def ensure(self, entities: DataFrame) -> int:
         """Add a key for each id that has none, change no other, and return how many were added."""
-        missing = self._ids(entities)
-        is_new = not self.exists()
-        if not is_new:
-            missing = missing.join(self.read(), self.id_column, "left_anti")
         with Scratch(self.spark) as scratch:
-            missing = scratch.materialise(missing)
+            missing = scratch.materialise(self._not_stored(self._ids(entities)))
             n_missing = missing.count()
-            if n_missing or is_new:
-                files.write_csv(missing.withColumn(KEY_COLUMN, fresh_key()), self._next_addition())
+            if n_missing or not self.exists():
+                self._append(spread(missing).withColumn(KEY_COLUMN, fresh_key()))
         return n_missing
 
+    def adopt(self, keys: DataFrame) -> None:
+        """Add those of another store's keys whose id has none here."""
+        self._append(self._not_stored(keys.select(self.id_column, KEY_COLUMN).dropna()))
+
     @property
     def _standby(self) -> str:
         return f"{self.path.rstrip('/')}.standby"
 
-    def _next_addition(self) -> str:
-        """A folder of its own, because an append would adopt the leftovers of a crashed one."""
+    def _append(self, keys: DataFrame) -> None:
+        """Write to a new folder: Spark's append mode would adopt the leftovers of a crashed job."""
         earlier = filesystem.list_names(self.spark, self.path, "added-*")
         number = max((int(name.removeprefix("added-")) for name in earlier), default=0) + 1
-        return f"{self.path}/added-{number:08d}"
+        files.write_csv(keys, f"{self.path}/added-{number:08d}")
+
+    def _not_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.read(), self.id_column, "left_anti") if self.exists() else rows
 
     def _ids(self, entities: DataFrame) -> DataFrame:
         return entities.select(self.id_column).dropna().distinct()
@@ -88,4 +93,8 @@ class KeyStore:
     def _finish_rewrite(self) -> None:
         has_standby = filesystem.is_complete(self.spark, self._standby)
         if has_standby and not filesystem.is_complete(self.spark, self.path):
-            files.write_csv(self._read(self._standby), self.path)
+            self._take_over_standby()
+
+    def _take_over_standby(self) -> None:
+        files.write_csv(self._read(self._standby), self.path)
+        files.write_csv(self._read(self.path).limit(0), self._standby)

@@ -1,11 +1,11 @@
 """A folder of Parquet tables, each stored as ``<name>.parquet``."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from placevault.sources import filesystem
+from placevault.runtime import filesystem
+from placevault.runtime.threads import side_by_side
 
 _SUFFIX = ".parquet"
 
@@ -29,9 +29,5 @@ def read_tables(spark: SparkSession, folder: str, prefix: str) -> dict[str, Data
     if not found:
         raise FileNotFoundError(f"no table named {prefix}* in {folder}")
     names = [name.removesuffix(_SUFFIX) for name in found]
-    with ThreadPoolExecutor() as pool:
-        opening = {
-            name: pool.submit(inheritable_thread_target(spark)(read_table), spark, folder, name)
-            for name in names
-        }
-    return {name.removeprefix(prefix): table.result() for name, table in opening.items()}
+    tables = side_by_side(spark, *(partial(read_table, spark, folder, name) for name in names))
+    return {name.removeprefix(prefix): table for name, table in zip(names, tables)}

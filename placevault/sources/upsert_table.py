@@ -1,55 +1,49 @@
 """A Parquet table that takes upserts without being rewritten for each of them."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.operators.dedup import latest_per_key
 from placevault.operators.joins import lookup_join
-from placevault.sources import filesystem
+from placevault.runtime import filesystem
 
 _FULL = "full"
 _CHANGES = "changes"
+_STEP = "upsert_step"
 
 
+@dataclass(frozen=True)
 class UpsertTable:
-    """A full copy followed by the changes since, each in a numbered folder under ``path``.
+    """A full copy and the changes since, each in a numbered folder under ``path``.
 
-    An upsert writes only its own rows. Once the changes reach ``max_change_share`` of the full
-    copy's size, or fill ``max_change_folders``, a new full copy is written. A folder counts only
-    when its write is complete, so readers never see half a step. Nothing is ever removed:
-    :meth:`superseded` names what a retention job may delete.
+    An upsert writes only its own rows, and every ``compact_after`` upserts are folded into a new
+    full copy. A folder counts only when its write is complete, so readers never see half a step.
+    Nothing is ever removed: :meth:`superseded` names what a retention job may delete.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        max_change_share: float = 0.25,
-        max_change_folders: int = 32,
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._keys = list(keys)
-        self._max_change_share = max_change_share
-        self._max_change_folders = max_change_folders
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    compact_after: int = 16
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._current_folders()
-        if not folders:
-            raise FileNotFoundError(f"no table at {self._path}")
-        full = self._spark.read.parquet(folders[0])
-        if len(folders) == 1:
+        full, changes = self._parts()
+        if changes is None:
             return full
-        changes = self._latest_changes(full, folders[1:])
         # Structs compare their null fields as equal, so null keys can be replaced too.
-        key = F.struct(*self._keys).alias("_key")
+        key = F.struct(*self.keys).alias("_key")
         untouched = lookup_join(full.select("*", key), changes.select(key), ["_key"], "left_anti")
-        return untouched.drop("_key").unionByName(changes)
+        latest = latest_per_key(changes, self.keys, [_STEP])
+        return untouched.drop("_key").unionByName(latest.drop(_STEP))
+
+    def read_versions(self) -> DataFrame:
+        """The current rows among some that they replaced. Unlike :meth:`read` this is a mere scan."""
+        full, changes = self._parts()
+        return full if changes is None else full.unionByName(changes.drop(_STEP))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Their keys need not be unique."""
@@ -60,41 +54,45 @@ class UpsertTable:
 
         Repeating the last upsert changes nothing, so a batch can be retried after a failure.
         """
-        if not self._current_folders():
-            self.replace(rows)
-            return
-        self._write(rows, _CHANGES)
-        full, *changes = (filesystem.size_in_bytes(self._spark, f) for f in self._current_folders())
-        if len(changes) >= self._max_change_folders or sum(changes) > full * self._max_change_share:
+        base = self._base()
+        self._write(rows, _CHANGES if base else _FULL)
+        if len(self._changes_after(base)) >= self.compact_after:
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """The folders before the current full copy."""
-        current = self._current_folders()
-        return [folder for folder in self._folders() if current and folder < current[0]]
-
-    def _latest_changes(self, full: DataFrame, folders: list[str]) -> DataFrame:
-        steps = [self._spark.read.schema(full.schema).parquet(folder) for folder in folders]
-        if len(steps) == 1:
-            return steps[0]
-        numbered = (step.withColumn("_step", F.lit(n)) for n, step in enumerate(steps))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return latest_per_key(stacked, self._keys, ["_step"]).drop("_step")
-
-    def _folders(self) -> list[str]:
-        names = filesystem.list_names(self._spark, self._path, f"*-{{{_FULL},{_CHANGES}}}")
-        return [f"{self._path}/{name}" for name in names]
-
-    def _current_folders(self) -> list[str]:
-        """The last complete full copy and the complete changes after it, oldest first."""
-        current = []
-        for folder in reversed(self._folders()):
-            if filesystem.is_complete(self._spark, folder):
-                current.insert(0, folder)
-                if folder.endswith(_FULL):
-                    break
-        return current
+        """The folders from before the current full copy."""
+        base = self._base()
+        steps = ((kind, step) for kind in (_FULL, _CHANGES) for step in self._steps(kind))
+        return [self._folder(kind, step) for kind, step in steps if step < base]
+
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        base = self._base()
+        if not base:
+            raise FileNotFoundError(f"no table at {self.path}")
+        full = self.spark.read.parquet(self._folder(_FULL, base))
+        folders = self._changes_after(base)
+        reader = self.spark.read.schema(full.schema).option("basePath", f"{self.path}/{_CHANGES}")
+        return full, reader.parquet(*folders) if folders else None
+
+    def _base(self) -> int:
+        """The step of the last complete full copy; 0 if there is none."""
+        newest_first = reversed(self._steps(_FULL))
+        return next((step for step in newest_first if self._is_complete(_FULL, step)), 0)
+
+    def _changes_after(self, base: int) -> list[str]:
+        later = (step for step in self._steps(_CHANGES) if step > base)
+        return [self._folder(_CHANGES, step) for step in later if self._is_complete(_CHANGES, step)]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        numbers = (int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._folders())
-        rows.write.parquet(f"{self._path}/{max(numbers, default=0) + 1:010d}-{kind}")
+        last = max(self._steps(_FULL) + self._steps(_CHANGES), default=0)
+        rows.write.parquet(self._folder(kind, last + 1))
+
+    def _steps(self, kind: str) -> list[int]:
+        names = filesystem.list_names(self.spark, f"{self.path}/{kind}", f"{_STEP}=*")
+        return sorted(int(name.partition("=")[2]) for name in names)
+
+    def _is_complete(self, kind: str, step: int) -> bool:
+        return filesystem.is_complete(self.spark, self._folder(kind, step))
+
+    def _folder(self, kind: str, step: int) -> str:
+        return f"{self.path}/{kind}/{_STEP}={step}"

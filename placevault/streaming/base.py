@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from placevault.operators.sizing import spread
 from placevault.places.deliveries import arrival_waves
 from placevault.places.schema import DELIVERY_LINE
+from placevault.runtime.sizing import spread
 from placevault.sources.upsert_table import UpsertTable
 
 BATCH = "batch"
+# Lines compress well and are costly to parse, so a landed file must be easy to split over tasks.
+_LANDED_ROW_GROUP_BYTES = 2**22
 
 
 def read_inbox(spark: SparkSession, inbox: str, max_batch_bytes: int = 2**38) -> DataFrame:
@@ -61,7 +63,8 @@ class LineStream(ABC):
         started after each wave and stops when it has caught up.
         """
         for wave in arrival_waves(archive, n_waves):
-            spread(wave).write.parquet(inbox, mode="append")
+            writer = spread(wave).write.option("parquet.block.size", _LANDED_ROW_GROUP_BYTES)
+            writer.parquet(inbox, mode="append")
             self.start(read_inbox(self.spark, inbox)).awaitTermination()
         return self.table()
 

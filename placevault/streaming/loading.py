@@ -10,13 +10,13 @@ from placevault.jobs.publish import seal_addresses
 from placevault.operators.nested import extract_fields
 from placevault.operators.ranges import RangeTable
 from placevault.operators.schema import union_all
-from placevault.places.deliveries import is_invalid, screen_lines, valid_lines
+from placevault.places.deliveries import is_invalid, screen_lines
 from placevault.places.provinces import with_province
 from placevault.places.schema import BRAND, DELIVERY_LINE, LATITUDE, LONGITUDE, RECORD
-from placevault.sources import files, filesystem
+from placevault.runtime import filesystem
+from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 from placevault.sources.quarantine import OUTCOME, ScreenedTable, with_outcome
-from placevault.sources.scratch import Scratch
 from placevault.streaming.base import BATCH, LineStream, write_batch
 
 
@@ -92,7 +92,7 @@ class ProtectedStream(LineStream):
     """Appends records with encrypted addresses, adding keys for new places before their data.
 
     Of an invalid line only the number, origin and reason are kept, since its payload may hold an
-    address. Valid lines are parsed again for the write rather than staged in clear.
+    address.
     """
 
     def __init__(self, spark: SparkSession, output: str, store: KeyStore) -> None:
@@ -111,12 +111,15 @@ class ProtectedStream(LineStream):
         return lines.writeStream.foreachBatch(self._append_sealed)
 
     def _append_sealed(self, lines: DataFrame, batch_id: int) -> None:
-        with Scratch(lines.sparkSession) as scratch:
-            ids = scratch.materialise(screen_lines(lines, fields=[]).drop("payload"))
-            self._store.ensure(ids)
-            sealed = seal_addresses(valid_lines(lines), self._store)
-            rows = with_outcome(union_all([sealed, ids.where(is_invalid())]), is_invalid())
+        screened = screen_lines(lines).drop("payload").persist()
+        try:
+            self._store.ensure(screened)
+            sealed = seal_addresses(screened.where(~is_invalid()), self._store)
+            rejected = screened.where(is_invalid()).drop(*RECORD.names)
+            rows = with_outcome(union_all([sealed, rejected]), is_invalid())
             write_batch(rows, self.table_path, batch_id, OUTCOME, BRAND)
+        finally:
+            screened.unpersist()
 
     def _screened(self) -> ScreenedTable:
         schema = _line_schema(*RECORD, ddl=f"reason string, {OUTCOME} string, {BATCH} bigint")

@@ -9,7 +9,7 @@ from placevault.operators.ranges import RangeTable
 from placevault.places.deliveries import RECENCY, is_invalid, parse_lines, valid_lines
 from placevault.places.provinces import with_province
 from placevault.places.schema import BRAND, PLACE, POSTAL_CODE, SERVICES
-from placevault.sources.scratch import materialise
+from placevault.runtime.scratch import materialise
 from placevault.streaming.base import AggregateStream
 
 
