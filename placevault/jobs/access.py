@@ -23,7 +23,7 @@ def read_in_clear(
     """The published rows of the places that have a key, with their real addresses.
 
     A value that does not open is null and counted in ``n_unopened``. No clear value is stored.
-    Set ``tokens_repeat`` for a long table from this library, whose rows share their record's tokens.
+    Set ``tokens_repeat`` for a long table from this library, where a record's rows share tokens.
     """
     return decrypt_fields(
         files.read_partitioned(spark, table, BRAND),

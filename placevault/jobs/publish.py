@@ -167,7 +167,7 @@ def publish_resumably(
     def marker(brand: str) -> str:
         return f"{files.partition_folder(output, BRAND, brand)}/_RELEASE-{release}"
 
-    pending = {brand: feeds[brand] for brand in feeds if not filesystem.exists(spark, marker(brand))}
+    pending = {b: feed for b, feed in feeds.items() if not filesystem.exists(spark, marker(b))}
     keys_added = store.ensure(merge_feeds(pending)) if pending else 0
     for brand, feed in pending.items():
         records = distinct_records({brand: feed}).where(F.isnotnull(PLACE_ID))

@@ -1,6 +1,6 @@
 """What a job hands back: its table and the counts that account for its rows.
 
-Counts are taken from stored tables and not from accumulators, which a retried task may add to twice.
+Counts come from queries on stored tables, not from accumulators, to which a retry may add twice.
 """
 
 import logging

@@ -27,13 +27,13 @@ def conform(df: DataFrame, schema: T.StructType, on_clash: OnClash = "raise") ->
 
 
 def add_missing(df: DataFrame, schema: T.StructType, text_fill: str | None = None) -> DataFrame:
-    """Append the columns of ``schema`` that ``df`` lacks: null, or ``text_fill`` if they are text."""
+    """Append the columns of ``schema`` that ``df`` lacks: null, or ``text_fill`` for text."""
     fillers = {
         field.name: F.lit(text_fill if field.dataType == T.StringType() else None).cast(
             field.dataType
         )
         for field in schema
-        if find_field(df.schema, field.name) is None
+        if _member(df.schema, field.name) is None
     }
     return df.withColumns(fillers)
 
@@ -51,7 +51,7 @@ def union_sources(sources: Mapping[str, DataFrame], tag: str) -> DataFrame:
 def find_field(schema: T.StructType, path: str) -> T.StructField | None:
     """The field at a dotted path, matched in any case; ``None`` if the schema lacks it."""
     name, _, rest = path.partition(".")
-    field = next((field for field in schema if field.name.lower() == name.lower()), None)
+    field = _member(schema, name)
     if field is None or not rest:
         return field
     return find_field(field.dataType, rest) if isinstance(field.dataType, T.StructType) else None
@@ -86,12 +86,16 @@ def lower_case_names(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
+def _member(schema: T.StructType, name: str) -> T.StructField | None:
+    return next((field for field in schema if field.name.lower() == name.lower()), None)
+
+
 def _fit_fields(
     parent: Column | None, actual: T.StructType, wanted: T.StructType, path: str, on_clash: OnClash
 ) -> list[Column | str]:
     columns = []
     for field in wanted:
-        found = find_field(actual, field.name)
+        found = _member(actual, field.name)
         if found is None:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif parent is None and found.simpleString() == field.simpleString():

@@ -61,7 +61,8 @@ starts AS (
     )
 )
 SELECT sound.brand, sound.placeid, starts.first_day::VARCHAR AS closed_from,
-    max(last_day)::VARCHAR AS closed_till, (max(last_day) - starts.first_day + 1)::INTEGER AS n_days,
+    max(last_day)::VARCHAR AS closed_till,
+    (max(last_day) - starts.first_day + 1)::INTEGER AS n_days,
     count(*) AS n_closures
 FROM sound ASOF JOIN starts ON sound.brand = starts.brand AND sound.placeid = starts.placeid
     AND sound.first_day >= starts.first_day

@@ -118,5 +118,5 @@ lines AS (
 valid_lines AS (SELECT * FROM lines WHERE placeid IS NOT NULL),
 latest_lines AS (
     SELECT *, count(*) OVER (PARTITION BY brand, placeid) AS n_lines FROM valid_lines
-    QUALIFY row_number() OVER (PARTITION BY brand, placeid ORDER BY exported_at DESC, line_id DESC) = 1
+    QUALIFY 1 = rank() OVER (PARTITION BY brand, placeid ORDER BY exported_at DESC, line_id DESC)
 )"""

@@ -71,7 +71,8 @@ states AS (
 ),
 changes AS (
     SELECT * FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY brand, placeid ORDER BY exported_at)
+    WINDOW timeline AS (PARTITION BY brand, placeid ORDER BY exported_at)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER timeline
 )
 SELECT brand, placeid, (row_number() OVER timeline)::INTEGER AS version, exported_at AS valid_from,
     lead(exported_at) OVER timeline AS valid_to,

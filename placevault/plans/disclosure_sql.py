@@ -15,7 +15,7 @@ members AS (
     SELECT 'postalcode' AS identifier, [postalcode] AS value, placeid FROM coded
     UNION SELECT 'brand_postalcode', [brand, postalcode], placeid FROM coded
     UNION SELECT 'position', [lat, lon]::VARCHAR[], placeid FROM located
-    UNION SELECT 'cell', [floor(lat * 100), floor(lon * 100)]::INT[]::VARCHAR[], placeid FROM located
+    UNION SELECT 'cell', [floor(lat * 100), floor(lon * 100)]::INT[]::TEXT[], placeid FROM located
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY identifier, value) AS size FROM members)
 SELECT identifier, count(DISTINCT value) AS n_groups, count(DISTINCT placeid) AS n_places,
@@ -36,7 +36,9 @@ cells AS (
         floor(longitude * 2 ** level)::INTEGER AS lon_cell
     FROM (SELECT *, unnest(range(13))::INTEGER AS level FROM points)
 ),
-sizes AS (SELECT level, lat_cell, lon_cell, count(DISTINCT placeid) AS cell_size FROM cells GROUP BY ALL),
+sizes AS (
+    SELECT level, lat_cell, lon_cell, count(DISTINCT placeid) AS cell_size FROM cells GROUP BY ALL
+),
 taken AS (
     SELECT * FROM cells JOIN sizes USING (level, lat_cell, lon_cell) WHERE cell_size >= 5
     QUALIFY level = max(level) OVER (PARTITION BY placeid, latitude, longitude)

@@ -1,4 +1,4 @@
-"""Filling in missing provinces and services with models, scored on a held-out fifth of the places."""
+"""Filling in missing provinces and services with models; a fifth of the places is held out."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -108,7 +108,7 @@ def masked_address_view(spark: SparkSession, folder: str) -> DataFrame:
 def salted_address_pseudonyms(
     spark: SparkSession, folder: str, salt: str = "release-7"
 ) -> DataFrame:
-    """A copy of the published table in which stable, salted pseudonyms replace the random tokens."""
+    """A copy of the published table with stable, salted pseudonyms in place of random tokens."""
     published, keys = (read_table(spark, folder, name) for name in ("sealed_places", "place_keys"))
     return access.copy_for_analysts(published, keys, salt, Scratch(spark).path("copy")).select(
         PLACE_ID,
@@ -148,7 +148,7 @@ def customer_email_protect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_email_reveal(spark: SparkSession, folder: str) -> DataFrame:
-    """Put the encrypted contacts and their keys in the catalog, and read the real emails from it."""
+    """Put the encrypted contacts and their keys in the catalog, and read the real emails."""
     database = scratch_database(spark)
     names = {name: f"{database}.{name}" for name in ("sealed_contacts", "customer_keys")}
     for name, qualified_name in names.items():

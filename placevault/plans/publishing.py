@@ -99,7 +99,7 @@ def publish_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_pseudonymised_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the merged feeds, and return a copy with a SHA-256 pseudonym beside each address field."""
+    """Store the merged feeds, and return a copy with a pseudonym beside each protected field."""
     table, output = map(Scratch(spark).path, ("table", "copy"))
     files.write_partitioned(merge_feeds(read_feeds(spark, folder)), table, BRAND)
     return access.copy_with_pseudonyms(spark, table, output).select(
@@ -108,7 +108,7 @@ def publish_pseudonymised_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def published_table_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The check after a publish, which needs no key: rows, places and services, per brand and all."""
+    """The keyless check after a publish: rows, places and services, per brand and in all."""
     table = Scratch(spark).path("table")
     files.write_partitioned(read_table(spark, folder, "sealed_places"), table, BRAND)
     return access.describe_long_table(spark, table)
@@ -117,7 +117,7 @@ def published_table_report(spark: SparkSession, folder: str) -> DataFrame:
 def decrypted_with_key_origin(
     published: DataFrame, store: KeyStore, first_keys: DataFrame
 ) -> DataFrame:
-    """Decrypt a table and add whether each key is ``new``, or ``kept`` or ``unusable`` from before."""
+    """Decrypt a table and add each key's origin: ``new``, or ``kept`` or ``unusable`` if older."""
     keyed = attach_two_keys(published, store.read(), first_keys, PLACE_ID, PROTECTED)
     origin = F.when(F.isnull(SECOND_KEY), "new").when(has_usable_key(SECOND_KEY), "kept")
     texts = {field: TokenFormat.FERNET.unseal(F.col(field), field) for field in PROTECTED}

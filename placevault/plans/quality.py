@@ -80,7 +80,7 @@ def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_records_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that the classic publish loses, at which step, and whether their place survives."""
+    """The records that the classic publish loses, at which step, and if their place survives."""
     feeds = read_feeds(spark, folder)
     lists = classic_lists(feeds)
     lost_at = F.coalesce(
@@ -106,7 +106,7 @@ def largest_fanouts(spark: SparkSession, folder: str, n: int = 100) -> DataFrame
 
 
 def place_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that stand for several records, which would all share one key, and how they differ."""
+    """The ids that stand for several records, which would share one key, and how those differ."""
     feeds = read_feeds(spark, folder)
     rows = merge_feeds(feeds, keep_notes=True)
     _, sharing_an_id = split_by_twins(rows, F.col(PLACE_ID), Scratch(spark))

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`placevault.plans.quality`."""
 
+from placevault.places.schema import RECORD
 from placevault.plans.common_sql import (
     FEEDS,
     HAS_POSITION,
@@ -42,10 +43,8 @@ FROM feed_rows GROUP BY ALL
 """
 
 _STRUCT_FIELDS = {
-    "address": ("cityname", "countrycode", "countryname", "housenumber", "postalcode", "streetname"),
-    "ensign": ("id", "name"),
-    "geocoordinates": ("latitude", "longitude"),
-    "placetype": ("id", "longname", "placetypedescription"),
+    struct: RECORD[struct].dataType.names
+    for struct in ("address", "ensign", "geocoordinates", "placetype")
 }
 _SCALARS = (
     *("placeid", "branchid", "commercialname", "isactive", "moreinfourl", "routeurl"),

@@ -41,13 +41,13 @@ def json_inferred_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_place_structs(spark: SparkSession, folder: str) -> DataFrame:
-    """Address, shop sign, coordinates and place type as plain columns, for tools without structs."""
+    """Address, shop sign, coordinates and place type as plain columns, for flat-table tools."""
     structs = ["address", "ensign", "geocoordinates", "placetype"]
     return flatten_structs(merge_feeds(read_feeds(spark, folder)).select(*PLACE, *structs), structs)
 
 
 def explode_services(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record and non-blank service; records that differ only in that list share rows."""
+    """One row per record and non-blank service; records equal but for that list share rows."""
     rows = merge_feeds(feeds_with(read_feeds(spark, folder), SERVICES), keep_notes=True)
     exploded = explode_array(rows, SERVICES, keep_empty=False, dedup_rows=True)
     return exploded.select(*PLACE, "commercialname", F.col(SERVICES).alias("service"))
@@ -85,7 +85,7 @@ def explode_closures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def services_with_default(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per feed row and service: null if the row has none, ``''`` if its feed has no list."""
+    """One row per feed row and service: null if the row has none, ``''`` if its feed has none."""
     as_text = T.StructType().add(SERVICES, T.StringType())
 
     def by_service(feed: DataFrame) -> DataFrame:
@@ -97,13 +97,13 @@ def services_with_default(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed's distinct records, compared in all columns at any depth, and how often each came."""
+    """Each feed's distinct records, compared at every depth, and how often each came."""
     records = count_copies(merge_feeds(read_feeds(spark, folder), keep_notes=True))
     return records.select(*PLACE, "commercialname", POSTAL_CODE, SERVICES, "n_copies")
 
 
 def province_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed row's province, beside that of the classic rule, which misses a range's last code."""
+    """Each feed row's province, also by the classic rule, which misses a range's last code."""
     provinces = read_provinces(spark, folder)
     rows = with_province(merge_feeds(read_feeds(spark, folder)), provinces)
     rows = with_classic_province(rows, provinces, "province_half_open")

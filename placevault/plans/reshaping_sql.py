@@ -37,7 +37,7 @@ SELECT brand, placeid, commercialname, service FROM (
 PARTNER_ROWS = f"""
 WITH {FEEDS}
 SELECT brand, placeid, partner,
-    if(partner IS NULL, NULL, list_position(sellingpartners, partner) - 1)::INTEGER AS first_position
+    if(partner IS NULL, NULL, list_position(sellingpartners, partner) - 1)::INT AS first_position
 FROM records, unnest({or_null_entry(labels("sellingpartners"))}) p(partner)
 """
 

@@ -35,7 +35,9 @@ FROM located GROUP BY ALL
 
 UNSEEN_LABELS = f"""
 WITH {LINES},
-listed AS (SELECT brand, exported_at, unnest({labels("handoverservices")}) AS label FROM valid_lines)
+listed AS (
+    SELECT brand, exported_at, unnest({labels("handoverservices")}) AS label FROM valid_lines
+)
 SELECT listed.brand, label, count(*) AS n_lines, min(exported_at) AS first_exported_at,
     max(exported_at) AS last_exported_at
 FROM listed ANTI JOIN sealed_places ON label = handoverservices GROUP BY ALL

@@ -16,7 +16,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads a quoted empty text as null unless another text, here a non-character, stands for null.
+# Spark reads a quoted empty text as null unless another text, here a non-character, means null.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST"}
 # A CSV file that may hold quoted line breaks is read by one task, so files are kept short.
 _CSV_ROWS_PER_FILE = 2_000_000

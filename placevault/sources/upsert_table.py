@@ -41,7 +41,7 @@ class UpsertTable:
         return untouched.drop("_key").unionByName(latest.drop(_STEP))
 
     def read_versions(self) -> DataFrame:
-        """The current rows among some that they replaced. Unlike :meth:`read` this is a mere scan."""
+        """The current rows among some that they replaced. Unlike :meth:`read`, a mere scan."""
         full, changes = self._parts()
         return full if changes is None else full.unionByName(changes.drop(_STEP))
 

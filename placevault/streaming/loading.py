@@ -48,7 +48,8 @@ class IngestStream(LineStream):
         return writer.option("path", self.table_path)
 
     def _screened(self) -> ScreenedTable:
-        added = f"reason string, province string, latitude double, longitude double, {OUTCOME} string"
+        located = "province string, latitude double, longitude double"
+        added = f"reason string, {located}, {OUTCOME} string"
         schema = _line_schema(*RECORD, ddl=added)
         return ScreenedTable(self.spark.read.schema(schema).parquet(self.table_path))
 

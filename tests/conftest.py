@@ -1,10 +1,11 @@
 """The Spark session and the table folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.support.odd_tables import write_odd_tables
@@ -12,6 +13,18 @@ from tests.support.tables import Tables
 
 MADE_UP = "made-up"
 
+# Every example runs Spark jobs, so there are few, and each holds many rows.
+settings.register_profile(
+    "spark",
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
@@ -45,6 +58,34 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def nothing_is_small(set_conf: Callable[[str, object], None]) -> None:
+    """Makes operators take the way that they take for tables too large to broadcast."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    """Runs a test once for each way."""
+    if request.param == "large":
+        request.getfixturevalue("nothing_is_small")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> Tables:
     folder = tmp_path_factory.mktemp("odd-tables")

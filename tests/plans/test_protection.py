@@ -22,7 +22,8 @@ def test_encrypt_addresses(spark, tables):
     result = rows_of(protection.encrypt_addresses(spark, tables.folder))
     opened = [
         pick(row, "brand placeid postalcode cityname")
-        + tuple(ciphers.unseal(t, keys[row["placeid"]]) for t in pick(row, "street_token house_token"))
+        + (ciphers.unseal(row["street_token"], keys[row["placeid"]]),)
+        + (ciphers.unseal(row["house_token"], keys[row["placeid"]]),)
         for row in result
     ]
     expected = [
@@ -65,7 +66,8 @@ def test_salted_address_pseudonyms(spark, tables):
         return None if text is None else sha256(f"release-7{text}".encode()).hexdigest()
 
     expected = [
-        (*pick(row, "placeid brand postalcode"), *map(pseudonym, pick(row, "clear_street clear_house")))
+        pick(row, "placeid brand postalcode")
+        + (pseudonym(row["clear_street"]), pseudonym(row["clear_house"]))
         for row in tables.published
     ]
     assert_rows(protection.salted_address_pseudonyms(spark, tables.folder), expected)
@@ -91,7 +93,10 @@ def test_sealed_dedup(spark, tables):
 
     result = rows_of(protection.sealed_dedup(spark, tables.folder))
     assert_rows(
-        [(*pick(r, shown), r["n_copies"], street(*pick(r, "placeid street_token"))) for r in result],
+        [
+            (*pick(row, shown), row["n_copies"], street(*pick(row, "placeid street_token")))
+            for row in result
+        ],
         [
             (*pick(rows[0], shown), len(rows), street(*pick(rows[0], "placeid streetname")))
             for rows in groups.values()

@@ -1,14 +1,13 @@
 """The streaming query whose choice among equal lines SQL cannot state."""
 
-from hashlib import sha256
-
 from placevault.plans import streams
-from tests.support.rows import assert_rows, frozen, rows_of
+from tests.support.ciphers import digest
+from tests.support.rows import assert_rows, frozen, pick, rows_of
 
 
 def test_stream_dedup_lines(spark, tables):
     lines = {
-        (row["brand"], row["exported_at"], sha256(row["payload"].encode()).hexdigest(), row["line_id"])
+        (*pick(row, "brand exported_at"), digest(row["payload"]), row["line_id"])
         for row in tables["delivery_lines"]
         if row["payload"] is not None
     }

@@ -4,6 +4,7 @@ import base64
 import hmac
 import re
 from functools import cache, reduce
+from hashlib import sha256
 from operator import xor
 
 
@@ -136,3 +137,13 @@ def unseal_gcm(token: str, key: str, field: str) -> str | None:
     if _xor(digest.to_bytes(16), mask(1)) != tag:
         return None
     return b"".join(_xor(b, mask(n)) for n, b in enumerate(_chunks(ciphertext), start=2)).decode()
+
+
+def made_up_key(number: int) -> str:
+    """A usable key that is made up for the tests and protects nothing."""
+    return base64.urlsafe_b64encode(hmac.digest(b"test", str(number).encode(), "sha256")).decode()
+
+
+def digest(text: str) -> str:
+    """The hex SHA-256 of a text."""
+    return sha256(text.encode()).hexdigest()

@@ -236,7 +236,8 @@ def _delivery_lines(maker: Maker) -> pa.Table:
             payload = maker.payload(record)
             for resent in range(maker.pick([1, 1, 1, 2])):
                 received_at = exported_at + delay + timedelta(days=3 * resent)
-                lines.append((brand, f"export-{export}-{resent}", exported_at, received_at, payload))
+                file_name = f"export-{export}-{resent}"
+                lines.append((brand, file_name, exported_at, received_at, payload))
     maker.random.shuffle(lines)
     return _table([(n, *line) for n, line in enumerate(lines)], *DELIVERY_LINE.names)
 

@@ -1,9 +1,12 @@
-"""Comparing results as multisets of rows."""
+"""Making small DataFrames, and comparing results as multisets of rows."""
 
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def rows_of(df: DataFrame) -> list[dict]:
@@ -36,3 +39,22 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
 def pick(row: dict, names: str) -> tuple:
     """The values of a row under space-separated names."""
     return tuple(row[name] for name in names.split())
+
+
+def column(df: DataFrame, name: str) -> list:
+    """The values of one column or field."""
+    return [value for (value,) in df.select(name).collect()]
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, inputs: Iterable) -> list:
+    """The value of an expression for each input, a tuple or a single value, in order."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
+    results = table(spark, schema, rows).select(expression.alias("result"))
+    return [row["result"] for row in rows_of(results)]
+
+
+def table(spark: SparkSession, schema: str | StructType, rows: Iterable) -> DataFrame:
+    """Like ``createDataFrame``, but of a known size and without starting Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    values = pa.array(list(rows), pa.struct(to_arrow_schema(struct)))
+    return spark.createDataFrame(pa.Table.from_struct_array(values), struct)

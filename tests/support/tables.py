@@ -54,7 +54,8 @@ class Tables:
             row["clear_street"] = ciphers.unseal(row["streetname"], key)
             row["clear_house"] = ciphers.unseal(row["housenumber"], key)
             row["n_opened"] = 2 - (row["clear_street"], row["clear_house"]).count(None)
-            row["n_unopened"] = 2 - row["n_opened"] - pick(row, "streetname housenumber").count(None)
+            n_stored = 2 - pick(row, "streetname housenumber").count(None)
+            row["n_unopened"] = n_stored - row["n_opened"]
         return rows
 
 
