@@ -16,6 +16,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return ~non_blank(text)
 
 
+def null_if_blank(text: Column) -> Column:
+    """The text as it is, or null if it is blank."""
+    return F.when(non_blank(text), text)
+
+
 def is_digits(text: ColumnOrName) -> Column:
     """Whether the trimmed text is one or more ASCII digits. Never null."""
     return F.isnotnull(text) & F.rlike(F.trim(text), F.lit(r"\A[0-9]+\z"))

@@ -3,13 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from placevault.functions.text import non_blank
+from placevault.analysis.published import table_sizes
 from placevault.operators.encryption import decrypt_fields
 from placevault.operators.masking import pseudonymise
-from placevault.operators.schema import union_all
-from placevault.places.schema import BRAND, PLACE_ID, PROTECTED, SERVICES
+from placevault.places.schema import BRAND, PLACE_ID, PROTECTED
 from placevault.runtime import filesystem
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
@@ -59,14 +57,4 @@ def describe_long_table(spark: SparkSession, table: str) -> DataFrame:
     """Log a published long table's schema and return its size per brand and, under null, in all."""
     published = files.read_partitioned(spark, table, BRAND)
     log.info("schema of %s:\n%s", table, published.schema.treeString())
-
-    service = F.when(non_blank(SERVICES), F.col(SERVICES))
-    sizes = (
-        F.count("*").alias("n_rows"),
-        F.count_distinct(PLACE_ID).alias("n_places"),
-        F.count(service).alias("n_service_rows"),
-        F.count_distinct(service).alias("n_services"),
-    )
-    # Unlike a rollup, an aggregate of its own gives the total of a table without rows too.
-    report = union_all([published.groupBy(BRAND).agg(*sizes), published.agg(*sizes)])
-    return report.withColumn("rows_per_place", F.try_divide("n_rows", "n_places"))
+    return table_sizes(published)

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from placevault.jobs.report import JobResult, report
 from placevault.operators.encryption import decrypt_fields, encrypt_fields
+from placevault.places.schema import CUSTOMER_ID, EMAIL
 from placevault.sources.catalog import save_table
 
-CUSTOMER_ID = "id"
-EMAIL = "email"
-
 
 def protect_emails(contacts: DataFrame, keys: DataFrame, table_name: str) -> JobResult:
     """Replace a catalog table by the contacts that have a usable key, their email encrypted."""

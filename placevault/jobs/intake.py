@@ -19,6 +19,7 @@ from placevault.places.schema import (
     STREET,
 )
 from placevault.places.views import has_position
+from placevault.runtime.sizing import collect_few
 from placevault.sources import files
 from placevault.sources.quarantine import ScreenedTable, write_screened
 
@@ -53,7 +54,7 @@ def quarantine_lines(lines: DataFrame, quarantine: str) -> JobResult:
     counted = stage_counts({"read": lines, "rejected": stored}, [BRAND])
     per_brand = counted.groupBy(BRAND).pivot("stage", ["read", "rejected"]).sum("n_rows").fillna(0)
     counts = {}
-    for brand, n_read, n_rejected in sorted(per_brand.collect()):
+    for brand, n_read, n_rejected in sorted(collect_few(per_brand, "brands")):
         counts |= {f"accepted_{brand}": n_read - n_rejected, f"rejected_{brand}": n_rejected}
     return report("quarantine lines", stored, **counts)
 

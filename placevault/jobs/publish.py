@@ -16,7 +16,13 @@ from placevault.operators.encryption import encrypt_fields
 from placevault.operators.ranges import RangeTable
 from placevault.places import long_table
 from placevault.places.deliveries import RECENCY, identify_lines, is_invalid, screen_lines
-from placevault.places.feeds import Feeds, distinct_records, merge_feeds, read_json_feeds
+from placevault.places.feeds import (
+    Feeds,
+    distinct_records,
+    identified,
+    merge_feeds,
+    read_json_feeds,
+)
 from placevault.places.place_table import place_rows
 from placevault.places.provinces import belgian_provinces, with_classic_province, with_province
 from placevault.places.schema import (
@@ -66,7 +72,7 @@ def publish_classic_long_table(
             lambda: dict(records.groupBy(BRAND).sum("n_copies").collect()),
             lambda: long_table.count_rows(blocks),
         )
-        sealed = seal_addresses(blocks.where(F.isnotnull(PLACE_ID)), store)
+        sealed = seal_addresses(identified(blocks), store)
         located = with_classic_province(sealed, provinces or belgian_provinces(spark))
         table = files.write_partitioned(long_table.classic_rows(located, services), output, BRAND)
     per_feed = {f"rows_read_{brand}": rows_read.get(brand, 0) for brand in feeds}
@@ -170,7 +176,7 @@ def publish_resumably(
     pending = {b: feed for b, feed in feeds.items() if not filesystem.exists(spark, marker(b))}
     keys_added = store.ensure(merge_feeds(pending)) if pending else 0
     for brand, feed in pending.items():
-        records = distinct_records({brand: feed}).where(F.isnotnull(PLACE_ID))
+        records = identified(distinct_records({brand: feed}))
         files.write_partition(seal_addresses(records, store), output, BRAND, brand)
         filesystem.touch(spark, marker(brand))
         if on_brand_written:

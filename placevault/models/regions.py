@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from placevault.functions.geo import cell
 from placevault.operators.joins import lookup_join
 from placevault.runtime.scratch import materialise
+from placevault.runtime.sizing import collect_few
 
+_MAX_REGIONS = 1000
 _CELL = ["_cells_per_degree", "_lat_cell", "_lon_cell"]
 
 
@@ -26,7 +28,7 @@ class RegionModel:
 
     grids: Sequence[int]
     cells: DataFrame
-    centres: DataFrame
+    centres: Sequence[Row]
 
     @classmethod
     def fit(
@@ -56,7 +58,8 @@ class RegionModel:
         centres = labelled.groupBy("region").agg(
             *(F.percentile_approx(axis, 0.5).alias(axis) for axis in ("latitude", "longitude"))
         )
-        return cls(sorted(grids, reverse=True), materialise(cells), materialise(centres))
+        finest_first = sorted(grids, reverse=True)
+        return cls(finest_first, materialise(cells), collect_few(centres, "regions", _MAX_REGIONS))
 
     def predict(self, points: DataFrame, name: str) -> DataFrame:
         """Append the predicted region; null only if the model saw no training point."""
@@ -64,17 +67,17 @@ class RegionModel:
         for grid, verdict in zip(self.grids, verdicts):
             cells = self.cells.where(F.col(_CELL[0]) == grid).withColumnRenamed("region", verdict)
             voted = lookup_join(voted.withColumns(_cell_in(F.lit(grid))), cells, _CELL)
-        one_per_region = self.centres.agg(F.collect_list(F.struct("*"))).scalar()
-        prediction = F.coalesce(*verdicts, _nearest(F.col("_centres"))).alias(name)
-        return voted.withColumn("_centres", one_per_region).select(*points.columns, prediction)
+        prediction = F.coalesce(*verdicts, self._nearest_centre())
+        return voted.select(*points.columns, prediction.alias(name))
 
+    def _nearest_centre(self) -> Column:
+        def by_distance(centre: Row) -> Column:
+            offsets = (F.col(axis) - centre[axis] for axis in ("latitude", "longitude"))
+            return F.struct(F.hypot(*offsets), F.lit(centre.region).alias("region"))
 
-def _nearest(centres: Column) -> Column:
-    def by_distance(centre: Column) -> Column:
-        offsets = (F.col(axis) - centre[axis] for axis in ("latitude", "longitude"))
-        return F.struct(F.hypot(*offsets).alias("distance"), centre["region"].alias("region"))
-
-    return F.array_min(F.transform(centres, by_distance))["region"]
+        if not self.centres:
+            return F.lit(None)
+        return F.array_min(F.array(*map(by_distance, self.centres)))["region"]
 
 
 def _cell_in(grid: Column) -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placevault.functions.geo import cell
 from placevault.operators.joins import lookup_join
-from placevault.operators.schema import union_all
+from placevault.operators.schema import union_all, with_every_group
 from placevault.runtime.scratch import materialise
 
 _LEAF = ["_lat_leaf", "_lon_leaf"]
@@ -37,12 +37,11 @@ def singling_out(
     entities = evidence.groupBy("identifier", entity).agg(
         F.count_if(F.col("seat") == 1).alias("n_groups_led"), F.min("size").alias("smallest")
     )
-    names = df.sparkSession.range(1).select(F.explode(F.lit(list(identifiers))).alias("identifier"))
     return (
-        union_all([entities, names])
+        with_every_group(entities, "identifier", list(identifiers))
         .groupBy("identifier")
         .agg(
-            F.coalesce(F.sum("n_groups_led"), F.lit(0)).alias("n_groups"),
+            F.zeroifnull(F.sum("n_groups_led")).alias("n_groups"),
             F.count(entity).alias("n_entities"),
             F.count_if(F.col("smallest") == 1).alias("n_alone"),
             F.count_if(F.col("smallest") < crowd).alias("n_exposed"),

@@ -2,7 +2,8 @@
 
 Fields are dotted paths, so they may be columns or lie inside structs. ``keys`` is a table with the
 id column ``on`` and ``encryption_key``, at most one row per id. Keys travel as columns and never
-appear in a query plan.
+appear in a query plan. Tokens are drawn anew at every evaluation, so store an encrypted table
+before building on it.
 """
 
 from collections.abc import Sequence
@@ -37,17 +38,17 @@ class TokenFormat(Enum):
     FERNET = "fernet"
     GCM = "gcm"
 
-    def seal(self, text: Column, field: str, key: str = KEY) -> Column:
-        """The token for ``text`` in ``field``, under a key that :func:`attach_keys` added."""
+    def seal(self, text: Column, field: str) -> Column:
+        """The token for ``text`` in ``field``, under the key that :func:`attach_keys` added."""
         if self is TokenFormat.GCM:
-            return gcm.seal(text, F.col(key), field)
-        return fernet.seal(text, F.col(key))
+            return gcm.seal(text, F.col(KEY), field)
+        return fernet.seal(text, F.col(KEY))
 
-    def unseal(self, token: Column, field: str, key: str = KEY) -> Column:
+    def unseal(self, token: Column, field: str) -> Column:
         """The clear text of a ``token`` from ``field``; null if it does not open."""
         if self is TokenFormat.GCM:
-            return gcm.unseal(token, F.col(key), field)
-        return fernet.unseal(token, F.col(key))
+            return gcm.unseal(token, F.col(KEY), field)
+        return fernet.unseal(token, F.col(KEY))
 
 
 def encrypt_fields(
@@ -185,11 +186,10 @@ def _open_distinct_tokens(
     token_format: TokenFormat,
 ) -> DataFrame:
     tokens = F.array(*fields).alias(_TOKENS)
-    keyed = attach_keys(materialise(df.select(on, tokens).distinct()), keys, on, fields, how)
-    opened = _open_tokens(keyed, _by_field(_TOKENS, fields), token_format)
-    texts = opened.select(fingerprint(on, _TOKENS).alias(_DIGEST), _TEXTS)
-    rows = df.withColumn(_DIGEST, fingerprint(on, tokens))
-    return lookup_join(rows, texts, [_DIGEST], how).drop(_DIGEST)
+    keyed = attach_keys(materialise(df.select(on, tokens).distinct()), keys, on, [_TOKENS], how)
+    texts = _open_tokens(keyed, _by_field(_TOKENS, fields), token_format)
+    opened = lookup_join(df.select("*", tokens), texts, [on, _TOKENS], how)
+    return opened.select(*df.columns, _TEXTS)
 
 
 def _by_field(array: str, fields: Sequence[str]) -> dict[str, Column]:

@@ -48,6 +48,12 @@ def union_sources(sources: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(df.withColumn(tag, F.lit(name)) for name, df in sources.items())
 
 
+def with_every_group(df: DataFrame, column: str, groups: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each group, so that a grouping also reports those without rows."""
+    placeholders = df.sparkSession.range(1).select(F.explode(F.lit(list(groups))).alias(column))
+    return union_all([df, placeholders])
+
+
 def find_field(schema: T.StructType, path: str) -> T.StructField | None:
     """The field at a dotted path, matched in any case; ``None`` if the schema lacks it."""
     name, _, rest = path.partition(".")

@@ -63,7 +63,7 @@ def latest_lines(lines: DataFrame) -> DataFrame:
 def arrival_waves(lines: DataFrame, n_waves: int) -> list[DataFrame]:
     """Cut stored lines into consecutive parts of similar size, in the order they were received."""
     shares = [wave / n_waves for wave in range(1, n_waves)]
-    quantiles = F.percentile_approx("received_at", shares).cast("array<string>")
+    quantiles = F.percentile_approx("received_at", shares, accuracy=100).cast("array<string>")
     cuts = lines.agg(quantiles).first()[0] if shares else None
     waves, rest = [], lines
     for cut in cuts or ():

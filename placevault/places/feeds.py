@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placevault.operators.schema import conform, find_field, union_sources
-from placevault.places.schema import BRAND, CLOSURES, RECORD
+from placevault.places.schema import BRAND, CLOSURES, PLACE_ID, RECORD
 from placevault.runtime import filesystem
 from placevault.runtime.threads import side_by_side
 from placevault.sources import files
-from placevault.sources.tables import read_tables
 
 Feeds = Mapping[str, DataFrame]
 
@@ -26,11 +25,6 @@ _RECORD_WITH_NOTES = T.StructType(
 )
 
 
-def read_feeds(spark: SparkSession, folder: str) -> Feeds:
-    """The tables ``feed_<brand>`` of a folder, by brand in upper case."""
-    return {name.upper(): feed for name, feed in read_tables(spark, folder, "feed_").items()}
-
-
 def read_json_feeds(
     spark: SparkSession, folder: str, schemas: Mapping[str, files.Schema] | None = None
 ) -> Feeds:
@@ -88,6 +82,11 @@ def distinct_records(feeds: Feeds) -> DataFrame:
     return merge_feeds(feeds, keep_notes=True).distinct().drop(CLOSURE_NOTES)
 
 
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows that have a ``placeid``."""
+    return rows.where(F.isnotnull(PLACE_ID))
+
+
 def _entry_type(feed: DataFrame, name: str) -> T.DataType | None:
     field = find_field(feed.schema, name)
     return field.dataType.elementType if field and isinstance(field.dataType, T.ArrayType) else None

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from placevault.functions.text import digits_value
 from placevault.operators.ranges import RangeTable
 from placevault.places.schema import POSTAL_CODE
-from placevault.sources.tables import read_table
 
 # The Belgian provinces and Brussels, with the first and last postal code of each of their ranges.
 BELGIAN_RANGES = (
@@ -31,11 +30,6 @@ def province_table(ranges: DataFrame) -> RangeTable:
     return RangeTable(ranges, label="province", precedence="range_no")
 
 
-def read_provinces(spark: SparkSession, folder: str) -> RangeTable:
-    """The lookup stored in a folder's table ``province_ranges``."""
-    return province_table(read_table(spark, folder, "province_ranges"))
-
-
 def belgian_provinces(spark: SparkSession) -> RangeTable:
     """The built-in lookup for Belgian postal codes."""
     ranges = [

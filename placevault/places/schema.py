@@ -26,6 +26,11 @@ PARTNERS = "sellingpartners"
 HOURS = "placesearchopeninghours"
 LISTS = (CLOSURES, SERVICES, PARTNERS, HOURS)
 
+# The columns of the tables of customers.
+CUSTOMER_ID = "id"
+CUSTOMER_TAG = "customer_pseudo_id"
+EMAIL = "email"
+
 _TEXT, _LONG, _DOUBLE, _FLAG = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType()
 
 

@@ -1,118 +1,36 @@
 """Where and when places, their services and their partners can be reached."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from placevault.functions.arrays import covered_length, distinct_labels, length
-from placevault.functions.dates import MINUTES_PER_DAY, day_number, day_text, minute_of_day
-from placevault.operators.encoding import add_indicators, indicator_names
-from placevault.operators.intervals import count_covering, merge_intervals
-from placevault.operators.nested import compute_once
-from placevault.places.feeds import Feeds, feeds_with, merge_feeds, read_feeds
-from placevault.places.provinces import read_provinces, with_province
-from placevault.places.schema import (
-    BRAND,
-    CLOSURES,
-    HOURS,
-    PARTNERS,
-    PLACE,
-    PLACE_ID,
-    PLACE_KEY,
-    SERVICES,
-)
+from placevault.analysis import availability
+from placevault.places.schema import CLOSURES, HOURS, PARTNERS, SERVICES
+from placevault.plans.dataset import Dataset
 
 MAIN_SERVICES = ("COUNTER", "PICKUP", "DELIVERY")
 
 
 def brand_province_services(spark: SparkSession, folder: str) -> DataFrame:
     """How many places each brand has in each province, and how many offer each main service."""
-    names = indicator_names(MAIN_SERVICES, "n")
-    rows = with_province(_identified_rows(read_feeds(spark, folder)), read_provinces(spark, folder))
-    places = (
-        add_indicators(rows, SERVICES, names)
-        .groupBy(*PLACE, "province")
-        .agg(*(F.max(name).alias(name) for name in names.values()))
-    )
-    return places.groupBy(BRAND, "province").agg(
-        F.count("*").alias("n_places"), *(F.sum(name).alias(name) for name in names.values())
-    )
+    data = Dataset(spark, folder)
+    return availability.places_per_province(data.feed_rows(), data.provinces, MAIN_SERVICES)
 
 
 def service_partner_reach(spark: SparkSession, folder: str) -> DataFrame:
     """In how many places and provinces each partner can be reached through each service."""
-    rows = _identified_rows(feeds_with(read_feeds(spark, folder), SERVICES, PARTNERS))
-    listings = with_province(rows, read_provinces(spark, folder)).withColumn(
-        "partner", F.explode(distinct_labels(PARTNERS))
-    )
-    partners = listings.groupBy("partner").agg(F.count_distinct(PLACE_ID).alias("n_listing"))
-    reach = (
-        listings.withColumn("service", F.explode(distinct_labels(SERVICES)))
-        .groupBy("service", "partner")
-        .agg(
-            F.count_distinct(PLACE_ID).alias("n_places"),
-            F.count_distinct("province").cast("int").alias("n_provinces"),
-        )
-    )
-    share = F.col("n_places") / F.col("n_listing")
-    return reach.join(partners, "partner").select(*reach.columns, share.alias("share_of_partner"))
+    data = Dataset(spark, folder)
+    return availability.partner_reach(data.feed_rows(SERVICES, PARTNERS), data.provinces)
 
 
 def closure_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Each place's overlapping or adjoining closures, merged into unbroken closed periods."""
-    closures = _closures(_identified_rows(feeds_with(read_feeds(spark, folder), CLOSURES)))
-    return merge_intervals(closures.where(F.isnotnull("stop")), PLACE_KEY).select(
-        *PLACE,
-        day_text("start").alias("closed_from"),
-        day_text(F.col("stop") - 1).alias("closed_till"),
-        (F.col("stop") - F.col("start")).alias("n_days"),
-        F.col("n_intervals").alias("n_closures"),
-    )
+    """The unbroken periods in which each place is closed."""
+    return availability.closed_periods(Dataset(spark, folder).feed_rows(CLOSURES))
 
 
 def daily_open_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each place is open on each day, counting overlapping shifts once.
-
-    A shift that closes before it opens runs past midnight and belongs to the day it starts on.
-    """
-    entries = _dated_hours(_identified_rows(feeds_with(read_feeds(spark, folder), HOURS)))
-    clocked = entries.withColumns({end: minute_of_day(F.col(end)) for end in ("opens", "closes")})
-    opens, closes = F.col("opens"), F.col("closes")
-    stop = F.when(closes < opens, closes + MINUTES_PER_DAY).otherwise(closes)
-    is_shift = F.col("isopenfortheday") & opens.isNotNull() & closes.isNotNull()
-    shift = F.when(is_shift, F.struct(opens.alias("start"), stop.alias("stop")))
-    # A day has only so many pairs of clock times, which bounds the set however many entries it has.
-    days = clocked.groupBy(*PLACE_KEY, "date").agg(F.collect_set(shift).alias("shifts"))
-    return days.select(
-        *PLACE,
-        F.col("date").alias("hours_date"),
-        covered_length("shifts").alias("open_minutes"),
-        length("shifts").alias("n_shifts"),
-    )
+    """How long each place is open on each day."""
+    return availability.open_minutes(Dataset(spark, folder).feed_rows(HOURS))
 
 
 def open_during_closure(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a place advertises opening hours although it has announced a closure."""
-    rows = _identified_rows(feeds_with(read_feeds(spark, folder), HOURS, CLOSURES))
-    open_days = _dated_hours(rows).where("isopenfortheday").withColumnRenamed("day", "point")
-    covered = count_covering(open_days, _closures(rows), PLACE_KEY).where("n_intervals > 0")
-    return covered.select(
-        *PLACE, day_text("point").alias("hours_date"), F.col("n_intervals").alias("n_closures")
-    )
-
-
-def _identified_rows(feeds: Feeds) -> DataFrame:
-    return merge_feeds(feeds).where(F.isnotnull(PLACE_ID))
-
-
-def _closures(rows: DataFrame) -> DataFrame:
-    """Each place's distinct closures as intervals of days; one without a last day has no stop."""
-    days = {"start": day_number(F.col("from")), "stop": day_number(F.col("till")) + 1}
-    closures = compute_once(rows.select(*PLACE, F.inline(CLOSURES)), days)
-    is_sound = F.isnotnull("start") & (F.isnull("till") | (F.col("start") < F.col("stop")))
-    return closures.where(is_sound).select(*PLACE, "start", "stop").distinct()
-
-
-def _dated_hours(rows: DataFrame) -> DataFrame:
-    """The hours entries whose date names a real ``day``."""
-    entries = rows.select(*PLACE, F.inline(HOURS))
-    return compute_once(entries, {"day": day_number(F.col("date"))}).where(F.isnotnull("day"))
+    return availability.open_days_in_closures(Dataset(spark, folder).feed_rows(HOURS, CLOSURES))

@@ -1,18 +1,13 @@
 """Loading raw JSON lines, following their drift and history, and merging them into tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placevault.analysis import deliveries
 from placevault.functions.arrays import length
-from placevault.functions.json_shape import json_shape, shape_paths
 from placevault.jobs.intake import ingest_lines, quarantine_lines
 from placevault.jobs.refresh import CurrentPlaces, republish_brand
-from placevault.operators.dedup import latest_per_key
-from placevault.operators.joins import lookup_join
-from placevault.operators.nested import leaf_name
-from placevault.operators.timelines import Running, version_history, with_running
-from placevault.places.deliveries import arrival_waves, identify_lines, is_invalid, valid_lines
-from placevault.places.feeds import merge_feeds, read_feeds
+from placevault.places.deliveries import arrival_waves
 from placevault.places.schema import (
     BRAND,
     CLOSURES,
@@ -21,23 +16,18 @@ from placevault.places.schema import (
     LONGITUDE,
     PARTNERS,
     PLACE,
-    PLACE_ID,
-    PLACE_KEY,
     POSTAL_CODE,
     PROTECTED,
     SERVICES,
 )
-from placevault.runtime.scratch import Scratch, materialise
-from placevault.runtime.sizing import spread
+from placevault.plans.dataset import Dataset
+from placevault.runtime.scratch import Scratch
 from placevault.sources import files
-from placevault.sources.tables import read_table
-
-_EXPORT = (*PLACE_KEY, "exported_at")
 
 
 def json_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load all valid lines into one typed table and return their main fields and list lengths."""
-    lines = read_table(spark, folder, "delivery_lines")
+    lines = Dataset(spark, folder).lines
     return ingest_lines(lines, Scratch(spark).path("records")).accepted.select(
         "line_id",
         *PLACE,
@@ -57,33 +47,22 @@ def json_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that cannot be loaded, with the reason, so that its sender can repair it."""
-    lines = read_table(spark, folder, "delivery_lines")
+    lines = Dataset(spark, folder).lines
     rejected = quarantine_lines(lines, Scratch(spark).path("quarantine")).table
     return rejected.select("line_id", BRAND, "file_name", "reason", "payload")
 
 
 def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON path and type that each brand sends, since when, and how many brands share it."""
-    lines = spread(read_table(spark, folder, "delivery_lines"))
-    shapes = lines.groupBy(BRAND, json_shape("payload").alias("shape")).agg(
-        F.count("*").alias("n_lines"), F.min("exported_at").alias("first_exported_at")
-    )
-    paths = (
-        shapes.select("*", F.inline(shape_paths("shape")))
-        .groupBy(BRAND, "path", "json_type")
-        .agg(
-            F.sum("n_lines").alias("n_lines"), F.min("first_exported_at").alias("first_exported_at")
-        )
-    )
-    n_brands = F.count("*").over(Window.partitionBy("path", "json_type"))
-    return paths.withColumn("n_brands", n_brands.cast("int"))
+    return deliveries.schema_drift(Dataset(spark, folder).lines)
 
 
 def place_upsert(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
     """Store the feeds, merge the deliveries into them batch by batch and return the final table."""
+    data = Dataset(spark, folder)
     places = CurrentPlaces(spark, Scratch(spark).path("places"))
-    places.load_snapshot(read_feeds(spark, folder))
-    for batch in arrival_waves(read_table(spark, folder, "delivery_lines"), n_batches):
+    places.load_snapshot(data.feeds)
+    for batch in arrival_waves(data.lines, n_batches):
         places.merge(batch)
     return places.read().select(
         *PLACE, "action", "line_id", "commercialname", POSTAL_CODE, "isactive"
@@ -92,51 +71,20 @@ def place_upsert(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFr
 
 def brand_partition_replace(spark: SparkSession, folder: str, brand: str = "CULVA") -> DataFrame:
     """Store the feeds by brand, republish one brand from its deliveries and return the table."""
+    data = Dataset(spark, folder)
     table = Scratch(spark).path("places")
-    rows = merge_feeds(read_feeds(spark, folder)).withColumn("line_id", F.lit(None).cast("bigint"))
+    rows = data.feed_rows().withColumn("line_id", F.lit(None).cast("bigint"))
     files.write_partitioned(rows, table, BRAND)
-    places = republish_brand(read_table(spark, folder, "delivery_lines"), table, brand)
+    places = republish_brand(data.lines, table, brand)
     return places.select(*PLACE, "line_id", "commercialname", POSTAL_CODE, "isactive")
 
 
 def place_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of each place's name, address and active state, and when each was valid."""
     tracked = ["commercialname", *PROTECTED, POSTAL_CODE, "isactive"]
-    lines = valid_lines(read_table(spark, folder, "delivery_lines"), tracked)
-    states = latest_per_key(lines.select(*_EXPORT, "line_id", *tracked), _EXPORT, ["line_id"])
-    history = version_history(states, PLACE_KEY, "exported_at", list(map(leaf_name, tracked)))
-    return history.select(*PLACE, *history.drop(*PLACE).columns)
+    return deliveries.place_versions(Dataset(spark, folder).lines, tracked)
 
 
 def delivery_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivered file: how much of it is valid, how late it came and how much was stale.
-
-    A line is stale if a later export of its place had already been received.
-    """
-    lines = identify_lines(read_table(spark, folder, "delivery_lines"))
-    arrivals = materialise(lines.groupBy(*_EXPORT, "file_name", "received_at").count())
-
-    exports = (
-        arrivals.where(~is_invalid())
-        .groupBy(*_EXPORT)
-        .agg(F.min("received_at").alias("first_in"), F.max("received_at").alias("last_in"))
-    )
-    overtaken_at = Running("min", F.col("first_in"), over="later")
-    overtaken = with_running(exports, PLACE_KEY, "exported_at", {"overtaken_at": overtaken_at})
-    stale = overtaken.where("overtaken_at < last_in").select(*_EXPORT, "overtaken_at")
-
-    def n_lines(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    delay = (F.col("received_at") - F.col("exported_at")).cast("interval second")
-    return (
-        lookup_join(arrivals, stale, _EXPORT)
-        .groupBy(BRAND, "file_name")
-        .agg(
-            F.sum("count").alias("n_lines"),
-            n_lines(~is_invalid()).alias("n_valid"),
-            F.count_distinct(PLACE_ID).alias("n_places"),
-            n_lines(F.col("overtaken_at") < F.col("received_at")).alias("n_stale"),
-            F.floor(F.max(delay).cast("decimal(19, 6)")).cast("bigint").alias("max_delay_seconds"),
-        )
-    )
+    """How much of each file could be loaded, how late it came and how much was out of date."""
+    return deliveries.audit_files(Dataset(spark, folder).lines)

@@ -1,119 +1,33 @@
 """How personal data can be exposed in spite of encryption, and how to limit that."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from placevault.functions import fernet
-from placevault.functions.digests import fingerprint
-from placevault.functions.flags import names_of_true
-from placevault.functions.text import match_form, non_blank
-from placevault.jobs.customers import CUSTOMER_ID, EMAIL
-from placevault.operators.anonymity import generalise_positions, singling_out
-from placevault.operators.encryption import decrypt_fields
-from placevault.operators.linking import link_groups, with_group_totals
-from placevault.operators.schema import union_all
-from placevault.places.feeds import merge_feeds, read_feeds
-from placevault.places.schema import (
-    BRAND,
-    HOUSE_NUMBER,
-    LATITUDE,
-    LONGITUDE,
-    PLACE,
-    PLACE_ID,
-    POSTAL_CODE,
-    STREET,
-)
-from placevault.places.views import coarse_position, has_position
-from placevault.sources.tables import read_table
-
-# Stands in for a missing email, so it says nothing about who a customer is.
-PLACEHOLDER_EMAIL = "none@none.example"
-# The fewest places among which one counts as hidden.
-CROWD = 5
+from placevault.analysis import disclosure
+from placevault.plans.dataset import Dataset
 
 
 def clear_text_leak_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Published places whose address is stored unencrypted or repeated in their name or link."""
-    published, keys = (read_table(spark, folder, name) for name in ("sealed_places", "place_keys"))
-    with_copy = published.withColumn("street", F.col(STREET))
-    opened = decrypt_fields(with_copy, keys, PLACE_ID, ["street"], on_error="null")
-
-    def in_clear(field: str) -> Column:
-        return non_blank(field) & ~F.col(field).startswith(fernet.TOKEN_PREFIX)
-
-    def folded(text: Column | str) -> Column:
-        return F.replace(F.lower(text), F.lit("+"), F.lit(" "))
-
-    def names_street(column: str) -> Column:
-        return non_blank("street") & F.contains(folded(column), folded(F.trim("street")))
-
-    tests = {
-        "street_in_clear": in_clear(STREET),
-        "house_in_clear": in_clear(HOUSE_NUMBER),
-        "street_in_name": names_street("commercialname"),
-        "street_in_url": names_street("routeurl"),
-    }
-    found = opened.select(*PLACE, F.explode(names_of_true(tests)).alias("finding"))
-    return found.groupBy(*PLACE, "finding").agg(F.count("*").alias("n_rows"))
+    data = Dataset(spark, folder)
+    return disclosure.find_leaks(data.published, data.place_keys)
 
 
 def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """How many published places can be singled out by postal code, brand, position or map cell."""
-    has_code = non_blank(POSTAL_CODE)
-    identifiers = {
-        "postalcode": F.when(has_code, F.col(POSTAL_CODE)),
-        "brand_postalcode": F.when(has_code, F.to_json(F.array(BRAND, POSTAL_CODE))),
-        "position": F.when(has_position(), _position().cast("string")),
-        "cell": F.when(has_position(), F.array(*coarse_position().values()).cast("string")),
-    }
-    risk = singling_out(read_table(spark, folder, "sealed_places"), PLACE_ID, identifiers, CROWD)
-    return risk.withColumnsRenamed({"n_entities": "n_places", "n_exposed": f"n_under_{CROWD}"})
+    """How many published places can be singled out by the fields that stay in clear."""
+    return disclosure.places_singled_out(Dataset(spark, folder).published)
 
 
 def location_generalisation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each place's finest map cell, down to about 25 metres, that it shares with four others."""
-    rows = merge_feeds(read_feeds(spark, folder)).where(F.isnotnull(PLACE_ID) & has_position())
-    points = rows.select(PLACE_ID, LATITUDE, LONGITUDE)
-    return generalise_positions(points, PLACE_ID, crowd=CROWD, finest_level=12)
+    """Exact coordinates replaced by the finest map cells that hide each place among five."""
+    return disclosure.crowded_cells(Dataset(spark, folder).feed_rows())
 
 
 def same_site_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Places linked into sites by shared addresses or positions: revealing one reveals them all."""
-    rows = merge_feeds(read_feeds(spark, folder)).where(F.isnotnull(PLACE_ID))
-    address = F.array(*map(match_form, (POSTAL_CODE, STREET, HOUSE_NUMBER)))
-    shared = [
-        F.when(F.forall(address, F.isnotnull), fingerprint(address.alias("address"))),
-        F.when(has_position(), fingerprint(_position().alias("position"))),
-    ]
-    sites = link_groups(rows, PLACE_ID, shared, "site_id")
-    return with_group_totals(
-        rows.select(*PLACE).distinct(),
-        sites,
-        F.count_distinct(PLACE_ID).alias("n_places"),
-        F.count_distinct(BRAND).cast("int").alias("n_brands"),
-    )
+    """Places of all brands linked into physical sites, since revealing one reveals them all."""
+    return disclosure.find_sites(Dataset(spark, folder).feed_rows())
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """All accounts of one person, linked by email or tag, so that a request reaches every key."""
-    clear, sealed, keys = (
-        read_table(spark, folder, name)
-        for name in ("customer_contacts", "sealed_contacts", "customer_keys")
-    )
-    opened = decrypt_fields(sealed, keys, CUSTOMER_ID, [EMAIL], on_error="null")
-    email = match_form(EMAIL)
-    shared = [
-        F.when(email != PLACEHOLDER_EMAIL, fingerprint(email.alias(EMAIL))),
-        F.when(non_blank("customer_pseudo_id"), fingerprint("customer_pseudo_id")),
-    ]
-    people = link_groups(union_all([clear, opened]), CUSTOMER_ID, shared, "person_id")
-
-    ids = union_all([clear, sealed]).select(CUSTOMER_ID).dropna().distinct()
-    accounts = ids.join(keys.select(CUSTOMER_ID, F.lit(True).alias("has_key")), CUSTOMER_ID, "left")
-    totals = F.count("*").alias("n_ids"), F.count("has_key").alias("n_keys")
-    return with_group_totals(accounts, people, *totals)
-
-
-def _position() -> Column:
-    """Latitude and longitude. Adding zero turns -0.0, which would print differently, into 0.0."""
-    return F.array(F.col(LATITUDE) + 0.0, F.col(LONGITUDE) + 0.0)
+    """All accounts of one person, so that an access or erasure request reaches every key."""
+    data = Dataset(spark, folder)
+    return disclosure.find_people(data.contacts, data.sealed_contacts, data.customer_keys)

@@ -1,49 +1,20 @@
-"""Filling in missing provinces and services with models; a fifth of the places is held out."""
+"""Filling in what records leave out."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from placevault.functions.arrays import distinct_labels, holds
-from placevault.models.propensity import PropensityModel, trait
-from placevault.models.regions import RegionModel
-from placevault.places.feeds import distinct_records, feeds_with, merge_feeds, read_feeds
-from placevault.places.provinces import read_provinces, with_province
-from placevault.places.schema import BRAND, LATITUDE, LONGITUDE, PARTNERS, PLACE, PLACE_ID, SERVICES
-from placevault.places.views import has_position
-from placevault.runtime.scratch import materialise
+from placevault.analysis.imputation import predict_provinces, predict_service
+from placevault.places.feeds import distinct_records, feeds_with
+from placevault.places.schema import SERVICES
+from placevault.plans.dataset import Dataset
 
 
 def province_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    """A province for every usable position, learnt from the places whose postal code gives one."""
-    rows = merge_feeds(read_feeds(spark, folder)).where(F.isnotnull(PLACE_ID) & has_position())
-    located = with_province(rows, read_provinces(spark, folder))
-    points = located.select(PLACE_ID, LATITUDE, LONGITUDE, "province").distinct()
-    points = materialise(points.withColumn("split", _split("province")))
-    model = RegionModel.fit(points.where("split = 'train'"), "province")
-    return model.predict(points, "predicted_province")
+    """A province for every usable position, to fill in where the postal code gives none."""
+    data = Dataset(spark, folder)
+    return predict_provinces(data.feed_rows(), data.provinces)
 
 
 def missing_service_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability that each record offers pickup, from its brand, sign, type and partners."""
-    records = distinct_records(feeds_with(read_feeds(spark, folder), SERVICES))
-    partners = F.coalesce(distinct_labels(PARTNERS), F.array())
-    traits = F.concat(
-        F.array(*(trait(path, F.col(path)) for path in (BRAND, "ensign.id", "placetype.id"))),
-        F.transform(partners, lambda partner: trait("partner", partner)),
-    )
-    examples = records.where(F.isnotnull(PLACE_ID)).select(
-        *PLACE,
-        F.col("ensign.id").alias("ensign_id"),
-        F.col("placetype.id").alias("placetype_id"),
-        F.when(F.isnotnull(SERVICES), holds(SERVICES, "PICKUP").cast("int")).alias("has_pickup"),
-        traits.alias("traits"),
-    )
-    examples = materialise(examples.withColumn("split", _split("has_pickup")))
-    model = PropensityModel.fit(examples.where("split = 'train'"), "traits", "has_pickup")
-    return examples.withColumn("probability", model.probability("traits")).drop("traits")
-
-
-def _split(target: str) -> Column:
-    """Splits by place, so that no place is both learnt from and tested on. Every row is scored."""
-    is_held_out = F.col(PLACE_ID) % 5 == 0
-    return F.when(F.isnull(target), "unknown").when(is_held_out, "test").otherwise("train")
+    """The probability that each record offers pickup, to fill in where its list is missing."""
+    feeds = feeds_with(Dataset(spark, folder).feeds, SERVICES)
+    return predict_service(distinct_records(feeds), "PICKUP")

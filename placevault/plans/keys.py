@@ -1,101 +1,57 @@
 """Looking after key stores and the tokens made with them. No result holds a key."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.functions import fernet
-from placevault.functions.digests import sha256_hex
-from placevault.functions.flags import count_true
-from placevault.functions.keys import KEY_COLUMN, is_usable_key
-from placevault.jobs.customers import CUSTOMER_ID, EMAIL
+from placevault.analysis import keys
 from placevault.jobs.key_lifecycle import erase_keys, migrate_to_gcm, rotate_keys
-from placevault.operators.encryption import (
-    KEY,
-    SECOND_KEY,
-    attach_keys,
-    attach_two_keys,
-    decrypt_fields,
+from placevault.operators.encryption import decrypt_fields
+from placevault.places.schema import (
+    BRAND,
+    CUSTOMER_ID,
+    CUSTOMER_TAG,
+    EMAIL,
+    PLACE_ID,
+    PROTECTED,
+    SERVICES,
+    STREET,
 )
-from placevault.operators.nested import compute_once, leaf_name
-from placevault.operators.schema import union_all
-from placevault.places.feeds import merge_feeds, read_feeds
-from placevault.places.schema import BRAND, PLACE, PLACE_ID, PROTECTED, SERVICES, STREET
+from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
 from placevault.sources.key_store import KeyStore
-from placevault.sources.tables import read_table
 
 
 def key_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the keys as CSV and return the length and fingerprint of each as read back."""
-    store = KeyStore.scratch_copy(read_table(spark, folder, "place_keys"))
-    return store.read().select(
-        PLACE_ID,
-        F.length(KEY_COLUMN).alias("key_length"),
-        sha256_hex(KEY_COLUMN).alias("key_sha256"),
-    )
+    return keys.key_fingerprints(KeyStore.scratch_copy(Dataset(spark, folder).place_keys).read())
 
 
 def key_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Add a key for each place that lacks one, and return the store's fingerprints by origin."""
-    first_keys = read_table(spark, folder, "place_keys")
-    places = merge_feeds(read_feeds(spark, folder)).select(PLACE_ID).distinct()
-    store = KeyStore.scratch_copy(first_keys)
-    store.ensure(places)
-
-    was_kept = F.isnotnull("was_kept")
-    return (
-        store.read()
-        .dropna(subset=PLACE_ID)
-        .join(_flagged(first_keys, "was_kept"), PLACE_ID, "left")
-        .join(_flagged(places, "in_feeds"), PLACE_ID, "left")
-        .select(
-            PLACE_ID,
-            F.when(was_kept, "kept").otherwise("new").alias("origin"),
-            F.isnotnull("in_feeds").alias("in_feeds"),
-            F.length(KEY_COLUMN).alias("key_length"),
-            F.when(was_kept, sha256_hex(KEY_COLUMN)).alias("kept_key_sha256"),
-            F.when(~was_kept, sha256_hex(KEY_COLUMN)).alias("new_key_sha256"),
-        )
-    )
+    data = Dataset(spark, folder)
+    store, records = KeyStore.scratch_copy(data.place_keys), data.feed_rows()
+    store.ensure(records)
+    return keys.audit_refresh(data.place_keys, store.read(), records)
 
 
 def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many published rows and places of each brand have a usable, an unusable or no key."""
-    places = read_table(spark, folder, "sealed_places").groupBy(*PLACE).count()
-    state = F.when(is_usable_key(KEY_COLUMN), "usable").otherwise("unusable")
-    states = read_table(spark, folder, "place_keys").select(PLACE_ID, state.alias("key_state"))
-    return (
-        places.join(states, PLACE_ID, "left")
-        .fillna({"key_state": "missing"})
-        .groupBy(BRAND, "key_state")
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_places"))
-    )
+    """How many published rows and places of each brand have a key that could work."""
+    data = Dataset(spark, folder)
+    return keys.key_states(data.published, data.place_keys)
 
 
 def token_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per place and field, how many stored values still open and why the others do not."""
-    published, keys = (read_table(spark, folder, name) for name in ("sealed_places", "place_keys"))
-    verdicts = (
-        F.struct(
-            F.lit(leaf_name(field)).alias("field"),
-            fernet.state(F.col(field), F.col(KEY)).alias("state"),
-        )
-        for field in PROTECTED
-    )
-    return (
-        attach_keys(published, keys, PLACE_ID, PROTECTED)
-        .select(PLACE_ID, F.inline(F.array(*verdicts)))
-        .groupBy(PLACE_ID, "field")
-        .agg(*(F.count_if(F.col("state") == state).alias(f"n_{state}") for state in fernet.STATES))
-    )
+    data = Dataset(spark, folder)
+    return keys.token_states(data.published, data.place_keys)
 
 
 def key_rotation(spark: SparkSession, folder: str) -> DataFrame:
     """Re-encrypt the published table under new keys, and return it decrypted with those."""
-    new_keys, output = map(Scratch(spark).path, ("keys", "table"))
-    old_store = KeyStore.scratch_copy(read_table(spark, folder, "place_keys"))
-    new_store = KeyStore(spark, new_keys)
-    rotated = rotate_keys(read_table(spark, folder, "sealed_places"), old_store, new_store, output)
+    data, scratch = Dataset(spark, folder), Scratch(spark)
+    old_store = KeyStore.scratch_copy(data.place_keys)
+    new_store = KeyStore(spark, scratch.path("keys"))
+    rotated = rotate_keys(data.published, old_store, new_store, scratch.path("table"))
     rows = rotated.accepted.withColumn("street_token", F.col(STREET))
     return decrypt_fields(rows, new_store.read(), PLACE_ID, PROTECTED).select(
         PLACE_ID, BRAND, SERVICES, *PROTECTED, "n_rotated", "n_lost", "street_token"
@@ -104,47 +60,21 @@ def key_rotation(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Destroy the keys of places that left all feeds, and show what opened before and opens now."""
-    published, before = (read_table(spark, folder, n) for n in ("sealed_places", "place_keys"))
-    store = KeyStore.scratch_copy(before)
-    erase_keys(store, merge_feeds(read_feeds(spark, folder)), Scratch(spark).path("erased"))
-    after = store.read()
-
-    def n_open(key: str) -> Column:
-        return count_true(fernet.state(F.col(field), F.col(key)) == "ok" for field in PROTECTED)
-
-    keyed = attach_two_keys(published, before, after, PLACE_ID, PROTECTED)
-    is_unchanged = F.col(KEY).eqNullSafe(F.col(SECOND_KEY))
-    counts = {
-        "n_rows": F.lit(1),
-        "n_open_before": F.col("n_open"),
-        "n_open_after": F.when(is_unchanged, F.col("n_open")).otherwise(n_open(SECOND_KEY)),
-    }
-    rows = compute_once(keyed, {"n_open": n_open(KEY)}).withColumns(counts)
-    evidence = union_all(
-        [rows.select(PLACE_ID, *counts), _flagged(before, "had_key"), _flagged(after, "has_key")]
-    )
-    outcome = (
-        F.when(F.bool_or("has_key"), "kept")
-        .when(F.bool_or("had_key"), "erased")
-        .otherwise("no_key")
-    )
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
-    return evidence.dropna(subset=PLACE_ID).groupBy(PLACE_ID).agg(outcome.alias("outcome"), *totals)
+    data = Dataset(spark, folder)
+    store = KeyStore.scratch_copy(data.place_keys)
+    erase_keys(store, data.feed_rows(), Scratch(spark).path("erased"))
+    return keys.audit_erasure(data.published, data.place_keys, store.read())
 
 
 def token_format_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the stored email tokens to the shorter GCM format, and say how each row fared."""
-    contacts, keys = (read_table(spark, folder, n) for n in ("sealed_contacts", "customer_keys"))
-    stored = migrate_to_gcm(contacts, keys, CUSTOMER_ID, EMAIL, Scratch(spark).path("contacts"))
+    data, output = Dataset(spark, folder), Scratch(spark).path("contacts")
+    stored = migrate_to_gcm(data.sealed_contacts, data.customer_keys, CUSTOMER_ID, EMAIL, output)
     new_token = F.when(F.col("status") == "migrated", F.col(EMAIL))
     return stored.rows.select(
         CUSTOMER_ID,
-        "customer_pseudo_id",
+        CUSTOMER_TAG,
         "status",
         new_token.alias("new_token"),
         F.length(new_token).alias("new_token_length"),
     )
-
-
-def _flagged(places: DataFrame, flag: str) -> DataFrame:
-    return places.select(PLACE_ID, F.lit(True).alias(flag))

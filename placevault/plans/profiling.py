@@ -3,22 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placevault.analysis.published import brand_sketches, rows_per_place_percentiles
 from placevault.operators import profile
+from placevault.operators.nested import leaf_name
 from placevault.operators.ranking import top_rows
-from placevault.places.schema import (
-    BRAND,
-    CITY,
-    LATITUDE,
-    LONGITUDE,
-    PARTNERS,
-    PLACE,
-    PLACE_ID,
-    POSTAL_CODE,
-)
+from placevault.places.schema import BRAND, CITY, PARTNERS, PLACE_ID, POSTAL_CODE
+from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
 from placevault.sources import files
 from placevault.sources.catalog import query_views
-from placevault.sources.tables import read_table
 
 
 def single_row_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,12 +22,12 @@ def single_row_places(spark: SparkSession, folder: str) -> DataFrame:
         GROUP BY placeid
         HAVING n_rows <= 1
     """
-    return query_views(spark, question, published_places=read_table(spark, folder, "sealed_places"))
+    return query_views(spark, question, published_places=Dataset(spark, folder).published)
 
 
 def place_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """A repeatable preview of the first ``n`` published places that shows no protected field."""
-    places = read_table(spark, folder, "sealed_places").select(PLACE_ID, BRAND, POSTAL_CODE, CITY)
+    places = Dataset(spark, folder).published.select(PLACE_ID, BRAND, POSTAL_CODE, CITY)
     return top_rows(places.distinct(), places.columns, n)
 
 
@@ -43,39 +36,18 @@ def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     The table is read once into a stored sketch per brand, and the total comes from those alone.
     """
-    has_both = F.isnotnull(LATITUDE) & F.isnotnull(LONGITUDE)
-    values = {
-        "approx_places": F.col(PLACE_ID),
-        "approx_postal_codes": F.col(POSTAL_CODE),
-        "approx_positions": F.when(has_both, F.struct(LATITUDE, LONGITUDE)),
-    }
-    sketches = profile.distinct_sketches(read_table(spark, folder, "sealed_places"), BRAND, values)
+    sketches = brand_sketches(Dataset(spark, folder).published)
     stored = files.write_partitioned(sketches, Scratch(spark).path("sketches"), BRAND)
     return profile.distinct_estimates(stored, BRAND)
 
 
-def approx_fanout_quantiles(
-    spark: SparkSession, folder: str, percents: tuple[int, ...] = (50, 90, 99)
-) -> DataFrame:
+def approx_fanout_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the rows per place in each brand, to size partitions by."""
-    places = read_table(spark, folder, "sealed_places").groupBy(*PLACE).count()
-    brands = places.groupBy(BRAND).agg(
-        F.count("*").alias("n_places"),
-        F.max("count").alias("max_rows"),
-        F.percentile_approx("count", [percent / 100 for percent in percents]).alias("quantiles"),
-    )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
-    quantiles = brands.select("*", by_percent.alias("percent", "approx_rows"))
-    return quantiles.select(BRAND, "percent", "n_places", "max_rows", "approx_rows")
+    return rows_per_place_percentiles(Dataset(spark, folder).published, (50, 90, 99))
 
 
 def frequent_values(spark: SparkSession, folder: str, min_percent: int = 1) -> DataFrame:
     """The places, postal codes and partners that hold enough rows to skew joins or partitions."""
-    attributes = {
-        PLACE_ID: F.col(PLACE_ID),
-        "postalcode": F.col(POSTAL_CODE),
-        PARTNERS: F.col(PARTNERS),
-    }
-    published = read_table(spark, folder, "sealed_places")
-    frequent = profile.frequent_values(published, attributes, min_percent)
+    attributes = {leaf_name(path): F.col(path) for path in (PLACE_ID, POSTAL_CODE, PARTNERS)}
+    frequent = profile.frequent_values(Dataset(spark, folder).published, attributes, min_percent)
     return frequent.withColumnRenamed("n_rows", "approx_rows")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.jobs import access
-from placevault.jobs.customers import CUSTOMER_ID, EMAIL, protect_emails, reveal_emails
+from placevault.jobs.customers import protect_emails, reveal_emails
 from placevault.jobs.key_lifecycle import encrypt_with_existing_keys
 from placevault.operators.encryption import (
     TokenFormat,
@@ -12,11 +12,14 @@ from placevault.operators.encryption import (
     dedup_encrypted,
     encrypt_fields,
 )
-from placevault.places.feeds import merge_feeds, read_feeds
+from placevault.places.feeds import identified
 from placevault.places.schema import (
     BRAND,
     CITY,
     CLOSURES,
+    CUSTOMER_ID,
+    CUSTOMER_TAG,
+    EMAIL,
     HOURS,
     HOUSE_NUMBER,
     PARTNERS,
@@ -28,18 +31,18 @@ from placevault.places.schema import (
     STREET,
 )
 from placevault.places.views import brand_scoped_view, masked_view
+from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
 from placevault.runtime.threads import side_by_side
 from placevault.sources import files
 from placevault.sources.catalog import save_table, scratch_database
 from placevault.sources.key_store import KeyStore
-from placevault.sources.tables import read_table
 
 
 def encrypt_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The feed rows whose place has a usable key, with street and house number as Fernet tokens."""
-    rows, keys = merge_feeds(read_feeds(spark, folder)), read_table(spark, folder, "place_keys")
-    sealed = encrypt_with_existing_keys(rows, keys).table
+    data = Dataset(spark, folder)
+    sealed = encrypt_with_existing_keys(data.feed_rows(), data.place_keys).table
     return _with_token_lengths(sealed).select(
         *PLACE,
         F.col(STREET).alias("street_token"),
@@ -63,11 +66,12 @@ def gcm_address_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def authorised_read(spark: SparkSession, folder: str) -> DataFrame:
     """The published table as a holder of the key files reads it, with real addresses."""
+    data = Dataset(spark, folder)
     table, keys = map(Scratch(spark).path, ("table", "keys"))
     side_by_side(
         spark,
-        lambda: files.write_partitioned(read_table(spark, folder, "sealed_places"), table, BRAND),
-        lambda: KeyStore(spark, keys).replace(read_table(spark, folder, "place_keys")),
+        lambda: files.write_partitioned(data.published, table, BRAND),
+        lambda: KeyStore(spark, keys).replace(data.place_keys),
     )
     return access.read_in_clear(spark, table, keys).select(
         PLACE_ID,
@@ -86,14 +90,14 @@ def brand_scoped_read(
     spark: SparkSession, folder: str, brands: tuple[str, ...] = ("AVREL", "DORSK")
 ) -> DataFrame:
     """The whole published table for a reader who may see the addresses of some brands only."""
-    published, keys = (read_table(spark, folder, name) for name in ("sealed_places", "place_keys"))
-    view = brand_scoped_view(published, keys, brands)
+    data = Dataset(spark, folder)
+    view = brand_scoped_view(data.published, data.place_keys, brands)
     return view.select(PLACE_ID, BRAND, "authorised", *PROTECTED, POSTAL_CODE, SERVICES)
 
 
 def masked_address_view(spark: SparkSession, folder: str) -> DataFrame:
     """The feeds for readers without rights: no address, exact position or route target."""
-    return masked_view(merge_feeds(read_feeds(spark, folder))).select(
+    return masked_view(Dataset(spark, folder).feed_rows()).select(
         *PLACE,
         F.isnotnull("address").alias("has_address"),
         *PROTECTED,
@@ -109,8 +113,8 @@ def salted_address_pseudonyms(
     spark: SparkSession, folder: str, salt: str = "release-7"
 ) -> DataFrame:
     """A copy of the published table with stable, salted pseudonyms in place of random tokens."""
-    published, keys = (read_table(spark, folder, name) for name in ("sealed_places", "place_keys"))
-    return access.copy_for_analysts(published, keys, salt, Scratch(spark).path("copy")).select(
+    data, output = Dataset(spark, folder), Scratch(spark).path("copy")
+    return access.copy_for_analysts(data.published, data.place_keys, salt, output).select(
         PLACE_ID,
         BRAND,
         POSTAL_CODE,
@@ -121,8 +125,8 @@ def salted_address_pseudonyms(
 
 def sealed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The published table without the duplicates that random tokens make look different."""
-    published, keys = (read_table(spark, folder, name) for name in ("sealed_places", "place_keys"))
-    survivors = dedup_encrypted(published, keys, PLACE_ID, PROTECTED)
+    data = Dataset(spark, folder)
+    survivors = dedup_encrypted(data.published, data.place_keys, PLACE_ID, PROTECTED)
     return files.write_partitioned(survivors, Scratch(spark).path("table"), BRAND).select(
         PLACE_ID,
         BRAND,
@@ -137,11 +141,10 @@ def sealed_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_email_protect(spark: SparkSession, folder: str) -> DataFrame:
     """Save the contacts that have a usable key as a catalog table with encrypted emails."""
-    contacts = read_table(spark, folder, "customer_contacts")
-    keys = read_table(spark, folder, "customer_keys")
-    return protect_emails(contacts, keys, f"{scratch_database(spark)}.contacts").table.select(
+    data, name = Dataset(spark, folder), f"{scratch_database(spark)}.contacts"
+    return protect_emails(data.contacts, data.customer_keys, name).table.select(
         CUSTOMER_ID,
-        "customer_pseudo_id",
+        CUSTOMER_TAG,
         F.col(EMAIL).alias("email_token"),
         F.length(EMAIL).alias("token_length"),
     )
@@ -149,17 +152,17 @@ def customer_email_protect(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_email_reveal(spark: SparkSession, folder: str) -> DataFrame:
     """Put the encrypted contacts and their keys in the catalog, and read the real emails."""
+    data = Dataset(spark, folder)
     database = scratch_database(spark)
-    names = {name: f"{database}.{name}" for name in ("sealed_contacts", "customer_keys")}
-    for name, qualified_name in names.items():
-        save_table(read_table(spark, folder, name), qualified_name)
-    revealed = reveal_emails(spark, names["sealed_contacts"], names["customer_keys"])
-    return revealed.select(CUSTOMER_ID, EMAIL, "customer_pseudo_id", "status")
+    save_table(data.sealed_contacts, f"{database}.contacts")
+    save_table(data.customer_keys, f"{database}.keys")
+    revealed = reveal_emails(spark, f"{database}.contacts", f"{database}.keys")
+    return revealed.select(CUSTOMER_ID, EMAIL, CUSTOMER_TAG, "status")
 
 
 def _round_trip(spark: SparkSession, folder: str, token_format: TokenFormat) -> DataFrame:
     scratch = Scratch(spark)
-    rows = merge_feeds(read_feeds(spark, folder)).select(*PLACE, "address").dropna(subset=PLACE_ID)
+    rows = identified(Dataset(spark, folder).feed_rows()).select(*PLACE, "address")
     store = KeyStore(spark, scratch.path("keys"))
     store.renew(rows)
     keys = store.read()

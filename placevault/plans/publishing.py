@@ -6,21 +6,13 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placevault.analysis.keys import decrypted_with_key_origin
 from placevault.jobs import access, publish
 from placevault.jobs.report import JobResult
 from placevault.operators.encoding import indicator_columns
-from placevault.operators.encryption import (
-    KEY,
-    SECOND_KEY,
-    TokenFormat,
-    attach_two_keys,
-    decrypt_fields,
-    has_usable_key,
-)
-from placevault.operators.nested import set_fields
+from placevault.operators.encryption import decrypt_fields
 from placevault.places import long_table
-from placevault.places.feeds import merge_feeds, read_feeds, write_json_feeds
-from placevault.places.provinces import read_provinces
+from placevault.places.feeds import write_json_feeds
 from placevault.places.schema import (
     BRAND,
     PARTNERS,
@@ -30,10 +22,10 @@ from placevault.places.schema import (
     PROTECTED,
     SERVICES,
 )
+from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
-from placevault.sources.tables import read_table, table_path
 
 _Job = Callable[..., JobResult]
 
@@ -82,26 +74,26 @@ def publish_feed_place_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A restart drill: stop a publish halfway, start it again and return the table decrypted."""
-    feeds, first_keys = read_feeds(spark, folder), read_table(spark, folder, "place_keys")
-    output, store = Scratch(spark).path("table"), KeyStore.scratch_copy(first_keys)
-    halfway = list(feeds)[(len(feeds) - 1) // 2]
+    data = Dataset(spark, folder)
+    output, store = Scratch(spark).path("table"), KeyStore.scratch_copy(data.place_keys)
+    halfway = list(data.feeds)[(len(data.feeds) - 1) // 2]
 
     def stop_halfway(brand: str) -> None:
         if brand == halfway:
             raise _PlannedStop
 
-    arguments = (feeds, output, store, "restart-drill", stop_halfway)
+    arguments = (data.feeds, output, store, "restart-drill", stop_halfway)
     with suppress(_PlannedStop):
         publish.publish_resumably(*arguments)
     published = publish.publish_resumably(*arguments).table
-    opened = decrypted_with_key_origin(published, store, first_keys)
+    opened = decrypted_with_key_origin(published, data.place_keys, store.read())
     return opened.select(*PLACE, "key_origin", *PROTECTED, POSTAL_CODE)
 
 
 def publish_pseudonymised_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Store the merged feeds, and return a copy with a pseudonym beside each protected field."""
     table, output = map(Scratch(spark).path, ("table", "copy"))
-    files.write_partitioned(merge_feeds(read_feeds(spark, folder)), table, BRAND)
+    files.write_partitioned(Dataset(spark, folder).feed_rows(), table, BRAND)
     return access.copy_with_pseudonyms(spark, table, output).select(
         *PLACE, *PROTECTED, POSTAL_CODE, "address.pseudo_streetname", "address.pseudo_housenumber"
     )
@@ -110,36 +102,25 @@ def publish_pseudonymised_copy(spark: SparkSession, folder: str) -> DataFrame:
 def published_table_report(spark: SparkSession, folder: str) -> DataFrame:
     """The keyless check after a publish: rows, places and services, per brand and in all."""
     table = Scratch(spark).path("table")
-    files.write_partitioned(read_table(spark, folder, "sealed_places"), table, BRAND)
+    files.write_partitioned(Dataset(spark, folder).published, table, BRAND)
     return access.describe_long_table(spark, table)
 
 
-def decrypted_with_key_origin(
-    published: DataFrame, store: KeyStore, first_keys: DataFrame
-) -> DataFrame:
-    """Decrypt a table and add each key's origin: ``new``, or ``kept`` or ``unusable`` if older."""
-    keyed = attach_two_keys(published, store.read(), first_keys, PLACE_ID, PROTECTED)
-    origin = F.when(F.isnull(SECOND_KEY), "new").when(has_usable_key(SECOND_KEY), "kept")
-    texts = {field: TokenFormat.FERNET.unseal(F.col(field), field) for field in PROTECTED}
-    opened = set_fields(keyed, {**texts, "key_origin": origin.otherwise("unusable")})
-    return opened.drop(KEY, SECOND_KEY)
-
-
 def _publish_from_json(spark: SparkSession, folder: str, job: _Job) -> tuple[DataFrame, DataFrame]:
     """Run a job on the feeds as JSON files, and return its table and keys."""
+    data = Dataset(spark, folder)
     source, output, keys = map(Scratch(spark).path, ("feeds", "table", "keys"))
-    feeds, provinces = read_feeds(spark, folder), read_provinces(spark, folder)
-    write_json_feeds(spark, feeds, source)
-    schemas = {brand: feed.schema for brand, feed in feeds.items()}
-    result = job(spark, source, output, keys, schemas=schemas, provinces=provinces)
+    write_json_feeds(spark, data.feeds, source)
+    schemas = {brand: feed.schema for brand, feed in data.feeds.items()}
+    result = job(spark, source, output, keys, schemas=schemas, provinces=data.provinces)
     return result.table, KeyStore(spark, keys).read()
 
 
 def _publish_from_lines(spark: SparkSession, folder: str, job: _Job) -> tuple[DataFrame, DataFrame]:
     """Run a job on the delivery lines, and return its table and keys."""
+    data = Dataset(spark, folder)
     output, keys, quarantine = map(Scratch(spark).path, ("table", "keys", "quarantine"))
-    source, provinces = table_path(folder, "delivery_lines"), read_provinces(spark, folder)
-    result = job(spark, source, output, keys, quarantine, provinces=provinces)
+    result = job(spark, data.lines_path, output, keys, quarantine, provinces=data.provinces)
     return result.table, KeyStore(spark, keys).read()
 
 

@@ -1,185 +1,65 @@
-"""Checks on the feeds: what is filled, what conflicts and what a publish would add or lose."""
+"""Checks to run before a publish: what is filled, what conflicts, and what it would change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.functions.arrays import fan_out, has_entries
-from placevault.functions.digests import fingerprint
-from placevault.functions.flags import names_of_true
-from placevault.functions.text import digits_value, is_blank, is_digits
+from placevault.analysis import feeds
+from placevault.analysis.published import reconcile
 from placevault.jobs.intake import validate_feeds
-from placevault.operators import profile
-from placevault.operators.dedup import count_copies, split_by_twins
-from placevault.operators.encryption import decrypt_fields
-from placevault.operators.joins import lookup_join
 from placevault.operators.nested import split_on_empty
+from placevault.operators.profile import stage_counts
 from placevault.operators.ranking import top_rows
-from placevault.operators.schema import union_all, union_sources
-from placevault.places.feeds import distinct_records, merge_feeds, read_feeds
-from placevault.places.long_table import classic_lists, usable_entries
-from placevault.places.provinces import read_provinces
-from placevault.places.schema import (
-    BRAND,
-    CLOSURES,
-    HOURS,
-    LATITUDE,
-    LONGITUDE,
-    PARTNERS,
-    PLACE,
-    PLACE_ID,
-    POSTAL_CODE,
-    PROTECTED,
-    RECORD,
-    SERVICES,
-)
-from placevault.runtime.scratch import Scratch, materialise
-from placevault.sources.tables import read_table
-
-_STAGE_OF_LIST = {CLOSURES: "closures", SERVICES: "services", PARTNERS: "partners", HOURS: "hours"}
+from placevault.places.schema import BRAND, CLOSURES, PLACE, PLACE_ID
+from placevault.plans.dataset import Dataset
+from placevault.runtime.scratch import Scratch
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each brand's rows as read, once distinct and after each list is expanded.
-
-    The counts are sums of products of list lengths, so nothing is actually expanded.
-    """
-    feeds = read_feeds(spark, folder)
-    rows_per_record, expanded = {"read": F.col("n_copies"), "distinct": F.lit(1)}, []
-    for name, entries in usable_entries().items():
-        expanded.append(entries)
-        rows_per_record[_STAGE_OF_LIST[name]] = fan_out(*expanded)
-    records = count_copies(merge_feeds(feeds, keep_notes=True)).withColumns(rows_per_record)
-
-    stages = list(rows_per_record)
-    every_brand = spark.range(1).select(F.explode(F.lit(list(feeds))).alias(BRAND))
-    totals = union_all([records.select(BRAND, *stages), every_brand]).groupBy(BRAND)
-    counts = totals.agg(*(F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in stages))
-    return counts.unpivot(BRAND, stages, "stage", "n_rows")
+    """How each brand's row count changes at each step from its feed to the long table."""
+    return feeds.rows_per_stage(Dataset(spark, folder).feeds)
 
 
 def closure_list_split(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each brand list a closure, and how many have an empty or null list."""
-    listed, unlisted = split_on_empty(merge_feeds(read_feeds(spark, folder)), CLOSURES)
-    counts = profile.stage_counts({"with_closures": listed, "without_closures": unlisted}, [BRAND])
+    listed, unlisted = split_on_empty(Dataset(spark, folder).feed_rows(), CLOSURES)
+    counts = stage_counts({"with_closures": listed, "without_closures": unlisted}, [BRAND])
     return counts.select(BRAND, F.col("stage").alias("side"), "n_rows")
 
 
 def field_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Which fields each brand's feed has, and in how many rows they are really filled."""
-    feeds = read_feeds(spark, folder)
-    profiles = {brand: profile.field_coverage(feed, RECORD) for brand, feed in feeds.items()}
-    return union_sources(profiles, BRAND).select(
-        BRAND, "field", "in_schema", "n_rows", "n_non_null", "n_non_empty"
-    )
+    """Which fields each brand sends, and how often they are filled."""
+    return feeds.coverage_by_brand(Dataset(spark, folder).feeds)
 
 
 def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The records that cannot be keyed, encrypted, given a province or mapped, and why."""
-    screened = validate_feeds(read_feeds(spark, folder), Scratch(spark).path("records"))
+    screened = validate_feeds(Dataset(spark, folder).feeds, Scratch(spark).path("records"))
     return screened.quarantined.select(*PLACE, "branchid", "problems")
 
 
 def dropped_records_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that the classic publish loses, at which step, and if their place survives."""
-    feeds = read_feeds(spark, folder)
-    lists = classic_lists(feeds)
-    lost_at = F.coalesce(
-        *(F.when(~has_entries(entries), _STAGE_OF_LIST[name]) for name, entries in lists.items()),
-        F.when(F.isnull(PLACE_ID), "key"),
-    )
-    records = materialise(
-        distinct_records(feeds).select(*PLACE, "commercialname", lost_at.alias("lost_at"))
-    )
-    survivors = records.where(F.isnull("lost_at")).groupBy(PLACE_ID).count()
-    lost = lookup_join(records.where(F.isnotnull("lost_at")), survivors, [PLACE_ID])
-    return lost.select(*records.columns, F.isnotnull("count").alias("place_survives"))
+    """The records that the classic publish would silently lose, and the list that causes it."""
+    return feeds.lost_records(Dataset(spark, folder).feeds)
 
 
 def largest_fanouts(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` places that will add the most rows to the long table."""
-    records = distinct_records(read_feeds(spark, folder)).where(F.isnotnull(PLACE_ID))
-    sizes = records.select(*PLACE, fan_out(*usable_entries().values()).alias("n_rows"))
-    places = sizes.groupBy(*PLACE).agg(
-        F.count("*").alias("n_records"), F.sum("n_rows").alias("n_long_rows")
-    )
+    places = feeds.long_rows_per_place(Dataset(spark, folder).feeds)
     return top_rows(places, [F.desc("n_long_rows"), PLACE_ID, BRAND], n)
 
 
 def place_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that stand for several records, which would share one key, and how those differ."""
-    feeds = read_feeds(spark, folder)
-    rows = merge_feeds(feeds, keep_notes=True)
-    _, sharing_an_id = split_by_twins(rows, F.col(PLACE_ID), Scratch(spark))
-    brands = names_of_true({brand: F.bool_or(F.col(BRAND) == brand) for brand in sorted(feeds)})
-    active_differs = ~F.min("isactive").eqNullSafe(F.max("isactive"))
-    return (
-        sharing_an_id.distinct()
-        .groupBy(PLACE_ID)
-        .agg(
-            F.count("*").alias("n_records"),
-            brands.alias("brands"),
-            F.count_distinct(F.struct(POSTAL_CODE, *PROTECTED)).alias("n_addresses"),
-            F.count_distinct(F.struct(LATITUDE, LONGITUDE)).alias("n_positions"),
-            active_differs.alias("active_differs"),
-        )
-        .where("n_records > 1")
-    )
+    """The ids that stand for several records, all of which would share one key."""
+    return feeds.id_conflicts(Dataset(spark, folder).feeds)
 
 
 def unmatched_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each brand's postal codes that get no province under the classic rule, and why."""
-    provinces = read_provinces(spark, folder)
-    rows = merge_feeds(read_feeds(spark, folder)).select(*PLACE, POSTAL_CODE)
-    number = digits_value("postalcode")
-    classic = provinces.label(rows, number, "classic_province", include_hi=False)
-    missed = provinces.label(classic.where(F.isnull("classic_province")), number, "province")
-    reason = (
-        F.when(is_blank("postalcode"), "missing")
-        .when(~is_digits("postalcode"), "not_numeric")
-        .when(F.isnull("province"), "out_of_range")
-        .otherwise("range_end")
-    )
-    return missed.groupBy(BRAND, "postalcode", reason.alias("reason")).agg(
-        F.count("*").alias("n_rows"), F.count_distinct(PLACE_ID).alias("n_places")
-    )
+    """The postal codes that get no province, and why, so that sources or ranges can be mended."""
+    data = Dataset(spark, folder)
+    return feeds.codes_without_province(data.feed_rows(), data.provinces)
 
 
 def published_feed_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Which places are new, gone, unreadable or at another address since the last publish.
-
-    Both sides are stacked and grouped, so there is no join for a large place to unbalance. They
-    are compared by a digest, which keeps decrypted addresses out of the shuffle.
-    """
-    published = decrypt_fields(
-        read_table(spark, folder, "sealed_places"),
-        read_table(spark, folder, "place_keys"),
-        PLACE_ID,
-        PROTECTED,
-        on_error="null",
-        count_unopened_as="n_unopened",
-    )
-    current = merge_feeds(read_feeds(spark, folder)).where(F.isnotnull(PLACE_ID))
-    address = fingerprint(POSTAL_CODE, *PROTECTED).alias("address")
-    sightings = union_all(
-        [
-            current.select(*PLACE, address, F.lit(True).alias("in_feed")),
-            published.select(*PLACE, address, (F.col("n_unopened") == 0).alias("readable")),
-        ]
-    )
-    addresses = sightings.groupBy(*PLACE, "address").agg(
-        F.bool_or("in_feed").alias("in_feed"), F.bool_or("readable").alias("readable")
-    )
-    n_feed, n_published = F.count("in_feed"), F.count_if("readable")
-    n_shared = F.count_if(F.col("in_feed") & F.col("readable"))
-    status = (
-        F.when(F.count("readable") == 0, "unpublished")
-        .when(n_feed == 0, "retired")
-        .when(n_published == 0, "unreadable")
-        .when((n_shared == n_feed) & (n_shared == n_published), "same")
-        .otherwise("changed")
-    )
-    return addresses.groupBy(*PLACE).agg(
-        status.alias("status"),
-        n_feed.alias("n_feed_addresses"),
-        n_published.alias("n_published_addresses"),
-    )
+    """Which places are new, gone, unreadable or at another address since the last publish."""
+    data = Dataset(spark, folder)
+    return reconcile(data.published, data.place_keys, data.feed_rows())

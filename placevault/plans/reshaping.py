@@ -1,11 +1,11 @@
 """Merging, flattening, exploding and folding place records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placevault.analysis.published import collapse
 from placevault.functions.arrays import distinct_entries, length
-from placevault.functions.text import non_blank
 from placevault.jobs.intake import conform_feeds
 from placevault.operators.dedup import count_copies
 from placevault.operators.nested import explode_array, flatten_structs
@@ -15,19 +15,18 @@ from placevault.places.feeds import (
     feeds_with,
     has_list,
     merge_feeds,
-    read_feeds,
     read_json_feeds,
     write_json_feeds,
 )
-from placevault.places.provinces import read_provinces, with_classic_province, with_province
+from placevault.places.provinces import with_classic_province, with_province
 from placevault.places.schema import BRAND, CLOSURES, HOURS, PARTNERS, PLACE, POSTAL_CODE, SERVICES
+from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
-from placevault.sources.tables import read_table
 
 
 def feeds_conform_union(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every feed in one schema, with nulls for the lists that its feed lacks."""
-    return _record_summary(conform_feeds(read_feeds(spark, folder)).table)
+    return _record_summary(conform_feeds(Dataset(spark, folder).feeds).table)
 
 
 def json_inferred_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,26 +35,26 @@ def json_inferred_feeds(spark: SparkSession, folder: str) -> DataFrame:
     Inference leaves out a field that is never filled and takes empty lists for lists of text.
     """
     source = Scratch(spark).path("feeds")
-    write_json_feeds(spark, read_feeds(spark, folder), source)
+    write_json_feeds(spark, Dataset(spark, folder).feeds, source)
     return _record_summary(merge_feeds(read_json_feeds(spark, source)))
 
 
 def flatten_place_structs(spark: SparkSession, folder: str) -> DataFrame:
     """Address, shop sign, coordinates and place type as plain columns, for flat-table tools."""
     structs = ["address", "ensign", "geocoordinates", "placetype"]
-    return flatten_structs(merge_feeds(read_feeds(spark, folder)).select(*PLACE, *structs), structs)
+    return flatten_structs(Dataset(spark, folder).feed_rows().select(*PLACE, *structs), structs)
 
 
 def explode_services(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and non-blank service; records equal but for that list share rows."""
-    rows = merge_feeds(feeds_with(read_feeds(spark, folder), SERVICES), keep_notes=True)
+    rows = merge_feeds(feeds_with(Dataset(spark, folder).feeds, SERVICES), keep_notes=True)
     exploded = explode_array(rows, SERVICES, keep_empty=False, dedup_rows=True)
     return exploded.select(*PLACE, "commercialname", F.col(SERVICES).alias("service"))
 
 
 def explode_partners_keep_places(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and partner, with where its list first names it; nulls if it has none."""
-    records = distinct_records(read_feeds(spark, folder)).withColumn("partner", F.col(PARTNERS))
+    records = distinct_records(Dataset(spark, folder).feeds).withColumn("partner", F.col(PARTNERS))
     position = (F.array_position(PARTNERS, F.col("partner")) - 1).cast("int")
     exploded = explode_array(records, "partner")
     return exploded.select(*PLACE, "partner", position.alias("first_position"))
@@ -63,7 +62,7 @@ def explode_partners_keep_places(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per record and hours entry; records that differ only in hours share rows."""
-    rows = merge_feeds(feeds_with(read_feeds(spark, folder), HOURS), keep_notes=True)
+    rows = merge_feeds(feeds_with(Dataset(spark, folder).feeds, HOURS), keep_notes=True)
     return explode_array(rows, HOURS, keep_empty=False, dedup_rows=True).select(
         *PLACE,
         F.col(f"{HOURS}.date").alias("hours_date"),
@@ -73,7 +72,7 @@ def explode_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_closures(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and closure; a record without any keeps one row with empty dates."""
-    closures = distinct_records(read_feeds(spark, folder)).select(
+    closures = distinct_records(Dataset(spark, folder).feeds).select(
         *PLACE, F.explode_outer(distinct_entries(CLOSURES)).alias("closure")
     )
     has_closure = F.isnotnull("closure")
@@ -92,47 +91,27 @@ def services_with_default(spark: SparkSession, folder: str) -> DataFrame:
         exploded = explode_array(feed, SERVICES) if has_list(feed, SERVICES) else feed
         return add_missing(exploded.drop(CLOSURES, PARTNERS, HOURS), as_text, text_fill="")
 
-    feeds = {brand: by_service(feed) for brand, feed in read_feeds(spark, folder).items()}
+    feeds = {brand: by_service(feed) for brand, feed in Dataset(spark, folder).feeds.items()}
     return union_sources(feeds, BRAND).select(*PLACE, SERVICES)
 
 
 def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's distinct records, compared at every depth, and how often each came."""
-    records = count_copies(merge_feeds(read_feeds(spark, folder), keep_notes=True))
+    records = count_copies(merge_feeds(Dataset(spark, folder).feeds, keep_notes=True))
     return records.select(*PLACE, "commercialname", POSTAL_CODE, SERVICES, "n_copies")
 
 
 def province_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed row's province, also by the classic rule, which misses a range's last code."""
-    provinces = read_provinces(spark, folder)
-    rows = with_province(merge_feeds(read_feeds(spark, folder)), provinces)
-    rows = with_classic_province(rows, provinces, "province_half_open")
+    data = Dataset(spark, folder)
+    rows = with_province(data.feed_rows(), data.provinces)
+    rows = with_classic_province(rows, data.provinces, "province_half_open")
     return rows.select(*PLACE, POSTAL_CODE, "province", "province_half_open")
 
 
 def collapse_long_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The published long table folded back to one row per brand and place.
-
-    Each task reduces a place's rows to their distinct labels, closures and dates before the
-    shuffle, which undoes the cross product however many rows it made.
-    """
-
-    def filled(name: str) -> Column:
-        return F.when(non_blank(name), F.col(name))
-
-    ends = [f"{CLOSURES}_from", f"{CLOSURES}_till"]
-    closure = F.when(non_blank(ends[0]) | non_blank(ends[1]), F.struct(*ends))
-    return (
-        read_table(spark, folder, "sealed_places")
-        .groupBy(*PLACE)
-        .agg(
-            F.sort_array(F.collect_set(filled(SERVICES))).alias("services"),
-            F.sort_array(F.collect_set(filled(PARTNERS))).alias("partners"),
-            F.count_distinct(closure).alias("n_closures"),
-            F.count_distinct(filled(f"{HOURS}_date")).alias("n_dates"),
-            F.count("*").alias("n_rows"),
-        )
-    )
+    """The published long table folded back to one row per brand and place."""
+    return collapse(Dataset(spark, folder).published)
 
 
 def _record_summary(records: DataFrame) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.places.provinces import read_provinces
+from placevault.analysis.keys import decrypted_with_key_origin
 from placevault.places.schema import BRAND, PLACE, PLACE_ID, POSTAL_CODE, PROTECTED, SERVICES
-from placevault.plans.publishing import decrypted_with_key_origin
+from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
 from placevault.sources.key_store import KeyStore
-from placevault.sources.tables import read_table
 from placevault.streaming.base import LineStream
 from placevault.streaming.loading import DedupStream, IngestStream, ProtectedStream
 from placevault.streaming.monitoring import (
@@ -20,7 +19,7 @@ from placevault.streaming.monitoring import (
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid line, parsed and given its province and coordinates as it arrives."""
-    return _replay(spark, folder, IngestStream, read_provinces(spark, folder)).select(
+    return _replay(spark, folder, IngestStream, Dataset(spark, folder).provinces).select(
         "line_id",
         BRAND,
         "exported_at",
@@ -41,29 +40,29 @@ def stream_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every place, from deliveries that arrive out of order."""
-    return _replay(spark, folder, LatestPlacesStream, read_provinces(spark, folder))
+    return _replay(spark, folder, LatestPlacesStream, Dataset(spark, folder).provinces)
 
 
 def stream_protected_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt addresses as they arrive, making keys on the way, and return the table decrypted."""
-    first_keys = read_table(spark, folder, "place_keys")
+    first_keys = Dataset(spark, folder).place_keys
     store = KeyStore.scratch_copy(first_keys)
     published = _replay(spark, folder, ProtectedStream, store)
-    opened = decrypted_with_key_origin(published, store, first_keys)
+    opened = decrypted_with_key_origin(published, first_keys, store.read())
     return opened.select("line_id", *PLACE, "key_origin", *PROTECTED, POSTAL_CODE)
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per export day, brand and province, with late files counted on their own day."""
-    return _replay(spark, folder, DailyCountsStream, read_provinces(spark, folder))
+    return _replay(spark, folder, DailyCountsStream, Dataset(spark, folder).provinces)
 
 
 def stream_unseen_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving service labels that the published table's encoding does not know."""
-    known = read_table(spark, folder, "sealed_places").select(F.col(SERVICES).alias("label"))
+    known = Dataset(spark, folder).published.select(F.col(SERVICES).alias("label"))
     return _replay(spark, folder, UnseenLabelsStream, known)
 
 
 def _replay(spark: SparkSession, folder: str, job: type[LineStream], *inputs: object) -> DataFrame:
     inbox, output = map(Scratch(spark).path, ("inbox", "output"))
-    return job(spark, output, *inputs).replay(read_table(spark, folder, "delivery_lines"), inbox)
+    return job(spark, output, *inputs).replay(Dataset(spark, folder).lines, inbox)

@@ -1,6 +1,6 @@
 """What the other operators need to know about size and skew to choose a plan.
 
-The answers only decide how rows are laid out over tasks. They never change a result.
+Estimates and samples only decide how rows are laid out over tasks. They never change a result.
 """
 
 import math
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
@@ -42,6 +42,18 @@ def is_small(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 
+def collect_few(df: DataFrame, what: str, at_most: int = 10_000) -> list[Row]:
+    """All rows of a table that must be short, such as one with a row per brand.
+
+    Raises:
+        ValueError: it has more than ``at_most`` rows.
+    """
+    rows = df.limit(at_most + 1).collect()
+    if len(rows) > at_most:
+        raise ValueError(f"there are more than {at_most} {what}")
+    return rows
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would fill more than half of an average shuffle partition.
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placevault.places.deliveries import arrival_waves
 from placevault.places.schema import DELIVERY_LINE
+from placevault.runtime.settings import session_setting
 from placevault.runtime.sizing import spread
 from placevault.sources.upsert_table import UpsertTable
 
@@ -77,6 +78,18 @@ class AggregateStream(LineStream):
 
     keys: ClassVar[Sequence[str]]
 
+    def start(
+        self, lines: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the job. Its first start fixes the ``state_partitions``, by default one per core.
+
+        Every partition commits files in every batch, even an empty one, so a batch job's number of
+        shuffle partitions would be far too many.
+        """
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", partitions):
+            return super().start(lines, every)
+
     def table(self) -> DataFrame:
         return self._stored().read()
 

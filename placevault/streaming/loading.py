@@ -14,6 +14,7 @@ from placevault.places.deliveries import is_invalid, screen_lines
 from placevault.places.provinces import with_province
 from placevault.places.schema import BRAND, DELIVERY_LINE, LATITUDE, LONGITUDE, RECORD
 from placevault.runtime import filesystem
+from placevault.runtime.sizing import collect_few
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 from placevault.sources.quarantine import OUTCOME, ScreenedTable, with_outcome
@@ -74,7 +75,7 @@ class DedupStream(LineStream):
         return fingerprinted.writeStream.foreachBatch(self._append_unseen)
 
     def _append_unseen(self, lines: DataFrame, batch_id: int) -> None:
-        days = lines.select(F.col("export_day").cast("string")).distinct().collect()
+        days = collect_few(lines.selectExpr("string(export_day)").distinct(), "days in a batch")
         folders = (files.partition_folder(self.table_path, "export_day", day) for (day,) in days)
         stored = [folder for folder in folders if filesystem.exists(self.spark, folder)]
 

@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from placevault.runtime.settings import session_setting
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import Tables
 
@@ -61,15 +63,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_setting(spark, name, value))
 
 
 @pytest.fixture
