@@ -102,18 +102,18 @@ def open_minutes(records: DataFrame) -> DataFrame:
 def open_days_in_closures(records: DataFrame) -> DataFrame:
     """The days on which a place claims to be open, with the ``n_closures`` that cover them."""
     open_days = _dated_hours(records).where("isopenfortheday").withColumnRenamed("day", "point")
-    covered = count_covering(open_days, _closures(records), PLACE_KEY).where("n_intervals > 0")
-    return covered.select(
+    covered = count_covering(open_days, _closures(records).distinct(), PLACE_KEY)
+    return covered.where("n_intervals > 0").select(
         *PLACE, day_text("point").alias("hours_date"), F.col("n_intervals").alias("n_closures")
     )
 
 
 def _closures(records: DataFrame) -> DataFrame:
-    """Each place's distinct closures as intervals of days; one without a last day has no stop."""
+    """Each place's closures as intervals of days; one without a last day has no stop."""
     days = {"start": day_number(F.col("from")), "stop": day_number(F.col("till")) + 1}
     closures = compute_once(identified(records).select(*PLACE, F.inline(CLOSURES)), days)
     is_sound = F.isnotnull("start") & (F.isnull("till") | (F.col("start") < F.col("stop")))
-    return closures.where(is_sound).select(*PLACE, "start", "stop").distinct()
+    return closures.where(is_sound).select(*PLACE, "start", "stop")
 
 
 def _dated_hours(records: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from placevault.operators.schema import union_all
 from placevault.places.feeds import identified
 from placevault.places.schema import BRAND, PLACE, PLACE_ID, PROTECTED
 
+_TOKENS = [leaf_name(field) for field in PROTECTED]
+
 
 def key_fingerprints(keys: DataFrame) -> DataFrame:
     """Each key's ``key_length`` and ``key_sha256``, by which copies of a store can be compared."""
@@ -45,14 +47,11 @@ def key_states(published: DataFrame, keys: DataFrame) -> DataFrame:
 def token_states(published: DataFrame, keys: DataFrame) -> DataFrame:
     """Per place and protected ``field``, how many values are in each state. None is decrypted."""
     verdicts = (
-        F.struct(
-            F.lit(leaf_name(field)).alias("field"),
-            fernet.state(F.col(field), F.col(KEY)).alias("state"),
-        )
-        for field in PROTECTED
+        F.struct(F.lit(name).alias("field"), fernet.state(F.col(name), F.col(KEY)).alias("state"))
+        for name in _TOKENS
     )
     return (
-        attach_keys(published, keys, PLACE_ID, PROTECTED)
+        attach_keys(published.select(PLACE_ID, *PROTECTED), keys, PLACE_ID, _TOKENS)
         .select(PLACE_ID, F.inline(F.array(*verdicts)))
         .groupBy(PLACE_ID, "field")
         .agg(*(F.count_if(F.col("state") == state).alias(f"n_{state}") for state in fernet.STATES))
@@ -76,9 +75,10 @@ def audit_erasure(published: DataFrame, before: DataFrame, after: DataFrame) ->
     """Each place's ``outcome``, and how many of its values open under the keys before and after."""
 
     def n_open(key: str) -> Column:
-        return count_true(fernet.state(F.col(field), F.col(key)) == "ok" for field in PROTECTED)
+        return count_true(fernet.state(F.col(name), F.col(key)) == "ok" for name in _TOKENS)
 
-    keyed = attach_two_keys(published, before, after, PLACE_ID, PROTECTED)
+    tokens = published.select(PLACE_ID, *PROTECTED)
+    keyed = attach_two_keys(tokens, before, after, PLACE_ID, _TOKENS)
     is_unchanged = F.col(KEY).eqNullSafe(F.col(SECOND_KEY))
     counts = {
         "n_rows": F.lit(1),

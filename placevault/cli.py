@@ -78,10 +78,10 @@ def _rotate_keys(spark: SparkSession, table: str, keys: str, output: str, new_ke
     key_lifecycle.rotate_keys(published, KeyStore(spark, keys), KeyStore(spark, new_keys), output)
 
 
-def _erase_keys(spark: SparkSession, feeds: str, keys: str, erasure_log: str) -> None:
+def _erase_keys(spark: SparkSession, feeds: str, keys: str, log: str, max_share: float) -> None:
     """Destroy, for good, the keys of all places that are in none of the feeds."""
     remaining = merge_feeds(read_json_feeds(spark, feeds))
-    key_lifecycle.erase_keys(KeyStore(spark, keys), remaining, erasure_log)
+    key_lifecycle.erase_keys(KeyStore(spark, keys), remaining, log, max_share)
 
 
 def _stream_ingest(spark: SparkSession, inbox: str, output: str, every: str | None) -> None:
@@ -146,7 +146,8 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, "lines", "output")
     command("republish-brand", _republish_brand, "lines", "table", "brand")
     command("rotate-keys", _rotate_keys, "table", "keys", "output", "new_keys")
-    command("erase-keys", _erase_keys, "feeds", "keys", "erasure_log")
+    erase = command("erase-keys", _erase_keys, "feeds", "keys", "erasure_log")
+    erase.add_argument("--max-share", type=float, default=0.1, help="refuse to erase more")
     for stream in (
         command("stream-ingest", _stream_ingest, "inbox", "output"),
         command("stream-publish", _stream_publish, "inbox", "output", "keys"),

@@ -1,6 +1,8 @@
 """The shape of a JSON object: which paths it has, and with which types."""
 
 import json
+from collections.abc import Hashable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 
 from placevault.functions import ColumnOrName
 
+# In an outline, an object is a tuple of named outlines, a list a set of them, a scalar its type.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
+    tuple: "object",
+    frozenset: "array",
     str: "string",
     bool: "boolean",
     int: "long",
@@ -29,30 +32,35 @@ def json_shape(text: ColumnOrName) -> Column:
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def paths(document: dict) -> set[tuple[str, str]]:
-        found = set()
-        pending = list(document.items())
-        for path, value in pending:
-            if value is None:
-                continue
-            found.add((path, _JSON_TYPES[type(value)]))
-            if type(value) is dict:
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif type(value) is list:
-                pending += [(f"{path}[]", entry) for entry in value]
-        return found
-
-    def shape(line: str | None, decoder: json.JSONDecoder) -> str | None:
-        try:
-            document = decoder.decode(line or "")
-        except (ValueError, RecursionError):
-            return None
-        return json.dumps(sorted(paths(document))) if type(document) is dict else None
+    def outline(value: object) -> Hashable:
+        kind = type(value)
+        if kind is dict:
+            return tuple(zip(value, map(outline, value.values())))
+        return frozenset(map(outline, value)) if kind is list else kind
+
+    def describe(members: tuple) -> str:
+        found, pending = set(), list(members)
+        for path, part in pending:
+            if type(part) is tuple:
+                pending += [(f"{path}.{key}", member) for key, member in part]
+            elif type(part) is frozenset:
+                pending += [(f"{path}[]", entry) for entry in part]
+            if json_type := _JSON_TYPES.get(part if type(part) is type else type(part)):
+                found.add((path, json_type))
+        return json.dumps(sorted(found))
 
     @F.arrow_udf("string")
     def shapes(lines: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_constant=reject)
-        return pa.array([shape(line, decoder) for line in lines.to_pylist()], pa.string())
+        decode, describe_once = json.JSONDecoder(parse_constant=reject).decode, cache(describe)
+
+        def shape(line: str | None) -> str | None:
+            try:
+                members = outline(decode(line or ""))
+            except (ValueError, RecursionError):
+                return None
+            return describe_once(members) if type(members) is tuple else None
+
+        return pa.array(map(shape, lines.to_pylist()), pa.string())
 
     return shapes(text)
 

@@ -83,25 +83,28 @@ def rotate_keys(
     )
 
 
-def erase_keys(store: KeyStore, remaining: DataFrame, erasure_log: str) -> JobResult:
+def erase_keys(
+    store: KeyStore, remaining: DataFrame, erasure_log: str, max_share: float = 1.0
+) -> JobResult:
     """Destroy the key of every entity not in ``remaining``, which erases its encrypted values.
 
     The ids are appended to ``erasure_log`` first, so that no erasure can go unrecorded. The
     result's table is that log.
+
+    Raises:
+        ValueError: more than ``max_share`` of the keys would go, as when a feed is missing.
     """
     spark, on = store.spark, store.id_column
     filesystem.require_apart(spark, store.path, erasure_log)
-    keys = store.read()
+    stored = store.read().select(on, F.current_timestamp().alias("erased_at"))
     with Scratch(spark) as scratch:
-        erased = scratch.materialise(
-            keys.select(on, F.current_timestamp().alias("erased_at")).join(
-                remaining.select(on).distinct(), on, "left_anti"
-            )
-        )
+        erased = scratch.materialise(stored.join(remaining.select(on).distinct(), on, "left_anti"))
         n_erased = erased.count()
+        if max_share < 1 and n_erased > max_share * stored.count():
+            raise ValueError(f"refusing to erase {n_erased} keys, over {max_share:.0%} of all")
         erased.write.parquet(erasure_log, mode="append")
         if n_erased:
-            store.replace(keys.where(F.isnotnull(on)).join(erased, on, "left_anti"))
+            store.remove(erased)
     log = spark.read.schema(erased.schema).parquet(erasure_log)
     return report("erase keys", log, keys_erased=n_erased)
 

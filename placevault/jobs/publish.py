@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from placevault.jobs.report import JobResult, report
 from placevault.operators.dedup import latest_per_key
-from placevault.operators.encryption import encrypt_fields
+from placevault.operators.encryption import attach_keys, encrypt_fields, seal_fields
 from placevault.operators.ranges import RangeTable
 from placevault.places import long_table
 from placevault.places.deliveries import RECENCY, identify_lines, is_invalid, screen_lines
 from placevault.places.feeds import (
+    CLOSURE_NOTES,
     Feeds,
     distinct_records,
     identified,
@@ -176,8 +177,11 @@ def publish_resumably(
     pending = {b: feed for b, feed in feeds.items() if not filesystem.exists(spark, marker(b))}
     keys_added = store.ensure(merge_feeds(pending)) if pending else 0
     for brand, feed in pending.items():
-        records = identified(distinct_records({brand: feed}))
-        files.write_partition(seal_addresses(records, store), output, BRAND, brand)
+        # Joining first lets the deduplication reuse the partitioning of the join.
+        rows = identified(merge_feeds({brand: feed}, keep_notes=True))
+        records = attach_keys(rows, store.read(), PLACE_ID, PROTECTED).distinct()
+        sealed = seal_fields(records.drop(CLOSURE_NOTES), PROTECTED)
+        files.write_partition(sealed, output, BRAND, brand)
         filesystem.touch(spark, marker(brand))
         if on_brand_written:
             on_brand_written(brand)

@@ -19,7 +19,7 @@ from placevault.functions.flags import count_true
 from placevault.functions.keys import KEY_COLUMN, is_usable_key, key_material, secret_of
 from placevault.operators.dedup import one_per_fingerprint, split_by_twins
 from placevault.operators.joins import lookup_join
-from placevault.operators.nested import columns_with, compute_once, set_fields
+from placevault.operators.nested import columns_with, compute_once, fields_other_than, set_fields
 from placevault.runtime.scratch import Scratch, materialise
 from placevault.runtime.sizing import spread
 
@@ -68,11 +68,9 @@ def encrypt_fields(
     _check_choice("on_missing_key", on_missing_key, "raise", "drop", "null")
     usable = keys.where(is_usable_key(KEY_COLUMN))
     keyed = attach_keys(df, usable, on, fields, "inner" if on_missing_key == "drop" else "left")
-    tokens = F.array(*(token_format.seal(F.col(field), field) for field in fields))
     if on_missing_key == "raise":
-        tokens = F.when(has_usable_key(), tokens).otherwise(_failure("no usable key", on))
-    sealed = compute_once(keyed, {_TOKENS: tokens})
-    return set_fields(sealed, _by_field(_TOKENS, fields)).drop(KEY, _TOKENS)
+        keyed = keyed.withColumn(KEY, F.coalesce(KEY, _failure("no usable key", on)))
+    return seal_fields(keyed, fields, token_format)
 
 
 def decrypt_fields(
@@ -135,8 +133,8 @@ def dedup_encrypted(
         opened = F.concat(F.lit("clear:"), token_format.unseal(F.col(field), field))
         return F.coalesce(opened, F.concat(F.lit("stored:"), field))
 
-    outside_fields = columns_with(df, dict.fromkeys(fields, F.lit("")))
-    alone, alike = split_by_twins(df, F.xxhash64(*outside_fields), Scratch(df.sparkSession))
+    likeness = F.xxhash64(*fields_other_than(df, fields))
+    alone, alike = split_by_twins(df, likeness, Scratch(df.sparkSession))
     comparable = columns_with(df, {field: meaning(field) for field in fields})
     digest = fingerprint(f"{KEY}.secret", *comparable)
     digested = attach_keys(alike, keys, on, fields).withColumn(_DIGEST, digest).drop(KEY)
@@ -164,6 +162,15 @@ def attach_two_keys(
     return _decoded(_decoded(keyed, KEY), SECOND_KEY)
 
 
+def seal_fields(
+    keyed: DataFrame, fields: Sequence[str], token_format: TokenFormat = TokenFormat.FERNET
+) -> DataFrame:
+    """Encrypt the fields under the attached key, or empty them if it is unusable, and drop it."""
+    tokens = F.array(*(token_format.seal(F.col(field), field) for field in fields))
+    sealed = compute_once(keyed, {_TOKENS: tokens})
+    return set_fields(sealed, _by_field(_TOKENS, fields)).drop(KEY, _TOKENS)
+
+
 def has_usable_key(key: str = KEY) -> Column:
     """Whether the key that was attached to the row is usable."""
     return F.isnotnull(f"{key}.secret")

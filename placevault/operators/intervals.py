@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each key's overlapping or touching intervals: ``start``, ``stop``, ``n_intervals``."""
+    """Join each key's overlapping or touching intervals.
+
+    Gives ``start``, ``stop`` and, as ``n_intervals``, the number of distinct intervals joined.
+    """
     by_start = intervals.groupBy(*keys, "start").agg(
-        F.max("stop").alias("stop"), F.count("*").alias("n_intervals")
+        F.max("stop").alias("stop"), F.array_size(F.collect_set("stop")).alias("n_intervals")
     )
     in_order = Window.partitionBy(*keys).orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -27,7 +27,8 @@ def lookup_join(
     alone.
 
     A row's piece follows from its input partition and, for a finer split, the columns ``split_by``.
-    It is never random, so a retried task routes its rows as before.
+    It is never random, so a retried task routes its rows as before. Spark pushes no filter below
+    that step, so filter ``rows`` first.
     """
     hot = None if is_small(lookup) else find_hot_keys(rows, on)
     if not hot:

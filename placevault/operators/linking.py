@@ -25,8 +25,8 @@ def link_groups(df: DataFrame, entity: str, shared: Sequence[Column], name: str)
     values = df.select(F.col(entity).alias("high"), F.explode(F.array(*shared)).alias("value"))
     held = scratch.materialise(values.dropna())
     hubs = held.groupBy("value").agg(F.min("high").alias("low"), F.max("high").alias("last"))
-    spokes = lookup_join(held, hubs.where("low < last"), ["value"], "inner").where("low < high")
-    edges = scratch.materialise(spokes.select("high", "low").distinct())
+    spokes = lookup_join(held, hubs.where("low < last"), ["value"], "inner", split_by=["high"])
+    edges = scratch.materialise(spokes.where("low < high").select("high", "low").distinct())
 
     while True:
         earlier, scratch = scratch, Scratch(df.sparkSession)
@@ -46,13 +46,14 @@ def with_group_totals(members: DataFrame, groups: DataFrame, *totals: Column) ->
     labelled = materialise(labelled)
     per_group = labelled.groupBy(name).agg(*totals)
     entities = labelled.select(entity, name).distinct()
-    return lookup_join(entities, per_group, [name]).select(entity, *per_group.columns)
+    with_totals = lookup_join(entities, per_group, [name], split_by=[entity])
+    return with_totals.select(entity, *per_group.columns)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that end's own smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return lookup_join(edges, smallest, ["low"]).select(
+    return lookup_join(edges, smallest, ["low"], split_by=["high"]).select(
         "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("moved")
     )
 
@@ -61,7 +62,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its smallest neighbour, and tie its other smaller neighbours to that."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     handed_over = F.col("low") != F.col("smallest")
-    rewired = lookup_join(edges, smallest, ["high"], "inner").select(
+    rewired = lookup_join(edges, smallest, ["high"], "inner", split_by=["low"]).select(
         F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | handed_over).alias("moved"),

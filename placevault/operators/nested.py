@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from placevault.functions.arrays import distinct_labels, has_entries
 from placevault.functions.binding import quoted
+from placevault.operators.schema import field_types
 
 
 def explode_array(
@@ -70,6 +71,16 @@ def columns_with(df: DataFrame, values: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def fields_other_than(df: DataFrame, paths: Sequence[str]) -> list[str]:
+    """The dotted paths of all remaining values, so that a scan can skip the named ones."""
+    named = {path.lower() for path in paths}
+    return [
+        path
+        for path, data_type in field_types(df.schema).items()
+        if path.lower() not in named and not isinstance(data_type, T.StructType)
+    ]
+
+
 def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Append new, costly columns in such a way that each is evaluated once per row.
 

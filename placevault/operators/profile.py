@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from placevault.functions.binding import literal, quoted
 from placevault.functions.text import non_blank
-from placevault.operators.schema import find_field, union_sources
+from placevault.operators.schema import field_types, find_field, union_sources
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -38,7 +38,7 @@ def field_coverage(df: DataFrame, expected: T.StructType) -> DataFrame:
             f" count(*) AS n_rows, {non_null} AS n_non_null, {non_empty} AS n_non_empty)"
         )
 
-    fields = ", ".join(map(coverage, _field_paths(expected)))
+    fields = ", ".join(map(coverage, field_types(expected)))
     return df.selectExpr(f"array({fields}) AS fields").select(F.inline("fields"))
 
 
@@ -60,15 +60,12 @@ def distinct_sketches(df: DataFrame, by: str, values: Mapping[str, Column]) -> D
 
     The tasks' sketches are merged in two steps, so that no task has to merge them all.
     """
-
-    def sketch(value: Column) -> Column:
-        # Hashing admits any type, and the empty text, which the sketch would skip.
-        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)
-
-    shared_out = df.withColumn("_share", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
-    partial = shared_out.groupBy(by, "_share").agg(
-        F.count("*").alias("n_rows"), *(sketch(value).alias(name) for name, value in values.items())
-    )
+    # Hashing admits any type, and the empty text, which the sketch would skip.
+    hashes = (F.when(v.isNotNull(), F.xxhash64(v)).alias(name) for name, v in values.items())
+    share = (F.spark_partition_id() % _SKETCH_MERGE_TASKS).alias("_share")
+    sketches = (F.hll_sketch_agg(name, _SKETCH_PRECISION).alias(name) for name in values)
+    shares = df.select(by, *hashes).select("*", share).groupBy(by, "_share")
+    partial = shares.agg(F.count("*").alias("n_rows"), *sketches)
     return partial.groupBy(by).agg(*_merged_sketches(list(values)))
 
 
@@ -81,19 +78,10 @@ def distinct_estimates(sketches: DataFrame, by: str) -> DataFrame:
 
 
 def _merged_sketches(names: Sequence[str]) -> list[Column]:
-    n_rows = F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")
+    n_rows = F.zeroifnull(F.sum("n_rows")).alias("n_rows")
     return [n_rows, *(F.hll_union_agg(name).alias(name) for name in names)]
 
 
-def _field_paths(schema: T.StructType) -> list[str]:
-    paths = []
-    for field in schema:
-        paths.append(field.name)
-        if isinstance(field.dataType, T.StructType):
-            paths += [f"{field.name}.{path}" for path in _field_paths(field.dataType)]
-    return paths
-
-
 def _has_content(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.StringType):
         return f"trim({value}) != ''"

@@ -63,6 +63,17 @@ def find_field(schema: T.StructType, path: str) -> T.StructField | None:
     return find_field(field.dataType, rest) if isinstance(field.dataType, T.StructType) else None
 
 
+def field_types(schema: T.StructType) -> dict[str, T.DataType]:
+    """The type of every column and of every field of a struct, by dotted path."""
+    types = {}
+    for field in schema:
+        types[field.name] = field.dataType
+        if isinstance(field.dataType, T.StructType):
+            inner = field_types(field.dataType)
+            types |= {f"{field.name}.{path}": data_type for path, data_type in inner.items()}
+    return types
+
+
 def select_fields(schema: T.StructType, paths: Sequence[str]) -> T.StructType:
     """The part of a schema that holds the given dotted paths."""
     below: dict[str, list[str]] = {}

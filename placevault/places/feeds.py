@@ -4,6 +4,7 @@ A feed may lack whole lists, and may send its closures as free text instead of p
 feed has is always told from its schema, never from its name.
 """
 
+import re
 from collections.abc import Mapping
 from functools import partial
 
@@ -20,6 +21,7 @@ from placevault.sources import files
 Feeds = Mapping[str, DataFrame]
 
 CLOSURE_NOTES = "closure_notes"
+_FEED_NAME = re.compile(r"(?!_)((?P<folder>[^.]+)|(?P<file>[^.-]+).*\.jsonl?(\.\w+)?)")
 _RECORD_WITH_NOTES = T.StructType(
     [*RECORD.fields, T.StructField(CLOSURE_NOTES, T.ArrayType(T.StringType()))]
 )
@@ -28,14 +30,15 @@ _RECORD_WITH_NOTES = T.StructType(
 def read_json_feeds(
     spark: SparkSession, folder: str, schemas: Mapping[str, files.Schema] | None = None
 ) -> Feeds:
-    """One feed per file ``<brand>.json`` or subfolder ``<brand>``, by brand in upper case.
+    """One feed per subfolder or JSON-lines file of a folder, by brand in upper case.
 
-    The schema of a brand that is not in ``schemas`` is inferred, which costs a pass over its files.
+    They are named ``<brand>``, ``<brand>.json`` or ``<brand>-<anything>.json``. The schema of a
+    brand that is not in ``schemas`` is inferred, which costs a pass over its files.
     """
-    names = filesystem.list_names(spark, folder, "[^_.]*")
-    brands = {name.partition(".")[0].upper(): name for name in names}
-    if not names or len(brands) < len(names):
-        raise ValueError(f"{folder} must hold exactly one file or folder per brand")
+    found = list(filter(None, map(_FEED_NAME.fullmatch, filesystem.list_names(spark, folder))))
+    brands = {(name["folder"] or name["file"]).upper(): name.string for name in found}
+    if not found or len(brands) < len(found):
+        raise ValueError(f"{folder} must hold exactly one JSON file or folder per brand")
     reads = (
         partial(files.read_json, spark, f"{folder}/{name}", (schemas or {}).get(brand))
         for brand, name in brands.items()

@@ -16,6 +16,8 @@ _MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 10_000
 # More pieces than partitions, so that hashing them fills the partitions evenly.
 _PIECES_PER_PARTITION = 64
+# Roughly how much input can be parsed or encrypted in the time it takes to run an empty task.
+_BYTES_WORTH_ONE_TASK = 2**13
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,18 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
 def spread(df: DataFrame) -> DataFrame:
     """Share out an input too small to occupy all cores, ahead of costly work on every row.
 
-    An input large enough to be read by all cores is returned as it is, without a shuffle.
+    More tasks shorten the work but each adds a fixed cost and often a file, so their best number
+    grows with the square root of the size. An input that Spark would read with as many tasks anyway
+    is returned as it is, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or _estimated_bytes(df) >= cores * _settings(df).filesOpenCostInBytes():
+    if df.isStreaming:
         return df
-    return df if len(df.inputFiles()) >= cores else df.repartition(cores)
+    size = _estimated_bytes(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.isqrt(size // _BYTES_WORTH_ONE_TASK))
+    splits = size // _settings(df).filesOpenCostInBytes()
+    is_enough = tasks <= max(splits, 1) or tasks <= len(df.inputFiles())
+    return df if is_enough else df.repartition(tasks)
 
 
 def _estimated_bytes(df: DataFrame) -> int:

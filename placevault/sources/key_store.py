@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placevault.functions.keys import KEY_COLUMN, fresh_key
 from placevault.runtime import filesystem
@@ -17,8 +18,8 @@ class KeyStore:
     """The keys under ``path``. One job at a time may change them.
 
     A lost key is lost data, so every change can be interrupted safely. New keys go to a subfolder
-    of their own. A rewrite passes through a standby copy at ``<path>.standby``, from which it is
-    finished if it is cut short; protect that location like the store itself.
+    of their own. A rewrite passes through a standby copy at ``<path>.standby``. If it is cut short,
+    readers use that copy and the next change finishes it; protect that location like the store.
     """
 
     spark: SparkSession
@@ -36,16 +37,52 @@ class KeyStore:
 
     def exists(self) -> bool:
         """Whether keys were ever stored here."""
-        self._finish_rewrite()
-        return bool(filesystem.list_names(self.spark, self.path, "[^_.]*"))
+        return bool(filesystem.list_names(self.spark, self.path, "[^_.]*")) or self._is_cut_short()
 
     def read(self) -> DataFrame:
         """The stored ids and keys. Keys added later are not part of the result."""
+        return self._read(self._standby if self._is_cut_short() else self.path)
+
+    def ensure(self, entities: DataFrame) -> int:
+        """Add a key for each id that has none, change no other, and return how many were added.
+
+        Raises:
+            ValueError: an id has several keys, which would multiply its rows in every join.
+        """
+        self._finish_rewrite()
+        is_new = not self.exists()
+        ids = entities.select(self.id_column, F.lit(0).alias("n_keys"))
+        if not is_new:
+            ids = ids.union(self.read().select(self.id_column, F.lit(1)))
+        counts = ids.dropna().groupBy(self.id_column).agg(F.sum("n_keys").alias("n_keys"))
+
+        with Scratch(self.spark) as scratch:
+            unsettled = scratch.materialise(counts.where("n_keys != 1"))
+            n_ids, most_keys = unsettled.agg(F.count("*"), F.max("n_keys")).first()
+            if most_keys:
+                raise ValueError(f"{self.path} holds several keys for one {self.id_column}")
+            if n_ids or is_new:
+                self._append(self._with_fresh_keys(unsettled))
+        return n_ids
+
+    def adopt(self, keys: DataFrame) -> None:
+        """Add those of another store's keys whose id has none here."""
+        self._finish_rewrite()
+        keys = keys.select(self.id_column, KEY_COLUMN).dropna()
+        self._append(keys.join(self.read(), self.id_column, "left_anti") if self.exists() else keys)
+
+    def renew(self, entities: DataFrame) -> None:
+        """Replace the store by a fresh key for each id, which makes earlier output unreadable."""
+        self.replace(self._with_fresh_keys(entities.select(self.id_column).dropna().distinct()))
+
+    def remove(self, ids: DataFrame) -> None:
+        """Rewrite the store so that no file holds a key of these ids, or a key without an id."""
         self._finish_rewrite()
-        return self._read(self.path)
+        self.replace(self.read().dropna(subset=self.id_column).join(ids, self.id_column, "anti"))
 
     def replace(self, keys: DataFrame) -> None:
-        """Make ``keys`` the whole store. They may be derived from the store itself."""
+        """Make ``keys`` the whole store. With its own keys, this merges its many subfolders."""
+        self._finish_rewrite()
         keys = keys.select(self.id_column, KEY_COLUMN)
         if self.exists():
             files.write_csv(keys, self._standby)
@@ -53,46 +90,32 @@ class KeyStore:
         else:
             files.write_csv(keys, self.path)
 
-    def renew(self, entities: DataFrame) -> None:
-        """Replace the store by a fresh key for each id, which makes earlier output unreadable."""
-        self.replace(spread(self._ids(entities)).withColumn(KEY_COLUMN, fresh_key()))
-
-    def ensure(self, entities: DataFrame) -> int:
-        """Add a key for each id that has none, change no other, and return how many were added."""
-        with Scratch(self.spark) as scratch:
-            missing = scratch.materialise(self._not_stored(self._ids(entities)))
-            n_missing = missing.count()
-            if n_missing or not self.exists():
-                self._append(spread(missing).withColumn(KEY_COLUMN, fresh_key()))
-        return n_missing
-
-    def adopt(self, keys: DataFrame) -> None:
-        """Add those of another store's keys whose id has none here."""
-        self._append(self._not_stored(keys.select(self.id_column, KEY_COLUMN).dropna()))
-
     @property
     def _standby(self) -> str:
         return f"{self.path.rstrip('/')}.standby"
 
+    def _with_fresh_keys(self, ids: DataFrame) -> DataFrame:
+        return spread(ids.select(self.id_column)).withColumn(KEY_COLUMN, fresh_key())
+
     def _append(self, keys: DataFrame) -> None:
         """Write to a new folder: Spark's append mode would adopt the leftovers of a crashed job."""
         earlier = filesystem.list_names(self.spark, self.path, "added-*")
         number = max((int(name.removeprefix("added-")) for name in earlier), default=0) + 1
         files.write_csv(keys, f"{self.path}/added-{number:08d}")
 
-    def _not_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.read(), self.id_column, "left_anti") if self.exists() else rows
-
-    def _ids(self, entities: DataFrame) -> DataFrame:
-        return entities.select(self.id_column).dropna().distinct()
-
     def _read(self, path: str) -> DataFrame:
         schema = f"{self.id_column} {self.id_type}, {KEY_COLUMN} string"
         return files.read_csv(self.spark, path, schema)
 
+    def _is_cut_short(self) -> bool:
+        return (
+            filesystem.is_complete(self.spark, self._standby)
+            and not filesystem.is_complete(self.spark, self.path)
+            and not self._read(self._standby).isEmpty()
+        )
+
     def _finish_rewrite(self) -> None:
-        has_standby = filesystem.is_complete(self.spark, self._standby)
-        if has_standby and not filesystem.is_complete(self.spark, self.path):
+        if self._is_cut_short():
             self._take_over_standby()
 
     def _take_over_standby(self) -> None:

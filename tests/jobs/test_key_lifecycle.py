@@ -9,7 +9,7 @@ from placevault.runtime.scratch import materialise
 from placevault.sources.catalog import save_table, scratch_database
 from placevault.sources.key_store import KeyStore
 from placevault.sources.quarantine import accepted_folder
-from tests.support.ciphers import made_up_key
+from tests.support.ciphers import made_up_key, seal
 from tests.support.execution import snapshot, stored_text
 from tests.support.places import STREET_NAME, feed, key_table, record
 from tests.support.rows import assert_rows, column, table
@@ -94,3 +94,13 @@ def test_emails_pass_through_the_catalog(spark):
     assert "a@mail.example" not in column(result.table, "email")
     revealed = customers.reveal_emails(spark, f"{database}.contacts", f"{database}.keys")
     assert_rows(revealed, [(1, "a@mail.example", "ok"), (1, None, "null")])
+
+
+def test_a_table_and_keys_from_another_fernet_writer_can_be_read(spark, tmp_path):
+    key = made_up_key(1)
+    (tmp_path / "keys.csv").write_text(f"placeId,encryption_key\n1,{key}\n")
+    address = tuple(seal(text, key, bytes(16)) for text in ("7", STREET_NAME))
+    schema = "placeId bigint, address struct<houseNumber: string, streetName: string>"
+    table(spark, schema, [(1, address)]).write.parquet(f"{tmp_path}/table/brand=A")
+    clear = access.read_in_clear(spark, f"{tmp_path}/table", f"{tmp_path}/keys.csv")
+    assert_rows(clear, [(1, ("7", STREET_NAME), "A", 0)])

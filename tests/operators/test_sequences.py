@@ -23,12 +23,12 @@ interval_lists = st.lists(interval.map(lambda i: (i[0], i[1], i[1] + i[2])), min
 def test_merged_intervals_are_the_unbroken_runs_of_covered_points(spark, intervals):
     expected = []
     for key in "ab":
-        own = [range(start, stop) for k, start, stop in intervals if k == key]
+        own = [range(start, stop) for k, start, stop in set(intervals) if k == key]
         for is_covered, run in groupby(POINTS, lambda point: any(point in span for span in own)):
             points = list(run)
             if is_covered:
                 expected.append((key, points[0], points[-1] + 1, sum(s[0] in points for s in own)))
-    assert_rows(merge_intervals(table(spark, INTERVALS, intervals), ["k"]), expected)
+    assert_rows(merge_intervals(table(spark, INTERVALS, intervals * 2), ["k"]), expected)
 
 
 @given(intervals=interval_lists)

@@ -48,10 +48,10 @@ def test_only_dominant_keys_are_hot(spark, nothing_is_small):
     assert column(rows.where(hot.include("key")).distinct(), "key") == [-1]
 
 
-def test_only_a_small_input_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
-    large = spark.range(10**10)
+def test_only_a_middling_input_is_spread(spark):
+    tiny, middling, large = (spark.range(n, numPartitions=1) for n in (10, 10**4, 10**10))
+    assert spread(middling).rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+    assert spread(tiny) is tiny
     assert spread(large) is large
 
 

@@ -69,8 +69,27 @@ def test_a_rewrite_that_fails_is_undone_or_finished(spark, store, monkeypatch, f
 
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
         patch.setattr(files, "write_csv", write_or_fail)
-        store.replace(store.read().where("placeid = 2"))
+        store.remove(places(spark, 1))
+    left_behind = snapshot(Path(store.path).parent)
     assert_rows(store.read(), key_table(spark, *survivors))
+    assert snapshot(Path(store.path).parent) == left_behind
+
+    assert store.ensure(places(spark, 2, 3)) == 1
+    assert_rows(store.read().where("placeid != 3"), key_table(spark, *survivors))
+
+
+def test_key_files_restored_by_hand_are_not_taken_for_a_failed_rewrite(spark, store):
+    for _ in range(2):
+        store.replace(key_table(spark, 1))
+    Path(store.path, "_SUCCESS").unlink()
+    assert store.ensure(places(spark, 1)) == 0
+    assert_rows(store.read(), key_table(spark, 1))
+
+
+def test_two_keys_for_one_id_are_refused(spark, store):
+    store.replace(key_table(spark, 1, unusable=(1,)))
+    with pytest.raises(ValueError, match="several keys for one placeid"):
+        store.ensure(places(spark, 2))
 
 
 def test_text_ids_keep_their_zeros(spark, tmp_path):

@@ -29,7 +29,9 @@ def test_a_table_is_published_read_rotated_and_erased(run, tmp_path, caplog):
     run("rotate-keys @table @keys @rotated @new-keys")
     assert STREET_NAME not in run("read @rotated/outcome=accepted @keys")
     write_json_lines(tmp_path / "feeds", a=[record(1)])
-    run("erase-keys @feeds @new-keys @erased")
+    with pytest.raises(ValueError, match="refusing to erase 1 keys"):
+        run("erase-keys @feeds @new-keys @erased")
+    run("erase-keys @feeds @new-keys @erased --max-share 0.5")
     assert run("read @rotated/outcome=accepted @new-keys").count(STREET_NAME) == 2
 
 
