@@ -1,6 +1,6 @@
 """Run a job with ``python -m placevault``, or hand this file to ``spark-submit``."""
 
-from placevault.cli import main
+from placevault.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -15,7 +15,13 @@ from placevault.operators.dedup import latest_per_key
 from placevault.operators.encryption import attach_keys, encrypt_fields, seal_fields
 from placevault.operators.ranges import RangeTable
 from placevault.places import long_table
-from placevault.places.deliveries import RECENCY, identify_lines, is_invalid, screen_lines
+from placevault.places.deliveries import (
+    RECENCY,
+    identify_lines,
+    is_invalid,
+    read_lines,
+    screen_lines,
+)
 from placevault.places.feeds import (
     CLOSURE_NOTES,
     Feeds,
@@ -198,7 +204,7 @@ def _load_latest(
     spark: SparkSession, source: str, fields: Sequence[str], quarantine: str, scratch: Scratch
 ) -> tuple[DataFrame, dict[str, int]]:
     """Read the lines once: quarantine the invalid ones and return each place's latest record."""
-    lines = identify_lines(spark.read.schema(DELIVERY_LINE).parquet(source))
+    lines = identify_lines(read_lines(spark, source))
     # Every invalid line is a group of its own, so it passes through the same shuffle.
     grouped = lines.withColumn("_invalid_line", F.when(is_invalid(), F.col("line_id")))
     n_lines = F.count("*").alias("n_lines")

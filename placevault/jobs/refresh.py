@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placevault.operators.joins import lookup_join
 from placevault.operators.schema import add_missing, conform, select_fields
 from placevault.places.deliveries import RECENCY, latest_lines, valid_lines
 from placevault.places.feeds import Feeds, distinct_records
 from placevault.places.schema import BRAND, DELIVERY_LINE, PLACE_KEY
+from placevault.runtime.scratch import Scratch
+from placevault.runtime.sizing import spread
 from placevault.sources import files
 from placevault.sources.upsert_table import UpsertTable
 
@@ -35,16 +38,21 @@ class CurrentPlaces:
 
         So a late, older line overwrites nothing, and merging a batch again changes nothing.
         """
-        recency = F.struct(*RECENCY)
-        versions = self._table.read_versions().groupBy(*PLACE_KEY)
-        stored = versions.agg(
-            F.max(recency).alias("_stored"),
+        with Scratch(lines.sparkSession) as scratch:
+            latest = scratch.materialise(latest_lines(lines.select(BRAND, *RECENCY, "payload")))
+            compared = spread(latest).join(self._stored_state(latest), list(PLACE_KEY), "left")
+            newer = compared.where(F.isnull("_stored") | (F.struct(*RECENCY) > F.col("_stored")))
+            action = F.when(F.col("_in_snapshot"), "updated").otherwise("inserted").alias("action")
+            self._table.upsert(valid_lines(newer.select(*latest.columns, action)))
+
+    def _stored_state(self, places: DataFrame) -> DataFrame:
+        """How recent these places are in the table, and whether the snapshot had them."""
+        versions = self._table.read_versions().select(*PLACE_KEY, *RECENCY, "action")
+        touched = lookup_join(versions, places.select(*PLACE_KEY), PLACE_KEY, "left_semi")
+        return touched.groupBy(*PLACE_KEY).agg(
+            F.max(F.struct(*RECENCY)).alias("_stored"),
             F.bool_or(F.col("action") != "inserted").alias("_in_snapshot"),
         )
-        compared = latest_lines(lines).join(stored, list(PLACE_KEY), "left")
-        newer = compared.where(F.isnull("_stored") | (recency > F.col("_stored")))
-        action = F.when(F.col("_in_snapshot"), "updated").otherwise("inserted").alias("action")
-        self._table.upsert(valid_lines(newer.select(BRAND, *RECENCY, action, "payload")))
 
 
 def republish_brand(lines: DataFrame, table: str, brand: str) -> DataFrame:

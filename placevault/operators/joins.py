@@ -21,7 +21,7 @@ def lookup_join(
 ) -> DataFrame:
     """The same as ``rows.join(lookup, on, how)``, for a lookup with few rows per key.
 
-    A lookup under Spark's broadcast threshold needs no shuffle. Beyond it, the rows of each hot
+    A lookup under Spark's broadcast threshold is broadcast. Beyond it, the rows of each hot
     key, null included, are split into pieces and only those keys' lookup rows are repeated. That
     also covers joins which feed a grouping on the same key, where adaptive execution leaves skew
     alone.
@@ -30,7 +30,9 @@ def lookup_join(
     It is never random, so a retried task routes its rows as before. Spark pushes no filter below
     that step, so filter ``rows`` first.
     """
-    hot = None if is_small(lookup) else find_hot_keys(rows, on)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
 

@@ -6,7 +6,7 @@ integer. Of a place's lines the latest is the one exported last, then the one nu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.functions.binding import let
@@ -14,12 +14,17 @@ from placevault.functions.strict_json import allow_repeated_keys, json_record, j
 from placevault.operators.dedup import latest_per_key
 from placevault.operators.nested import compute_once
 from placevault.operators.schema import lower_case_names, select_fields
-from placevault.places.schema import JSON_RECORD, PLACE_ID, PLACE_KEY
+from placevault.places.schema import DELIVERY_LINE, JSON_RECORD, PLACE_ID, PLACE_KEY
 from placevault.runtime.sizing import spread
 
 RECENCY = ("exported_at", "line_id")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of delivery lines."""
+    return spark.read.schema(DELIVERY_LINE).parquet(path)
+
+
 def parse_lines(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Append the record's columns to every line. ``placeid`` is null exactly for invalid lines.
 

@@ -6,12 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from placevault.operators.ranges import RangeTable
+from placevault.places.deliveries import read_lines
 from placevault.places.feeds import Feeds, feeds_with, merge_feeds
 from placevault.places.provinces import province_table
 from placevault.sources.tables import read_table, read_tables, table_path
 
-_LINES = "delivery_lines"
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -33,12 +32,12 @@ class Dataset:
     @property
     def lines_path(self) -> str:
         """Where the delivery lines are stored."""
-        return table_path(self.folder, _LINES)
+        return table_path(self.folder, "delivery_lines")
 
     @cached_property
     def lines(self) -> DataFrame:
         """The raw JSON lines that the brands sent after the snapshot."""
-        return self._table(_LINES)
+        return read_lines(self.spark, self.lines_path)
 
     @cached_property
     def provinces(self) -> RangeTable:

@@ -109,10 +109,12 @@ def published_table_report(spark: SparkSession, folder: str) -> DataFrame:
 def _publish_from_json(spark: SparkSession, folder: str, job: _Job) -> tuple[DataFrame, DataFrame]:
     """Run a job on the feeds as JSON files, and return its table and keys."""
     data = Dataset(spark, folder)
-    source, output, keys = map(Scratch(spark).path, ("feeds", "table", "keys"))
-    write_json_feeds(spark, data.feeds, source)
+    output, keys = map(Scratch(spark).path, ("table", "keys"))
     schemas = {brand: feed.schema for brand, feed in data.feeds.items()}
-    result = job(spark, source, output, keys, schemas=schemas, provinces=data.provinces)
+    with Scratch(spark) as landing:
+        source = landing.path("feeds")
+        write_json_feeds(spark, data.feeds, source)
+        result = job(spark, source, output, keys, schemas=schemas, provinces=data.provinces)
     return result.table, KeyStore(spark, keys).read()
 
 

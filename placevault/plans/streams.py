@@ -64,5 +64,6 @@ def stream_unseen_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, folder: str, job: type[LineStream], *inputs: object) -> DataFrame:
-    inbox, output = map(Scratch(spark).path, ("inbox", "output"))
-    return job(spark, output, *inputs).replay(Dataset(spark, folder).lines, inbox)
+    stream = job(spark, Scratch(spark).path("output"), *inputs)
+    with Scratch(spark) as landing:
+        return stream.replay(Dataset(spark, folder).lines, landing.path("inbox"))

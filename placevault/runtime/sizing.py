@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -44,6 +45,11 @@ def is_small(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 
+def is_tiny_beside(df: DataFrame, other: DataFrame) -> bool:
+    """Whether ``df`` is small, and less than a hundredth of ``other``."""
+    return is_small(df) and 100 * _estimated_bytes(df) < _estimated_bytes(other)
+
+
 def collect_few(df: DataFrame, what: str, at_most: int = 10_000) -> list[Row]:
     """All rows of a table that must be short, such as one with a row per brand.
 
@@ -80,8 +86,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Share out an input too small to occupy all cores, ahead of costly work on every row.
 
     More tasks shorten the work but each adds a fixed cost and often a file, so their best number
-    grows with the square root of the size. An input that Spark would read with as many tasks anyway
-    is returned as it is, without a shuffle.
+    grows with the square root of the size. An input that Spark would read with nearly as many
+    tasks anyway is returned as it is, without a shuffle.
     """
     if df.isStreaming:
         return df
@@ -89,7 +95,7 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.isqrt(size // _BYTES_WORTH_ONE_TASK))
     splits = size // _settings(df).filesOpenCostInBytes()
-    is_enough = tasks <= max(splits, 1) or tasks <= len(df.inputFiles())
+    is_enough = tasks <= 2 * max(splits, 1) or tasks <= len(df.inputFiles())
     return df if is_enough else df.repartition(tasks)
 
 
@@ -97,5 +103,5 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _settings(df: DataFrame):
+def _settings(df: DataFrame) -> JavaObject:
     return df.sparkSession._jsparkSession.sessionState().conf()

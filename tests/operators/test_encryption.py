@@ -103,6 +103,15 @@ def test_a_large_entity_is_decrypted_by_all_tasks(spark, nothing_is_small):
     assert largest_task_share(opened) < 1 / 5
 
 
+def test_a_large_store_is_filtered_for_a_few_rows(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", 1000)
+    keys = key_table(spark, *range(1000))
+    sealed = encrypt_fields(people(spark, 7, -1), keys, ID, FIELDS, on_missing_key="null")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(sealed)
+    opened = decrypt_fields(materialise(sealed), keys, ID, FIELDS)
+    assert_rows(opened.select(ID, "home.street"), [(7, "Laan"), (-1, None)])
+
+
 def test_copies_are_found_behind_their_tokens(spark, keys, any_size):
     others = [(1, ("laan", "Gent"), "a@mail.example"), (1, None, None), (1, (None, None), None)]
     source = people(spark, 1, 1, 1, 2).union(table(spark, SCHEMA, others))

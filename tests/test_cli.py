@@ -1,8 +1,9 @@
-"""The command line. All records are made up for the tests."""
+"""The command line. The records and the salt are made up for the tests."""
 
 import pytest
 
-from placevault.cli import main
+from placevault.cli.main import main
+from tests.support.ciphers import digest
 from tests.support.places import STREET_NAME, line, lines, record, write_json_lines
 from tests.support.rows import column
 
@@ -36,26 +37,41 @@ def test_a_table_is_published_read_rotated_and_erased(run, tmp_path, caplog):
 
 
 @pytest.mark.parametrize(
-    ("command", "n_rows"),
+    ("commands", "written", "n_rows"),
     [
-        ("publish-feed-places @feeds @out @keys", 2),
-        ("publish-lossless @lines @out @keys @rejected", 1),
-        ("publish-resumably @feeds @out @keys march", 2),
-        ("validate @feeds @out", 2),
-        ("ingest @lines @out", 2),
+        ("publish-feed-places @feeds @out @keys", "out", 2),
+        ("publish-lossless @lines @out @keys @rejected", "out", 1),
+        ("publish-resumably @feeds @out @keys march", "out", 2),
+        ("validate @feeds @out", "out/outcome=accepted", 2),
+        ("ingest @lines @all; pseudonymise @all/outcome=accepted @out", "out", 1),
+        ("ingest @lines @out; republish-brand @lines @out/outcome=accepted A", "out", 2),
+        ("load-snapshot @feeds @out; merge @lines @out", "out/changes", 1),
+        ("stream-ingest @lines @out", "out/table", 2),
+        ("stream-dedup @lines @out", "out/table", 1),
+        ("stream-publish @lines @out @keys", "out/table", 2),
+        ("stream-latest @lines @out", "out/table/full", 1),
+        ("stream-counts @lines @out", "out/table/full", 2),
     ],
 )
-def test_a_job_writes_its_table(spark, run, tmp_path, command, n_rows):
-    run(command)
-    assert spark.read.parquet(f"{tmp_path}/out").count() == n_rows
+def test_a_job_writes_its_table(spark, run, tmp_path, commands, written, n_rows):
+    for command in commands.split(";"):
+        run(command)
+    assert spark.read.parquet(f"{tmp_path}/{written}").count() == n_rows
 
 
-@pytest.mark.parametrize(
-    "command", ["stream-ingest @lines @out", "stream-publish @lines @out @keys"]
-)
-def test_a_stream_stops_when_it_has_caught_up(spark, run, tmp_path, command):
-    run(command)
-    assert sorted(column(spark.read.parquet(f"{tmp_path}/out/table"), "line_id")) == [1, 2]
+def test_a_published_table_serves_analysts_and_the_label_watch(spark, run, tmp_path):
+    (tmp_path / "salt").write_text("pepper\n")
+    run("publish-lossless @lines @table @keys @rejected")
+    run("copy-for-analysts @table @keys @copy @salt")
+    copy = spark.read.parquet(f"{tmp_path}/copy")
+    assert column(copy, "address.streetname") == [digest(f"pepper{STREET_NAME}")]
+    run("stream-labels @lines @unseen @table")
+    assert spark.read.parquet(f"{tmp_path}/unseen/table/full").isEmpty()
+
+
+def test_an_output_may_not_replace_its_input(run):
+    with pytest.raises(ValueError, match="must be apart"):
+        run("ingest @out/lines @out")
 
 
 def test_other_province_ranges_can_be_given(spark, run, tmp_path, odd_tables):
