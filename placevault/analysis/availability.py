@@ -88,7 +88,7 @@ def open_minutes(records: DataFrame) -> DataFrame:
     opens, closes = F.col("opens"), F.col("closes")
     stop = F.when(closes < opens, closes + MINUTES_PER_DAY).otherwise(closes)
     is_shift = F.col("isopenfortheday") & opens.isNotNull() & closes.isNotNull()
-    shift = F.when(is_shift, F.struct(opens.alias("start"), stop.alias("stop")))
+    shift = F.when(is_shift, F.struct(opens.alias("start"), stop.alias("stop"), closes))
     # A day has only so many pairs of clock times, which bounds the set however many entries it has.
     days = entries.groupBy(*PLACE_KEY, "date").agg(F.collect_set(shift).alias("shifts"))
     return days.select(

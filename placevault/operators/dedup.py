@@ -20,10 +20,10 @@ def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias(name))
 
 
-def one_per_fingerprint(df: DataFrame, fingerprint: str, name: str = "n_copies") -> DataFrame:
-    """Any one whole row for each value of ``fingerprint``, with the number of rows that had it."""
-    row = F.struct(*(column for column in df.columns if column != fingerprint))
-    chosen = df.groupBy(fingerprint).agg(F.first(row).alias("_row"), F.count("*").alias(name))
+def one_per_value(df: DataFrame, by: str, name: str = "n_copies") -> DataFrame:
+    """The other columns of any one row for each value of ``by``, and how many rows had it."""
+    row = F.struct(*(column for column in df.columns if column != by))
+    chosen = df.groupBy(by).agg(F.first(row).alias("_row"), F.count("*").alias(name))
     return chosen.select("_row.*", name)
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placevault.functions import fernet, gcm
-from placevault.functions.digests import fingerprint
+from placevault.functions.digests import sha256_hex
 from placevault.functions.flags import count_true
 from placevault.functions.keys import KEY_COLUMN, is_usable_key, key_material, secret_of
-from placevault.operators.dedup import one_per_fingerprint, split_by_twins
+from placevault.operators.dedup import one_per_value, split_by_twins
 from placevault.operators.joins import lookup_join
 from placevault.operators.nested import columns_with, compute_once, fields_other_than, set_fields
 from placevault.runtime.scratch import Scratch, materialise
@@ -29,7 +29,6 @@ SECOND_KEY = "_second_key"
 _Join = Literal["left", "inner"]
 _TOKENS = "_tokens"
 _TEXTS = "_texts"
-_DIGEST = "_digest"
 
 
 class TokenFormat(Enum):
@@ -125,21 +124,20 @@ def dedup_encrypted(
     """One row, with ``n_copies``, for each set of rows that differ only in their random tokens.
 
     Values are compared by their clear text if they open, otherwise as stored. Only rows that equal
-    another outside those fields are opened at all. They are grouped by a digest that includes the
-    key, so nothing in the shuffle lets a clear value be guessed. The input is read more than once.
+    another outside those fields are opened at all. Their texts are shuffled as digests that include
+    the key, from which they cannot be guessed. The input is read more than once.
     """
 
     def meaning(field: str) -> Column:
-        opened = F.concat(F.lit("clear:"), token_format.unseal(F.col(field), field))
-        return F.coalesce(opened, F.concat(F.lit("stored:"), field))
+        text = token_format.unseal(F.col(field), field)
+        digest = sha256_hex(F.concat(F.hex(f"{KEY}.secret"), text))
+        return F.coalesce(digest, F.concat(F.lit("stored:"), field))
 
     likeness = F.xxhash64(*fields_other_than(df, fields))
     alone, alike = split_by_twins(df, likeness, Scratch(df.sparkSession))
-    comparable = columns_with(df, {field: meaning(field) for field in fields})
-    digest = fingerprint(f"{KEY}.secret", *comparable)
-    digested = attach_keys(alike, keys, on, fields).withColumn(_DIGEST, digest).drop(KEY)
-    singles = alone.withColumn("n_copies", F.lit(1))
-    return one_per_fingerprint(digested, _DIGEST).unionByName(singles)
+    content = F.struct(*columns_with(df, {field: meaning(field) for field in fields}))
+    compared = attach_keys(alike, keys, on, fields).withColumn("_content", content).drop(KEY)
+    return one_per_value(compared, "_content").unionByName(alone.withColumn("n_copies", F.lit(1)))
 
 
 def attach_keys(

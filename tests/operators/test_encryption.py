@@ -117,5 +117,12 @@ def test_copies_are_found_behind_their_tokens(spark, keys, any_size):
     source = people(spark, 1, 1, 1, 2).union(table(spark, SCHEMA, others))
     stored = materialise(encrypt_fields(source, keys, ID, FIELDS).union(people(spark, 1, 1)))
     result = dedup_encrypted(stored, keys, ID, FIELDS)
+    assert plan_of(result).count("aesDecrypt") == len(FIELDS)
     assert sorted(column(result, "n_copies")) == [1, 1, 1, 1, 2, 3]
     assert result.drop("n_copies").exceptAll(stored).isEmpty()
+
+
+def test_copies_are_compared_by_value_outside_their_tokens(spark, keys):
+    rows = table(spark, "placeid bigint, email string, x double", [(1, "a", 0.0), (1, "a", -0.0)])
+    stored = materialise(encrypt_fields(rows, keys, ID, ["email"]))
+    assert column(dedup_encrypted(stored, keys, ID, ["email"]), "n_copies") == [2]
