@@ -11,7 +11,7 @@ from placevault.operators.joins import lookup_join
 from placevault.operators.profile import field_coverage
 from placevault.operators.ranges import RangeTable
 from placevault.operators.schema import union_sources, with_every_group
-from placevault.places.feeds import Feeds, distinct_records, identified, merge_feeds
+from placevault.places.feeds import Feeds, comparable_rows, distinct_records, identified
 from placevault.places.long_table import classic_lists, usable_entries
 from placevault.places.schema import (
     BRAND,
@@ -44,11 +44,13 @@ def rows_per_stage(feeds: Feeds) -> DataFrame:
 
     The counts are sums of products of list lengths, so nothing is actually expanded.
     """
-    rows_per_record, expanded = {"read": F.col("n_copies"), "distinct": F.lit(1)}, []
-    for name, entries in usable_entries().items():
-        expanded.append(entries)
-        rows_per_record[_STAGE_OF_LIST[name]] = fan_out(*expanded)
-    records = count_copies(merge_feeds(feeds, keep_notes=True)).withColumns(rows_per_record)
+    lists = usable_entries()
+    factors = (fan_out(entries).alias(_STAGE_OF_LIST[name]) for name, entries in lists.items())
+    rows_per_record = {"read": F.col("n_copies"), "distinct": F.lit(1)}
+    product = F.lit(1)
+    for stage in map(_STAGE_OF_LIST.get, lists):
+        rows_per_record[stage] = product = product * F.col(stage)
+    records = count_copies(comparable_rows(feeds, BRAND, *factors)).withColumns(rows_per_record)
 
     stages = list(rows_per_record)
     brands = with_every_group(records.select(BRAND, *stages), BRAND, list(feeds)).groupBy(BRAND)
@@ -59,7 +61,7 @@ def rows_per_stage(feeds: Feeds) -> DataFrame:
 def long_rows_per_place(feeds: Feeds) -> DataFrame:
     """Each place's ``n_records`` and the ``n_long_rows`` that expanding them would give."""
     n_rows = fan_out(*usable_entries().values()).alias("n_rows")
-    records = identified(distinct_records(feeds)).select(*PLACE, n_rows)
+    records = identified(distinct_records(feeds, *PLACE, n_rows))
     return records.groupBy(*PLACE).agg(
         F.count("*").alias("n_records"), F.sum("n_rows").alias("n_long_rows")
     )
@@ -71,10 +73,8 @@ def lost_records(feeds: Feeds) -> DataFrame:
     lost_at = F.coalesce(
         *(F.when(~has_entries(entries), _STAGE_OF_LIST[name]) for name, entries in lists.items()),
         F.when(F.isnull(PLACE_ID), "key"),
-    )
-    records = materialise(
-        distinct_records(feeds).select(*PLACE, "commercialname", lost_at.alias("lost_at"))
-    )
+    ).alias("lost_at")
+    records = materialise(distinct_records(feeds, *PLACE, "commercialname", lost_at))
     survivors = records.where(F.isnull("lost_at")).groupBy(PLACE_ID).count()
     lost = lookup_join(records.where(F.isnotnull("lost_at")), survivors, [PLACE_ID])
     return lost.select(*records.columns, F.isnotnull("count").alias("place_survives"))
@@ -82,7 +82,7 @@ def lost_records(feeds: Feeds) -> DataFrame:
 
 def id_conflicts(feeds: Feeds) -> DataFrame:
     """The ids that stand for several records, and in what those records differ."""
-    rows = merge_feeds(feeds, keep_notes=True)
+    rows = comparable_rows(feeds)
     _, sharing_an_id = split_by_twins(rows, F.col(PLACE_ID), Scratch(rows.sparkSession))
     brands = names_of_true({brand: F.bool_or(F.col(BRAND) == brand) for brand in sorted(feeds)})
     active_differs = ~F.min("isactive").eqNullSafe(F.max("isactive"))

@@ -25,6 +25,7 @@ from placevault.places.deliveries import (
 from placevault.places.feeds import (
     CLOSURE_NOTES,
     Feeds,
+    comparable_rows,
     distinct_records,
     identified,
     merge_feeds,
@@ -184,7 +185,7 @@ def publish_resumably(
     keys_added = store.ensure(merge_feeds(pending)) if pending else 0
     for brand, feed in pending.items():
         # Joining first lets the deduplication reuse the partitioning of the join.
-        rows = identified(merge_feeds({brand: feed}, keep_notes=True))
+        rows = identified(comparable_rows({brand: feed}))
         records = attach_keys(rows, store.read(), PLACE_ID, PROTECTED).distinct()
         sealed = seal_fields(records.drop(CLOSURE_NOTES), PROTECTED)
         files.write_partition(sealed, output, BRAND, brand)

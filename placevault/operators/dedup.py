@@ -4,17 +4,37 @@ All are aggregates rather than windows: each task reduces its own rows before th
 key that holds most of the table sends one row per task.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placevault.functions import ColumnOrName
+from placevault.functions.binding import quoted
+from placevault.functions.digests import fingerprint
 from placevault.operators.joins import lookup_join
 from placevault.runtime.scratch import Scratch
 
+REST = "_rest"
+
 _LIKENESS = "_likeness"
 
 
+def narrowed(df: DataFrame, *values: ColumnOrName) -> DataFrame:
+    """Select ``values``, and as :data:`REST` a SHA-256 digest of the columns not named among them.
+
+    Rows are equal afterwards exactly if they were before, so they can still be deduplicated, but
+    wide records no longer pass through the shuffle.
+    """
+    named = {value for value in values if isinstance(value, str)}
+    others = {quoted(name): data_type for name, data_type in df.dtypes if name not in named}
+    # A digest would tell 0.0 from -0.0, so floating-point numbers are kept as they are.
+    floating = [name for name, data_type in others.items() if re.search("double|float", data_type)]
+    digest = fingerprint(*(name for name in others if name not in floating))
+    return df.select(*values, F.struct(digest, *floating).alias(REST))
+
+
 def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """One row per distinct row, nested columns included, with the number of its copies."""
     return df.groupBy(*df.columns).agg(F.count("*").alias(name))

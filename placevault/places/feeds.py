@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placevault.functions import ColumnOrName
+from placevault.operators.dedup import REST, narrowed
 from placevault.operators.schema import conform, find_field, union_sources
 from placevault.places.schema import BRAND, CLOSURES, PLACE_ID, RECORD
 from placevault.runtime import filesystem
@@ -80,9 +82,18 @@ def merge_feeds(feeds: Feeds, *, keep_notes: bool = False) -> DataFrame:
     return union_sources({brand: conformed(feed) for brand, feed in feeds.items()}, BRAND)
 
 
-def distinct_records(feeds: Feeds) -> DataFrame:
-    """The merged feeds, in which rows of a feed that are equal in all columns count once."""
-    return merge_feeds(feeds, keep_notes=True).distinct().drop(CLOSURE_NOTES)
+def comparable_rows(feeds: Feeds, *values: ColumnOrName) -> DataFrame:
+    """The merged feeds in a form in which rows are equal exactly if they are equal in their feed.
+
+    Name the ``values`` that are needed to reduce all other columns to a digest.
+    """
+    rows = merge_feeds(feeds, keep_notes=True)
+    return narrowed(rows, *values) if values else rows
+
+
+def distinct_records(feeds: Feeds, *values: ColumnOrName) -> DataFrame:
+    """The merged feeds, or only some ``values`` of them, with a feed's equal rows counted once."""
+    return comparable_rows(feeds, *values).distinct().drop(CLOSURE_NOTES, REST)
 
 
 def identified(rows: DataFrame) -> DataFrame:

@@ -39,9 +39,9 @@ def belgian_provinces(spark: SparkSession) -> RangeTable:
     return province_table(spark.createDataFrame(pa.Table.from_pylist(ranges)))
 
 
-def with_province(records: DataFrame, provinces: RangeTable) -> DataFrame:
+def with_province(records: DataFrame, provinces: RangeTable, code: str = POSTAL_CODE) -> DataFrame:
     """Append ``province``: null unless the trimmed postal code is ASCII digits within a range."""
-    return provinces.label(records, digits_value(POSTAL_CODE), "province")
+    return provinces.label(records, digits_value(code), "province")
 
 
 def with_classic_province(

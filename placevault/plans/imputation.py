@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placevault.analysis.imputation import predict_provinces, predict_service
 from placevault.places.feeds import distinct_records, feeds_with
-from placevault.places.schema import SERVICES
+from placevault.places.schema import PARTNERS, PLACE, SERVICES
 from placevault.plans.dataset import Dataset
 
 
@@ -17,4 +17,5 @@ def province_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 def missing_service_model(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each record offers pickup, to fill in where its list is missing."""
     feeds = feeds_with(Dataset(spark, folder).feeds, SERVICES)
-    return predict_service(distinct_records(feeds), "PICKUP")
+    records = distinct_records(feeds, *PLACE, "ensign", "placetype", SERVICES, PARTNERS)
+    return predict_service(records, "PICKUP")

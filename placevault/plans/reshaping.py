@@ -7,10 +7,11 @@ from pyspark.sql import types as T
 from placevault.analysis.published import collapse
 from placevault.functions.arrays import distinct_entries, length
 from placevault.jobs.intake import conform_feeds
-from placevault.operators.dedup import count_copies
+from placevault.operators.dedup import REST, count_copies
 from placevault.operators.nested import explode_array, flatten_structs
 from placevault.operators.schema import add_missing, union_sources
 from placevault.places.feeds import (
+    comparable_rows,
     distinct_records,
     feeds_with,
     has_list,
@@ -47,22 +48,23 @@ def flatten_place_structs(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_services(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and non-blank service; records equal but for that list share rows."""
-    rows = merge_feeds(feeds_with(Dataset(spark, folder).feeds, SERVICES), keep_notes=True)
+    feeds = feeds_with(Dataset(spark, folder).feeds, SERVICES)
+    rows = comparable_rows(feeds, *PLACE, "commercialname", SERVICES)
     exploded = explode_array(rows, SERVICES, keep_empty=False, dedup_rows=True)
     return exploded.select(*PLACE, "commercialname", F.col(SERVICES).alias("service"))
 
 
 def explode_partners_keep_places(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and partner, with where its list first names it; nulls if it has none."""
-    records = distinct_records(Dataset(spark, folder).feeds).withColumn("partner", F.col(PARTNERS))
+    records = distinct_records(Dataset(spark, folder).feeds, *PLACE, PARTNERS)
     position = (F.array_position(PARTNERS, F.col("partner")) - 1).cast("int")
-    exploded = explode_array(records, "partner")
+    exploded = explode_array(records.withColumn("partner", F.col(PARTNERS)), "partner")
     return exploded.select(*PLACE, "partner", position.alias("first_position"))
 
 
 def explode_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per record and hours entry; records that differ only in hours share rows."""
-    rows = merge_feeds(feeds_with(Dataset(spark, folder).feeds, HOURS), keep_notes=True)
+    rows = comparable_rows(feeds_with(Dataset(spark, folder).feeds, HOURS), *PLACE, HOURS)
     return explode_array(rows, HOURS, keep_empty=False, dedup_rows=True).select(
         *PLACE,
         F.col(f"{HOURS}.date").alias("hours_date"),
@@ -72,7 +74,7 @@ def explode_opening_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_closures(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record and closure; a record without any keeps one row with empty dates."""
-    closures = distinct_records(Dataset(spark, folder).feeds).select(
+    closures = distinct_records(Dataset(spark, folder).feeds, *PLACE, CLOSURES).select(
         *PLACE, F.explode_outer(distinct_entries(CLOSURES)).alias("closure")
     )
     has_closure = F.isnotnull("closure")
@@ -97,8 +99,8 @@ def services_with_default(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's distinct records, compared at every depth, and how often each came."""
-    records = count_copies(merge_feeds(Dataset(spark, folder).feeds, keep_notes=True))
-    return records.select(*PLACE, "commercialname", POSTAL_CODE, SERVICES, "n_copies")
+    shown = (*PLACE, "commercialname", POSTAL_CODE, SERVICES)
+    return count_copies(comparable_rows(Dataset(spark, folder).feeds, *shown)).drop(REST)
 
 
 def province_lookup(spark: SparkSession, folder: str) -> DataFrame:

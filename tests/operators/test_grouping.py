@@ -1,5 +1,7 @@
 """Choosing, numbering and profiling rows."""
 
+from itertools import product
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +17,19 @@ def test_copies_must_be_equal_at_every_depth(spark):
     assert_rows(dedup.count_copies(source), [(*rows[0], 2), *((*row, 1) for row in rows[1:])])
 
 
+def test_narrowed_rows_are_equal_exactly_if_the_whole_rows_are(spark):
+    choices = {
+        "shown int": [1, None],
+        "text string": [None, "", "null"],
+        "list array<string>": [None, [], [None], ["a", "b"], ["b", "a"], ['a","b']],
+        "home struct<street: string>": [None, (None,)],
+        "spot struct<x: double>": [(0.0,), (-0.0,), (float("nan"),), None],
+    }
+    source = table(spark, ", ".join(choices), product(*choices.values()))
+    counted = dedup.count_copies(dedup.narrowed(source, "shown")).drop(dedup.REST)
+    assert_rows(counted, dedup.count_copies(source).select("shown", "n_copies"))
+
+
 def test_the_latest_row_wins_whole_and_is_chosen_before_the_shuffle(spark):
     rows = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), (None, 1, 1, "only")]
     source = table(spark, "k string, day int, line int, v string", rows)
