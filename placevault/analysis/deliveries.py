@@ -9,6 +9,7 @@ from placevault.functions.json_shape import json_shape, shape_paths
 from placevault.operators.dedup import latest_per_key
 from placevault.operators.joins import lookup_join
 from placevault.operators.nested import leaf_name
+from placevault.operators.schema import move_to_front
 from placevault.operators.timelines import Running, version_history, with_running
 from placevault.places.deliveries import identify_lines, is_invalid, valid_lines
 from placevault.places.schema import BRAND, PLACE, PLACE_ID, PLACE_KEY
@@ -39,7 +40,7 @@ def place_versions(lines: DataFrame, tracked: Sequence[str]) -> DataFrame:
     sent = valid_lines(lines, tracked).select(*_EXPORT, "line_id", *tracked)
     states = latest_per_key(sent, _EXPORT, ["line_id"])
     history = version_history(states, PLACE_KEY, "exported_at", list(map(leaf_name, tracked)))
-    return history.select(*PLACE, *history.drop(*PLACE).columns)
+    return move_to_front(history, *PLACE)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Checks on the feeds: what is filled, what conflicts and what a publish would add or lose."""
 
+import operator
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from placevault.operators.dedup import count_copies, split_by_twins
 from placevault.operators.joins import lookup_join
 from placevault.operators.profile import field_coverage
 from placevault.operators.ranges import RangeTable
-from placevault.operators.schema import union_sources, with_every_group
+from placevault.operators.schema import move_to_front, union_sources, with_every_group
 from placevault.places.feeds import Feeds, comparable_rows, distinct_records, identified
 from placevault.places.long_table import classic_lists, usable_entries
 from placevault.places.schema import (
@@ -35,8 +38,7 @@ _STAGE_OF_LIST = {CLOSURES: "closures", SERVICES: "services", PARTNERS: "partner
 def coverage_by_brand(feeds: Feeds) -> DataFrame:
     """Which of the record's fields each feed has, and in how many rows they are really filled."""
     profiles = {brand: field_coverage(feed, RECORD) for brand, feed in feeds.items()}
-    coverage = union_sources(profiles, BRAND)
-    return coverage.select(BRAND, *coverage.drop(BRAND).columns)
+    return move_to_front(union_sources(profiles, BRAND), BRAND)
 
 
 def rows_per_stage(feeds: Feeds) -> DataFrame:
@@ -44,13 +46,11 @@ def rows_per_stage(feeds: Feeds) -> DataFrame:
 
     The counts are sums of products of list lengths, so nothing is actually expanded.
     """
-    lists = usable_entries()
-    factors = (fan_out(entries).alias(_STAGE_OF_LIST[name]) for name, entries in lists.items())
-    rows_per_record = {"read": F.col("n_copies"), "distinct": F.lit(1)}
-    product = F.lit(1)
-    for stage in map(_STAGE_OF_LIST.get, lists):
-        rows_per_record[stage] = product = product * F.col(stage)
-    records = count_copies(comparable_rows(feeds, BRAND, *factors)).withColumns(rows_per_record)
+    factors = {_STAGE_OF_LIST[name]: fan_out(entries) for name, entries in usable_entries().items()}
+    rows = comparable_rows(feeds, BRAND, *(size.alias(stage) for stage, size in factors.items()))
+    products = dict(zip(factors, accumulate(map(F.col, factors), operator.mul)))
+    rows_per_record = {"read": F.col("n_copies"), "distinct": F.lit(1), **products}
+    records = count_copies(rows).withColumns(rows_per_record)
 
     stages = list(rows_per_record)
     brands = with_every_group(records.select(BRAND, *stages), BRAND, list(feeds)).groupBy(BRAND)

@@ -1,6 +1,6 @@
 """Encrypting under existing keys, rotating and erasing keys, and changing the token format.
 
-Clear values only ever exist inside a projection: none is shuffled, cached or written.
+Decrypted values only ever exist inside a projection: none is shuffled, cached or written.
 """
 
 from collections.abc import Sequence
@@ -28,6 +28,8 @@ from placevault.runtime.scratch import Scratch
 from placevault.sources.key_store import KeyStore
 from placevault.sources.quarantine import ScreenedTable, write_screened
 
+_SET_ASIDE = "_set_aside"
+
 
 def encrypt_with_existing_keys(records: DataFrame, keys: DataFrame) -> JobResult:
     """Encrypt the records whose place has a usable key, and report how many others are left out."""
@@ -59,28 +61,9 @@ def rotate_keys(
     new_store.adopt(old_keys.join(published.select(on).distinct(), on, "left_anti"))
     new_store.ensure(published)
 
-    tokens = {field: f"_token_{position}" for position, field in enumerate(fields)}
-    resealed = compute_once(
-        attach_two_keys(published, old_keys, new_store.read(), on, fields),
-        {
-            token: fernet.seal(fernet.unseal(F.col(field), F.col(KEY)), F.col(SECOND_KEY))
-            for field, token in tokens.items()
-        },
-    )
-    n_lost = count_true(F.isnotnull(field) & F.isnull(token) for field, token in tokens.items())
-    counted = resealed.withColumns(
-        {"n_rotated": count_true(map(F.isnotnull, tokens.values())), "n_lost": n_lost}
-    )
-
-    sides = F.when(F.col("n_lost") > 0, F.lit([False, True])).otherwise(F.lit([False]))
-    set_aside = F.col("_set_aside")
-    values = {
-        field: F.coalesce(token, F.when(set_aside, F.col(field))) for field, token in tokens.items()
-    }
-    copies = set_fields(counted.withColumn("_set_aside", F.explode(sides)), values)
-    return write_screened(
-        copies, set_aside, output, BRAND, columns=[*published.columns, "n_rotated", "n_lost"]
-    )
+    keyed = attach_two_keys(published, old_keys, new_store.read(), on, fields)
+    rows, stored = _resealed(keyed, fields), [*published.columns, "n_rotated", "n_lost"]
+    return write_screened(rows, F.col(_SET_ASIDE), output, BRAND, columns=stored)
 
 
 def erase_keys(
@@ -128,3 +111,17 @@ def migrate_to_gcm(
     rows = set_fields(converted, {field: F.coalesce("_token", field), "status": status})
     set_aside = F.col("status").isin("no_key", "failed")
     return write_screened(rows, set_aside, output, columns=[*table.columns, "status"])
+
+
+def _resealed(keyed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each row under its second key. One that lost a value comes again, set aside, with it."""
+    tokens = {field: f"_token_{position}" for position, field in enumerate(fields)}
+    texts = {field: fernet.unseal(F.col(field), F.col(KEY)) for field in fields}
+    sealed = {tokens[field]: fernet.seal(texts[field], F.col(SECOND_KEY)) for field in fields}
+    rows = compute_once(keyed, sealed)
+
+    n_lost = count_true(F.isnotnull(field) & F.isnull(tokens[field]) for field in fields)
+    counts = {"n_rotated": count_true(map(F.isnotnull, tokens.values())), "n_lost": n_lost}
+    sides = F.when(n_lost > 0, F.lit([False, True])).otherwise(F.lit([False]))
+    values = {f: F.coalesce(tokens[f], F.when(F.col(_SET_ASIDE), F.col(f))) for f in fields}
+    return set_fields(rows.withColumn(_SET_ASIDE, F.explode(sides)), values | counts)

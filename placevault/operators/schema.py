@@ -38,6 +38,11 @@ def add_missing(df: DataFrame, schema: T.StructType, text_fill: str | None = Non
     return df.withColumns(fillers)
 
 
+def move_to_front(df: DataFrame, *columns: str) -> DataFrame:
+    """The same table with these columns first."""
+    return df.select(*columns, *df.drop(*columns).columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack any number of DataFrames by column name; a column that one lacks is null in it."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

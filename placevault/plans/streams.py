@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.analysis.keys import decrypted_with_key_origin
+from placevault.operators.schema import move_to_front
 from placevault.places.schema import BRAND, PLACE, PLACE_ID, POSTAL_CODE, PROTECTED, SERVICES
 from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
@@ -19,7 +20,8 @@ from placevault.streaming.monitoring import (
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid line, parsed and given its province and coordinates as it arrives."""
-    return _replay(spark, folder, IngestStream, Dataset(spark, folder).provinces).select(
+    data = Dataset(spark, folder)
+    return _replay(IngestStream(spark, _new_output(spark), data.provinces), data).select(
         "line_id",
         BRAND,
         "exported_at",
@@ -34,36 +36,43 @@ def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery once, although senders repeat lines and retry files days later."""
-    deliveries = _replay(spark, folder, DedupStream)
+    deliveries = _replay(DedupStream(spark, _new_output(spark)), Dataset(spark, folder))
     return deliveries.select(BRAND, "exported_at", "payload_sha256", "line_id")
 
 
 def stream_latest_places(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of every place, from deliveries that arrive out of order."""
-    return _replay(spark, folder, LatestPlacesStream, Dataset(spark, folder).provinces)
+    data = Dataset(spark, folder)
+    places = _replay(LatestPlacesStream(spark, _new_output(spark), data.provinces), data)
+    return move_to_front(places, *PLACE)
 
 
 def stream_protected_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Encrypt addresses as they arrive, making keys on the way, and return the table decrypted."""
-    first_keys = Dataset(spark, folder).place_keys
-    store = KeyStore.scratch_copy(first_keys)
-    published = _replay(spark, folder, ProtectedStream, store)
-    opened = decrypted_with_key_origin(published, first_keys, store.read())
+    data = Dataset(spark, folder)
+    store = KeyStore.scratch_copy(data.place_keys)
+    published = _replay(ProtectedStream(spark, _new_output(spark), store), data)
+    opened = decrypted_with_key_origin(published, data.place_keys, store.read())
     return opened.select("line_id", *PLACE, "key_origin", *PROTECTED, POSTAL_CODE)
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per export day, brand and province, with late files counted on their own day."""
-    return _replay(spark, folder, DailyCountsStream, Dataset(spark, folder).provinces)
+    data = Dataset(spark, folder)
+    return _replay(DailyCountsStream(spark, _new_output(spark), data.provinces), data)
 
 
 def stream_unseen_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving service labels that the published table's encoding does not know."""
-    known = Dataset(spark, folder).published.select(F.col(SERVICES).alias("label"))
-    return _replay(spark, folder, UnseenLabelsStream, known)
+    data = Dataset(spark, folder)
+    known = data.published.select(F.col(SERVICES).alias("label"))
+    return _replay(UnseenLabelsStream(spark, _new_output(spark), known), data)
 
 
-def _replay(spark: SparkSession, folder: str, job: type[LineStream], *inputs: object) -> DataFrame:
-    stream = job(spark, Scratch(spark).path("output"), *inputs)
-    with Scratch(spark) as landing:
-        return stream.replay(Dataset(spark, folder).lines, landing.path("inbox"))
+def _new_output(spark: SparkSession) -> str:
+    return Scratch(spark).path("output")
+
+
+def _replay(stream: LineStream, data: Dataset) -> DataFrame:
+    with Scratch(data.spark) as landing:
+        return stream.replay(data.lines, landing.path("inbox"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from placevault.functions.digests import sha256_hex
@@ -21,8 +20,10 @@ from placevault.sources.quarantine import OUTCOME, ScreenedTable, with_outcome
 from placevault.streaming.base import BATCH, LineStream, write_batch
 
 
-def _line_schema(*more: T.StructField, ddl: str) -> T.StructType:
-    return T.StructType([*DELIVERY_LINE, *more, *T.StructType.fromDDL(ddl)])
+def _read_back(spark: SparkSession, table: str, added: str, *folders: str) -> DataFrame:
+    """Read stored lines with the ``added`` columns; a declared schema works on no files too."""
+    schema = f"{DELIVERY_LINE.toDDL()}, {added}"
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders or [table])
 
 
 class IngestStream(LineStream):
@@ -50,9 +51,8 @@ class IngestStream(LineStream):
 
     def _screened(self) -> ScreenedTable:
         located = "province string, latitude double, longitude double"
-        added = f"reason string, {located}, {OUTCOME} string"
-        schema = _line_schema(*RECORD, ddl=added)
-        return ScreenedTable(self.spark.read.schema(schema).parquet(self.table_path))
+        added = f"{RECORD.toDDL()}, {located}, reason string, {OUTCOME} string"
+        return ScreenedTable(_read_back(self.spark, self.table_path, added))
 
 
 class DedupStream(LineStream):
@@ -63,10 +63,10 @@ class DedupStream(LineStream):
     days. Lines without a payload are skipped.
     """
 
-    _DELIVERY = (BRAND, "exported_at", "payload_sha256")
+    _DELIVERY = ("payload_sha256", BRAND, "exported_at")
 
     def table(self) -> DataFrame:
-        return self._read(self.table_path).drop(BATCH)
+        return self._read().drop(BATCH)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         fingerprinted = lines.where(F.isnotnull("payload")).withColumns(
@@ -83,11 +83,11 @@ class DedupStream(LineStream):
         if stored:
             seen = self._read(*stored).where(F.col(BATCH) != batch_id)
             unseen = unseen.join(seen, list(self._DELIVERY), "left_anti")
-        write_batch(unseen.hint("rebalance", "export_day"), self.table_path, batch_id, "export_day")
+        write_batch(unseen, self.table_path, batch_id, "export_day")
 
     def _read(self, *folders: str) -> DataFrame:
-        schema = _line_schema(ddl=f"payload_sha256 string, export_day date, {BATCH} bigint")
-        return self.spark.read.schema(schema).option("basePath", self.table_path).parquet(*folders)
+        added = f"payload_sha256 string, export_day date, {BATCH} bigint"
+        return _read_back(self.spark, self.table_path, added, *folders)
 
 
 class ProtectedStream(LineStream):
@@ -124,6 +124,5 @@ class ProtectedStream(LineStream):
             screened.unpersist()
 
     def _screened(self) -> ScreenedTable:
-        schema = _line_schema(*RECORD, ddl=f"reason string, {OUTCOME} string, {BATCH} bigint")
-        rows = self.spark.read.schema(schema).parquet(self.table_path)
-        return ScreenedTable(rows.drop("payload", BATCH))
+        added = f"{RECORD.toDDL()}, reason string, {OUTCOME} string, {BATCH} bigint"
+        return ScreenedTable(_read_back(self.spark, self.table_path, added).drop("payload", BATCH))

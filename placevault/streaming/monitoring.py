@@ -8,7 +8,7 @@ from placevault.operators.dedup import latest_per_key
 from placevault.operators.ranges import RangeTable
 from placevault.places.deliveries import RECENCY, is_invalid, parse_lines, valid_lines
 from placevault.places.provinces import with_province
-from placevault.places.schema import BRAND, PLACE, POSTAL_CODE, SERVICES
+from placevault.places.schema import BRAND, PLACE_KEY, POSTAL_CODE, SERVICES
 from placevault.runtime.scratch import materialise
 from placevault.streaming.base import AggregateStream
 
@@ -19,7 +19,7 @@ class LatestPlacesStream(AggregateStream):
     The state has one short row per place; use the RocksDB state store when there are many.
     """
 
-    keys = PLACE
+    keys = PLACE_KEY
 
     def __init__(self, spark: SparkSession, output: str, provinces: RangeTable) -> None:
         super().__init__(spark, output)
