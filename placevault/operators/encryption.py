@@ -18,10 +18,10 @@ from placevault.functions.digests import sha256_hex
 from placevault.functions.flags import count_true
 from placevault.functions.keys import KEY_COLUMN, is_usable_key, key_material, secret_of
 from placevault.operators.dedup import one_per_value, split_by_twins
-from placevault.operators.joins import lookup_join
+from placevault.operators.joins import lookup_join, relevant_part
 from placevault.operators.nested import columns_with, compute_once, fields_other_than, set_fields
 from placevault.runtime.scratch import Scratch, materialise
-from placevault.runtime.sizing import is_small, is_tiny_beside, spread
+from placevault.runtime.sizing import spread
 
 KEY = "_key"
 SECOND_KEY = "_second_key"
@@ -145,12 +145,10 @@ def attach_keys(
 ) -> DataFrame:
     """Append each row's key as :data:`KEY`, null if none is stored. Drop it before any output.
 
-    The rows of a large entity are shared out over tasks by their ``fields``. For a few rows, such
-    as a stream's batch, a large store is filtered as it is read instead of being shuffled.
+    The rows of a large entity are shared out over tasks by their ``fields``.
     """
-    if is_tiny_beside(df, keys) and not is_small(keys):
-        keys = keys.join(F.broadcast(df.select(on)), on, "left_semi")
-    keyed = lookup_join(spread(df), _stored_as(KEY, keys, on), [on], how, split_by=fields)
+    stored = _stored_as(KEY, relevant_part(keys, df, [on]), on)
+    keyed = lookup_join(spread(df), stored, [on], how, split_by=fields)
     return _decoded(keyed.select(*df.columns, KEY), KEY)
 
 

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placevault.runtime.sizing import find_hot_keys, is_small
+from placevault.runtime.sizing import find_hot_keys, is_small, is_tiny_beside
 
 _PIECE = "_piece"
 
@@ -42,3 +42,14 @@ def lookup_join(
     every_piece = F.sequence(F.lit(0), hot.pieces(*same_types) - 1)
     repeated = lookup.withColumn(_PIECE, F.explode(every_piece))
     return split.join(repeated, [*on, _PIECE], how).drop(_PIECE)
+
+
+def relevant_part(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A part of ``lookup`` that has all matches of ``rows``; all of it unless those are very few.
+
+    For few rows, such as a stream's batch, a large lookup is thus filtered as it is read instead
+    of being shuffled whole.
+    """
+    if is_small(lookup) or not is_tiny_beside(rows, lookup):
+        return lookup
+    return lookup.join(F.broadcast(rows.select(*on)), list(on), "left_semi")

@@ -1,6 +1,7 @@
 """Scratch space, locations, sizes and threads."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -22,6 +23,12 @@ def test_scratch_lies_in_the_session_s_checkpoint_folder(spark):
         assert local(scratch.path("table")).is_relative_to(local(shared))
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        Scratch(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_failing_job_removes_its_own_scratch_and_no_other(spark):
     with Scratch(spark) as other:
         kept = other.materialise(spark.range(3))
