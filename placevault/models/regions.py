@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placevault.functions.geo import cell
 from placevault.operators.joins import lookup_join
+from placevault.operators.nested import compute_once
 from placevault.runtime.scratch import materialise
-from placevault.runtime.sizing import collect_few
+from placevault.runtime.sizing import find_hot_keys
 
-_MAX_REGIONS = 1000
 _CELL = ["_cells_per_degree", "_lat_cell", "_lon_cell"]
 
 
@@ -28,7 +29,7 @@ class RegionModel:
 
     grids: Sequence[int]
     cells: DataFrame
-    centres: Sequence[Row]
+    centres: DataFrame
 
     @classmethod
     def fit(
@@ -59,25 +60,25 @@ class RegionModel:
             *(F.percentile_approx(axis, 0.5).alias(axis) for axis in ("latitude", "longitude"))
         )
         finest_first = sorted(grids, reverse=True)
-        return cls(finest_first, materialise(cells), collect_few(centres, "regions", _MAX_REGIONS))
+        return cls(finest_first, materialise(cells), materialise(centres))
 
     def predict(self, points: DataFrame, name: str) -> DataFrame:
         """Append the predicted region; null only if the model saw no training point."""
         voted, verdicts = points, [f"_region_{grid}" for grid in self.grids]
         for grid, verdict in zip(self.grids, verdicts):
             cells = self.cells.where(F.col(_CELL[0]) == grid).withColumnRenamed("region", verdict)
-            voted = lookup_join(voted.withColumns(_cell_in(F.lit(grid))), cells, _CELL)
-        prediction = F.coalesce(*verdicts, self._nearest_centre())
-        return voted.select(*points.columns, prediction.alias(name))
+            own_cell = _cell_in(F.lit(grid))
+            hot_cells = partial(find_hot_keys, points.withColumns(own_cell), _CELL)
+            voted = lookup_join(voted.withColumns(own_cell), cells, _CELL, hot_keys=hot_cells)
+        centres = self.centres.agg(F.collect_list(F.struct("*"))).scalar()
+        backed = compute_once(voted, {"_centres": F.when(F.coalesce(*verdicts).isNull(), centres)})
+        nearest = F.array_min(F.transform("_centres", _by_distance))["region"]
+        return backed.select(*points.columns, F.coalesce(*verdicts, nearest).alias(name))
 
-    def _nearest_centre(self) -> Column:
-        def by_distance(centre: Row) -> Column:
-            offsets = (F.col(axis) - centre[axis] for axis in ("latitude", "longitude"))
-            return F.struct(F.hypot(*offsets), F.lit(centre.region).alias("region"))
 
-        if not self.centres:
-            return F.lit(None)
-        return F.array_min(F.array(*map(by_distance, self.centres)))["region"]
+def _by_distance(centre: Column) -> Column:
+    offsets = (F.col(axis) - centre[axis] for axis in ("latitude", "longitude"))
+    return F.struct(F.hypot(*offsets), centre["region"].alias("region"))
 
 
 def _cell_in(grid: Column) -> dict[str, Column]:

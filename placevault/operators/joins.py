@@ -1,14 +1,16 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placevault.runtime.sizing import find_hot_keys, is_small, is_tiny_beside
+from placevault.runtime.sizing import HotKeys, find_hot_keys, is_dwarfed_by, is_small
 
 _PIECE = "_piece"
+# A Bloom filter has at most so many 64-bit words, enough for some tens of millions of keys.
+_FILTER_WORDS = 2**22
 
 
 def lookup_join(
@@ -18,6 +20,7 @@ def lookup_join(
     how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
     *,
     split_by: Sequence[str] = (),
+    hot_keys: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """The same as ``rows.join(lookup, on, how)``, for a lookup with few rows per key.
 
@@ -29,10 +32,13 @@ def lookup_join(
     A row's piece follows from its input partition and, for a finer split, the columns ``split_by``.
     It is never random, so a retried task routes its rows as before. Spark pushes no filter below
     that step, so filter ``rows`` first.
+
+    Hot keys are found in a sample of ``rows``, which evaluates them once more. A caller who can
+    tell them from counts passes ``hot_keys``; it is only called if they are needed.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    hot = find_hot_keys(rows, on)
+    hot = hot_keys() if hot_keys else find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
 
@@ -45,11 +51,24 @@ def lookup_join(
 
 
 def relevant_part(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A part of ``lookup`` that has all matches of ``rows``; all of it unless those are very few.
+    """:func:`possible_matches` if ``lookup`` is large and dwarfs ``rows``; otherwise all of it."""
+    if is_small(lookup) or not is_dwarfed_by(rows, lookup):
+        return lookup
+    return possible_matches(lookup, rows, on)
+
 
-    For few rows, such as a stream's batch, a large lookup is thus filtered as it is read instead
-    of being shuffled whole.
+def possible_matches(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``lookup`` that match one of ``rows``, among a few others, without a shuffle.
+
+    A large table can thus be filtered for a batch as it is read. What is broadcast is a Bloom filter
+    of the batch's keys, with four bits per key in one word, and its size has a fixed limit.
     """
-    if is_small(lookup) or not is_tiny_beside(rows, lookup):
-        return lookup
-    return lookup.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+    key_types = (field.dataType for field in lookup.select(*on).schema)
+    key = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(on, key_types)))
+    word = F.expr(f"_hash & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {at} & 63))" for at in (32, 40, 48, 56)))
+
+    words = rows.select(key.alias("_hash")).groupBy(word.alias("_word"))
+    bloom = F.broadcast(words.agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return lookup.withColumn("_hash", key).join(bloom, passes, "left_semi").drop("_hash")

@@ -1,19 +1,27 @@
 """Labelling numbers by the range that holds them."""
 
+from collections.abc import Iterable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placevault.functions.binding import literal
 from placevault.operators.joins import lookup_join
 from placevault.operators.nested import compute_once
+from placevault.runtime.scratch import materialise
 
 _NUMBER = "_number"
+_VALUE = "_value"
+_STEPS_PER_PAGE = 64
 
 
 class RangeTable:
     """Labelled ranges of whole numbers. Where ranges overlap, the lowest precedence wins.
 
-    Up to ``max_inline`` ranges become one ``CASE`` expression, which needs neither a join nor a
-    shuffle and also works on streams. A longer table is matched by an equi-join.
+    A lookup handles each row on its own, so it works alike on batches and streams, with any number
+    of ranges. Up to ``max_inline`` become one ``CASE`` expression. More are resolved into disjoint
+    steps, which are searched by equi-joins.
     """
 
     def __init__(
@@ -26,14 +34,15 @@ class RangeTable:
         hi: str = "hi",
         max_inline: int = 256,
     ) -> None:
-        self._ranges = ranges.selectExpr(
+        ranges = ranges.selectExpr(
             f"{precedence} AS precedence",
             f"CAST({lo} AS BIGINT) AS lo",
             f"CAST({hi} AS BIGINT) AS hi",
             f"CAST({label} AS STRING) AS label",
         )
-        first = self._ranges.orderBy("precedence").limit(max_inline + 1).collect()
+        first = ranges.orderBy("precedence").limit(max_inline + 1).collect()
         self._inline = first if len(first) <= max_inline else None
+        self._steps = cache(lambda trim: _Steps(_disjoint_steps(ranges, trim), max_inline))
 
     def label(
         self,
@@ -53,38 +62,66 @@ class RangeTable:
         numbered = compute_once(df, {_NUMBER: number.cast("bigint")})
         trim = 0 if include_hi else 1
         if self._inline is None:
-            matches = self._matches(numbered, trim).withColumnRenamed("label", "_label")
-            labelled = lookup_join(numbered, matches, [_NUMBER])
+            numbered, label = self._steps(trim).look_up(numbered), F.col(_VALUE)
         else:
-            labelled = numbered.withColumn("_label", self._case(trim))
-        with_default = labelled.withColumn(name, F.coalesce("_label", F.lit(default)))
-        return with_default.drop(_NUMBER, "_label")
+            holds = f"{_NUMBER} >= {{}} AND {_NUMBER} <= {{}}".format
+            label = _first_of((holds(lo, hi - trim), text) for _, lo, hi, text in self._inline)
+        return numbered.withColumn(name, F.coalesce(label, F.lit(default))).drop(_NUMBER, _VALUE)
 
-    def _case(self, trim: int) -> Column:
-        case = F.when(F.isnull(_NUMBER), F.lit(None).cast("string"))
-        for _, lo, hi, label in self._inline:
-            case = case.when(F.expr(f"{_NUMBER} >= {lo} AND {_NUMBER} <= {hi - trim}"), label)
-        return case
 
-    def _matches(self, numbered: DataFrame, trim: int) -> DataFrame:
-        """The winning label of each distinct number.
+class _Steps:
+    """A step function: a number has the text ``value`` of the last ``start`` not above it.
 
-        A range narrower than ``2**scale`` touches at most two aligned buckets of that width. It is
-        filed under those, and a number looks into its own bucket at each of the at most 64 scales.
-        """
-        ranges = self._ranges.withColumn("hi", F.col("hi") - trim).where("lo <= hi")
-        scale = "coalesce(length(bin(try_subtract(hi, lo))), 63)"
-        ranges = ranges.withColumn("scale", F.expr(scale))
-        buckets = "sequence(shiftright(lo, scale), shiftright(hi, scale))"
-        filed = ranges.withColumn("bucket", F.explode(F.expr(buckets)))
-
-        scales = [row.scale for row in ranges.select("scale").distinct().collect()]
-        probes = (
-            numbered.select(_NUMBER)
-            .distinct()
-            .withColumn("scale", F.explode(F.lit(scales).cast("array<int>")))
-            .withColumn("bucket", F.expr(f"shiftright({_NUMBER}, scale)"))
-        )
-        candidates = lookup_join(probes, filed, ["scale", "bucket"], "inner")
-        held = candidates.where(F.col(_NUMBER).between(F.col("lo"), F.col("hi")))
-        return held.groupBy(_NUMBER).agg(F.min_by("label", "precedence").alias("label"))
+    A long table is cut into pages, as in a skip list. The pages' own starts form a much shorter
+    step function, which leads each number to the one page that it is joined with.
+    """
+
+    def __init__(self, steps: DataFrame, max_inline: int, level: int = 0) -> None:
+        steps = materialise(steps)
+        self._last_first = steps.orderBy(F.desc("start")).limit(max_inline + 1).collect()
+        self._index = None
+        if len(self._last_first) > max_inline:
+            openers = steps.where(F.xxhash64("start", F.lit(level)) % _STEPS_PER_PAGE == 0)
+            names = openers.selectExpr("start", "string(start) AS value")
+            self._index = _Steps(names, max_inline, level + 1)
+            paged = self._with_page(steps.withColumn(_NUMBER, F.col("start")))
+            page = F.collect_list(F.struct("start", "value")).alias("_steps")
+            self._pages = materialise(paged.groupBy("_page").agg(page))
+
+    def look_up(self, numbered: DataFrame) -> DataFrame:
+        if self._index is None:
+            cases = ((f"{_NUMBER} >= {start}", value) for start, value in self._last_first)
+            return numbered.withColumn(_VALUE, _first_of(cases))
+        joined = lookup_join(self._with_page(numbered), self._pages, ["_page"])
+        last = f"array_max(filter(_steps, _step -> _step.start <= {_NUMBER})).value"
+        return joined.withColumn(_VALUE, F.expr(last)).drop("_page", "_steps")
+
+    def _with_page(self, numbered: DataFrame) -> DataFrame:
+        page = F.coalesce(_VALUE, F.lit("first"))
+        return self._index.look_up(numbered).withColumn("_page", page).drop(_VALUE)
+
+
+def _first_of(cases: Iterable[tuple[str, str | None]]) -> Column:
+    """The text of the first SQL condition that holds."""
+    whens = (f"WHEN {test} THEN {'NULL' if text is None else literal(text)}" for test, text in cases)
+    return F.expr(f"CASE WHEN {_NUMBER} IS NULL THEN string(NULL) {' '.join(whens)} END")
+
+
+def _disjoint_steps(ranges: DataFrame, trim: int) -> DataFrame:
+    """Every number at which a range begins or has just ended, with the label that wins there.
+
+    A range narrower than ``2**scale`` touches at most two aligned buckets of that width. It is
+    filed under those, and a number looks into its own bucket at each of the at most 64 scales.
+    """
+    ranges = ranges.withColumn("hi", F.col("hi") - trim).where("lo <= hi")
+    ranges = ranges.withColumn("scale", F.expr("coalesce(length(bin(try_subtract(hi, lo))), 63)"))
+    buckets = "sequence(shiftright(lo, scale), shiftright(hi, scale))"
+    filed = ranges.withColumn("bucket", F.explode(F.expr(buckets)))
+
+    starts = ranges.selectExpr("explode(array(lo, try_add(hi, 1))) AS start").dropna().distinct()
+    scales = [row.scale for row in ranges.select("scale").distinct().collect()]
+    probes = starts.withColumn("scale", F.explode(F.lit(scales).cast("array<int>")))
+    probes = probes.withColumn("bucket", F.expr("shiftright(start, scale)"))
+    held = probes.join(filed, ["scale", "bucket"]).where("start BETWEEN lo AND hi")
+    winners = held.groupBy("start").agg(F.min_by("label", "precedence").alias("value"))
+    return starts.join(winners, "start", "left")

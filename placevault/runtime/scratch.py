@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,13 @@ class Scratch:
         """A location inside the folder."""
         return f"{self._root}/{name}"
 
-    def materialise(self, df: DataFrame) -> DataFrame:
+    def materialise(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``df`` once and return it as read from a table in this folder.
 
         Unlike a checkpoint, the table has a known size and lets later steps read single columns.
         """
         path = self.path(uuid.uuid4().hex)
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:
@@ -62,5 +64,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placevault-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """For a session on one machine that names no folder. Its settings are left as they are."""
+    return Path(tempfile.mkdtemp(prefix="placevault-")).as_uri()

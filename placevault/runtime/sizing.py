@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from itertools import chain
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
-_MAX_HOT_KEYS = 10_000
 # More pieces than partitions, so that hashing them fills the partitions evenly.
 _PIECES_PER_PARTITION = 64
 # Roughly how much input can be parsed or encrypted in the time it takes to run an empty task.
@@ -42,44 +41,30 @@ class HotKeys:
 
 def is_small(df: DataFrame) -> bool:
     """Whether Spark would broadcast ``df`` by itself, going by its estimated size."""
-    return _estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 
-def is_tiny_beside(df: DataFrame, other: DataFrame) -> bool:
-    """Whether ``df`` is small, and less than a hundredth of ``other``."""
-    return is_small(df) and 100 * _estimated_bytes(df) < _estimated_bytes(other)
-
-
-def collect_few(df: DataFrame, what: str, at_most: int = 10_000) -> list[Row]:
-    """All rows of a table that must be short, such as one with a row per brand.
-
-    Raises:
-        ValueError: it has more than ``at_most`` rows.
-    """
-    rows = df.limit(at_most + 1).collect()
-    if len(rows) > at_most:
-        raise ValueError(f"there are more than {at_most} {what}")
-    return rows
+def is_dwarfed_by(df: DataFrame, other: DataFrame) -> bool:
+    """Whether ``df`` is estimated at under a tenth of the size of ``other``."""
+    return 10 * estimated_bytes(df) < estimated_bytes(other)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that would fill more than half of an average shuffle partition.
+    """The keys that would fill more than half of an average shuffle partition, from a sample.
 
-    This runs a job over the key columns unless ``df`` is small, so materialise costly input.
+    This runs a job over the key columns unless ``df`` is small or a stream. For costly input, use
+    :func:`hot_keys_by_count` on counts that exist anyway.
     """
-    if is_small(df):
+    if df.isStreaming or is_small(df):
         return HotKeys({})
     sample = df.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    commonest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
-    sightings = dict(commonest.collect())
-    per_partition = sightings.pop(None, 0) / _settings(df).numShufflePartitions()
-    return HotKeys(
-        {
-            key_hash: math.ceil(_PIECES_PER_PARTITION * count / per_partition)
-            for key_hash, count in sightings.items()
-            if count >= max(per_partition / 2, _MIN_SIGHTINGS)
-        }
-    )
+    return _over_half_a_partition(sample.groupBy("hash").count(), _MIN_SIGHTINGS)
+
+
+def hot_keys_by_count(counted: DataFrame, keys: Sequence[str], n_rows: str) -> HotKeys:
+    """The hot keys of a table, given a summary in which each row stands for ``n_rows`` rows."""
+    counts = counted.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.sum(n_rows).alias("count"))
+    return _over_half_a_partition(counts, _MIN_SIGHTINGS / _SAMPLE_FRACTION)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -91,7 +76,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    size = _estimated_bytes(df)
+    size = estimated_bytes(df)
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.isqrt(size // _BYTES_WORTH_ONE_TASK))
     splits = size // _settings(df).filesOpenCostInBytes()
@@ -99,9 +84,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df if is_enough else df.repartition(tasks)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate of a size; for a stored table, that of its files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _over_half_a_partition(counts: DataFrame, at_least: float) -> HotKeys:
+    """At most two keys per partition can be that frequent, which bounds what is collected."""
+    partition = counts.agg(F.sum("count") / _settings(counts).numShufflePartitions()).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(partition / 2, F.lit(at_least)))
+    pieces = F.ceil(_PIECES_PER_PARTITION * F.col("count") / partition)
+    return HotKeys(dict(hot.select("hash", pieces).collect()))
+
+
 def _settings(df: DataFrame) -> JavaObject:
     return df.sparkSession._jsparkSession.sessionState().conf()

@@ -1,9 +1,7 @@
 """The Spark session and the table folders that all tests share."""
 
-import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
@@ -11,9 +9,11 @@ from pyspark.sql import SparkSession
 
 from placevault.runtime.settings import session_setting
 from tests.support.odd_tables import write_odd_tables
-from tests.support.tables import Tables
+from tests.support.tables import Tables, data_folder
 
 MADE_UP = "made-up"
+# Queries run on these tables with broadcasting off, and on all others with it on.
+AS_IF_LARGE = "odd"
 
 # Every example runs Spark jobs, so there are few, and each holds many rows.
 settings.register_profile(
@@ -31,15 +31,15 @@ settings.load_profile("spark")
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
-        default=f"{MADE_UP},sf0.001",
+        default=f"{MADE_UP},{AS_IF_LARGE}",
         help=f"comma-separated folders under TEST_DATA_DIR to run the queries on, or {MADE_UP}",
     )
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
-    if "tables" in metafunc.fixturenames:
+    if "table_folder" in metafunc.fixturenames:
         folders = metafunc.config.getoption("tables").split(",")
-        metafunc.parametrize("tables", folders, indirect=True, scope="session")
+        metafunc.parametrize("table_folder", folders, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +52,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Brussels")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.checkpoint.dir", tmp_path_factory.mktemp("shared").as_uri())
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -89,7 +92,17 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> Tables:
 
 
 @pytest.fixture(scope="session")
-def tables(request: pytest.FixtureRequest, odd_tables: Tables) -> Tables:
-    if request.param == MADE_UP:
-        return odd_tables
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+def table_folder(request: pytest.FixtureRequest, odd_tables: Tables) -> tuple[str, Tables]:
+    name = request.param
+    if name == MADE_UP:
+        return name, odd_tables
+    is_missing = name == AS_IF_LARGE and not data_folder(name).exists()
+    return name, Tables(data_folder("sf0.001" if is_missing else name))
+
+
+@pytest.fixture
+def tables(table_folder: tuple[str, Tables], set_conf: Callable[[str, object], None]) -> Tables:
+    name, found = table_folder
+    if name == AS_IF_LARGE:
+        set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    return found

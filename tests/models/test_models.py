@@ -53,3 +53,8 @@ def test_probabilities_approach_each_trait_s_rate_with_null_as_a_trait(spark):
 )
 def test_one_outcome_or_none_still_gives_a_probability(spark, outcome, n_rows, expected):
     assert set(probabilities(spark, outcome, n_rows).values()) == {expected}
+
+
+def test_there_may_be_any_number_of_regions(spark):
+    spots = spark.range(1001).selectExpr("id / 20 AS latitude", "1D AS longitude", "string(id) zone")
+    assert RegionModel.fit(spots, "zone").predict(spots, "guess").where("guess = zone").count() == 1001

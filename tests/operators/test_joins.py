@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from placevault.operators.joins import lookup_join
+from placevault.operators.joins import lookup_join, possible_matches
 from tests.support.execution import largest_task_share, plan_of
 from tests.support.rows import assert_rows
 
@@ -47,3 +47,9 @@ def test_only_a_small_lookup_is_broadcast(rows, lookup, set_conf):
 def test_even_keys_are_not_split(rows, lookup, nothing_is_small):
     even = rows.withColumn("key", F.col("id"))
     assert "explode" not in plan_of(lookup_join(even, lookup, ["key"]))
+
+
+def test_a_table_is_filtered_for_a_batch_without_losing_a_match(spark, lookup, nothing_is_small):
+    batch = spark.range(0, 3000, 3).toDF("key")
+    passed = {key for key, _ in possible_matches(lookup, batch, ["key"]).collect()}
+    assert passed >= set(range(3, 3000, 6)) and len(passed) < 510

@@ -19,7 +19,7 @@ def local(location: str) -> Path:
 
 def test_scratch_lies_in_the_session_s_checkpoint_folder(spark):
     with Scratch(spark) as scratch:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get(CHECKPOINT_SETTING)
         assert local(scratch.path("table")).is_relative_to(local(shared))
 
 

@@ -1,11 +1,15 @@
 """Looking at how a DataFrame is computed and at what a job left on disk."""
 
 import io
-from contextlib import redirect_stdout
+import json
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +26,32 @@ def largest_task_share(df: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
+@contextmanager
+def records_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many records its jobs ``read`` from storage and ``shuffled``."""
+    context, java, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    with TemporaryDirectory() as folder:
+        plain = context.getConf().set("spark.eventLog.compress", "false")
+        target = java.java.net.URI(Path(folder).as_uri())
+        event_log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "test", java.scala.Option.empty(), target, plain
+        )
+        event_log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(event_log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        for path in Path(folder).glob("*/events_*"):
+            for event in map(json.loads, path.read_bytes().splitlines()):
+                if task := event.get("Task Metrics"):
+                    moved["read"] += task["Input Metrics"]["Records Read"]
+                    moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def snapshot(folder: Path | str) -> dict[Path, bytes]:
     """The content of every file under a folder."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,16 +1,26 @@
 """A folder of tables, read without Spark."""
 
+import os
 from functools import cached_property
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import ciphers
 from tests.support.rows import pick
 
 
+def data_folder(name: str) -> Path:
+    """A folder of given tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 class Tables:
     """The tables of one folder as plain rows, and as DuckDB views."""
 
