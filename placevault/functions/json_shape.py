@@ -1,8 +1,11 @@
-"""The shape of a JSON object: which paths it has, and with which types."""
+"""The shape of a JSON object: which paths it has, and with which types.
+
+One pass of a regular expression in the JVM takes the values out of a line and leaves its keys and
+punctuation. Lines are grouped by that outline, so only the distinct outlines are ever walked.
+"""
 
 import json
-from collections.abc import Hashable
-from functools import cache
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,62 +13,61 @@ from pyspark.sql import functions as F
 
 from placevault.functions import ColumnOrName
 
-# In an outline, an object is a tuple of named outlines, a list a set of them, a scalar its type.
-_JSON_TYPES = {
-    tuple: "object",
-    frozenset: "array",
-    str: "string",
-    bool: "boolean",
-    int: "long",
-    float: "double",
-}
+# Follows every key and value of an outline. No well-formed JSON holds this character.
+_MARK = "\x01"
+_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_SPACE = r"[ \t\r\n]*+"
+# What stays is a whole key, a string's quotes, a number's point and exponent, or "ee" for a boolean.
+_KEY_OR_VALUE = (
+    rf'("{_BODY}"{_SPACE}:)|("){_BODY}(")|(?<![.eE])'
+    r"(?:-?(?:0|[1-9]\d*+)(?:(\.)\d++)?+(?:([eE])[+-]?\d++)?+|(?:tru|fals)((e)))"
+)
+_OUTLINE_TOKEN = (
+    rf'(?s){_SPACE}(?:(?P<key>"{_BODY}"){_SPACE}:{_MARK}|(?P<null>null)|(?P<object>\{{)|(?P<array>\[)'
+    rf'|(?:(?P<string>"")|(?P<boolean>ee)|(?P<double>\.[eE]?|[eE])|(?P<long>)){_MARK}'
+    r"|(?P<comma>,)|(?P<close>[\]}])|(?P<other>.))"
+)
 
 
 def json_shape(text: ColumnOrName) -> Column:
-    """A text that is equal for objects of equal shape; null unless ``text`` is one JSON object.
-
-    Group by it first and call :func:`shape_paths` on the few distinct shapes. No built-in walks a
-    document of unknown depth, so this is an Arrow UDF. Its helpers are closures, which lets it
-    run on executors where this package is not installed.
-    """
+    """An outline that is equal for lines of equal shape. Group by it before :func:`shape_paths`."""
+    outline = F.regexp_replace(text, _KEY_OR_VALUE, f"$1$2$3$4$5$6$7{_MARK}")
+    return F.when(~F.contains(text, F.lit(_MARK)), outline)
 
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
 
-    def outline(value: object) -> Hashable:
-        kind = type(value)
-        if kind is dict:
-            return tuple(zip(value, map(outline, value.values())))
-        return frozenset(map(outline, value)) if kind is list else kind
-
-    def describe(members: tuple) -> str:
-        found, pending = set(), list(members)
-        for path, part in pending:
-            if type(part) is tuple:
-                pending += [(f"{path}.{key}", member) for key, member in part]
-            elif type(part) is frozenset:
-                pending += [(f"{path}[]", entry) for entry in part]
-            if json_type := _JSON_TYPES.get(part if type(part) is type else type(part)):
-                found.add((path, json_type))
-        return json.dumps(sorted(found))
+def shape_paths(shape: ColumnOrName) -> Column:
+    """A shape's ``(path, json_type)`` pairs; null unless it is that of exactly one JSON object.
 
-    @F.arrow_udf("string")
-    def shapes(lines: pa.Array) -> pa.Array:
-        decode, describe_once = json.JSONDecoder(parse_constant=reject).decode, cache(describe)
+    Paths look like ``closures[].from``. No built-in walks a document of any depth, so this is an
+    Arrow UDF. It is a closure, which lets it run on executors where this package is not installed.
+    """
 
-        def shape(line: str | None) -> str | None:
-            try:
-                members = outline(decode(line or ""))
-            except (ValueError, RecursionError):
+    def walk(outline: str) -> list[tuple[str, str]] | None:
+        found, parents, path, wanted = set(), [], None, {"object"}
+        values = {"object", "array", "string", "boolean", "double", "long", "null"}
+        for token in re.finditer(_OUTLINE_TOKEN, outline):
+            kind = token.lastgroup
+            if kind not in wanted or kind == "close" and parents.pop()[1] != token[kind]:
                 return None
-            return describe_once(members) if type(members) is tuple else None
-
-        return pa.array(map(shape, lines.to_pylist()), pa.string())
-
-    return shapes(text)
-
-
-def shape_paths(shape: ColumnOrName) -> Column:
-    """A shape as a list of ``(path, json_type)``, with paths like ``closures[].from``."""
-    pairs = F.from_json(shape, "array<array<string>>")
-    return F.transform(pairs, lambda p: F.struct(p[0].alias("path"), p[1].alias("json_type")))
+            if kind in values and kind != "null" and parents:
+                found.add((path.encode(errors="replace").decode(), kind))
+            if kind in ("object", "array"):
+                parents.append((path, "}" if kind == "object" else "]"))
+
+            if kind == "key":
+                parent, name = parents[-1][0], json.loads(token[kind])
+                path, wanted = name if parent is None else f"{parent}.{name}", values
+            elif kind in ("object", "array", "comma"):
+                parent, closer = parents[-1]
+                path, wanted = f"{parent}[]", {"key"} if closer == "}" else values
+                wanted = wanted if kind == "comma" else {*wanted, "close"}
+            else:
+                wanted = {"comma", "close"} if parents else set()
+        return None if wanted else sorted(found)
+
+    @F.arrow_udf("array<struct<path: string, json_type: string>>")
+    def paths(outlines: pa.Array) -> pa.Array:
+        pair = pa.struct([("path", pa.string()), ("json_type", pa.string())])
+        return pa.array([walk(outline or "") for outline in outlines.to_pylist()], pa.list_(pair))
+
+    return paths(shape)

@@ -1,22 +1,25 @@
 """Read JSON text into a declared schema, strictly and without leaving the JVM.
 
 ``from_json`` alone is too forgiving for a load that must account for every line: it ignores
-whatever follows the first value, reads objects and booleans into text fields, and loses later
-fields after a mistyped list entry. The rules here are:
+whatever follows the first value, reads objects and booleans into text fields, reformats numbers,
+and loses later fields after a mistyped list entry. The rules here are:
 
 * the text is exactly one well-formed JSON value;
 * keys are case-sensitive, unknown keys are ignored and of a repeated key the last counts;
 * a mistyped field is null and spoils no other, and a list with a mistyped entry is null;
-* a number in a text field reads as its digits.
+* a number in a text field reads as it was written.
 
-Clean text takes one ``from_json`` call. Only text that it stumbles on is read again as a
-``VARIANT``, which tells the JSON type of every value but is several times slower.
+Clean text takes one ``from_json`` call. Only text that it may have misread is read again, with each
+string marked as ``"s..."`` and each number turned into a string ``"n..."``. Every value can then be
+fetched as text, and its first character tells its JSON type.
 
-Both parsers stop at the end of the first value. To notice what follows it, the text is parsed as
-the first entry of a list whose second entry must be the hash of the text.
+The parser stops at the end of the first value. To notice what follows it, the text is parsed as the
+first entry of a list whose second entry is a number that no sender can know.
 """
 
-from pyspark.sql import Column, SparkSession
+import secrets
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,99 +27,116 @@ from placevault.functions.binding import let_sql, literal, quoted
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'damage')"
+    " 'columnNameOfCorruptRecord', '_damage')"
 )
-# What from_json leaves in a text field for a container, a boolean or a number in exponent form.
-_COERCED_TEXT = r"""r'\A([\[{"]|true\z|false\z|-?[0-9]\.[0-9]+E)'"""
-
-_IS_NUMBER = "(kind IN ('BIGINT', 'DOUBLE') OR kind LIKE 'DECIMAL%')"
-_ACCEPTED_KINDS = {
-    T.StringType(): f"kind = 'STRING' OR {_IS_NUMBER}",
-    T.LongType(): "kind = 'BIGINT'",
-    T.DoubleType(): _IS_NUMBER,
-    T.BooleanType(): "kind = 'BOOLEAN'",
-}
+_END = secrets.randbits(62)
 
-
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the session's ``VARIANT`` parser keep the last of a repeated key instead of failing."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+_BODY = r'(?:[^"\\]++|\\.)*+'
+_COLON = r"[ \t\r\n]*+:"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_STRING = rf'\G((?:[^"]++|"{_BODY}"(?={_COLON}))*+)"({_BODY})"'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_BODY}")*+)({_NUMBER})(?!{_COLON})'
+# How Spark writes the numbers that JSON lacks, once marked as strings.
+_NON_FINITE = "('sNaN', 'sInfinity', 's-Infinity')"
 
 
 def json_value(column: str) -> Column:
-    """The text of ``column`` as a ``VARIANT``; null unless it is exactly one JSON value."""
+    """The text of ``column`` with its scalars marked; null unless it is exactly one JSON value."""
     return F.expr(_only_value(quoted(column)))
 
 
-def json_record(column: str, schema: T.StructType) -> Column:
+def json_record(column: str, schema: T.StructType, *, non_finite: bool = False) -> Column:
     """The text of ``column`` as a struct of ``schema``; null unless it is one JSON object.
 
-    The schema may nest structs and arrays of string, bigint, double and boolean.
+    The schema may nest structs and arrays of string, bigint, double and boolean. With
+    ``non_finite``, a double may also be ``"NaN"``, ``"Infinity"`` or ``"-Infinity"``.
     """
     text = quoted(column)
-    entry = T.StructType([*schema.fields, T.StructField("_hash", T.LongType())])
-    wrapped = f"""concat('{{"entries":[', {text}, ',{{"_hash":', xxhash64({text}), '}}]}}')"""
-    wrapper = f"entries ARRAY<{_ddl(entry)}>, damage STRING"
-    quick = f"from_json({wrapped}, {literal(wrapper)}, {_STRICT_OPTIONS})"
-
+    entry = T.StructType([*schema.fields, T.StructField("_end", T.LongType())])
     record = "get(quick.entries, 0)"
     is_clean = (
-        f"quick.damage IS NULL AND get(quick.entries, 1)._hash = xxhash64({text})"
+        f"quick._damage IS NULL AND get(quick.entries, 1)._end = {_END}"
         f" AND ({_may_be_coerced(record, schema)}) IS NOT TRUE"
     )
     clean = _struct(record, {name: f"{record}.{quoted(name)}" for name in schema.names})
-    careful = _from_variant(_only_value(text), schema)
+    careful = let_sql("marked", _only_value(text), _typed("marked", schema, non_finite))
+    quick = _followed_by(text, f'{{"_end":{_END}}}', _ddl(entry))
     return F.expr(let_sql("quick", quick, f"if({is_clean}, {clean}, {careful})"))
 
 
+def _parsed(text: str, ddl: str) -> str:
+    return f"from_json({text}, {literal(ddl)}, {_STRICT_OPTIONS})"
+
+
+def _followed_by(text: str, end: str, entry_ddl: str) -> str:
+    wrapped = f"""concat('{{"entries":[', {text}, ',{end}]}}')"""
+    return _parsed(wrapped, f"entries ARRAY<{entry_ddl}>, _damage STRING")
+
+
 def _only_value(text: str) -> str:
+    for pattern, mark in ((_NEXT_STRING, "s"), (_NEXT_NUMBER, "n")):
+        text = f"""regexp_replace({text}, {literal(pattern)}, '$1"{mark}$2"')"""
     return let_sql(
         "pair",
-        f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))",
-        f"CASE WHEN try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-        " THEN variant_get(pair, '$[0]') END",
+        _followed_by(text, f'"{_END}"', "STRING"),
+        f"CASE WHEN pair._damage IS NULL AND get(pair.entries, 1) = '{_END}'"
+        " THEN coalesce(pair.entries[0], 'void') END",
     )
 
 
 def _may_be_coerced(value: str, data_type: T.DataType) -> str:
-    """Whether some text inside ``value`` may have been of another type in the JSON."""
+    """Whether something inside ``value`` may have been written differently in the JSON."""
     if isinstance(data_type, T.StructType):
         tests = (_may_be_coerced(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
         return " OR ".join(tests)
     if isinstance(data_type, T.ArrayType):
         return f"exists({value}, entry -> {_may_be_coerced('entry', data_type.elementType)})"
-    return f"{value} RLIKE {_COERCED_TEXT}" if data_type == T.StringType() else "false"
-
-
-def _from_variant(value: str, data_type: T.DataType) -> str:
-    """Convert a variant to ``data_type``, or to null if it holds another JSON type."""
-    if isinstance(data_type, T.StructType):
-        members = ", ".join(f"{quoted(name)}: VARIANT" for name in data_type.names)
-        fields = {f.name: _from_variant(f"members.{quoted(f.name)}", f.dataType) for f in data_type}
-        as_members = f"try_cast({value} AS STRUCT<{members}>)"
-        return let_sql("members", as_members, _struct("members", fields))
-    if isinstance(data_type, T.ArrayType):
-        typed = _from_variant("entry", data_type.elementType)
-        tried = f"named_struct('sent', NOT is_variant_null(entry), 'typed', {typed})"
-        return let_sql(
-            "tries",
-            f"transform(try_cast({value} AS ARRAY<VARIANT>), entry -> {tried})",
-            "CASE WHEN NOT exists(tries, one -> one.sent AND one.typed IS NULL)"
-            " THEN tries.typed END",
-        )
-    return _scalar_from_variant(value, data_type)
-
-
-def _scalar_from_variant(value: str, data_type: T.DataType) -> str:
-    if data_type not in _ACCEPTED_KINDS:
-        raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
-    converted = f"try_cast({value} AS {_ddl(data_type)})"
+    if data_type == T.DoubleType():
+        return f"abs({value}) >= double('Infinity')"
     if data_type == T.StringType():
-        # A variant stores 2750.0 as the decimal 2750, which would pass for a whole number.
-        lost_point = f"kind LIKE 'DECIMAL(%,0)' AND try_cast({value} AS BIGINT) IS NOT NULL"
-        converted = f"concat({converted}, if({lost_point}, '.0', ''))"
-    checked = f"CASE WHEN {_ACCEPTED_KINDS[data_type]} THEN {converted} END"
-    return let_sql("kind", f"schema_of_variant({value})", checked)
+        # What is left of a container, an overflowing number, a boolean, -0 and a fraction.
+        return (
+            f"ascii({value}) IN (ascii('['), ascii('{{'), ascii('\"'))"
+            f" OR {value} IN ('true', 'false', '0') OR ({value} < ':' AND contains({value}, '.'))"
+        )
+    return "false"
+
+
+def _typed(marked: str, data_type: T.DataType, non_finite: bool) -> str:
+    """Convert a marked value to ``data_type``, or to null if it has another JSON type."""
+
+    def if_starts(character: str, value: str) -> str:
+        return f"CASE WHEN startswith({marked}, '{character}') THEN {value} END"
+
+    unmarked = f"substr({marked}, 2)"
+    match data_type:
+        case T.StructType():
+            members = ", ".join(f"{quoted(name)} STRING" for name in data_type.names)
+            fields = {
+                field.name: _typed(f"members.{quoted(field.name)}", field.dataType, non_finite)
+                for field in data_type
+            }
+            as_members = if_starts("{", _parsed(marked, members))
+            return let_sql("members", as_members, _struct("members", fields))
+        case T.ArrayType():
+            typed = _typed("entry", data_type.elementType, non_finite)
+            tried = f"entry -> named_struct('sent', entry IS NOT NULL, 'typed', {typed})"
+            return let_sql(
+                "tries",
+                if_starts("[", f"transform({_parsed(marked, 'ARRAY<STRING>')}, {tried})"),
+                "CASE WHEN NOT exists(tries, one -> one.sent AND one.typed IS NULL)"
+                " THEN tries.typed END",
+            )
+        case T.StringType():
+            return f"CASE WHEN left({marked}, 1) IN ('s', 'n') THEN {unmarked} END"
+        case T.DoubleType() if non_finite:
+            finite = _typed(marked, data_type, non_finite=False)
+            return f"if({marked} IN {_NON_FINITE}, double({unmarked}), {finite})"
+        case T.LongType() | T.DoubleType():
+            return if_starts("n", f"try_cast({unmarked} AS {_ddl(data_type)})")
+        case T.BooleanType():
+            return f"CASE {marked} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
 
 def _struct(source: str, fields: dict[str, str]) -> str:

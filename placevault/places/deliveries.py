@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.functions.binding import let
-from placevault.functions.strict_json import allow_repeated_keys, json_record, json_value
+from placevault.functions.strict_json import json_record, json_value
 from placevault.operators.dedup import latest_per_key
 from placevault.operators.nested import compute_once
 from placevault.operators.schema import lower_case_names, select_fields
@@ -30,7 +30,6 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFr
 
     Name the ``fields`` that are needed, as dotted paths, to let the parser skip all others.
     """
-    allow_repeated_keys(lines.sparkSession)
     schema = JSON_RECORD if fields is None else select_fields(JSON_RECORD, [PLACE_ID, *fields])
     record = json_record("payload", schema).cast(lower_case_names(schema))
     parsed = compute_once(spread(lines.drop(PLACE_ID)), {"_record": record})
@@ -80,11 +79,11 @@ def arrival_waves(lines: DataFrame, n_waves: int) -> list[DataFrame]:
 
 def _rejection_reason() -> Column:
     def reason(value: Column) -> Column:
-        place_id = F.try_variant_get(value, "$.placeId", "variant")
+        place_id = F.from_json(value, "placeId string")["placeId"]
         return (
             F.when(value.isNull(), "malformed")
-            .when(~F.schema_of_variant(value).startswith("OBJECT"), "not_object")
-            .when(place_id.isNull() | F.is_variant_null(place_id), "no_id")
+            .when(~value.startswith("{"), "not_object")
+            .when(place_id.isNull(), "no_id")
             .otherwise("bad_id")
         )
 

@@ -4,6 +4,7 @@ All damaged texts are made up for the tests.
 """
 
 import json
+import re
 from random import Random
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placevault.functions.json_shape import json_shape, shape_paths
-from placevault.functions.strict_json import allow_repeated_keys, json_record, json_value
+from placevault.functions.strict_json import json_record, json_value
+from tests.support.execution import plan_of
 from tests.support.rows import evaluate, frozen
 
 SCHEMA = (
@@ -34,9 +36,17 @@ EDGE_TEXTS = [
     *('{"tags":["a",1,null]}', '{"tags":["a",[]],"id":1}', '{"tags":"a"}', '{"tags":{}}'),
     *('{"visits":["shut"],"id":1}', '{"visits":[null,{"id":"x","name":"a"}]}', '{"visits":{}}'),
     *('{"home":[]}', '{"home":""}', '{"home":{"id":{"id":5},"name":"a"},"id":1}'),
+    *('{"name":-0}', '{"name":1E3}', '{"name":1e999}', '{"tags":[1.50,"s","n1"]}', '{1.5:2}'),
+    *('{"x":1.}', '{"x":-}', '{"x":e5}', '{"x":true5}', '{"x":1 2}', '{"x":\x01}', '{"x"::1}'),
+    *('{"x":[1,]}', '{"x":[1}}', '{"x"}', '{"x":"a":1}', '{"name":"a\\"b\\\\","id":"1"}', "1", '"a"'),
+    f'{{"id":1,"name":{"7" * 4400}}}',
 ]
 
 
+class Number(str):
+    """A JSON number, as it was written."""
+
+
 def random_value(random: Random, depth: int) -> object:
     scalars = [None, True, 7, 2**63, random.randrange(-99, 99) / 8, "", "7", "é\n", "[x"]
     if depth == 0 or random.random() < 0.5:
@@ -53,7 +63,7 @@ def random_object(random: Random, depth: int = 4) -> dict:
 
 def parsed(text: str | None) -> object:
     try:
-        return json.loads(text or "", parse_constant=int)
+        return json.loads(text or "", parse_constant=int, parse_int=Number, parse_float=Number)
     except ValueError:
         return NOT_JSON
 
@@ -66,12 +76,12 @@ def typed(value: object, wanted: T.DataType) -> object:
         case T.ArrayType() if kind is list:
             entries = [typed(entry, wanted.elementType) for entry in value]
             return entries if entries.count(None) == value.count(None) else None
-        case T.StringType() if kind in (str, int, float):
+        case T.StringType() if kind in (str, Number):
             return str(value)
-        case T.DoubleType() if kind in (int, float):
+        case T.DoubleType() if kind is Number:
             return float(value)
-        case T.LongType() if kind is int and -(2**63) <= value < 2**63:
-            return value
+        case T.LongType() if kind is Number and re.fullmatch(r"-?\d{1,19}", value):
+            return int(value) if -(2**63) <= int(value) < 2**63 else None
         case T.BooleanType() if kind is bool:
             return value
     return None
@@ -79,14 +89,12 @@ def typed(value: object, wanted: T.DataType) -> object:
 
 def test_records_are_read_as_python_reads_them(spark):
     texts = EDGE_TEXTS + [json.dumps(random_object(Random(seed))) for seed in range(5000)]
-    allow_repeated_keys(spark)
     schema = T.StructType.fromDDL(SCHEMA)
     records = evaluate(spark, json_record("text", schema), "text string", texts)
     assert dict(zip(texts, records)) == {text: typed(parsed(text), schema) for text in texts}
 
 
 def test_a_value_must_be_the_whole_text(spark):
-    allow_repeated_keys(spark)
     found = evaluate(spark, json_value("text").isNotNull(), "text string", EDGE_TEXTS)
     assert dict(zip(EDGE_TEXTS, found)) == {t: parsed(t) is not NOT_JSON for t in EDGE_TEXTS}
 
@@ -114,5 +122,25 @@ def test_a_shape_lists_each_path_and_type_once(spark):
 
 
 def test_only_objects_have_a_shape(spark):
-    found = evaluate(spark, F.isnotnull(json_shape("text")), "text string", EDGE_TEXTS)
+    found = evaluate(spark, F.isnotnull(shape_paths(json_shape("t"))), "t string", EDGE_TEXTS)
     assert found == [isinstance(parsed(text), dict) for text in EDGE_TEXTS]
+
+
+def test_a_number_in_a_text_field_keeps_its_digits_whatever_else_is_in_the_line(spark):
+    numbers = ["12.10", "1234567.123456789012", "1e3", "-0"]
+    texts = [f'{{"name":{n},"open":{other}}}' for other in ("true", '"yes"') for n in numbers]
+    record = json_record("text", T.StructType.fromDDL(SCHEMA))
+    assert evaluate(spark, record["name"], "text string", texts) == numbers * 2
+
+
+def test_shapes_have_no_limit_on_digits_or_depth(spark):
+    texts = [f'{{"a":{"7" * 4400}}}', f'{{"a":{"[" * 3000}0.5{"]" * 3000}}}']
+    long, deep = evaluate(spark, shape_paths(json_shape("text")), "text string", texts)
+    assert frozen(long) == (("a", "long"),)
+    assert len(deep) == 3001 and frozen(deep[-1]) == ("a" + "[]" * 3000, "double")
+
+
+def test_lines_that_differ_only_in_values_share_an_outline_made_in_the_jvm(spark):
+    texts = ['{"a":"x","b":[1,-2.5,true]}', '{"a":"\\"y","b":[30,0.125,false]}']
+    assert len(set(evaluate(spark, json_shape("text"), "text string", texts))) == 1
+    assert "Python" not in plan_of(spark.range(1).select(json_shape(F.col("id").cast("string"))))
