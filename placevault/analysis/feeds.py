@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from placevault.functions.arrays import fan_out, has_entries
 from placevault.functions.flags import names_of_true
 from placevault.functions.text import digits_value, is_blank, is_digits
-from placevault.operators.dedup import count_copies, split_by_twins
+from placevault.operators.dedup import count_copies, count_twins, split_by_twins
 from placevault.operators.joins import lookup_join
 from placevault.operators.profile import field_coverage
 from placevault.operators.ranges import RangeTable
@@ -83,7 +83,8 @@ def lost_records(feeds: Feeds) -> DataFrame:
 def id_conflicts(feeds: Feeds) -> DataFrame:
     """The ids that stand for several records, and in what those records differ."""
     rows = comparable_rows(feeds)
-    _, sharing_an_id = split_by_twins(rows, F.col(PLACE_ID), Scratch(rows.sparkSession))
+    twins = count_twins(rows, F.col(PLACE_ID), Scratch(rows.sparkSession))
+    _, sharing_an_id = split_by_twins(rows, F.col(PLACE_ID), twins)
     brands = names_of_true({brand: F.bool_or(F.col(BRAND) == brand) for brand in sorted(feeds)})
     active_differs = ~F.min("isactive").eqNullSafe(F.max("isactive"))
     return (

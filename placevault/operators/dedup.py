@@ -14,11 +14,12 @@ from placevault.functions import ColumnOrName
 from placevault.functions.binding import quoted
 from placevault.functions.digests import fingerprint
 from placevault.operators.joins import lookup_join
+from placevault.operators.nested import compute_once
 from placevault.runtime.scratch import Scratch
+from placevault.runtime.sizing import hot_keys_by_count
 
 REST = "_rest"
-
-_LIKENESS = "_likeness"
+LIKENESS = "_likeness"
 
 
 def narrowed(df: DataFrame, *values: ColumnOrName) -> DataFrame:
@@ -56,17 +57,25 @@ def latest_per_key(
     return latest.select(*keys, "_row.*", *latest.columns[len(keys) + 1 :])
 
 
+def count_twins(df: DataFrame, likeness: Column, scratch: Scratch) -> DataFrame:
+    """Each value of ``likeness`` that several rows have, as :data:`LIKENESS`, and its ``count``."""
+    return scratch.materialise(df.groupBy(likeness.alias(LIKENESS)).count().where("count > 1"))
+
+
 def split_by_twins(
-    df: DataFrame, likeness: Column, scratch: Scratch
+    df: DataFrame, likeness: Column, twins: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``likeness`` is null or unique, and those that share it with another row.
 
-    With a cheap hash as the likeness, a costly comparison need only look at the second part. The
-    input is read more than once.
+    With a cheap hash as the likeness, a costly comparison need only look at the second part.
+    ``twins`` is the result of :func:`count_twins`. Both parts come from one join, so a plan that
+    uses both shuffles the rows at most once.
     """
-    rows = df.withColumn(_LIKENESS, likeness)
-    counts = rows.where(F.isnotnull(_LIKENESS)).groupBy(_LIKENESS).count()
-    shared = scratch.materialise(counts.where("count > 1").select(_LIKENESS))
-    alone = lookup_join(rows, shared, [_LIKENESS], "left_anti")
-    alike = lookup_join(rows, shared, [_LIKENESS], "left_semi")
-    return alone.drop(_LIKENESS), alike.drop(_LIKENESS)
+    joined = lookup_join(
+        df.withColumn(LIKENESS, likeness),
+        twins.select(LIKENESS, F.lit(True).alias("_found")),
+        [LIKENESS],
+        hot_keys=lambda: hot_keys_by_count(twins, [LIKENESS], "count"),
+    )
+    flagged = compute_once(joined, {"_twin": F.isnotnull("_found")}).drop(LIKENESS, "_found")
+    return flagged.where("NOT _twin").drop("_twin"), flagged.where("_twin").drop("_twin")

@@ -6,8 +6,9 @@ appear in a query plan. Tokens are drawn anew at every evaluation, so store an e
 before building on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import Enum
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,11 @@ from placevault.functions import fernet, gcm
 from placevault.functions.digests import sha256_hex
 from placevault.functions.flags import count_true
 from placevault.functions.keys import KEY_COLUMN, is_usable_key, key_material, secret_of
-from placevault.operators.dedup import one_per_value, split_by_twins
+from placevault.operators.dedup import LIKENESS, count_twins, one_per_value, split_by_twins
 from placevault.operators.joins import lookup_join, relevant_part
 from placevault.operators.nested import columns_with, compute_once, fields_other_than, set_fields
 from placevault.runtime.scratch import Scratch, materialise
-from placevault.runtime.sizing import spread
+from placevault.runtime.sizing import HotKeys, hot_keys_by_count, spread
 
 KEY = "_key"
 SECOND_KEY = "_second_key"
@@ -129,26 +130,36 @@ def dedup_encrypted(
     """
 
     def meaning(field: str) -> Column:
-        text = token_format.unseal(F.col(field), field)
-        digest = sha256_hex(F.concat(F.hex(f"{KEY}.secret"), text))
+        digest = keyed_digest(token_format.unseal(F.col(field), field))
         return F.coalesce(digest, F.concat(F.lit("stored:"), field))
 
-    likeness = F.xxhash64(*fields_other_than(df, fields))
-    alone, alike = split_by_twins(df, likeness, Scratch(df.sparkSession))
+    def hot_ids() -> HotKeys:
+        return hot_keys_by_count(twins, [f"{LIKENESS}.{on}"], "count")
+
+    likeness = F.struct(on, F.xxhash64(*fields_other_than(df, fields)).alias("_rest"))
+    twins = count_twins(df, likeness, Scratch(df.sparkSession))
+    alone, alike = split_by_twins(df, likeness, twins)
     content = F.struct(*columns_with(df, {field: meaning(field) for field in fields}))
-    compared = attach_keys(alike, keys, on, fields).withColumn("_content", content).drop(KEY)
+    keyed = attach_keys(alike, keys, on, fields, hot_ids=hot_ids)
+    compared = keyed.withColumn("_content", content).drop(KEY)
     return one_per_value(compared, "_content").unionByName(alone.withColumn("n_copies", F.lit(1)))
 
 
 def attach_keys(
-    df: DataFrame, keys: DataFrame, on: str, fields: Sequence[str], how: _Join = "left"
+    df: DataFrame,
+    keys: DataFrame,
+    on: str,
+    fields: Sequence[str],
+    how: _Join = "left",
+    hot_ids: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Append each row's key as :data:`KEY`, null if none is stored. Drop it before any output.
 
-    The rows of a large entity are shared out over tasks by their ``fields``.
+    The rows of a large entity are shared out over tasks by their ``fields``. ``hot_ids`` saves the
+    pass that finds such entities.
     """
     stored = _stored_as(KEY, relevant_part(keys, df, [on]), on)
-    keyed = lookup_join(spread(df), stored, [on], how, split_by=fields)
+    keyed = lookup_join(spread(df), stored, [on], how, split_by=fields, hot_keys=hot_ids)
     return _decoded(keyed.select(*df.columns, KEY), KEY)
 
 
@@ -175,6 +186,11 @@ def has_usable_key(key: str = KEY) -> Column:
     return F.isnotnull(f"{key}.secret")
 
 
+def keyed_digest(text: Column) -> Column:
+    """Equal for equal texts of one entity, and impossible to guess without the attached key."""
+    return sha256_hex(F.concat(F.hex(f"{KEY}.secret"), text))
+
+
 def _open_tokens(
     keyed: DataFrame, tokens: dict[str, Column], token_format: TokenFormat
 ) -> DataFrame:
@@ -192,9 +208,11 @@ def _open_distinct_tokens(
     token_format: TokenFormat,
 ) -> DataFrame:
     tokens = F.array(*fields).alias(_TOKENS)
-    keyed = attach_keys(materialise(df.select(on, tokens).distinct()), keys, on, [_TOKENS], how)
+    counted = materialise(df.groupBy(on, tokens).agg(F.count("*").alias("_n_rows")))
+    keyed = attach_keys(counted.drop("_n_rows"), keys, on, [_TOKENS], how)
     texts = _open_tokens(keyed, _by_field(_TOKENS, fields), token_format)
-    opened = lookup_join(df.select("*", tokens), texts, [on, _TOKENS], how)
+    hot_tokens = partial(hot_keys_by_count, counted, [on, _TOKENS], "_n_rows")
+    opened = lookup_join(df.select("*", tokens), texts, [on, _TOKENS], how, hot_keys=hot_tokens)
     return opened.select(*df.columns, _TEXTS)
 
 

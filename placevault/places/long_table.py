@@ -26,9 +26,14 @@ from placevault.functions.arrays import (
     has_entries,
     length,
 )
-from placevault.operators.dedup import count_copies, split_by_twins
+from placevault.operators.dedup import count_twins, split_by_twins
 from placevault.operators.encoding import Vocabulary
-from placevault.operators.nested import explode_combinations, extract_fields, flatten_structs
+from placevault.operators.nested import (
+    compute_once,
+    explode_combinations,
+    extract_fields,
+    flatten_structs,
+)
 from placevault.operators.schema import union_all
 from placevault.places.feeds import Feeds, feeds_with, has_list, merge_feeds
 from placevault.places.schema import (
@@ -45,7 +50,6 @@ from placevault.places.schema import (
 )
 from placevault.runtime.scratch import Scratch
 
-_PARENT = "_parent"
 _CLOSURE_FIELDS = ("from", "till")
 _HOURS_FIELDS = ("date", "opens", "closes")
 
@@ -104,35 +108,26 @@ def classic_lists(feeds: Feeds) -> dict[str, Column]:
     }
 
 
-def classic_records(feeds: Feeds) -> DataFrame:
-    """The feeds' records with their classic lists and ``n_copies``, for :func:`classic_blocks`.
+def classic_blocks(feeds: Feeds, scratch: Scratch) -> DataFrame:
+    """Blocks under the classic rules, from feeds that are read more than once.
 
-    Equal rows count once, except in a feed that has no list to expand.
+    Equal rows count once, except in a feed that has no list to expand. Two records can only share
+    rows if they are equal outside their lists. Just those few are shuffled, expanded and
+    deduplicated, each row becoming a block of its own. They are found by a hash, whose collisions
+    cost time but cannot change the result.
     """
-    expanded = {b: feed for b, feed in feeds.items() if any(has_list(feed, n) for n in LISTS)}
-    flat = {brand: feed for brand, feed in feeds.items() if brand not in expanded}
+    expanded = [brand for brand, feed in feeds.items() if any(has_list(feed, n) for n in LISTS)]
     outside_lists = F.xxhash64(BRAND, *(name for name in RECORD.names if name not in LISTS))
-    parts = []
-    if expanded:
-        parts.append(count_copies(merge_feeds(expanded)).withColumn(_PARENT, outside_lists))
-    if flat:
-        parts.append(merge_feeds(flat).withColumn("n_copies", F.lit(1)))
-    return union_all(parts).withColumns(classic_lists(feeds))
-
+    likeness = F.when(F.col(BRAND).isin(expanded), outside_lists)
+    merged = merge_feeds(feeds)
+    twins = count_twins(merged, likeness, scratch)
 
-def classic_blocks(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """Blocks that have no row in common, from records that are read more than once.
-
-    Two records can only share rows if they are equal outside their lists. Just those few are
-    expanded and deduplicated, each row becoming a block of its own. They are found by a hash, whose
-    collisions cost time but cannot change the result.
-    """
+    lists = {f"_{name}": entries for name, entries in classic_lists(feeds).items()}
+    records = compute_once(merged, lists).drop(*LISTS).withColumnsRenamed(dict(zip(lists, LISTS)))
     yields_rows = reduce(operator.and_, map(has_entries, LISTS))
-    kept = records.where(yields_rows).drop("n_copies")
-    alone, overlapping = split_by_twins(kept, F.col(_PARENT), scratch)
+    alone, overlapping = split_by_twins(records.where(yields_rows), likeness, twins)
     rows = explode_combinations(overlapping, LISTS).distinct()
-    single_rows = rows.withColumns({name: F.array(name) for name in LISTS})
-    return alone.unionByName(single_rows).drop(_PARENT)
+    return alone.unionByName(rows.withColumns({name: F.array(name) for name in LISTS}))
 
 
 def count_rows(blocks: DataFrame) -> int:

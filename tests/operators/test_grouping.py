@@ -41,7 +41,8 @@ def test_the_latest_row_wins_whole_and_is_chosen_before_the_shuffle(spark):
 def test_rows_without_a_likeness_have_no_twin(spark, any_size):
     source = table(spark, "id int, v int", enumerate([5, 5, 6, None, None]))
     with Scratch(spark) as scratch:
-        alone, alike = dedup.split_by_twins(source, F.col("v"), scratch)
+        twins = dedup.count_twins(source, F.col("v"), scratch)
+        alone, alike = dedup.split_by_twins(source, F.col("v"), twins)
         assert_rows(alone, [(2, 6), (3, None), (4, None)])
         assert_rows(alike, [(0, 5), (1, 5)])
 
