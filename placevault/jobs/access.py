@@ -10,7 +10,7 @@ from placevault.operators.masking import pseudonymise
 from placevault.places.schema import BRAND, PLACE_ID, PROTECTED
 from placevault.runtime import filesystem
 from placevault.sources import files
-from placevault.sources.key_store import KeyStore
+from placevault.sources.switchover import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +23,10 @@ def read_in_clear(
     A value that does not open is null and counted in ``n_unopened``. No clear value is stored.
     Set ``tokens_repeat`` for a long table from this library, where a record's rows share tokens.
     """
+    location, store = KeyedTable(spark, table, keys, BRAND).current()
     return decrypt_fields(
-        files.read_partitioned(spark, table, BRAND),
-        KeyStore(spark, keys).read(),
+        files.read_partitioned(spark, location, BRAND),
+        store.read(),
         PLACE_ID,
         PROTECTED,
         on_missing_key="drop",

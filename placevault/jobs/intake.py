@@ -1,14 +1,15 @@
 """Loading and checking what the brands send, before anything is published."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.functions.arrays import has_entries, length
 from placevault.functions.flags import names_of_true
 from placevault.functions.text import is_blank, is_digits
-from placevault.jobs.report import JobResult, report
+from placevault.jobs.report import JobResult, report, report_by_group
 from placevault.operators.profile import stage_counts
 from placevault.places.deliveries import is_invalid, screen_lines
+from placevault.places.feed_files import RAW_LINE, is_damaged, read_feed_lines
 from placevault.places.feeds import CLOSURE_NOTES, Feeds, merge_feeds
 from placevault.places.schema import (
     BRAND,
@@ -16,14 +17,36 @@ from placevault.places.schema import (
     HOUSE_NUMBER,
     PLACE_ID,
     POSTAL_CODE,
+    RECORD,
     STREET,
 )
 from placevault.places.views import has_position
-from placevault.runtime.sizing import collect_few
+from placevault.runtime import filesystem
+from placevault.runtime.scratch import Scratch
 from placevault.sources import files
 from placevault.sources.quarantine import ScreenedTable, write_screened
 
 
+def load_feeds(
+    spark: SparkSession, source: str, output: str, quarantine: str, *, strict: bool = False
+) -> JobResult:
+    """Load the brands' JSON feeds as typed records, and set their damaged lines aside.
+
+    Both tables are partitioned by brand and replaced. The result's breakdown has each brand's
+    ``loaded`` and ``damaged`` lines. With ``strict``, only plain JSON objects are loaded.
+    """
+    filesystem.require_apart(spark, source, output, quarantine)
+    with Scratch(spark) as scratch:
+        parsed = read_feed_lines(spark, source, strict=strict).drop(CLOSURE_NOTES)
+        lines = scratch.materialise(parsed)
+        records = lines.where(~is_damaged()).select(*RECORD.names, BRAND)
+        rejected = lines.where(is_damaged()).select(RAW_LINE, BRAND).hint("rebalance")
+        loaded = files.write_partitioned(records, output, BRAND)
+        damaged = files.write_partitioned(rejected, quarantine, BRAND)
+    counts = _count_per_brand({"loaded": loaded, "damaged": damaged})
+    return report_by_group("load feeds", loaded, counts)
+
+
 def conform_feeds(feeds: Feeds) -> JobResult:
     """Merge the feeds into the record schema and report how many text closures that discards."""
     merged = merge_feeds(feeds, keep_notes=True)
@@ -51,12 +74,14 @@ def quarantine_lines(lines: DataFrame, quarantine: str) -> JobResult:
     stored = files.write_partitioned(
         invalid.select(*DELIVERY_LINE.names, "reason").hint("rebalance"), quarantine, BRAND
     )
-    counted = stage_counts({"read": lines, "rejected": stored}, [BRAND])
-    per_brand = counted.groupBy(BRAND).pivot("stage", ["read", "rejected"]).sum("n_rows").fillna(0)
-    counts = {}
-    for brand, n_read, n_rejected in sorted(collect_few(per_brand, "brands")):
-        counts |= {f"accepted_{brand}": n_read - n_rejected, f"rejected_{brand}": n_rejected}
-    return report("quarantine lines", stored, **counts)
+    per_brand = _count_per_brand({"read": lines, "rejected": stored})
+    counts = per_brand.selectExpr(BRAND, "read - rejected AS accepted", "rejected")
+    return report_by_group("quarantine lines", stored, counts)
+
+
+def _count_per_brand(tables: dict[str, DataFrame]) -> DataFrame:
+    counted = stage_counts(tables, [BRAND])
+    return counted.groupBy(BRAND).pivot("stage", list(tables)).sum("n_rows").fillna(0)
 
 
 def _problems() -> Column:

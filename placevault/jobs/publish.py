@@ -22,6 +22,7 @@ from placevault.places.deliveries import (
     read_lines,
     screen_lines,
 )
+from placevault.places.feed_files import FeedFiles
 from placevault.places.feeds import (
     CLOSURE_NOTES,
     Feeds,
@@ -29,7 +30,6 @@ from placevault.places.feeds import (
     distinct_records,
     identified,
     merge_feeds,
-    read_json_feeds,
 )
 from placevault.places.place_table import place_rows
 from placevault.places.provinces import belgian_provinces, with_classic_province, with_province
@@ -47,6 +47,7 @@ from placevault.runtime.scratch import Scratch
 from placevault.runtime.threads import side_by_side
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
+from placevault.sources.switchover import KeyedTable
 
 
 def publish_classic_long_table(
@@ -58,35 +59,45 @@ def publish_classic_long_table(
     schemas: Mapping[str, files.Schema] | None = None,
     provinces: RangeTable | None = None,
     keep_keys: bool = False,
+    quarantine: str | None = None,
 ) -> JobResult:
     """Publish the long table from one JSON feed per brand, under the classic rules.
 
+    An earlier table and its keys are only replaced once both new ones are complete.
+
     Args:
         source: a folder with a JSON-lines file or folder per brand.
         output: the published table, which is replaced.
         keys: the key store, which is replaced by fresh keys unless ``keep_keys`` is set.
-        schemas: the schema of each brand's feed, to save the pass that infers it.
+        schemas: each brand's schema, which says what lists its feed has; else the data does.
         provinces: the postal-code ranges; Belgium's by default.
+        quarantine: where damaged lines are appended. They may hold addresses, so the default lies
+            beside the keys, at ``<keys>.damaged``.
     """
-    filesystem.require_apart(spark, source, output, keys)
-    feeds, store = read_json_feeds(spark, source, schemas), KeyStore(spark, keys)
-    with Scratch(spark) as scratch:
-        records = scratch.materialise(long_table.classic_records(feeds))
-        blocks = scratch.materialise(long_table.classic_blocks(records, scratch))
-        services, _, rows_read, rows_merged = side_by_side(
+    with Scratch(spark) as scratch, KeyedTable(spark, output, keys, BRAND).replacement() as new:
+        (location, store), old_store = new, KeyStore(spark, keys)
+
+        def store_keys() -> None:
+            if keep_keys and old_store.exists():
+                store.replace(old_store.read())
+                store.ensure(blocks)
+            else:
+                store.renew(blocks)
+
+        parsed = _parse_feeds(spark, source, output, keys, quarantine, schemas, scratch)
+        blocks = scratch.materialise(long_table.classic_blocks(parsed.feeds, scratch))
+        services, _, rows_merged = side_by_side(
             spark,
             lambda: long_table.fit_services(blocks),
-            lambda: store.ensure(blocks) if keep_keys else store.renew(blocks),
-            lambda: dict(records.groupBy(BRAND).sum("n_copies").collect()),
+            store_keys,
             lambda: long_table.count_rows(blocks),
         )
-        sealed = seal_addresses(identified(blocks), store)
+        sealed = seal_addresses(identified(blocks), store.read())
         located = with_classic_province(sealed, provinces or belgian_provinces(spark))
-        table = files.write_partitioned(long_table.classic_rows(located, services), output, BRAND)
-    per_feed = {f"rows_read_{brand}": rows_read.get(brand, 0) for brand in feeds}
-    return report(
-        "classic long table", table, **per_feed, rows_merged=rows_merged, rows_written=table.count()
-    )
+        rows = long_table.classic_rows(located, services)
+        rows_written = files.write_partitioned(rows, location, BRAND).count()
+    counts = {**parsed.counts(), "rows_merged": rows_merged, "rows_written": rows_written}
+    return report("classic long table", spark.read.schema(rows.schema).parquet(output), **counts)
 
 
 def publish_feed_places(
@@ -97,16 +108,17 @@ def publish_feed_places(
     *,
     schemas: Mapping[str, files.Schema] | None = None,
     provinces: RangeTable | None = None,
+    quarantine: str | None = None,
 ) -> JobResult:
     """Publish the place table from one JSON feed per brand: a row for each distinct record.
 
     The arguments are those of :func:`publish_classic_long_table`, but existing keys are always
     kept. A record without an id cannot have a key, so its street and house number become null.
     """
-    filesystem.require_apart(spark, source, output, keys)
     with Scratch(spark) as scratch:
-        records = distinct_records(read_json_feeds(spark, source, schemas)).drop(HOURS)
-        return _write_places(scratch.materialise(records), output, keys, provinces)
+        parsed = _parse_feeds(spark, source, output, keys, quarantine, schemas, scratch)
+        records = scratch.materialise(distinct_records(parsed.feeds).drop(HOURS))
+        return _write_places(records, output, keys, provinces, **parsed.counts())
 
 
 def publish_lossless_long_table(
@@ -135,8 +147,9 @@ def publish_lossless_long_table(
         services, counts["keys_added"] = side_by_side(
             spark, lambda: long_table.fit_services(blocks), lambda: store.ensure(records)
         )
-        sealed = with_province(seal_addresses(blocks, store), provinces or belgian_provinces(spark))
-        table = files.write_partitioned(long_table.lossless_rows(sealed, services), output, BRAND)
+        sealed = seal_addresses(blocks, store.read())
+        located = with_province(sealed, provinces or belgian_provinces(spark))
+        table = files.write_partitioned(long_table.lossless_rows(located, services), output, BRAND)
     return report("lossless long table", table, **counts, rows_written=table.count())
 
 
@@ -171,7 +184,8 @@ def publish_resumably(
 
     A brand's folder is marked with the name of the ``release`` once it is complete. Running again
     skips marked folders and replaces all others, whether half written or of an earlier release.
-    Records without an id cannot have a key and are left out.
+    Once all are complete, the folders of brands that the release lacks are emptied. Records without
+    an id cannot have a key and are left out.
     """
     if not re.fullmatch(r"[\w.-]+", release):
         raise ValueError("a release name may only have letters, digits, '_', '.' and '-'")
@@ -192,13 +206,33 @@ def publish_resumably(
         filesystem.touch(spark, marker(brand))
         if on_brand_written:
             on_brand_written(brand)
+    files.empty_other_partitions(spark, output, BRAND, keep=list(feeds))
     table = files.read_partitioned(spark, output, BRAND)
     return report("resumable publish", table, keys_added=keys_added, brands_written=len(pending))
 
 
-def seal_addresses(records: DataFrame, store: KeyStore) -> DataFrame:
+def seal_addresses(records: DataFrame, keys: DataFrame) -> DataFrame:
     """Encrypt the protected fields; they become null for a place without a usable key."""
-    return encrypt_fields(records, store.read(), PLACE_ID, PROTECTED, on_missing_key="null")
+    return encrypt_fields(records, keys, PLACE_ID, PROTECTED, on_missing_key="null")
+
+
+def _parse_feeds(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    keys: str,
+    quarantine: str | None,
+    schemas: Mapping[str, files.Schema] | None,
+    scratch: Scratch,
+) -> FeedFiles:
+    """Check the locations, parse the feeds and set their damaged lines aside."""
+    quarantine = quarantine or f"{keys.rstrip('/')}.damaged"
+    filesystem.require_apart(spark, source, output, keys, quarantine)
+    parsed = FeedFiles(spark, source, scratch, schemas)
+    if parsed.n_damaged:
+        dated = parsed.damaged.withColumn("set_aside_at", F.current_timestamp())
+        dated.write.parquet(quarantine, mode="append")
+    return parsed
 
 
 def _load_latest(
@@ -228,5 +262,5 @@ def _write_places(
     store = KeyStore(spark, keys)
     keys_added = store.ensure(records)
     places = place_rows(records, provinces or belgian_provinces(spark))
-    table = files.write_partitioned(seal_addresses(places, store), output, BRAND)
+    table = files.write_partitioned(seal_addresses(places, store.read()), output, BRAND)
     return report("place table", table, **counts, keys_added=keys_added, rows_written=table.count())

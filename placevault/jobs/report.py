@@ -4,22 +4,36 @@ Counts come from queries on stored tables, not from accumulators, to which a ret
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from placevault.runtime.scratch import materialise
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's output and its counts."""
+    """A job's output, its totals and, for counts that grow with the data, a table of those."""
 
     table: DataFrame
     counts: dict[str, int]
+    breakdown: DataFrame | None = None
 
 
 def report(job: str, table: DataFrame, **counts: int) -> JobResult:
     """Log the counts of a finished job and return them with its table."""
     log.info("%s: %s", job, ", ".join(f"{name}={n}" for name, n in counts.items()))
     return JobResult(table, counts)
+
+
+def report_by_group(job: str, table: DataFrame, breakdown: DataFrame) -> JobResult:
+    """Like :func:`report`, for a table of a group's name and then its counts."""
+    breakdown = materialise(breakdown)
+    if log.isEnabledFor(logging.INFO):
+        for group, *counts in breakdown.toLocalIterator():
+            report(f"{job} for {group}", table, **dict(zip(breakdown.columns[1:], counts)))
+    totals = breakdown.agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in breakdown.columns[1:]))
+    return replace(report(job, table, **totals.first().asDict()), breakdown=breakdown)

@@ -140,6 +140,8 @@ def _fit(
 
     if actual.simpleString() == wanted.simpleString():
         return value
+    if actual.simpleString().lower() == wanted.simpleString().lower():
+        return value.cast(wanted)
     if _clash(actual, wanted):
         return unless_lossy(value.isNotNull(), F.lit(None).cast(wanted))
     if isinstance(actual, T.StructType):

@@ -4,11 +4,9 @@ A feed may lack whole lists, and may send its closures as free text instead of p
 feed has is always told from its schema, never from its name.
 """
 
-import re
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,50 +14,26 @@ from placevault.functions import ColumnOrName
 from placevault.operators.dedup import REST, narrowed
 from placevault.operators.schema import conform, find_field, union_sources
 from placevault.places.schema import BRAND, CLOSURES, PLACE_ID, RECORD
-from placevault.runtime import filesystem
-from placevault.runtime.threads import side_by_side
-from placevault.sources import files
 
 Feeds = Mapping[str, DataFrame]
 
 CLOSURE_NOTES = "closure_notes"
-_FEED_NAME = re.compile(r"(?!_)((?P<folder>[^.]+)|(?P<file>[^.-]+).*\.jsonl?(\.\w+)?)")
 _RECORD_WITH_NOTES = T.StructType(
     [*RECORD.fields, T.StructField(CLOSURE_NOTES, T.ArrayType(T.StringType()))]
 )
 
 
-def read_json_feeds(
-    spark: SparkSession, folder: str, schemas: Mapping[str, files.Schema] | None = None
-) -> Feeds:
-    """One feed per subfolder or JSON-lines file of a folder, by brand in upper case.
-
-    They are named ``<brand>``, ``<brand>.json`` or ``<brand>-<anything>.json``. The schema of a
-    brand that is not in ``schemas`` is inferred, which costs a pass over its files.
-    """
-    found = list(filter(None, map(_FEED_NAME.fullmatch, filesystem.list_names(spark, folder))))
-    brands = {(name["folder"] or name["file"]).upper(): name.string for name in found}
-    if not found or len(brands) < len(found):
-        raise ValueError(f"{folder} must hold exactly one JSON file or folder per brand")
-    reads = (
-        partial(files.read_json, spark, f"{folder}/{name}", (schemas or {}).get(brand))
-        for brand, name in brands.items()
-    )
-    return dict(zip(brands, side_by_side(spark, *reads)))
-
-
-def write_json_feeds(spark: SparkSession, feeds: Feeds, folder: str) -> None:
-    """Export each feed as JSON lines, to a new subfolder named after its brand."""
-    writes = (partial(feed.write.json, f"{folder}/{brand}") for brand, feed in feeds.items())
-    side_by_side(spark, *writes)
-
-
-def has_list(feed: DataFrame, name: str) -> bool:
+def has_list(feed: DataFrame | T.StructType, name: str) -> bool:
     """Whether the feed has this list with the right kind of entries; text closures do not count."""
     entry, wanted = _entry_type(feed, name), RECORD[name].dataType.elementType
     return entry is not None and isinstance(entry, T.StructType) == isinstance(wanted, T.StructType)
 
 
+def has_text_closures(feed: DataFrame) -> bool:
+    """Whether the feed's closures are free text instead of periods."""
+    return _entry_type(feed, CLOSURES) == T.StringType()
+
+
 def feeds_with(feeds: Feeds, *lists: str) -> Feeds:
     """The feeds that have all the given lists."""
     return {
@@ -71,13 +45,17 @@ def merge_feeds(feeds: Feeds, *, keep_notes: bool = False) -> DataFrame:
     """All rows of all feeds in the record schema, tagged with their ``brand``.
 
     Text closures cannot be read as periods, so their list becomes empty. With ``keep_notes`` they
-    are kept in an extra column, ``closure_notes``.
+    are kept in an extra column, ``closure_notes``. Any other column of a clashing kind fails the
+    job rather than being lost.
     """
 
     def conformed(feed: DataFrame) -> DataFrame:
-        if keep_notes and _entry_type(feed, CLOSURES) == T.StringType():
-            feed = feed.withColumn(CLOSURE_NOTES, F.col(CLOSURES))
-        return conform(feed, _RECORD_WITH_NOTES if keep_notes else RECORD, on_clash="discard")
+        if has_text_closures(feed):
+            emptied = {CLOSURE_NOTES: F.col(CLOSURES), CLOSURES: F.slice(CLOSURES, 1, 0)}
+            feed = feed.withColumns(emptied)
+        elif CLOSURE_NOTES in feed.columns:
+            feed = feed.withColumn(CLOSURES, F.nvl2(CLOSURE_NOTES, F.array(), CLOSURES))
+        return conform(feed, _RECORD_WITH_NOTES if keep_notes else RECORD)
 
     return union_sources({brand: conformed(feed) for brand, feed in feeds.items()}, BRAND)
 
@@ -101,6 +79,6 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull(PLACE_ID))
 
 
-def _entry_type(feed: DataFrame, name: str) -> T.DataType | None:
-    field = find_field(feed.schema, name)
+def _entry_type(feed: DataFrame | T.StructType, name: str) -> T.DataType | None:
+    field = find_field(feed if isinstance(feed, T.StructType) else feed.schema, name)
     return field.dataType.elementType if field and isinstance(field.dataType, T.ArrayType) else None

@@ -12,7 +12,7 @@ from placevault.jobs.report import JobResult
 from placevault.operators.encoding import indicator_columns
 from placevault.operators.encryption import decrypt_fields
 from placevault.places import long_table
-from placevault.places.feeds import write_json_feeds
+from placevault.places.feed_files import write_json_feeds
 from placevault.places.schema import (
     BRAND,
     PARTNERS,

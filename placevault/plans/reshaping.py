@@ -10,14 +10,13 @@ from placevault.jobs.intake import conform_feeds
 from placevault.operators.dedup import REST, count_copies
 from placevault.operators.nested import explode_array, flatten_structs
 from placevault.operators.schema import add_missing, union_sources
+from placevault.places.feed_files import read_json_feeds, write_json_feeds
 from placevault.places.feeds import (
     comparable_rows,
     distinct_records,
     feeds_with,
     has_list,
     merge_feeds,
-    read_json_feeds,
-    write_json_feeds,
 )
 from placevault.places.provinces import with_classic_province, with_province
 from placevault.places.schema import BRAND, CLOSURES, HOURS, PARTNERS, PLACE, POSTAL_CODE, SERVICES
@@ -31,10 +30,7 @@ def feeds_conform_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_inferred_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """The feeds read from JSON files without any declared schema, and merged into the one schema.
-
-    Inference leaves out a field that is never filled and takes empty lists for lists of text.
-    """
+    """The feeds read from JSON files without any declared schema, and merged into one schema."""
     source = Scratch(spark).path("feeds")
     write_json_feeds(spark, Dataset(spark, folder).feeds, source)
     return _record_summary(merge_feeds(read_json_feeds(spark, source)))

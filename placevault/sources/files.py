@@ -1,6 +1,7 @@
 """JSON-lines, CSV and partitioned Parquet files."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -78,3 +79,11 @@ def partition_folder(path: str, by: str, value: str) -> str:
 def write_partition(df: DataFrame, path: str, by: str, value: str) -> None:
     """Replace one folder of a partitioned table by the rows of ``df``, even if there are none."""
     df.drop(by).write.parquet(partition_folder(path, by, value), mode="overwrite")
+
+
+def empty_other_partitions(spark: SparkSession, path: str, by: str, keep: Sequence[str]) -> None:
+    """Leave no rows in any folder of a partitioned table but those of the values to ``keep``."""
+    kept = [partition_folder(path, by, value) for value in keep]
+    for name in filesystem.list_names(spark, path, f"{by}=*"):
+        if f"{path}/{name}" not in kept:
+            spark.read.parquet(kept[0]).limit(0).write.parquet(f"{path}/{name}", mode="overwrite")

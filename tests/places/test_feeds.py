@@ -4,11 +4,13 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from placevault.places.feeds import feeds_with, merge_feeds, read_json_feeds
+from placevault.places.feed_files import read_json_feeds
+from placevault.places.feeds import feeds_with, merge_feeds
 from placevault.places.schema import CLOSURES, JSON_RECORD, SERVICES
 from tests.support.places import feed, record, write_json_lines
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, table
 
 
 def test_brands_are_named_after_their_files_and_folders(spark, tmp_path):
@@ -41,3 +43,9 @@ def test_a_feed_s_lists_are_told_from_its_schema(spark, tmp_path):
     notes = {"placeId": 2, "temporaryClosures": ["closed in May"]}
     feeds = read_json_feeds(spark, write_json_lines(tmp_path, periods=[periods], notes=[notes]))
     assert list(feeds_with(feeds, CLOSURES)) == list(feeds_with(feeds, SERVICES)) == ["PERIODS"]
+
+
+def test_a_whole_column_of_the_wrong_kind_fails_the_merge(spark):
+    mistyped = table(spark, "placeid bigint, address string", [(1, "Straat 1")])
+    with pytest.raises(SparkRuntimeException, match="address holds string"):
+        merge_feeds({"A": mistyped}).collect()
