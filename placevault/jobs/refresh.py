@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placevault.operators.joins import relevant_part
+from placevault.operators.joins import possible_matches
 from placevault.operators.schema import add_missing, conform, select_fields
 from placevault.places.deliveries import RECENCY, latest_lines, valid_lines
 from placevault.places.feeds import Feeds, distinct_records
 from placevault.places.schema import BRAND, DELIVERY_LINE, PLACE_KEY
+from placevault.runtime.scratch import Scratch
 from placevault.sources import files
 from placevault.sources.upsert_table import UpsertTable
 
@@ -34,17 +35,19 @@ class CurrentPlaces:
     def merge(self, lines: DataFrame) -> None:
         """Let each place's latest valid line replace all its rows, unless they are as recent.
 
-        So a late, older line overwrites nothing, and merging a batch again changes nothing.
+        So a late, older line overwrites nothing, and merging a batch again changes nothing. The
+        table is filtered for the batch's places as it is read, so only those are shuffled.
         """
-        latest = latest_lines(lines.select(BRAND, *RECENCY, "payload"))
-        compared = latest.join(self._stored_state(latest), list(PLACE_KEY), "left")
-        newer = compared.where(F.isnull("_stored") | (F.struct(*RECENCY) > F.col("_stored")))
-        action = F.when(F.col("_in_snapshot"), "updated").otherwise("inserted").alias("action")
-        self._table.upsert(valid_lines(newer.select(*latest.columns, action)))
+        with Scratch(lines.sparkSession) as scratch:
+            latest = scratch.materialise(latest_lines(lines.select(BRAND, *RECENCY, "payload")))
+            compared = latest.join(self._stored_state(latest), list(PLACE_KEY), "left")
+            newer = compared.where(F.isnull("_stored") | (F.struct(*RECENCY) > F.col("_stored")))
+            action = F.when(F.col("_in_snapshot"), "updated").otherwise("inserted").alias("action")
+            self._table.upsert(valid_lines(newer.select(*latest.columns, action)))
 
     def _stored_state(self, places: DataFrame) -> DataFrame:
         """How recent these places are in the table, and whether the snapshot had them."""
-        versions = relevant_part(self._table.read_versions(), places, PLACE_KEY)
+        versions = possible_matches(self._table.read_versions(), places, PLACE_KEY)
         return versions.groupBy(*PLACE_KEY).agg(
             F.max(F.struct(*RECENCY)).alias("_stored"),
             F.bool_or(F.col("action") != "inserted").alias("_in_snapshot"),

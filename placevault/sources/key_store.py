@@ -1,5 +1,7 @@
 """The store of secret keys: one per entity, as CSV files with a header, apart from the data."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.functions.keys import KEY_COLUMN, fresh_key
+from placevault.operators.joins import possible_matches
 from placevault.runtime import filesystem
 from placevault.runtime.scratch import Scratch
 from placevault.runtime.sizing import spread
 from placevault.sources import files
 
+_ADDED = "added-"
+
 
 @dataclass(frozen=True)
 class KeyStore:
@@ -50,20 +55,26 @@ class KeyStore:
             ValueError: an id has several keys, which would multiply its rows in every join.
         """
         self._finish_rewrite()
-        is_new = not self.exists()
-        ids = entities.select(self.id_column, F.lit(0).alias("n_keys"))
-        if not is_new:
-            ids = ids.union(self.read().select(self.id_column, F.lit(1)))
-        counts = ids.dropna().groupBy(self.id_column).agg(F.sum("n_keys").alias("n_keys"))
+        return self._add_missing(entities, self.read() if self.exists() else None)
 
-        with Scratch(self.spark) as scratch:
-            unsettled = scratch.materialise(counts.where("n_keys != 1"))
-            n_ids, most_keys = unsettled.agg(F.count("*"), F.max("n_keys")).first()
-            if most_keys:
-                raise ValueError(f"{self.path} holds several keys for one {self.id_column}")
-            if n_ids or is_new:
-                self._append(self._with_fresh_keys(unsettled))
-        return n_ids
+    @contextmanager
+    def keys_for(self, batch: DataFrame, merge_after: int = 32) -> Iterator[DataFrame]:
+        """Like :meth:`ensure` at the cost of one batch, and gives the block that batch's keys.
+
+        The store is scanned once. Only the batch's ids are shuffled, and checked for repeated keys.
+        When ``merge_after`` batches have each added a folder, the store is first rewritten as one.
+        """
+        self._finish_rewrite()
+        if not self.exists():
+            self.ensure(batch)
+        if len(self._added()) >= merge_after:
+            self.replace(self.read())
+        known = possible_matches(self.read(), batch, [self.id_column]).persist()
+        try:
+            n_added = self._add_missing(batch, known)
+            yield known.union(self._read(f"{self.path}/{self._added()[-1]}")) if n_added else known
+        finally:
+            known.unpersist()
 
     def adopt(self, keys: DataFrame) -> None:
         """Add those of another store's keys whose id has none here."""
@@ -94,14 +105,31 @@ class KeyStore:
     def _standby(self) -> str:
         return f"{self.path.rstrip('/')}.standby"
 
+    def _add_missing(self, entities: DataFrame, known: DataFrame | None) -> int:
+        ids = entities.select(self.id_column, F.lit(0).alias("n_keys"))
+        if known is not None:
+            ids = ids.union(known.select(self.id_column, F.lit(1)))
+        counts = ids.dropna().groupBy(self.id_column).agg(F.sum("n_keys").alias("n_keys"))
+
+        with Scratch(self.spark) as scratch:
+            unsettled = scratch.materialise(counts.where("n_keys != 1"))
+            n_ids, most_keys = unsettled.agg(F.count("*"), F.max("n_keys")).first()
+            if most_keys:
+                raise ValueError(f"{self.path} holds several keys for one {self.id_column}")
+            if n_ids or known is None:
+                self._append(self._with_fresh_keys(unsettled))
+        return n_ids
+
+    def _added(self) -> list[str]:
+        return filesystem.list_names(self.spark, self.path, f"{_ADDED}*")
+
     def _with_fresh_keys(self, ids: DataFrame) -> DataFrame:
         return spread(ids.select(self.id_column)).withColumn(KEY_COLUMN, fresh_key())
 
     def _append(self, keys: DataFrame) -> None:
         """Write to a new folder: Spark's append mode would adopt the leftovers of a crashed job."""
-        earlier = filesystem.list_names(self.spark, self.path, "added-*")
-        number = max((int(name.removeprefix("added-")) for name in earlier), default=0) + 1
-        files.write_csv(keys, f"{self.path}/added-{number:08d}")
+        number = max((int(name.removeprefix(_ADDED)) for name in self._added()), default=0) + 1
+        files.write_csv(keys, f"{self.path}/{_ADDED}{number:08d}")
 
     def _read(self, path: str) -> DataFrame:
         schema = f"{self.id_column} {self.id_type}, {KEY_COLUMN} string"

@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 from placevault.operators.dedup import latest_per_key
 from placevault.operators.joins import lookup_join
 from placevault.runtime import filesystem
+from placevault.runtime.sizing import estimated_bytes
 
 _FULL = "full"
 _CHANGES = "changes"
 _STEP = "upsert_step"
+# Marks a folder of changes that includes all earlier ones.
+_FOLDED = "_FOLDED"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A full copy and the changes since, each in a numbered folder under ``path``.
 
-    An upsert writes only its own rows, and every ``compact_after`` upserts are folded into a new
-    full copy. A folder counts only when its write is complete, so readers never see half a step.
+    An upsert writes only its own rows. Every ``compact_after`` folders of changes are folded into
+    one, and the full copy is only rewritten once the changes have grown to half its size, so the
+    cost of compaction follows the changes.
+
+    A folder counts only when its write is complete, so readers never see half a step.
     Nothing is ever removed: :meth:`superseded` names what a retention job may delete.
     """
 
@@ -29,6 +35,10 @@ class UpsertTable:
     keys: Sequence[str]
     compact_after: int = 16
 
+    def exists(self) -> bool:
+        """Whether any rows, or an empty table, were ever stored here."""
+        return self._base() > 0
+
     def read(self) -> DataFrame:
         """The current rows."""
         full, changes = self._parts()
@@ -57,20 +67,29 @@ class UpsertTable:
         base = self._base()
         self._write(rows, _CHANGES if base else _FULL)
         if len(self._changes_after(base)) >= self.compact_after:
-            self.replace(self.read())
+            self._compact()
 
     def superseded(self) -> list[str]:
-        """The folders from before the current full copy."""
+        """The folders that a full copy or folded changes have made needless."""
         base = self._base()
-        steps = ((kind, step) for kind in (_FULL, _CHANGES) for step in self._steps(kind))
-        return [self._folder(kind, step) for kind, step in steps if step < base]
+        needed_from = {_FULL: base, _CHANGES: min(self._changes_after(base), default=base)}
+        steps = ((kind, step) for kind in needed_from for step in self._steps(kind))
+        return [self._folder(kind, step) for kind, step in steps if step < needed_from[kind]]
+
+    def _compact(self) -> None:
+        full, changes = self._parts()
+        if 2 * estimated_bytes(changes) >= estimated_bytes(full):
+            self.replace(self.read())
+        else:
+            folded = self._write(latest_per_key(changes, self.keys, [_STEP]).drop(_STEP), _CHANGES)
+            filesystem.touch(self.spark, f"{folded}/{_FOLDED}")
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         base = self._base()
         if not base:
             raise FileNotFoundError(f"no table at {self.path}")
         full = self.spark.read.parquet(self._folder(_FULL, base))
-        folders = self._changes_after(base)
+        folders = [self._folder(_CHANGES, step) for step in self._changes_after(base)]
         reader = self.spark.read.schema(full.schema).option("basePath", f"{self.path}/{_CHANGES}")
         return full, reader.parquet(*folders) if folders else None
 
@@ -79,13 +98,21 @@ class UpsertTable:
         newest_first = reversed(self._steps(_FULL))
         return next((step for step in newest_first if self._is_complete(_FULL, step)), 0)
 
-    def _changes_after(self, base: int) -> list[str]:
-        later = (step for step in self._steps(_CHANGES) if step > base)
-        return [self._folder(_CHANGES, step) for step in later if self._is_complete(_CHANGES, step)]
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _changes_after(self, base: int) -> list[int]:
+        """The steps of the complete changes that readers need, newest first."""
+        needed = []
+        for step in reversed(self._steps(_CHANGES)):
+            if step > base and self._is_complete(_CHANGES, step):
+                needed.append(step)
+                if filesystem.exists(self.spark, f"{self._folder(_CHANGES, step)}/{_FOLDED}"):
+                    break
+        return needed
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
         last = max(self._steps(_FULL) + self._steps(_CHANGES), default=0)
-        rows.write.parquet(self._folder(kind, last + 1))
+        folder = self._folder(kind, last + 1)
+        rows.write.parquet(folder)
+        return folder
 
     def _steps(self, kind: str) -> list[int]:
         names = filesystem.list_names(self.spark, f"{self.path}/{kind}", f"{_STEP}=*")

@@ -79,15 +79,14 @@ class AggregateStream(LineStream):
     keys: ClassVar[Sequence[str]]
 
     def start(
-        self, lines: DataFrame, every: str | None = None, state_partitions: int | None = None
+        self, lines: DataFrame, every: str | None = None, state_partitions: int = 4
     ) -> StreamingQuery:
-        """Start the job. Its first start fixes the ``state_partitions``, by default one per core.
+        """Start the job. Its first start fixes the ``state_partitions``.
 
-        Every partition commits files in every batch, even an empty one, so a batch job's number of
-        shuffle partitions would be far too many.
+        This is for few keys, such as days or labels. Every partition commits files in every batch,
+        even an empty one, so a batch job's number of shuffle partitions would be far too many.
         """
-        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        with session_setting(self.spark, "spark.sql.shuffle.partitions", partitions):
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", state_partitions):
             return super().start(lines, every)
 
     def table(self) -> DataFrame:

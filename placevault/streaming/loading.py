@@ -13,7 +13,6 @@ from placevault.places.deliveries import is_invalid, screen_lines
 from placevault.places.provinces import with_province
 from placevault.places.schema import BRAND, DELIVERY_LINE, LATITUDE, LONGITUDE, RECORD
 from placevault.runtime import filesystem
-from placevault.runtime.sizing import collect_few
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 from placevault.sources.quarantine import OUTCOME, ScreenedTable, with_outcome
@@ -59,8 +58,8 @@ class DedupStream(LineStream):
     """Passes each delivery on once: lines are the same if brand, export time and payload are.
 
     A repeat may come at any time, so state would grow for ever. The table itself is the memory
-    instead. It is partitioned by export day, and a batch reads only the fingerprints of its own
-    days. Lines without a payload are skipped.
+    instead. It is partitioned by export day, and a batch reads only the fingerprints from its first
+    day to its last. Lines without a payload are skipped.
     """
 
     _DELIVERY = ("payload_sha256", BRAND, "exported_at")
@@ -75,16 +74,24 @@ class DedupStream(LineStream):
         return fingerprinted.writeStream.foreachBatch(self._append_unseen)
 
     def _append_unseen(self, lines: DataFrame, batch_id: int) -> None:
-        days = collect_few(lines.selectExpr("string(export_day)").distinct(), "days in a batch")
-        folders = (files.partition_folder(self.table_path, "export_day", day) for (day,) in days)
-        stored = [folder for folder in folders if filesystem.exists(self.spark, folder)]
-
+        stored = self._stored_days(lines)
         unseen = lines.dropDuplicates(list(self._DELIVERY))
         if stored:
             seen = self._read(*stored).where(F.col(BATCH) != batch_id)
             unseen = unseen.join(seen, list(self._DELIVERY), "left_anti")
         write_batch(unseen, self.table_path, batch_id, "export_day")
 
+    def _stored_days(self, lines: DataFrame) -> list[str]:
+        """The table's folders from the batch's first export day to its last, and that of no day."""
+        day = F.col("export_day").cast("string")
+        first, last, undated = (
+            files.partition_folder(self.table_path, "export_day", end or "")
+            for end in (*lines.agg(F.min(day), F.max(day)).first(), None)
+        )
+        names = filesystem.list_names(self.spark, self.table_path, "export_day=*")
+        folders = (f"{self.table_path}/{name}" for name in names)
+        return [folder for folder in folders if first <= folder <= last or folder == undated]
+
     def _read(self, *folders: str) -> DataFrame:
         added = f"payload_sha256 string, export_day date, {BATCH} bigint"
         return _read_back(self.spark, self.table_path, added, *folders)
@@ -115,11 +122,11 @@ class ProtectedStream(LineStream):
     def _append_sealed(self, lines: DataFrame, batch_id: int) -> None:
         screened = screen_lines(lines).drop("payload").persist()
         try:
-            self._store.ensure(screened)
-            sealed = seal_addresses(screened.where(~is_invalid()), self._store)
-            rejected = screened.where(is_invalid()).drop(*RECORD.names)
-            rows = with_outcome(union_all([sealed, rejected]), is_invalid())
-            write_batch(rows, self.table_path, batch_id, OUTCOME, BRAND)
+            with self._store.keys_for(screened) as keys:
+                sealed = seal_addresses(screened.where(~is_invalid()), keys)
+                rejected = screened.where(is_invalid()).drop(*RECORD.names)
+                rows = with_outcome(union_all([sealed, rejected]), is_invalid())
+                write_batch(rows, self.table_path, batch_id, OUTCOME, BRAND)
         finally:
             screened.unpersist()
 

@@ -2,34 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from placevault.functions.arrays import distinct_labels
 from placevault.operators.dedup import latest_per_key
+from placevault.operators.joins import possible_matches
 from placevault.operators.ranges import RangeTable
 from placevault.places.deliveries import RECENCY, is_invalid, parse_lines, valid_lines
 from placevault.places.provinces import with_province
 from placevault.places.schema import BRAND, PLACE_KEY, POSTAL_CODE, SERVICES
-from placevault.runtime.scratch import materialise
-from placevault.streaming.base import AggregateStream
+from placevault.runtime.scratch import Scratch, materialise
+from placevault.sources.upsert_table import UpsertTable
+from placevault.streaming.base import BATCH, AggregateStream, LineStream
 
 
-class LatestPlacesStream(AggregateStream):
+class LatestPlacesStream(LineStream):
     """Keeps one row per place, from its latest valid line, with the number of its lines.
 
-    The state has one short row per place; use the RocksDB state store when there are many.
+    The stored table is the only state, so nothing grows on the executors. Each row remembers the
+    batch that last changed it, which keeps a batch that runs twice from counting twice.
     """
 
-    keys = PLACE_KEY
-
     def __init__(self, spark: SparkSession, output: str, provinces: RangeTable) -> None:
         super().__init__(spark, output)
         self._provinces = provinces
+        self._stored = UpsertTable(spark, self.table_path, PLACE_KEY)
 
-    def _aggregate(self, lines: DataFrame) -> DataFrame:
+    def table(self) -> DataFrame:
+        return self._stored.read().drop(BATCH)
+
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
         records = valid_lines(lines, ["commercialname", POSTAL_CODE, "isactive", SERVICES])
         services = F.coalesce(F.sort_array(distinct_labels(SERVICES)), F.array())
         states = with_province(records, self._provinces).select(
-            *self.keys,
+            *PLACE_KEY,
             "line_id",
             "exported_at",
             "commercialname",
@@ -38,7 +44,27 @@ class LatestPlacesStream(AggregateStream):
             "isactive",
             services.alias("services"),
         )
-        return latest_per_key(states, self.keys, RECENCY, F.count("*").alias("n_lines"))
+        return states.writeStream.foreachBatch(self._merge)
+
+    def _merge(self, states: DataFrame, batch_id: int) -> None:
+        news = latest_per_key(states, PLACE_KEY, RECENCY, F.count("*").alias("n_lines"))
+        with Scratch(self.spark) as scratch:
+            if self._stored.exists():
+                news = self._added_to_stored(scratch.materialise(news), batch_id)
+            self._stored.upsert(news.withColumn(BATCH, F.lit(batch_id).cast("long")))
+
+    def _added_to_stored(self, news: DataFrame, batch_id: int) -> DataFrame:
+        """The new rows of the batch's places, apart from those that have had this batch."""
+        versions = possible_matches(self._stored.read_versions(), news, PLACE_KEY)
+        state = [name for name in news.columns if name not in (*PLACE_KEY, "n_lines")]
+        last = F.max_by(F.struct(*state, "n_lines", BATCH), BATCH).alias("old")
+        paired = news.join(versions.groupBy(*PLACE_KEY).agg(last), list(PLACE_KEY), "left")
+
+        is_late = F.struct(*RECENCY) < F.struct(*(f"old.{name}" for name in RECENCY))
+        latest = {n: F.when(is_late, F.col(f"old.{n}")).otherwise(F.col(n)) for n in state}
+        n_lines = F.col("n_lines") + F.zeroifnull("old.n_lines")
+        pending = paired.where(F.isnull("old") | (F.col(f"old.{BATCH}") < batch_id))
+        return pending.withColumns({**latest, "n_lines": n_lines}).drop("old")
 
 
 class DailyCountsStream(AggregateStream):

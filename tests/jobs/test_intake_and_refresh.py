@@ -7,8 +7,8 @@ from placevault.places.deliveries import arrival_waves
 from placevault.places.feeds import merge_feeds
 from placevault.places.schema import RECORD
 from placevault.sources import files
-from tests.support.execution import snapshot
-from tests.support.places import feed, line, lines, record
+from tests.support.execution import records_moved, snapshot
+from tests.support.places import feed, line, lines, record, write_json_lines
 from tests.support.rows import assert_rows, column, table
 
 REASONS = {
@@ -60,8 +60,30 @@ def test_a_load_stores_whole_records_and_a_reason_for_the_rest(spark, mixed_line
 
 
 def test_the_quarantine_accounts_for_every_line(mixed_lines, tmp_path):
-    counts = intake.quarantine_lines(mixed_lines, str(tmp_path)).counts
-    assert counts == {"accepted_A": 0, "rejected_A": 11, "accepted_B": 1, "rejected_B": 0}
+    result = intake.quarantine_lines(mixed_lines, str(tmp_path))
+    assert_rows(result.breakdown, [("A", 0, 11), ("B", 1, 0)])
+    assert result.counts == {"accepted": 1, "rejected": 11}
+
+
+def test_lines_are_counted_for_any_number_of_brands(spark, tmp_path):
+    sent = lines(spark, *(line(n, '{"placeId":1}', brand=f"B{n}") for n in range(10_001)))
+    assert intake.quarantine_lines(sent, str(tmp_path)).breakdown.count() == 10_001
+
+
+def test_a_feed_load_counts_and_keeps_its_damaged_lines(spark, tmp_path):
+    source = write_json_lines(tmp_path / "feeds", a=[record(1), "text"], b=[record(2)])
+    result = intake.load_feeds(spark, source, f"{tmp_path}/out", f"{tmp_path}/damaged")
+    assert_rows(result.table.drop("brand"), feed(spark, record(1), record(2)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/damaged"), [('"text"', "A")])
+    assert_rows(result.breakdown, [("A", 1, 1), ("B", 1, 0)])
+
+
+def test_a_merge_shuffles_its_batch_and_not_the_table(spark, tmp_path, nothing_is_small):
+    places = refresh.CurrentPlaces(spark, str(tmp_path))
+    places.load_snapshot({"A": spark.range(20_000).toDF("placeid")})
+    with records_moved(spark) as moved:
+        places.merge(lines(spark, *(line(n, record(n)) for n in range(300))))
+    assert moved["shuffled"] < 5 * 300
 
 
 @pytest.mark.parametrize(

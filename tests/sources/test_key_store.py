@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 from tests.support.ciphers import key_bytes, made_up_key
-from tests.support.execution import snapshot, stored_text
+from tests.support.execution import records_moved, snapshot, stored_text
 from tests.support.places import key_table
 from tests.support.rows import assert_rows, table
 
@@ -96,3 +96,21 @@ def test_text_ids_keep_their_zeros(spark, tmp_path):
     store = KeyStore(spark, str(tmp_path), "branch", "string")
     assert store.ensure(table(spark, "branch string", [("007",), ("7",)])) == 2
     assert_rows(store.read().select("branch"), [("007",), ("7",)])
+
+
+def test_a_small_batch_scans_the_store_once_and_shuffles_its_own_ids(spark, store, nothing_is_small):
+    store.ensure(spark.range(20_000).toDF("placeid"))
+    with records_moved(spark) as moved, store.keys_for(places(spark, 1, 2, -3, None)) as keys:
+        given = keys.collect()
+    assert 20_000 <= moved["read"] < 20_100 and moved["shuffled"] < 30
+    assert_rows(given, store.read().where("placeid IN (1, 2, -3)"))
+
+
+def test_many_batches_leave_few_folders_and_change_no_key(spark, store):
+    given = set()
+    for place in range(7):
+        with store.keys_for(places(spark, 0, place), merge_after=2) as keys:
+            given.update(keys.collect())
+        assert len(list(Path(store.path).glob("*/"))) <= 2
+    assert len(given) == 7
+    assert_rows(store.read(), given)

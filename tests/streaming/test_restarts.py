@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from placevault.operators.encryption import decrypt_fields
-from placevault.places.provinces import belgian_provinces
+from placevault.places.provinces import belgian_provinces, province_table
 from placevault.places.schema import PLACE_ID, PROTECTED, STREET
 from placevault.sources.key_store import KeyStore
 from placevault.streaming.base import LineStream, read_inbox
@@ -98,3 +98,21 @@ def test_daily_counts(spark, output, run_with_crashes):
 def test_unseen_labels(spark, output, run_with_crashes, known, expected):
     job = UnseenLabelsStream(spark, output, table(spark, "label string", zip(known)))
     assert_rows(run_with_crashes(job).select("label", "n_lines"), expected)
+
+
+@pytest.mark.parametrize("job", [IngestStream, LatestPlacesStream, DailyCountsStream])
+def test_hundreds_of_overlapping_province_ranges(spark, tmp_path, output, job):
+    ranges = [(n, f"P{n}", 1000 + 10 * n, 1025 + 10 * n) for n in range(300)]
+    provinces = province_table(table(spark, "range_no int, province string, lo int, hi int", ranges))
+    expected = {"999": None, "1025": "P0", "1026": "P1", "2500": "P148", "4015": "P299"}
+    sent = lines(spark, *(line(n, record(n, code)) for n, code in enumerate(expected)))
+    result = job(spark, output, provinces).replay(sent, str(tmp_path / "inbox"), n_waves=1)
+    assert_rows(column(result, "province"), expected.values())
+
+
+def test_a_batch_may_span_any_number_of_export_days(spark, output):
+    job = DedupStream(spark, output)
+    for day in ("1969-12-31", "1980-01-01"):
+        Path(job.table_path, f"export_day={day}").mkdir(parents=True)
+    batch = spark.range(10_001).selectExpr("date_from_unix_date(int(id)) AS export_day")
+    assert job._stored_days(batch) == [f"{job.table_path}/export_day=1980-01-01"]
