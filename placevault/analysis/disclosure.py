@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placevault.functions import fernet
-from placevault.functions.digests import fingerprint
+from placevault.functions.digests import fingerprint, hidden_salt
 from placevault.functions.flags import names_of_true
 from placevault.functions.text import match_form, non_blank
 from placevault.operators.anonymity import generalise_positions, singling_out
@@ -32,6 +32,8 @@ PLACEHOLDER_EMAIL = "none@none.example"
 # The fewest places among which one counts as hidden.
 CROWD = 5
 
+_SALT = "_salt"
+
 
 def find_leaks(published: DataFrame, keys: DataFrame) -> DataFrame:
     """Per place, the ``n_rows`` with each ``finding`` of an exposed address, but not its text."""
@@ -81,10 +83,10 @@ def find_sites(records: DataFrame) -> DataFrame:
     rows = identified(records)
     address = F.array(*map(match_form, (POSTAL_CODE, STREET, HOUSE_NUMBER)))
     shared = [
-        F.when(F.forall(address, F.isnotnull), fingerprint(address.alias("address"))),
+        F.when(F.forall(address, F.isnotnull), fingerprint(_SALT, address.alias("address"))),
         F.when(has_position(), fingerprint(_position().alias("position"))),
     ]
-    sites = link_groups(rows, PLACE_ID, shared, "site_id")
+    sites = link_groups(_salted(rows), PLACE_ID, shared, "site_id")
     return with_group_totals(
         rows.select(*PLACE).distinct(),
         sites,
@@ -98,10 +100,10 @@ def find_people(clear: DataFrame, sealed: DataFrame, keys: DataFrame) -> DataFra
     opened = decrypt_fields(sealed, keys, CUSTOMER_ID, [EMAIL], on_error="null")
     email = match_form(EMAIL)
     shared = [
-        F.when(email != PLACEHOLDER_EMAIL, fingerprint(email.alias(EMAIL))),
+        F.when(email != PLACEHOLDER_EMAIL, fingerprint(_SALT, email.alias(EMAIL))),
         F.when(non_blank(CUSTOMER_TAG), fingerprint(CUSTOMER_TAG)),
     ]
-    people = link_groups(union_all([clear, opened]), CUSTOMER_ID, shared, "person_id")
+    people = link_groups(_salted(union_all([clear, opened])), CUSTOMER_ID, shared, "person_id")
 
     ids = union_all([clear, sealed]).select(CUSTOMER_ID).dropna().distinct()
     accounts = ids.join(keys.select(CUSTOMER_ID, F.lit(True).alias("has_key")), CUSTOMER_ID, "left")
@@ -109,6 +111,11 @@ def find_people(clear: DataFrame, sealed: DataFrame, keys: DataFrame) -> DataFra
     return with_group_totals(accounts, people, *totals)
 
 
+def _salted(rows: DataFrame) -> DataFrame:
+    """Linking stores digests in scratch space; a secret of this run keeps them from being guessed."""
+    return rows.withColumn(_SALT, hidden_salt(rows.sparkSession))
+
+
 def _position() -> Column:
     """Latitude and longitude. Adding zero turns -0.0, which would print differently, into 0.0."""
     return F.array(F.col(LATITUDE) + 0.0, F.col(LONGITUDE) + 0.0)

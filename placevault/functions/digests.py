@@ -1,6 +1,9 @@
 """SHA-256 digests."""
 
-from pyspark.sql import Column
+import secrets
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from placevault.functions import ColumnOrName
@@ -28,3 +31,12 @@ def fingerprint(*values: ColumnOrName) -> Column:
     Unlike a concatenation it keeps values, names and nulls apart.
     """
     return sha256_bytes(F.to_json(F.struct(*values), _FULL_PRECISION))
+
+
+def hidden_salt(spark: SparkSession, salt: str | None = None) -> Column:
+    """The given salt, or a new random one that is stored nowhere.
+
+    It is read from a one-row table, because a literal would be printed in query plans.
+    """
+    chosen = secrets.token_hex() if salt is None else salt
+    return spark.createDataFrame(pa.table({"salt": [chosen]})).scalar()

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placevault.functions.digests import sha256_hex
+from placevault.functions.digests import hidden_salt, sha256_hex
 from placevault.operators.nested import leaf_name, set_fields
 
 
@@ -18,15 +17,14 @@ def pseudonymise(
     A pseudonym is the hex SHA-256 of the salt followed by the value. Without a secret salt, short
     values such as house numbers are easy to guess from it.
     """
-    # The salt is read from a one-row table, because a literal would be printed in query plans.
-    salts = [] if salt is None else [df.sparkSession.createDataFrame(pa.table({"salt": [salt]}))]
+    salts = [] if salt is None else [hidden_salt(df.sparkSession, salt)]
 
     def target(field: str) -> str:
         name = leaf_name(field)
         return field if replace else f"{field.removesuffix(name)}pseudo_{name}"
 
     def pseudonym(field: str) -> Column:
-        return sha256_hex(F.concat(*(table.scalar() for table in salts), field))
+        return sha256_hex(F.concat(*salts, field))
 
     return set_fields(df, {target(field): pseudonym(field) for field in fields})
 
