@@ -9,6 +9,7 @@ from placevault.jobs.intake import validate_feeds
 from placevault.operators.nested import split_on_empty
 from placevault.operators.profile import stage_counts
 from placevault.operators.ranking import top_rows
+from placevault.operators.schema import union_sources
 from placevault.places.schema import BRAND, CLOSURES, PLACE, PLACE_ID
 from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
@@ -20,8 +21,13 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closure_list_split(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of each brand list a closure, and how many have an empty or null list."""
-    listed, unlisted = split_on_empty(Dataset(spark, folder).feed_rows(), CLOSURES)
+    """How many rows of each brand list a closure, as a period or a text, and how many do not."""
+    sent = Dataset(spark, folder).feeds
+    sides = zip(*(split_on_empty(feed, CLOSURES) for feed in sent.values()))
+    listed, unlisted = (
+        union_sources({brand: rows.select() for brand, rows in zip(sent, side)}, BRAND)
+        for side in sides
+    )
     counts = stage_counts({"with_closures": listed, "without_closures": unlisted}, [BRAND])
     return counts.select(BRAND, F.col("stage").alias("side"), "n_rows")
 

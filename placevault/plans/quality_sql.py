@@ -37,8 +37,9 @@ FROM totals UNPIVOT INCLUDE NULLS (n FOR stage IN (COLUMNS(* EXCLUDE (brand))))
 
 ROWS_WITH_AND_WITHOUT_CLOSURES = f"""
 WITH {FEEDS}
-SELECT brand, if(len(temporaryclosures) > 0, 'with_closures', 'without_closures') AS side,
-    count(*) AS n_rows
+SELECT brand, if(
+    coalesce(len(temporaryclosures), len(closure_notes)) > 0, 'with_closures', 'without_closures'
+) AS side, count(*) AS n_rows
 FROM feed_rows GROUP BY ALL
 """
 

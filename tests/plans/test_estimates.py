@@ -6,11 +6,18 @@ from statistics import mean, median
 
 from placevault.plans import imputation, profiling
 from tests.support.rows import assert_rows, frozen, pick, rows_of
+from tests.support.tables import data_folder
 
 # Scores on fewer held-out rows than this are mostly noise.
 ENOUGH_TO_SCORE = 200
 
 
+def train_and_test(rows: list[dict]) -> tuple[list[dict], list[dict]]:
+    train, test = ([row for row in rows if row["split"] == split] for split in ("train", "test"))
+    assert len(test) >= ENOUGH_TO_SCORE
+    return train, test
+
+
 def split_of(place: int, target: object) -> str:
     return "unknown" if target is None else "train" if place % 5 else "test"
 
@@ -65,23 +72,26 @@ def test_province_from_coordinates(spark, tables):
     result = imputation.province_from_coordinates(spark, tables.folder)
     assert_rows(result.drop("predicted_province"), [(*p, split_of(p[0], p[3])) for p in points])
 
-    rows, trained = rows_of(result), defaultdict(list)
-    for row in rows:
-        if row["split"] == "train":
-            trained[row["province"]].append(pick(row, "latitude longitude"))
-    assert {row["predicted_province"] for row in rows} <= trained.keys()
+    rows = rows_of(result)
+    trained = {row["province"] for row in rows if row["split"] == "train"}
+    assert {row["predicted_province"] for row in rows} <= trained
     verdicts = {pick(row, "latitude longitude predicted_province") for row in rows}
     assert len(verdicts) == len({verdict[:2] for verdict in verdicts})
 
+
+def test_predicted_provinces_beat_the_nearest_centre(spark):
+    result = imputation.province_from_coordinates(spark, str(data_folder("sf0.1")))
+    train, held_out = train_and_test(rows_of(result))
+    trained = defaultdict(list)
+    for row in train:
+        trained[row["province"]].append(pick(row, "latitude longitude"))
     centres = {name: tuple(map(median, zip(*spots))) for name, spots in trained.items()}
 
     def nearest_centre(row: dict) -> str:
         return min(centres, key=lambda name: dist(centres[name], pick(row, "latitude longitude")))
 
-    held_out = [row for row in rows if row["split"] == "test"]
-    if len(held_out) >= ENOUGH_TO_SCORE:
-        accuracy = mean(row["predicted_province"] == row["province"] for row in held_out)
-        assert accuracy >= mean(nearest_centre(row) == row["province"] for row in held_out) - 0.03
+    accuracy = mean(row["predicted_province"] == row["province"] for row in held_out)
+    assert accuracy > mean(nearest_centre(row) == row["province"] for row in held_out)
 
 
 def test_missing_service_model(spark, tables):
@@ -95,18 +105,19 @@ def test_missing_service_model(spark, tables):
             expected.append((row["brand"], place, *ids, has_pickup, split_of(place, has_pickup)))
     result = imputation.missing_service_model(spark, tables.folder)
     assert_rows(result.drop("probability"), expected)
+    assert all(0 <= row["probability"] <= 1 for row in rows_of(result))
+
 
-    rows, outcomes = rows_of(result), defaultdict(list)
-    assert all(0 <= row["probability"] <= 1 for row in rows)
-    for row in rows:
-        if row["split"] == "train":
-            outcomes[row["placetype_id"]].append(row["has_pickup"])
-            outcomes["any"].append(row["has_pickup"])
+def test_service_probabilities_are_as_good_as_the_rate_per_place_type(spark):
+    result = imputation.missing_service_model(spark, str(data_folder("sf0.1")))
+    train, held_out = train_and_test(rows_of(result))
+    outcomes = defaultdict(list)
+    for row in train:
+        outcomes[row["placetype_id"]].append(row["has_pickup"])
+        outcomes["any"].append(row["has_pickup"])
     rates = {place_type: mean(seen) for place_type, seen in outcomes.items()}
 
-    held_out = [row for row in rows if row["split"] == "test"]
-    if len(held_out) >= ENOUGH_TO_SCORE:
-        guesses = [rates.get(row["placetype_id"], rates["any"]) for row in held_out]
-        baseline = mean((guess - row["has_pickup"]) ** 2 for guess, row in zip(guesses, held_out))
-        error = mean((row["probability"] - row["has_pickup"]) ** 2 for row in held_out)
-        assert error <= baseline + 0.01
+    guesses = [rates.get(row["placetype_id"], rates["any"]) for row in held_out]
+    baseline = mean((guess - row["has_pickup"]) ** 2 for guess, row in zip(guesses, held_out))
+    error = mean((row["probability"] - row["has_pickup"]) ** 2 for row in held_out)
+    assert error <= baseline + 0.01
