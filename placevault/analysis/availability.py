@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placevault.functions.arrays import covered_length, distinct_labels, length
+from placevault.functions.arrays import covered_length, distinct_labels, holds, length
 from placevault.functions.dates import MINUTES_PER_DAY, day_number, day_text, minute_of_day
 from placevault.operators.encoding import add_indicators, indicator_names
 from placevault.operators.intervals import count_covering, merge_intervals
+from placevault.operators.joins import lookup_join
+from placevault.operators.nearest import POSITION, nearest_targets
 from placevault.operators.nested import compute_once
 from placevault.operators.ranges import RangeTable
 from placevault.places.feeds import identified
@@ -20,12 +22,16 @@ from placevault.places.schema import (
     BRAND,
     CLOSURES,
     HOURS,
+    LATITUDE,
+    LONGITUDE,
     PARTNERS,
     PLACE,
     PLACE_ID,
     PLACE_KEY,
     SERVICES,
 )
+from placevault.places.views import has_position
+from placevault.runtime.scratch import materialise
 
 
 def places_per_province(
@@ -108,6 +114,20 @@ def open_days_in_closures(records: DataFrame) -> DataFrame:
     )
 
 
+def nearest_offers(records: DataFrame, service: str) -> DataFrame:
+    """For each position of a place without the service, the nearest place that has it.
+
+    ``nearest_placeid`` and ``distance_km`` are null only if no place has the service.
+    """
+    located = identified(records).where(has_position())
+    rows = located.select(PLACE_ID, LATITUDE, LONGITUDE, holds(SERVICES, service).alias("offers"))
+    rows = materialise(rows.distinct())
+    offers = rows.where("offers")
+    lacking = materialise(rows.drop("offers").join(offers.select(PLACE_ID), PLACE_ID, "left_anti"))
+    answers = lookup_join(lacking, nearest_targets(lacking, offers, PLACE_ID), POSITION)
+    return answers.select(*lacking.columns, F.col("nearest").alias("nearest_placeid"), "distance_km")
+
+
 def _closures(records: DataFrame) -> DataFrame:
     """Each place's closures as intervals of days; one without a last day has no stop."""
     days = {"start": day_number(F.col("from")), "stop": day_number(F.col("till")) + 1}

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from placevault.jobs import access, intake, key_lifecycle, publish, refresh
 from placevault.operators.ranges import RangeTable
 from placevault.places.deliveries import read_lines
-from placevault.places.feeds import merge_feeds, read_json_feeds
+from placevault.places.feed_files import FeedFiles, read_json_feeds
+from placevault.places.feeds import merge_feeds
 from placevault.places.schema import BRAND, SERVICES
 from placevault.plans.registry import find_queries
+from placevault.runtime.scratch import Scratch
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 from placevault.streaming import loading, monitoring
@@ -64,8 +66,11 @@ def rotate_keys(spark: SparkSession, table: str, keys: str, output: str, new_key
 
 def erase_keys(spark: SparkSession, feeds: str, keys: str, log: str, max_share: float) -> None:
     """Destroy, for good, the keys of all places that are in none of the feeds."""
-    remaining = merge_feeds(read_json_feeds(spark, feeds))
-    key_lifecycle.erase_keys(KeyStore(spark, keys), remaining, log, max_share)
+    with Scratch(spark) as scratch:
+        parsed = FeedFiles(spark, feeds, scratch)
+        if parsed.n_damaged:
+            raise ValueError(f"refusing to erase keys: {parsed.n_damaged} feed lines are damaged")
+        key_lifecycle.erase_keys(KeyStore(spark, keys), merge_feeds(parsed.feeds), log, max_share)
 
 
 def stream_ingest(

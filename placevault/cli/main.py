@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 import placevault
 from placevault.cli import commands
-from placevault.jobs import access, publish
+from placevault.jobs import access, intake, publish, repair
 from placevault.places.provinces import belgian_provinces, province_table
 from placevault.runtime import filesystem
 
 # Each job takes the session, then these arguments in order, then these options by name.
 _COMMANDS = {
-    "publish-feed-places": (publish.publish_feed_places, "feeds output keys --provinces"),
+    "publish-feed-places": (
+        publish.publish_feed_places,
+        "feeds output keys --provinces --quarantine",
+    ),
     "publish-places": (publish.publish_places, "lines output keys quarantine --provinces"),
     "publish-lossless": (
         publish.publish_lossless_long_table,
@@ -23,19 +26,21 @@ _COMMANDS = {
     ),
     "publish-classic": (
         publish.publish_classic_long_table,
-        "feeds output keys --provinces --keep-keys",
+        "feeds output keys --provinces --keep-keys --quarantine",
     ),
     "publish-resumably": (commands.publish_resumably, "feeds output keys release"),
     "read": (access.read_in_clear, "table keys --rows"),
     "describe": (access.describe_long_table, "table --rows"),
     "pseudonymise": (access.copy_with_pseudonyms, "table output"),
     "copy-for-analysts": (commands.copy_for_analysts, "table keys output salt_file"),
+    "load-feeds": (intake.load_feeds, "feeds output quarantine --strict"),
     "validate": (commands.validate, "feeds output"),
     "ingest": (commands.ingest, "lines output"),
     "load-snapshot": (commands.load_snapshot, "feeds table"),
     "merge": (commands.merge, "lines table"),
     "republish-brand": (commands.republish_brand, "lines table brand"),
     "rotate-keys": (commands.rotate_keys, "table keys output new_keys"),
+    "repair-tokens": (repair.repair_tokens, "table keys output quarantine"),
     "erase-keys": (commands.erase_keys, "feeds keys erasure_log --max-share"),
     "stream-ingest": (commands.stream_ingest, "inbox output --provinces --every"),
     "stream-dedup": (commands.stream_dedup, "inbox output --every"),
@@ -53,7 +58,7 @@ _LOCATIONS = {
     "output": "where to write the result",
     "keys": "key store",
     "new_keys": "key store to create",
-    "quarantine": "where to write the invalid lines",
+    "quarantine": "where to write what is set aside",
     "erasure_log": "table to which the erased ids are appended",
     "folder": "folder of tables, each stored as <name>.parquet",
 }
@@ -65,6 +70,8 @@ _ARGUMENTS = {
     "name": {"help": "name of the query"},
     "--provinces": {"help": "Parquet table of postal ranges to use instead of Belgium's"},
     "--keep-keys": {"help": "keep the stored keys instead of renewing all", "action": "store_true"},
+    "--quarantine": {"help": "where to append damaged lines, instead of beside the keys"},
+    "--strict": {"help": "load only lines that are one plain JSON object", "action": "store_true"},
     "--max-share": {"help": "refuse to erase more of the keys", "type": float, "default": 0.1},
     "--every": {"help": "keep running, with a batch at an interval like '1 minute'"},
     "--output": {"help": "new location for the whole result, as Parquet"},

@@ -34,3 +34,8 @@ def daily_open_minutes(spark: SparkSession, folder: str) -> DataFrame:
 def open_during_closure(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a place advertises opening hours although it has announced a closure."""
     return availability.open_days_in_closures(Dataset(spark, folder).feed_rows(HOURS, CLOSURES))
+
+
+def nearest_service_place(spark: SparkSession, folder: str, service: str = "PICKUP") -> DataFrame:
+    """The gaps in a service's coverage: each place without it, and the nearest place with it."""
+    return availability.nearest_offers(Dataset(spark, folder).feed_rows(), service)

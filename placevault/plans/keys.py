@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from placevault.analysis import keys
 from placevault.jobs.key_lifecycle import erase_keys, migrate_to_gcm, rotate_keys
+from placevault.jobs.repair import repair_tokens
 from placevault.operators.encryption import decrypt_fields
 from placevault.places.schema import (
     BRAND,
@@ -12,12 +13,14 @@ from placevault.places.schema import (
     CUSTOMER_TAG,
     EMAIL,
     PLACE_ID,
+    POSTAL_CODE,
     PROTECTED,
     SERVICES,
     STREET,
 )
 from placevault.plans.dataset import Dataset
 from placevault.runtime.scratch import Scratch
+from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 
 
@@ -78,3 +81,17 @@ def token_format_migration(spark: SparkSession, folder: str) -> DataFrame:
         new_token.alias("new_token"),
         F.length(new_token).alias("new_token_length"),
     )
+
+
+def published_token_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Encrypt the published values left in clear, restore damaged ones and return all decrypted."""
+    data = Dataset(spark, folder)
+    table, output, quarantine = map(Scratch(spark).path, ("table", "repaired", "quarantine"))
+    files.write_partitioned(data.published, table, BRAND)
+    store = KeyStore.scratch_copy(data.place_keys)
+    repaired = repair_tokens(spark, table, store.path, output, quarantine).table
+    rows = repaired.withColumn("street_token", F.col(STREET))
+    statuses = ("street_status", "house_status")
+    return decrypt_fields(rows, store.read(), PLACE_ID, PROTECTED).select(
+        PLACE_ID, BRAND, POSTAL_CODE, SERVICES, *statuses, *PROTECTED, "street_token"
+    )

@@ -82,3 +82,31 @@ def test_token_format_migration(spark, tables):
         tokens += [token] if token else []
     assert_rows(opened, expected)
     assert len(set(tokens)) == len(tokens)
+
+
+def test_published_token_repair(spark, tables):
+    fields = {"streetname": "clear_street", "housenumber": "clear_house"}
+    intact = defaultdict(set)
+    for row in tables.published:
+        for field, clear in fields.items():
+            intact[field, pick(row, "brand placeid postalcode")].add(row[clear])
+
+    def repaired(row: dict, field: str) -> tuple[str, str | None]:
+        texts = intact[field, pick(row, "brand placeid postalcode")] - {None}
+        if row[field] is None or row[fields[field]] is not None:
+            return "null" if row[field] is None else "intact", row[fields[field]]
+        if ciphers.key_bytes(tables.place_keys.get(row["placeid"])) and row[field][:6] != "gAAAAA":
+            return "sealed", row[field]
+        return ("restored", *texts) if len(texts) == 1 else ("lost", None)
+
+    expected = []
+    for row in tables.published:
+        statuses, texts = zip(*(repaired(row, field) for field in fields))
+        expected.append((*pick(row, "placeid brand postalcode handoverservices"), *statuses, *texts))
+    rows = keys.published_token_repair(spark, tables.folder).collect()
+    assert_rows([row[:-1] for row in rows], expected)
+
+    unchanged = [row["streetname"] for row in tables.published if row["clear_street"] is not None]
+    assert_rows([row.street_token for row in rows if row.street_status == "intact"], unchanged)
+    new = [row.street_token for row in rows if row.street_status in ("sealed", "restored")]
+    assert len(set(new)) == len(new)

@@ -32,6 +32,9 @@ def test_a_table_is_published_read_rotated_and_erased(run, tmp_path, caplog):
     write_json_lines(tmp_path / "feeds", a=[record(1)])
     with pytest.raises(ValueError, match="refusing to erase 1 keys"):
         run("erase-keys @feeds @new-keys @erased")
+    write_json_lines(tmp_path / "cut", a=[record(1), "a cut-off line"])
+    with pytest.raises(ValueError, match="1 feed lines are damaged"):
+        run("erase-keys @cut @new-keys @erased --max-share 0.5")
     run("erase-keys @feeds @new-keys @erased --max-share 0.5")
     assert run("read @rotated/outcome=accepted @new-keys").count(STREET_NAME) == 2
 
@@ -42,6 +45,8 @@ def test_a_table_is_published_read_rotated_and_erased(run, tmp_path, caplog):
         ("publish-feed-places @feeds @out @keys", "out", 2),
         ("publish-lossless @lines @out @keys @rejected", "out", 1),
         ("publish-resumably @feeds @out @keys march", "out", 2),
+        ("load-feeds @feeds @out @damaged --strict", "out", 2),
+        ("publish-resumably @feeds @in @keys march; repair-tokens @in @keys @out @lost", "out", 2),
         ("validate @feeds @out", "out/outcome=accepted", 2),
         ("ingest @lines @all; pseudonymise @all/outcome=accepted @out", "out", 1),
         ("ingest @lines @out; republish-brand @lines @out/outcome=accepted A", "out", 2),
