@@ -5,7 +5,7 @@ compressed sizes, relative to its length, is its margin, and a logistic curve tu
 the probability that the text is good.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -21,14 +21,17 @@ from placevault.runtime.scratch import Scratch
 _PASSAGE_BYTES = 2048
 _DICTIONARY_BYTES = 112_640
 _LEVEL = 3
+# A few words prove little, so every text is judged as if so much typical text were added to it.
+_PRIOR_BYTES = 64
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries and the logistic curve over the margin."""
+    """The two dictionaries, the margin of a typical text, and the logistic curve over margins."""
 
     bad: bytes
     good: bytes
+    typical: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -61,31 +64,20 @@ class CompressionClassifier:
                 _dictionary([bytes(passage) for _, label, passage in by_hash if label == wanted])
                 for wanted in (0, 1)
             )
-            model = cls(bad, good)
-            held_back = examples.where(~for_dictionaries)
-            measured = sorted(set(held_back.select(model.margin("text"), "label", "hash").collect()))
-        margins, outcomes, _ = np.array(measured, float).reshape(-1, 3).T
-        slope, intercept = _calibrate(margins, outcomes)
-        return replace(model, slope=slope, intercept=intercept)
+            held_back = examples.where(~for_dictionaries).select(
+                _bytes_saved(bad, good, "text"), F.octet_length("text"), "label", "hash"
+            )
+            measured = sorted(set(held_back.collect()))
+        saved, sizes, outcomes, _ = np.array(measured, float).reshape(-1, 4).T
+        typical = float(saved.sum() / max(sizes.sum(), 1))
+        margins = (sizes > 0) * (saved + _PRIOR_BYTES * typical) / (sizes + _PRIOR_BYTES)
+        return cls(bad, good, typical, *_calibrate(margins, outcomes))
 
     def margin(self, text: Column | str) -> Column:
         """The bytes that the good dictionary saves over the bad one, per byte of the whole text."""
-        dictionaries = self.bad, self.good
-
-        @F.arrow_udf("double")
-        def margins(texts: pa.Array) -> pa.Array:
-            with_bad, with_good = (_compressor(each).compress for each in dictionaries)
-
-            def margin_of(content: bytes) -> float:
-                starts = range(0, len(content), _PASSAGE_BYTES)
-                passages = (content[start : start + _PASSAGE_BYTES] for start in starts)
-                saved = sum(len(with_bad(each)) - len(with_good(each)) for each in passages)
-                return saved / max(len(content), 1)
-
-            contents = (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
-            return pa.array(map(margin_of, contents), pa.float64())
-
-        return margins(text)
+        saved = _bytes_saved(self.bad, self.good, text) + _PRIOR_BYTES * self.typical
+        size = F.octet_length(text)
+        return F.when(size > 0, saved / (size + _PRIOR_BYTES)).otherwise(0.0)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. A null or empty text has the margin 0."""
@@ -96,6 +88,22 @@ class CompressionClassifier:
         return docs.where(self.score("text") >= threshold)
 
 
+def _bytes_saved(bad: bytes, good: bytes, text: Column | str) -> Column:
+    @F.arrow_udf("long")
+    def bytes_saved(texts: pa.Array) -> pa.Array:
+        with_bad, with_good = _compressor(bad).compress, _compressor(good).compress
+
+        def saving(content: bytes) -> int:
+            starts = range(0, len(content), _PASSAGE_BYTES)
+            passages = (content[start : start + _PASSAGE_BYTES] for start in starts)
+            return sum(len(with_bad(passage)) - len(with_good(passage)) for passage in passages)
+
+        contents = (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
+        return pa.array(map(saving, contents), pa.int64())
+
+    return bytes_saved(text)
+
+
 def _one_passage() -> Column:
     """One of a text's passages, picked by its hash."""
     n_passages = F.greatest(F.floor(F.octet_length("text") / _PASSAGE_BYTES), F.lit(1))

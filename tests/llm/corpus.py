@@ -1,15 +1,14 @@
 """Small made-up corpora, and the rows that every operator has to survive."""
 
-import os
 import random
 import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.rows import table
+from tests.support.tables import data_folder
 
 SYLLABLES = "ka lo mi ren tu sha vel or en dis pra qué ñu ßa zo it".split()
 
@@ -50,7 +49,7 @@ def lower_words(text: str | None) -> list[str]:
 
 def given_folder(scale: str = "sf0.001") -> str:
     """A folder of the given tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    return str(data_folder(scale))
 
 
 def given_rows(name: str, columns: str, scale: str = "sf0.001") -> list[tuple]:
