@@ -13,7 +13,8 @@ from placevault.runtime.scratch import materialise
 
 _NUMBER = "_number"
 _VALUE = "_value"
-_STEPS_PER_PAGE = 64
+_STEPS_PER_PAGE = 16
+_INLINE_STEPS = 256
 
 
 class RangeTable:
@@ -42,7 +43,7 @@ class RangeTable:
         )
         first = ranges.orderBy("precedence").limit(max_inline + 1).collect()
         self._inline = first if len(first) <= max_inline else None
-        self._steps = cache(lambda trim: _Steps(_disjoint_steps(ranges, trim), max_inline))
+        self._steps = cache(lambda trim: _Steps(_disjoint_steps(ranges, trim)))
 
     def label(
         self,
@@ -76,14 +77,14 @@ class _Steps:
     step function, which leads each number to the one page that it is joined with.
     """
 
-    def __init__(self, steps: DataFrame, max_inline: int, level: int = 0) -> None:
+    def __init__(self, steps: DataFrame, level: int = 0) -> None:
         steps = materialise(steps)
-        self._last_first = steps.orderBy(F.desc("start")).limit(max_inline + 1).collect()
+        self._last_first = steps.orderBy(F.desc("start")).limit(_INLINE_STEPS + 1).collect()
         self._index = None
-        if len(self._last_first) > max_inline:
+        if len(self._last_first) > _INLINE_STEPS:
             openers = steps.where(F.xxhash64("start", F.lit(level)) % _STEPS_PER_PAGE == 0)
             names = openers.selectExpr("start", "string(start) AS value")
-            self._index = _Steps(names, max_inline, level + 1)
+            self._index = _Steps(names, level + 1)
             paged = self._with_page(steps.withColumn(_NUMBER, F.col("start")))
             page = F.collect_list(F.struct("start", "value")).alias("_steps")
             self._pages = materialise(paged.groupBy("_page").agg(page))
