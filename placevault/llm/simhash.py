@@ -13,6 +13,7 @@ cell are tested on the Manhattan bound and then on their exact bit distance.
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, count, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ _SEED = 42
 _SEGMENT_BITS = 2
 # How often two random points lie on the same side of one wall of a two-bit segment.
 _SAME_SIDE = 0.625
-_STRANGERS_PER_CELL = 8
+# Shuffling a point into one more grid costs about as much as so many more points in its cell.
+_GRID_COST = 16
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -123,8 +125,9 @@ def spanning_links(prints: DataFrame, max_bits: int = 3, tile_size: int = 512) -
     )
     tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
     tiles = paired.select(tile.alias("tile"), "fingerprint").repartition("tile")
+    # A full order makes a retried task choose the same hubs as its first attempt.
     return (
-        tiles.sortWithinPartitions("tile")
+        tiles.sortWithinPartitions("tile", "fingerprint")
         .withColumn("point", _point())
         .mapInArrow(partial(_link_tiles, max_bits), "fingerprint long, hub long")
         .distinct()
@@ -168,16 +171,20 @@ def _point() -> Column:
         at: f"bit_count(shiftright(fingerprint, {at}) & {segment})"
         for at in range(0, _BITS, _SEGMENT_BITS)
     }
-    return F.expr(" | ".join(f"shiftleft(shiftleft(1L, {n}) - 1, {at})" for at, n in counts.items()))
+    in_unary = (f"shiftleft(shiftleft(1L, {n}) - 1, {at})" for at, n in counts.items())
+    return F.expr(" | ".join(in_unary))
 
 
 def _grids(n_points: int, max_bits: int) -> list[int]:
-    """The walls of each grid as a bit mask, in the fewest colours that keep the cells sparse."""
+    """The walls of each grid as a bit mask, with the cheapest number of colours."""
     if not 0 <= max_bits < _BITS:
         raise ValueError(f"max_bits must lie between 0 and {_BITS - 1}")
-    for colours in range(max_bits + 1, _BITS + 1):
-        if n_points * _SAME_SIDE ** (_BITS * (1 - max_bits / colours)) <= _STRANGERS_PER_CELL:
-            break
+
+    def cost(colours: int) -> float:
+        strangers_per_cell = n_points * _SAME_SIDE ** (_BITS * (1 - max_bits / colours))
+        return comb(colours, max_bits) * (_GRID_COST + strangers_per_cell)
+
+    colours = min(range(max_bits + 1, _BITS + 1), key=cost)
     masks = [
         sum(1 << wall for wall in range(_BITS) if wall % colours not in left_out)
         for left_out in combinations(range(colours), max_bits)
