@@ -9,8 +9,8 @@ partial scores, and a row's score is the sum of its m entries.
    not seen bounds a row's score, and rows whose bound misses the cutoff are out.
 3. The scores of the remaining rows are resolved exactly and ranked.
 
-All lists of a row lie in one task, so completing a score needs no shuffle, and no task sends more
-than k rows per query in any phase.
+All lists of a row lie in one task, so the vectors are never shuffled, and no task sends more than k
+rows per query in any phase, however many copies or ties there are.
 """
 
 from collections.abc import Callable, Iterator
@@ -54,7 +54,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    rows = stored(_without_surplus_copies(_usable(vectors), k))
+    rows = stored(_usable(vectors))
     shards = shards_in_turn(_usable(queries), 8 * F.size("vector") + 32, shard_bytes)
     return reduce(DataFrame.union, (stored(_search(rows, shard, k)) for shard in shards))
 
@@ -82,12 +82,6 @@ def _usable(table: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & (squared_length < _MAX_SQUARED_LENGTH))
 
 
-def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors only the k + 1 smallest ids can win; each task drops the others first."""
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
-
-
 def _search(rows: DataFrame, shard: pa.Table, k: int) -> DataFrame:
     def ranked(queries: _Queries, selection: _Selection) -> DataFrame:
         found = rows.mapInArrow(
