@@ -70,7 +70,8 @@ class BlockMaxIndex:
             segments = ranges(self._segments_from[terms[part]], n_segments[part])
             visits = np.repeat((queries[part] - some.start) * self._n_blocks, n_segments[part])
             visits += self._blocks[segments]
-            live = np.flatnonzero((np.bincount(visits, self._maxima[segments]) >= threshold)[visits])
+            is_live = np.bincount(visits, self._maxima[segments]) >= threshold
+            live = np.flatnonzero(is_live[visits])
             live = live[np.argsort(visits[live], kind="stable")]
             for visit in runs(visits[live]):
                 query = some.start + int(visits[live[visit.start]]) // self._n_blocks

@@ -1,12 +1,12 @@
 """Column-wise construction of the Burrows-Wheeler transform and LCP array of many strings.
 
 As in Bauer, Cox and Rosone (2013), the strings are read from their last column to their first, and
-each round inserts one more suffix of every string, placed by the last-to-first mapping. A common
-prefix follows from a range minimum over those of the round before, so no suffixes are ever compared.
+each step inserts one more suffix of every string, placed by the last-to-first mapping. A common
+prefix follows from a range minimum over those of the step before, so no suffixes are compared.
 
 The strings here are aligned, and a symbol is a byte together with its column (the positional form
-of Durbin, 2014). A round's suffixes therefore form a segment of the transform of their own. It is
-written once, in order, and only the next round reads it, so the work is linear in the input.
+of Durbin, 2014). A step's suffixes therefore form a segment of the transform of their own. It is
+written once, in order, and only the next step reads it, so the work is linear in the input.
 """
 
 from collections.abc import Iterator

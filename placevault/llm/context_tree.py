@@ -27,8 +27,8 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     """For every ``gram``, the ``log10`` probability of its last byte after its other bytes.
 
     ``grams`` is a stored table of distinct grams and their training counts ``n``. Grams that are
-    only asked about have the count 0. Each probability is what the weighted tree predicts next after
-    all the training bytes.
+    only asked about have the count 0. Each probability is what the weighted tree predicts next
+    after all the training bytes.
     """
     decisions = grams.selectExpr("gram", "n", "explode(sequence(0, 7)) AS place").selectExpr(
         "gram",
@@ -45,7 +45,7 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _weigh_upwards(decisions: DataFrame, depth: int, scratch: Scratch) -> list[DataFrame]:
-    """The nodes of every depth, root first, with counts and the weight ``stop`` of their estimate."""
+    """The nodes of every depth, root first, with counts and their estimate's weight ``stop``."""
     own = _log_kt(F.col("zeros"), F.col("ones"))
     counted = decisions.groupBy(*_NODE).agg(
         F.expr("sum(n * (1 - bit)) AS zeros"), F.expr("sum(n * bit) AS ones")

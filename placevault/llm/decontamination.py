@@ -154,7 +154,8 @@ class _Benchmark:
             owner = owners[start]
             end = min(start + stride + self._longest, words_from[owner + 1])
             if overlaps := self._verify(item, terms[start:end].tolist()):
-                best[owner][item] = max(best[owner].get(item, ()), (sum(overlaps), score, *overlaps))
+                leak = sum(overlaps), score, *overlaps
+                best[owner][item] = max(best[owner].get(item, leak), leak)
         return [[(self._ids[item], *leak[1:]) for item, leak in leaks.items()] for leaks in best]
 
     def _verify(self, item: int, passage: list[int]) -> tuple[float, float] | None:

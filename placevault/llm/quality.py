@@ -84,7 +84,7 @@ class CompressionClassifier:
         return 1 / (1 + F.exp(-(self.margin(text) * self.slope + self.intercept)))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """The rows that score at least ``threshold``, unchanged. Each is judged by its text alone."""
+        """The rows that score at least ``threshold``, unchanged. Only their text counts."""
         return docs.where(self.score("text") >= threshold)
 
 

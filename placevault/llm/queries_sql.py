@@ -28,7 +28,8 @@ cut AS (
     FROM sizes
 )
 SELECT doc_id, size, text_crc32, 'bytes' AS law, shard,
-    row_number() OVER (PARTITION BY shard ORDER BY doc_id NULLS FIRST, size, text_crc32) - 1 AS slot,
+    row_number() OVER (PARTITION BY shard ORDER BY doc_id NULLS FIRST, size, text_crc32) - 1
+        AS slot,
     NULL::INTEGER AS grown_shard
 FROM cut
 """
@@ -78,7 +79,8 @@ scored AS (
     FROM vectors AS query JOIN vectors AS other ON other.vec_id <> query.vec_id
     WHERE query.vec_id % 50 = 0
 )
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 5

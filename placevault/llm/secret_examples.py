@@ -32,7 +32,7 @@ _CHOICES = {
     "is": ("=", " = ", ": ", ' = "', '="', "='", '": "', " "),
 }
 
-_PROSE = ("<word> <word> <word> ", "<word>. <Word> <word>, ", "<word>@<placeholder>.com <word> ", "")
+_PROSE = ("<word> <word> <word> ", "<word>. <Word> <word>, ", "<word>@<placeholder>.com ", "")
 _NAMED_SECRET = ("<word> <secret><is>", "<word>_<secret><is>")
 _NAMED_HARMLESS = ("<word> <harmless><is>", "<word>_<harmless><is>")
 _NAMED_OTHER = ("<word> <word><is>",)
@@ -94,7 +94,7 @@ _KINDS = (
 def starter_findings(
     spark: SparkSession, dictionary: Sequence[str], n_findings: int = 4000
 ) -> DataFrame:
-    """Made-up findings with the columns ``value``, ``before``, ``after``, ``path``, ``is_secret``."""
+    """Made-up findings of ``value``, ``before``, ``after``, ``path`` and ``is_secret``."""
     choices = _CHOICES | {"word": [*dictionary, *features.TEST_PATH_WORDS]}
     lists = ", ".join(f"{literal(name)}, {_array(entries)}" for name, entries in choices.items())
     kinds = ", ".join(
@@ -104,7 +104,12 @@ def starter_findings(
     rows = spark.range(n_findings, numPartitions=2).selectExpr(
         "id", f"map({lists}) AS choices", f"array({kinds})[CAST(id % {len(_KINDS)} AS INT)] AS kind"
     )
-    parts = {"value": "kind.col2", "before": "kind.col3", "after": _array(_AFTER), "path": "kind.col4"}
+    parts = {
+        "value": "kind.col2",
+        "before": "kind.col3",
+        "after": _array(_AFTER),
+        "path": "kind.col4",
+    }
     filled = [F.expr(_filled(templates, part)).alias(part) for part, templates in parts.items()]
     return rows.select(*filled, F.col("kind.col1").alias("is_secret"))
 

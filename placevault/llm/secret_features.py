@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from placevault.functions.binding import literal
 
 # The published prefixes of common vendors' keys, of JSON web tokens and of PEM blocks.
-KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp- eyJ"
-KEY_PREFIXES = (*KEY_PREFIXES.split(), "-----BEGIN")
+KEY_PREFIXES = (
+    "AKIA ASIA AIza ghp_ gho_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp- eyJ -----BEGIN"
+).split()
 # Words that announce a credential, a harmless value, or a stand-in for a credential.
 SECRET_WORDS = "password passwd pwd secret token key apikey auth bearer credential".split()
 HARMLESS_WORDS = "commit sha sha1 sha256 md5 hash checksum digest etag id uuid version".split()

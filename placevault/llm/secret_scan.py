@@ -27,7 +27,7 @@ _NEIGHBOURHOOD = 40
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A dictionary, the trees as SQL over the feature array ``x``, and the share of votes needed."""
+    """A dictionary, the trees as SQL over the feature array ``x``, and the vote to reach."""
 
     dictionary: tuple[str, ...]
     trees: tuple[str, ...]

@@ -1,7 +1,7 @@
 """Contiguous shards of nearly equal size, cut from a global prefix sum of bytes.
 
-Rows are range-partitioned and summed within each partition. Only one total per partition reaches
-the driver, which turns the totals into offsets, so no task sees more than its own range.
+Rows are range-partitioned and summed within each partition. Only one total per partition is
+collected and turned into an offset, so no task sees more than its own range.
 """
 
 import math

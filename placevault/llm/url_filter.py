@@ -74,12 +74,13 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     literal = F.concat(host, F.when(path == "", "/").otherwise(path))
     whole = F.regexp_extract_all(literal, F.lit(_WHOLE_TOKEN), 0)
-    choices = rules.select("rule", "verdict").dropna().select(
+    choices = rules.dropna(subset=["rule", "verdict"]).select(
         regex.alias("regex"), precedence.alias("precedence"), F.explode_outer(whole).alias("token")
     )
     counted = lookup_join(choices, tokens.groupBy("token").count(), ["token"], split_by=["regex"])
     rarest = F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token"))
-    return counted.groupBy("regex", "precedence").agg(F.coalesce(rarest, F.lit(_ANY)).alias("token"))
+    token = F.coalesce(rarest, F.lit(_ANY)).alias("token")
+    return counted.groupBy("regex", "precedence").agg(token)
 
 
 def _lower(text: Column) -> Column:

@@ -16,7 +16,12 @@ from tests.support.execution import plan_of
 from tests.support.rows import assert_rows, table
 
 ITEMS = [(n, prose(f"question {n}", 20 + n), prose(f"answer {n}", 6)) for n in range(12)]
-ODD_ITEMS = [(20, None, None), (21, "?!", ""), (22, None, prose("alone", 15)), (None, *ITEMS[9][1:])]
+ODD_ITEMS = [
+    (20, None, None),
+    (21, "?!", ""),
+    (22, None, prose("alone", 15)),
+    (None, *ITEMS[9][1:]),
+]
 
 
 def items(spark, rows):
@@ -93,7 +98,7 @@ def test_planted_leaks_are_found_and_nothing_else(spark, shard_bytes):
 
 
 def test_an_item_is_found_wherever_it_lies_across_passages(spark):
-    rows = [(lead, f"{prose(lead, lead)} {whole(11)} {prose('end', lead % 3)}") for lead in range(200)]
+    rows = [(n, f"{prose(n, n)} {whole(11)} {prose('end', n % 3)}") for n in range(200)]
     leaks = find_leaks(documents(spark, rows), items(spark, ITEMS))
     assert_rows(leaks.drop("score"), [(lead, 11, 1.0, 1.0) for lead in range(200)])
 
@@ -125,4 +130,5 @@ def test_the_query_finds_the_items_that_the_given_documents_contain(spark):
     docs, benchmark = plain("documents", "doc_id"), plain("benchmark", "item_id")
     expected = [(doc, item) for doc, text in docs for item, words in benchmark if words in text]
     assert expected
-    assert_rows(queries.benchmark_leaks(spark, given_folder("sf0.01"))["doc_id", "item_id"], expected)
+    leaks = queries.benchmark_leaks(spark, given_folder("sf0.01"))
+    assert_rows(leaks["doc_id", "item_id"], expected)

@@ -82,9 +82,10 @@ def test_odd_rows_are_scored_and_noise_costs_more_than_prose(spark, nothing_is_s
     rows = [*odd_rows(), (1, prose("unseen", 300)), (2, prose("unseen", 300)[::-1])]
     scored = score_texts(documents(spark, rows), F.abs("doc_id") > 2).collect()
     training = [text for doc_id, text in rows if abs(doc_id or 0) > 2]
-    expected = list(plain_baselines(training, [text for _, text in rows]))
+    doc_ids, texts = zip(*rows)
+    expected = list(zip(doc_ids, plain_baselines(training, texts)))
     assert len(scored) == len(rows)
-    assert all((row.doc_id, baseline_of(row)) in zip((i for i, _ in rows), expected) for row in scored)
+    assert all((row.doc_id, baseline_of(row)) in expected for row in scored)
     cost = {row.doc_id: row.bits_per_byte for row in scored}
     assert cost[1] < 2.5 < 6 < cost[2]
 

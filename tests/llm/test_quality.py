@@ -30,7 +30,7 @@ def classifier(spark):
 
 
 def test_unseen_prose_stays_and_junk_goes_whatever_their_length(spark, classifier):
-    good = [(None, prose("a", 40)), (1, prose("b", 20_000)), (2, prose("c", 99)), (2, prose("c", 99))]
+    good = [(None, prose("a", 40)), (1, prose("b", 20_000)), *[(2, prose("c", 99))] * 2]
     docs = documents(spark, [*good, (1, junk("d", 40)), (3, junk("e", 20_000))], "score")
     assert_rows(classifier.keep_good(docs), [(*row, "score") for row in good])
 

@@ -25,7 +25,8 @@ def counting_windows(rows, window):
         for at in range(len(content) - window + 1):
             if seen[content[at : at + window]] > 1:
                 removed[at : at + window] = [True] * window
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
+        stretches = groupby(range(len(content)), removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         yield doc_id, [(run[0], run[-1] + 1) for run in runs], kept
 

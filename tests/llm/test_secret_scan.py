@@ -16,7 +16,7 @@ from tests.support.execution import plan_of
 from tests.support.rows import assert_rows, table
 
 HEX = "9f2c41d7e08b5a63c1f4d92e7b30a85c6d1e4f70"
-PEM_EDGE = "-----{} RSA PRIVATE KEY-----"
+PEM_BEGIN, PEM_END = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
 SECRETS = [
     ('token = "{}" and on', HEX),
     ("export DB_PASSWORD={}\n", "c83b1f0a9d27e645b1"),
@@ -25,7 +25,7 @@ SECRETS = [
     ('{{"api_key": "{}"}}', "Zq8Lw3Xv0Tn5Rk2Jd7Hs9Bf4Mc6Gp1Y"),
     ("cloned with {} today", "ghp_" + "h3Kq9Zx1Vb7Nw5Lm2Tj8Rc4Fd6Sg0PyAeUo"),
     ("Authorization: Bearer {}", "dGhpcyBpcyBtYWRlIHVwIGZvciBhIHRlc3Q9Zq8="),
-    ("key:\n{}\nend", f"{PEM_EDGE.format('BEGIN')}\n{'Zq8Lw3Xv0Tn5Rk2J' * 9}\n{PEM_EDGE.format('END')}"),
+    ("key:\n{}\nend", f"{PEM_BEGIN}\n{'Zq8Lw3Xv0Tn5Rk2J' * 9}\n{PEM_END}"),
 ]
 HARMLESS = [
     f"fixed in commit {HEX} last week",
