@@ -125,7 +125,7 @@ def nearest_offers(records: DataFrame, service: str) -> DataFrame:
     offers = rows.where("offers")
     lacking = materialise(rows.drop("offers").join(offers.select(PLACE_ID), PLACE_ID, "left_anti"))
     answers = lookup_join(lacking, nearest_targets(lacking, offers, PLACE_ID), POSITION)
-    return answers.select(*lacking.columns, F.col("nearest").alias("nearest_placeid"), "distance_km")
+    return answers.selectExpr(*lacking.columns, "nearest AS nearest_placeid", "distance_km")
 
 
 def _closures(records: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def find_people(clear: DataFrame, sealed: DataFrame, keys: DataFrame) -> DataFra
 
 
 def _salted(rows: DataFrame) -> DataFrame:
-    """Linking stores digests in scratch space; a secret of this run keeps them from being guessed."""
+    """Linking stores digests in scratch space; a one-off secret keeps them from being guessed."""
     return rows.withColumn(_SALT, hidden_salt(rows.sparkSession))
 
 

@@ -17,15 +17,15 @@ from placevault.functions import ColumnOrName
 _MARK = "\x01"
 _BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _SPACE = r"[ \t\r\n]*+"
-# What stays is a whole key, a string's quotes, a number's point and exponent, or "ee" for a boolean.
+# What stays is a key, a string's quotes, a number's point and exponent, or "ee" for a boolean.
 _KEY_OR_VALUE = (
     rf'("{_BODY}"{_SPACE}:)|("){_BODY}(")|(?<![.eE])'
     r"(?:-?(?:0|[1-9]\d*+)(?:(\.)\d++)?+(?:([eE])[+-]?\d++)?+|(?:tru|fals)((e)))"
 )
 _OUTLINE_TOKEN = (
-    rf'(?s){_SPACE}(?:(?P<key>"{_BODY}"){_SPACE}:{_MARK}|(?P<null>null)|(?P<object>\{{)|(?P<array>\[)'
+    rf'(?s){_SPACE}(?:(?P<key>"{_BODY}"){_SPACE}:{_MARK}|(?P<null>null)'
     rf'|(?:(?P<string>"")|(?P<boolean>ee)|(?P<double>\.[eE]?|[eE])|(?P<long>)){_MARK}'
-    r"|(?P<comma>,)|(?P<close>[\]}])|(?P<other>.))"
+    r"|(?P<object>\{)|(?P<array>\[)|(?P<comma>,)|(?P<close>[\]}])|(?P<other>.))"
 )
 
 

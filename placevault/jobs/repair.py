@@ -34,8 +34,8 @@ def repair_tokens(
     ``street_status`` and ``house_status`` say what happened to a value. It was ``null`` or
     ``intact`` and is unchanged; it was in clear and is now ``sealed``; it was damaged and is
     ``restored``, because all intact values of the same brand, place and postal code agree; or it is
-    ``lost``. Rows with a lost value are also written to ``quarantine`` as they were stored. The keys
-    are only read.
+    ``lost``. Rows with a lost value are also written to ``quarantine`` as they were stored. The
+    keys are only read.
     """
     filesystem.require_apart(spark, table, keys, output, quarantine)
     stored = files.read_partitioned(spark, table, BRAND).drop(*_STATUSES)
@@ -91,7 +91,8 @@ def _mended(faulty: DataFrame, checked: DataFrame, keys: DataFrame) -> DataFrame
         text = F.when(status == "sealed", F.col(field)).otherwise(fernet.unseal(donor, F.col(KEY)))
         is_sound = status.isin("null", "intact")
         verdict = F.when(donor.isNull(), "lost").otherwise("restored")
-        outcome[f"_{part}"] = F.when(is_sound, F.col(field)).otherwise(fernet.seal(text, F.col(KEY)))
+        token = fernet.seal(text, F.col(KEY))
+        outcome[f"_{part}"] = F.when(is_sound, F.col(field)).otherwise(token)
         outcome[f"{part}_status"] = F.when(status == "damaged", verdict).otherwise(status)
     return attach_keys(helped, keys, PLACE_ID, PROTECTED).withColumns(outcome).drop(KEY)
 

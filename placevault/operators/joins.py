@@ -60,8 +60,8 @@ def relevant_part(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> Data
 def possible_matches(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of ``lookup`` that match one of ``rows``, among a few others, without a shuffle.
 
-    A large table can thus be filtered for a batch as it is read. What is broadcast is a Bloom filter
-    of the batch's keys, with four bits per key in one word, and its size has a fixed limit.
+    A large table can thus be filtered for a batch as it is read. What is broadcast is a Bloom
+    filter of the batch's keys, with four bits per key in one word, and its size has a fixed limit.
     """
     key_types = (field.dataType for field in lookup.select(*on).schema)
     key = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(on, key_types)))

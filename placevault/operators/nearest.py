@@ -99,8 +99,9 @@ def _visit(searches: DataFrame, cells: DataFrame) -> DataFrame:
         norm("greatest(low_{0} - {0}, {0} - high_{0}, 0)").alias("to_box"),
     )
     is_open = F.col("to_box") < F.col("best.chord") - _TOLERANCE
+    holds_best = F.expr("offer = best AND to_box <= best.chord")
     return (
         probes.withColumn("best", F.min("offer").over(Window.partitionBy(*POSITION)))
-        .where(is_open | (F.col("offer") == F.col("best")) & (F.col("to_box") <= F.col("best.chord")))
+        .where(is_open | holds_best)
         .select(*POSITION, *_AXES, "cell", "best", is_open.alias("is_open"))
     )

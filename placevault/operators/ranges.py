@@ -104,7 +104,8 @@ class _Steps:
 
 def _first_of(cases: Iterable[tuple[str, str | None]]) -> Column:
     """The text of the first SQL condition that holds."""
-    whens = (f"WHEN {test} THEN {'NULL' if text is None else literal(text)}" for test, text in cases)
+    as_sql = ((test, "NULL" if text is None else literal(text)) for test, text in cases)
+    whens = (f"WHEN {test} THEN {value}" for test, value in as_sql)
     return F.expr(f"CASE WHEN {_NUMBER} IS NULL THEN string(NULL) {' '.join(whens)} END")
 
 

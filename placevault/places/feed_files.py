@@ -34,8 +34,8 @@ class FeedFiles:
     """The feeds of a folder, parsed once and kept in ``scratch``.
 
     They are named ``<brand>``, ``<brand>.json`` or ``<brand>-<anything>.json``, and brands are read
-    in upper case. Which lists a feed has is told from its entry in ``schemas``, or else from whether
-    any of its records fills them.
+    in upper case. Which lists a feed has is told from its entry in ``schemas``, or else from
+    whether any of its records fills them.
     """
 
     def __init__(
@@ -60,7 +60,7 @@ class FeedFiles:
         return self._lines.where(is_damaged()).select(BRAND, RAW_LINE)
 
     def counts(self) -> dict[str, int]:
-        """``rows_read_<brand>`` for every feed, and ``lines_damaged_<brand>`` where there are any."""
+        """``rows_read_<brand>`` for every feed, and ``lines_damaged_<brand>`` unless it is 0."""
         read = {f"rows_read_{brand}": 0 for brand in self._brands}
         read |= {f"rows_read_{brand}": row.n_records for brand, row in self._profile.items()}
         damage = {f"lines_damaged_{brand}": row.n_damaged for brand, row in self._profile.items()}

@@ -38,7 +38,8 @@ EDGE_TEXTS = [
     *('{"home":[]}', '{"home":""}', '{"home":{"id":{"id":5},"name":"a"},"id":1}'),
     *('{"name":-0}', '{"name":1E3}', '{"name":1e999}', '{"tags":[1.50,"s","n1"]}', '{1.5:2}'),
     *('{"x":1.}', '{"x":-}', '{"x":e5}', '{"x":true5}', '{"x":1 2}', '{"x":\x01}', '{"x"::1}'),
-    *('{"x":[1,]}', '{"x":[1}}', '{"x"}', '{"x":"a":1}', '{"name":"a\\"b\\\\","id":"1"}', "1", '"a"'),
+    *('{"x":[1,]}', '{"x":[1}}', '{"x"}', '{"x":"a":1}', '{"name":"a\\"b\\\\","id":"1"}'),
+    *("1", '"a"'),
     f'{{"id":1,"name":{"7" * 4400}}}',
 ]
 

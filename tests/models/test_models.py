@@ -56,5 +56,6 @@ def test_one_outcome_or_none_still_gives_a_probability(spark, outcome, n_rows, e
 
 
 def test_there_may_be_any_number_of_regions(spark):
-    spots = spark.range(1001).selectExpr("id / 20 AS latitude", "1D AS longitude", "string(id) zone")
-    assert RegionModel.fit(spots, "zone").predict(spots, "guess").where("guess = zone").count() == 1001
+    spots = spark.range(1001).selectExpr("id / 20 latitude", "1D longitude", "string(id) zone")
+    guessed = RegionModel.fit(spots, "zone").predict(spots, "guess")
+    assert guessed.where("guess = zone").count() == 1001

@@ -13,7 +13,8 @@ def test_nearest_service_place(spark, tables):
         (row["placeid"], spot, "PICKUP" in (row.get("handoverservices") or ()))
         for row in tables.feed_rows
         if row["placeid"] is not None and (spot := frozen(row["geocoordinates"]))
-        if not {None, "NaN"} & set(spot) and abs(spot[0]) <= 90 and abs(spot[1]) <= 180 and any(spot)
+        if not {None, "NaN"} & set(spot) and any(spot)
+        if abs(spot[0]) <= 90 and abs(spot[1]) <= 180
     ]
     offers = [(place, spot) for place, spot, offered in located if offered]
     result = availability.nearest_service_place(spark, tables.folder).collect()

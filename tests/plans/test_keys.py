@@ -102,7 +102,7 @@ def test_published_token_repair(spark, tables):
     expected = []
     for row in tables.published:
         statuses, texts = zip(*(repaired(row, field) for field in fields))
-        expected.append((*pick(row, "placeid brand postalcode handoverservices"), *statuses, *texts))
+        expected.append(pick(row, "placeid brand postalcode handoverservices") + statuses + texts)
     rows = keys.published_token_repair(spark, tables.folder).collect()
     assert_rows([row[:-1] for row in rows], expected)
 

@@ -98,7 +98,7 @@ def test_text_ids_keep_their_zeros(spark, tmp_path):
     assert_rows(store.read().select("branch"), [("007",), ("7",)])
 
 
-def test_a_small_batch_scans_the_store_once_and_shuffles_its_own_ids(spark, store, nothing_is_small):
+def test_a_batch_scans_the_store_once_and_shuffles_its_own_ids(spark, store, nothing_is_small):
     store.ensure(spark.range(20_000).toDF("placeid"))
     with records_moved(spark) as moved, store.keys_for(places(spark, 1, 2, -3, None)) as keys:
         given = keys.collect()

@@ -103,7 +103,8 @@ def test_unseen_labels(spark, output, run_with_crashes, known, expected):
 @pytest.mark.parametrize("job", [IngestStream, LatestPlacesStream, DailyCountsStream])
 def test_hundreds_of_overlapping_province_ranges(spark, tmp_path, output, job):
     ranges = [(n, f"P{n}", 1000 + 10 * n, 1025 + 10 * n) for n in range(300)]
-    provinces = province_table(table(spark, "range_no int, province string, lo int, hi int", ranges))
+    schema = "range_no int, province string, lo int, hi int"
+    provinces = province_table(table(spark, schema, ranges))
     expected = {"999": None, "1025": "P0", "1026": "P1", "2500": "P148", "4015": "P299"}
     sent = lines(spark, *(line(n, record(n, code)) for n, code in enumerate(expected)))
     result = job(spark, output, provinces).replay(sent, str(tmp_path / "inbox"), n_waves=1)
