@@ -27,6 +27,8 @@ from placevault.llm.tokens import N_TERMS, Encoder
 _MINHASHES = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
 # What a document weighs in a shard beside its ids, which bounds the documents of a shard.
 _ROW_BYTES = 1024
+_TEXT_AT_ONCE = 2**22
+_ENCODED = "doc_id long, topic long, n_words long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -56,23 +58,25 @@ def pack_documents(
     """
     encoder = Encoder(tokenizer_path, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    tokenised = texts.mapInArrow(
-        partial(_tokenise, encoder),
-        "doc_id long, topic long, size long, n_words long, ids binary, holders binary",
+    encoded = stored(
+        texts.mapInArrow(partial(_tokenise, encoder), _ENCODED).withColumns(
+            {"size": F.length("ids") + _ROW_BYTES, "origin": F.spark_partition_id()}
+        )
     )
-    table = stored(tokenised.withColumn("origin", F.spark_partition_id()))
-    encoded = table.where(F.isnotnull("size"))
-
     totals = encoded.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(avg(n_words), 0)")
     n_docs, n_bytes, mean_words = totals.first()
-    ranking = _Ranking(bm25.rarity(n_docs, _holders(table)), max(mean_words, 1), query_terms)
-
-    order = ["topic", "doc_id", "origin"]
-    n_tasks = max(math.ceil(n_bytes / shard_bytes), 1)
-    n_tasks = min(n_tasks, max(len(table.inputFiles()), _shuffle_partitions(docs)))
-    ranged = encoded.select(*order, "size", "ids").repartitionByRange(n_tasks, *order)
-    in_order = ranged.sortWithinPartitions(*order).select("doc_id", "size", "ids")
-    return in_order.mapInArrow(partial(_pack, encoder, ranking, window, shard_bytes), _PIECES)
+    rarity = bm25.rarity(n_docs, _count_holders(encoded, encoder))
+    ranking = _Ranking(rarity, max(mean_words, 1), query_terms)
+
+    # Each task ends with a short sequence, so none gets less than a shard.
+    shuffle_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = max(len(encoded.inputFiles()), shuffle_partitions)
+    n_tasks = min(max(math.ceil(n_bytes / shard_bytes), 1), most_tasks)
+    order = ["topic", "doc_id", "origin", F.xxhash64("ids")]
+    in_order = encoded.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    return in_order.select("doc_id", "size", "ids").mapInArrow(
+        partial(_pack, encoder, ranking, window, shard_bytes), _PIECES
+    )
 
 
 def to_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -125,10 +129,6 @@ class _ShardIndex:
         return found[np.argsort(scores[found], kind="stable")].tolist()
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _term_counts(encoder: Encoder, encoded: pa.Array) -> Iterator[tuple]:
     """For each portion of the documents: the portion, and its documents, terms and counts."""
     for part in arrays.text_portions(encoded):
@@ -136,26 +136,20 @@ def _term_counts(encoder: Encoder, encoded: pa.Array) -> Iterator[tuple]:
 
 
 def _tokenise(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, then one whose ``holders`` counts the documents with each term."""
-    tokenizer, holders, rows = encoder.load(), np.zeros(N_TERMS, np.int64), None
+    encode = encoder.start()
     for batch in batches:
-        encoded = encoder.encode(tokenizer, batch["text"])
-        for part, docs, terms, counts in _term_counts(encoder, encoded):
-            holders += np.bincount(terms, minlength=N_TERMS)
-            ids = encoded[part]
-            rows = pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][part],
-                    "topic": _topics(docs, terms, len(ids)),
-                    "size": np.diff(arrays.raw_bytes(ids)[1]) + _ROW_BYTES,
-                    "n_words": np.bincount(docs, counts, len(ids)).astype(np.int64),
-                    "ids": ids,
-                    "holders": pa.nulls(len(ids), pa.binary()),
-                }
-            )
-            yield rows
-    if rows is not None:
-        yield pa.RecordBatch.from_pylist([{"holders": holders.tobytes()}], rows.schema)
+        for some in arrays.text_portions(batch["text"], _TEXT_AT_ONCE):
+            encoded = encode(batch["text"][some])
+            for part, docs, terms, counts in _term_counts(encoder, encoded):
+                ids = encoded[part]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][some][part],
+                        "topic": _topics(docs, terms, len(ids)),
+                        "n_words": np.bincount(docs, counts, len(ids)).astype(np.int64),
+                        "ids": ids,
+                    }
+                )
 
 
 def _topics(docs: np.ndarray, terms: np.ndarray, n_docs: int) -> np.ndarray:
@@ -168,16 +162,17 @@ def _topics(docs: np.ndarray, terms: np.ndarray, n_docs: int) -> np.ndarray:
     return topics
 
 
-def _holders(table: DataFrame) -> np.ndarray:
-    """How many documents of the corpus have each term; the driver gets one row per term."""
+def _count_holders(encoded: DataFrame, encoder: Encoder) -> np.ndarray:
+    """How many documents of the corpus have each term; at most N_TERMS rows are collected."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(N_TERMS, np.int64)
         for batch in batches:
-            total += arrays.raw_bytes(batch[0])[0].view(np.int64).reshape(-1, N_TERMS).sum(axis=0)
+            for _, _, terms, _ in _term_counts(encoder, batch["ids"]):
+                total += np.bincount(terms, minlength=N_TERMS)
         yield pa.record_batch({"term": np.flatnonzero(total), "n": total[total > 0]})
 
-    subtotals = table.select("holders").dropna().mapInArrow(add_up, "term long, n long")
+    subtotals = encoded.select("ids").mapInArrow(count, "term long, n long")
     terms, counts = subtotals.groupBy("term").sum("n").toArrow().columns
     return np.bincount(terms.to_numpy(), counts.to_numpy(), N_TERMS)
 

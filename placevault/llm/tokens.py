@@ -1,66 +1,60 @@
 """Token ids for whole batches of texts, and search terms made from those ids."""
 
+import os
+import re
 import zlib
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from placevault.llm import arrays
 
 N_TERMS = 2**18
 _WORDS_PER_CALL = 512
-_BYTES_PER_LOOKUP = 2**25
+_LEXICON_BYTES = 2**24
 
 
 class Encoder:
-    """A ``tokenizers`` file, read on the driver and sent along with the tasks that use it."""
+    """A ``tokenizers`` file, read once and sent along with the tasks that use it."""
 
     def __init__(self, path: str, end_id: int) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
-        tokenizer = self.load()
+        tokenizer = _load(self._definition)
         n_ids = max(tokenizer.get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(max(n_ids - 1, end_id))
-        self._by_word = _splits_before_spaces(tokenizer)
+        by_word = _splits_before_spaces(tokenizer)
         self._id_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(n_ids)])
 
         shown = [tokenizer.decode([n]) for n in range(n_ids)] + [""] * (end_id + 1 - n_ids)
         letters = ["".join(filter(_is_letter, text)).lower() for text in shown]
         self._hashes = np.array([zlib.crc32(text.encode()) for text in letters], np.uint32)
-        self._continues = np.array([self._by_word and _is_letter(text[:1]) for text in shown])
+        self._continues = np.array([by_word and _is_letter(text[:1]) for text in shown])
         self._hashes[end_id], self._continues[end_id] = 0, False
 
-    def load(self) -> Tokenizer:
-        """The tokenizer, set to encode whole texts. Load it once per task."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def start(self) -> Callable[[pa.Array], pa.Array]:
+        """A function for one task that gives each text's ids and the end id, packed as ``id_type``.
 
-    def encode(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-        """Each text's ids and the end id, packed as ``id_type`` into one binary value.
-
-        Where the tokenizer never merges across a space, each distinct word is encoded only once,
-        which gives the same ids several times faster.
+        Where the tokenizer never merges across a space, the task encodes each distinct word only
+        once, which gives the same ids several times faster.
         """
-        encoded = [pa.array([], pa.binary())]
-        for some in arrays.text_portions(texts, _BYTES_PER_LOOKUP):
-            data, offsets = arrays.raw_bytes(texts[some])
-            cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
+        lexicon = _Lexicon(_load(self._definition), self._id_bytes, self.id_type)
+
+        def encode(texts: pa.Array) -> pa.Array:
+            data, offsets = arrays.raw_bytes(texts)
+            cuts = _word_cuts(data, offsets) if lexicon.by_word else np.unique(offsets)
             words = arrays.cut_bytes(data, cuts).dictionary_encode()
-            known, starts, lengths = self._encode_words(tokenizer, words.dictionary)
-            words_from, uses = np.searchsorted(cuts, offsets), words.indices.to_numpy()
-            for part in arrays.portions(np.diff(offsets), arrays.SLICE_BYTES):
-                bounds = words_from[part.start : part.stop + 1]
-                used = uses[bounds[0] : bounds[-1]]
-                ends = arrays.offsets_of(lengths[used])[bounds - bounds[0]]
-                ids = known[arrays.ranges(starts[used], lengths[used])]
-                closed = np.insert(ids, ends[1:], self._end_id)
-                encoded.append(arrays.cut_bytes(closed, ends + np.arange(len(ends))))
-        return pa.concat_arrays(encoded)
+            known, words_from = lexicon.look_up(words.dictionary), np.searchsorted(cuts, offsets)
+            ids, ids_from = self.unpack(known.take(words.indices))
+            ends = ids_from[words_from]
+            closed = np.insert(ids, ends[1:], self._end_id)
+            return arrays.cut_bytes(closed, ends + np.arange(len(ends)))
+
+        return encode
 
     def unpack(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of encoded texts end to end, and the offsets between the texts."""
@@ -80,31 +74,60 @@ class Encoder:
         owners = np.repeat(np.arange(len(encoded)), n_words)
         return owners[words != 0], words[words != 0] % N_TERMS
 
-    def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, ...]:
-        """The ids of all words, and where and how long each word's are.
 
-        Words that begin with white space and end without can be encoded in one call, and told
-        apart again by the bytes that their ids stand for.
-        """
+class _Lexicon:
+    """The words that a task has met so far, with their packed ids. It starts anew when full."""
+
+    def __init__(self, tokenizer: Tokenizer, id_bytes: np.ndarray, id_type: np.dtype) -> None:
+        self.by_word = _splits_before_spaces(tokenizer)
+        self._tokenizer, self._id_bytes, self._id_type = tokenizer, id_bytes, id_type
+        self._words = self._ids = pa.array([], pa.binary())
 
-        def ids_of(text: bytes) -> list[int]:
-            batch = [text.decode(errors="replace")]
-            return tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct, non-empty words."""
+        if self._words.nbytes > _LEXICON_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
 
         data, offsets = arrays.raw_bytes(words)
-        chains = _is_break(data[offsets[:-1]]) & _ends_solid(data)[offsets[1:] - 1] & self._by_word
-        chains &= _is_utf8(words)
-        chained, ends = arrays.raw_bytes(words.filter(chains))
-        calls = np.split(chained, ends[_WORDS_PER_CALL:-1:_WORDS_PER_CALL])
-        ids = np.fromiter(chain.from_iterable(ids_of(c.tobytes()) for c in calls), self.id_type)
-        alone = [ids_of(word) for word in words.filter(~chains).to_pylist()]
+        chains = _is_break(data[offsets[:-1]]) & _ends_solid(data)[offsets[1:] - 1]
+        chains &= self.by_word and _is_utf8(words)
+        for chosen, encode in ((chains, self._encode_chained), (~chains, self._encode_apart)):
+            new = np.flatnonzero(chosen & (entries < 0))
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+        return self._ids.take(entries)
+
+    def _encode_chained(self, words: pa.Array) -> pa.Array:
+        """Words that begin with white space and end without can share a call of the tokenizer.
+
+        They are told apart again by the number of bytes that each id stands for.
+        """
+        data, offsets = arrays.raw_bytes(words)
+        calls = np.split(data, offsets[_WORDS_PER_CALL:-1:_WORDS_PER_CALL])
+        ids = np.concatenate([self._ids_of(call.tobytes()) for call in calls])
+        bytes_before = arrays.offsets_of(self._id_bytes[ids])
+        return arrays.cut_bytes(ids, np.searchsorted(bytes_before, offsets))
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        return pa.array([self._ids_of(word.as_py()).tobytes() for word in words], pa.binary())
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        batch = [text.decode(errors="replace")]
+        [encoding] = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type)
+
 
-        bounds = np.searchsorted(arrays.offsets_of(self._id_bytes[ids]), ends)
-        sizes = np.concatenate([np.diff(bounds), np.array(list(map(len, alone)), np.int64)])
-        order = np.concatenate([np.flatnonzero(chains), np.flatnonzero(~chains)])
-        starts, lengths = np.empty_like(sizes), np.empty_like(sizes)
-        starts[order], lengths[order] = arrays.offsets_of(sizes)[:-1], sizes
-        return np.append(ids, np.fromiter(chain.from_iterable(alone), ids.dtype)), starts, lengths
+def _load(definition: str) -> Tokenizer:
+    # Spark runs one task per core, so the tokenizer's own threads would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
@@ -114,14 +137,17 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+        and not any(t.lstrip or t.rstrip or re.search(r"[\s.,]", t.content) for t in added)
     )
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every place where white space follows something else."""
+    """Where texts end, and words: before white space, and before a closing stop or comma."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = _is_break(data[1:]) & _ends_solid(data)[:-1]
+    marks = np.flatnonzero(is_cut[2:] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    lowered = data[marks - 1] | 0x20
+    is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

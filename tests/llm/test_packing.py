@@ -37,7 +37,8 @@ def check_pieces(pieces, rows, window):
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
         assert len(ids) == piece.length > 0
-        packed.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        placed = enumerate(ids, piece.start)
+        packed.update((piece.doc_id, piece.doc_tokens, at, token) for at, token in placed)
         sequences[piece.sequence_id].append(piece)
     assert packed == wanted
     for members in sequences.values():
@@ -49,11 +50,11 @@ def check_pieces(pieces, rows, window):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     draw = random.Random(0)
-    bits = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000", "  ", " ", " ", "\n", "'s", "'", "a", "é", "à"]
-    bits += ["Word", "12", ".", "日本", "😀", "я", "\x00", "<|endoftext|>"]
+    bits = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000", "  ", " ", " ", "\n"]
+    bits += ["'s", "'", "a", "é", "à", "Word", "12", ".", "日本", "😀", "я", "\x00", "<|endoftext|>"]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 25))) for _ in range(4000)] + [None]
     encoder = Encoder(tokenizer_path(name), end_id=1)
-    ids, offsets = encoder.unpack(encoder.encode(encoder.load(), pa.array(texts)))
+    ids, offsets = encoder.unpack(encoder.start()(pa.array(texts)))
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == plain_ids(texts, name)
 
 
