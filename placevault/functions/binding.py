@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,3 +30,16 @@ def quoted(name: str) -> str:
 def literal(text: str) -> str:
     """A text as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def type_sql(data_type: T.DataType) -> str:
+    """A type as SQL, with its field names quoted."""
+    match data_type:
+        case T.StructType():
+            members = ", ".join(f"{quoted(f.name)}: {type_sql(f.dataType)}" for f in data_type)
+            return f"STRUCT<{members}>"
+        case T.ArrayType():
+            return f"ARRAY<{type_sql(data_type.elementType)}>"
+        case T.MapType():
+            return f"MAP<{type_sql(data_type.keyType)}, {type_sql(data_type.valueType)}>"
+    return data_type.simpleString()

@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placevault.functions.binding import let_sql, literal, quoted
+from placevault.functions.binding import let_sql, literal, quoted, type_sql
 
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -60,7 +60,7 @@ def json_record(column: str, schema: T.StructType, *, non_finite: bool = False)
     )
     clean = _struct(record, {name: f"{record}.{quoted(name)}" for name in schema.names})
     careful = let_sql("marked", _only_value(text), _typed("marked", schema, non_finite))
-    quick = _followed_by(text, f'{{"_end":{_END}}}', _ddl(entry))
+    quick = _followed_by(text, f'{{"_end":{_END}}}', type_sql(entry))
     return F.expr(let_sql("quick", quick, f"if({is_clean}, {clean}, {careful})"))
 
 
@@ -133,7 +133,7 @@ def _typed(marked: str, data_type: T.DataType, non_finite: bool) -> str:
             finite = _typed(marked, data_type, non_finite=False)
             return f"if({marked} IN {_NON_FINITE}, double({unmarked}), {finite})"
         case T.LongType() | T.DoubleType():
-            return if_starts("n", f"try_cast({unmarked} AS {_ddl(data_type)})")
+            return if_starts("n", f"try_cast({unmarked} AS {type_sql(data_type)})")
         case T.BooleanType():
             return f"CASE {marked} WHEN 'true' THEN true WHEN 'false' THEN false END"
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
@@ -142,12 +142,3 @@ def _typed(marked: str, data_type: T.DataType, non_finite: bool) -> str:
 def _struct(source: str, fields: dict[str, str]) -> str:
     members = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
     return f"CASE WHEN {source} IS NOT NULL THEN named_struct({members}) END"
-
-
-def _ddl(data_type: T.DataType) -> str:
-    if isinstance(data_type, T.StructType):
-        members = ", ".join(f"{quoted(f.name)}: {_ddl(f.dataType)}" for f in data_type)
-        return f"STRUCT<{members}>"
-    if isinstance(data_type, T.ArrayType):
-        return f"ARRAY<{_ddl(data_type.elementType)}>"
-    return data_type.simpleString()

@@ -4,12 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from placevault.functions.arrays import has_entries
-from placevault.functions.binding import quoted
+from placevault.functions.binding import literal, quoted, type_sql
 
 OnClash = Literal["raise", "discard"]
 _CONTAINERS = (T.StructType, T.ArrayType, T.MapType)
@@ -23,7 +22,15 @@ def conform(df: DataFrame, schema: T.StructType, on_clash: OnClash = "raise") ->
     ``on_clash="discard"`` it becomes null, and a list of such values becomes empty. Nulls and
     empty lists never clash, whatever type was inferred for them.
     """
-    return df.select(_fit_fields(None, df.schema, schema, "", on_clash))
+    columns = conforming_sql(df.schema, schema, on_clash)
+    return df.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+
+
+def conforming_sql(
+    actual: T.StructType, wanted: T.StructType, on_clash: OnClash = "raise"
+) -> dict[str, str]:
+    """The SQL by which :func:`conform` makes each wanted column, by name."""
+    return _fit_fields("", actual, wanted, "", on_clash)
 
 
 def add_missing(df: DataFrame, schema: T.StructType, text_fill: str | None = None) -> DataFrame:
@@ -113,47 +120,47 @@ def _member(schema: T.StructType, name: str) -> T.StructField | None:
 
 
 def _fit_fields(
-    parent: Column | None, actual: T.StructType, wanted: T.StructType, path: str, on_clash: OnClash
-) -> list[Column | str]:
-    columns = []
-    for field in wanted:
-        found = _member(actual, field.name)
-        if found is None:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif parent is None and found.simpleString() == field.simpleString():
-            columns.append(quoted(field.name))
-        else:
-            value = F.col(quoted(found.name)) if parent is None else parent[found.name]
-            fitted = _fit(value, found.dataType, field.dataType, path + field.name, on_clash)
-            columns.append(fitted.alias(field.name))
-    return columns
-
-
-def _fit(
-    value: Column, actual: T.DataType, wanted: T.DataType, path: str, on_clash: OnClash
-) -> Column:
-    def unless_lossy(loses_data: Column, replacement: Column) -> Column:
+    parent: str, actual: T.StructType, wanted: T.StructType, path: str, on_clash: OnClash
+) -> dict[str, str]:
+    def fitted(field: T.StructField) -> str:
+        if (found := _member(actual, field.name)) is None:
+            return _cast("NULL", field.dataType)
+        value = parent + quoted(found.name)
+        return _fit(value, found.dataType, field.dataType, path + field.name, on_clash)
+
+    return {field.name: fitted(field) for field in wanted}
+
+
+def _fit(value: str, actual: T.DataType, wanted: T.DataType, path: str, on_clash: OnClash) -> str:
+    def unless_lossy(loses_data: str, replacement: str) -> str:
         if on_clash == "discard":
             return replacement
         message = f"{path} holds {actual.simpleString()} instead of {wanted.simpleString()}"
-        return F.when(loses_data, F.raise_error(message)).otherwise(replacement)
+        return f"if({loses_data}, raise_error({literal(message)}), {replacement})"
+
+    def unless_null(replacement: str) -> str:
+        return f"CASE WHEN {value} IS NOT NULL THEN {replacement} END"
 
     if actual.simpleString() == wanted.simpleString():
         return value
-    if actual.simpleString().lower() == wanted.simpleString().lower():
-        return value.cast(wanted)
     if _clash(actual, wanted):
-        return unless_lossy(value.isNotNull(), F.lit(None).cast(wanted))
+        return unless_lossy(f"{value} IS NOT NULL", _cast("NULL", wanted))
+    if actual.simpleString().lower() == wanted.simpleString().lower():
+        return _cast(value, wanted)
     if isinstance(actual, T.StructType):
-        fields = _fit_fields(value, actual, wanted, f"{path}.", on_clash)
-        return F.when(value.isNotNull(), F.struct(*fields))
+        fields = _fit_fields(f"{value}.", actual, wanted, f"{path}.", on_clash)
+        members = ", ".join(f"{literal(name)}, {fitted}" for name, fitted in fields.items())
+        return unless_null(f"named_struct({members})")
     if isinstance(actual, T.ArrayType):
         types = actual.elementType, wanted.elementType
         if _clash(*types):
-            emptied = F.when(value.isNotNull(), F.array().cast(wanted))
-            return unless_lossy(has_entries(value), emptied)
-        return F.transform(value, lambda entry: _fit(entry, *types, f"{path}[]", on_clash))
-    return value.cast(wanted)
+            return unless_lossy(f"array_size({value}) > 0", unless_null(_cast("array()", wanted)))
+        return f"transform({value}, entry -> {_fit('entry', *types, f'{path}[]', on_clash)})"
+    return _cast(value, wanted)
+
+
+def _cast(value: str, data_type: T.DataType) -> str:
+    return f"CAST({value} AS {type_sql(data_type)})"
 
 
 def _clash(actual: T.DataType, wanted: T.DataType) -> bool:

@@ -5,14 +5,17 @@ feed has is always told from its schema, never from its name.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placevault.functions import ColumnOrName
+from placevault.functions.binding import literal
 from placevault.operators.dedup import REST, narrowed
-from placevault.operators.schema import conform, find_field, union_sources
+from placevault.operators.schema import conforming_sql, find_field
 from placevault.places.schema import BRAND, CLOSURES, PLACE_ID, RECORD
 
 Feeds = Mapping[str, DataFrame]
@@ -48,16 +51,18 @@ def merge_feeds(feeds: Feeds, *, keep_notes: bool = False) -> DataFrame:
     are kept in an extra column, ``closure_notes``. Any other column of a clashing kind fails the
     job rather than being lost.
     """
+    wanted = _RECORD_WITH_NOTES if keep_notes else RECORD
 
-    def conformed(feed: DataFrame) -> DataFrame:
+    def conformed(brand: str, feed: DataFrame) -> DataFrame:
+        columns = conforming_sql(feed.schema, wanted) | {BRAND: literal(brand)}
         if has_text_closures(feed):
-            emptied = {CLOSURE_NOTES: F.col(CLOSURES), CLOSURES: F.slice(CLOSURES, 1, 0)}
-            feed = feed.withColumns(emptied)
+            columns[CLOSURE_NOTES] = CLOSURES
+            columns[CLOSURES] = conforming_sql(feed.schema, RECORD, on_clash="discard")[CLOSURES]
         elif CLOSURE_NOTES in feed.columns:
-            feed = feed.withColumn(CLOSURES, F.nvl2(CLOSURE_NOTES, F.array(), CLOSURES))
-        return conform(feed, _RECORD_WITH_NOTES if keep_notes else RECORD)
+            columns[CLOSURES] = f"if({CLOSURE_NOTES} IS NULL, {columns[CLOSURES]}, array())"
+        return feed.selectExpr(*(f"{columns[name]} AS {name}" for name in (*wanted.names, BRAND)))
 
-    return union_sources({brand: conformed(feed) for brand, feed in feeds.items()}, BRAND)
+    return reduce(lambda top, below: top.union(below), starmap(conformed, feeds.items()))
 
 
 def comparable_rows(feeds: Feeds, *values: ColumnOrName) -> DataFrame:

@@ -11,14 +11,14 @@ MAIN_SERVICES = ("COUNTER", "PICKUP", "DELIVERY")
 
 def brand_province_services(spark: SparkSession, folder: str) -> DataFrame:
     """How many places each brand has in each province, and how many offer each main service."""
-    data = Dataset(spark, folder)
-    return availability.places_per_province(data.feed_rows(), data.provinces, MAIN_SERVICES)
+    rows, provinces = Dataset(spark, folder).rows_and_provinces()
+    return availability.places_per_province(rows, provinces, MAIN_SERVICES)
 
 
 def service_partner_reach(spark: SparkSession, folder: str) -> DataFrame:
     """In how many places and provinces each partner can be reached through each service."""
-    data = Dataset(spark, folder)
-    return availability.partner_reach(data.feed_rows(SERVICES, PARTNERS), data.provinces)
+    rows, provinces = Dataset(spark, folder).rows_and_provinces(SERVICES, PARTNERS)
+    return availability.partner_reach(rows, provinces)
 
 
 def closure_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from placevault.operators.ranges import RangeTable
 from placevault.places.deliveries import read_lines
 from placevault.places.feeds import Feeds, feeds_with, merge_feeds
 from placevault.places.provinces import province_table
+from placevault.runtime.threads import side_by_side
 from placevault.sources.tables import read_table, read_tables, table_path
 
 
@@ -42,7 +43,15 @@ class Dataset:
     @cached_property
     def provinces(self) -> RangeTable:
         """The provinces' ranges of postal codes."""
-        return province_table(self._table("province_ranges"))
+        reader = self.spark.read.schema("range_no bigint, province string, lo bigint, hi bigint")
+        return province_table(reader.parquet(table_path(self.folder, "province_ranges")))
+
+    def rows_and_provinces(self, *lists: str) -> tuple[DataFrame, RangeTable]:
+        """:meth:`feed_rows` and :attr:`provinces`, opened side by side."""
+        rows, provinces = side_by_side(
+            self.spark, lambda: self.feed_rows(*lists), lambda: self.provinces
+        )
+        return rows, provinces
 
     @cached_property
     def published(self) -> DataFrame:

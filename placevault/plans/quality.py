@@ -61,8 +61,7 @@ def place_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The postal codes that get no province, and why, so that sources or ranges can be mended."""
-    data = Dataset(spark, folder)
-    return feeds.codes_without_province(data.feed_rows(), data.provinces)
+    return feeds.codes_without_province(*Dataset(spark, folder).rows_and_provinces())
 
 
 def published_feed_reconcile(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,9 +101,8 @@ def dedup_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed row's province, also by the classic rule, which misses a range's last code."""
-    data = Dataset(spark, folder)
-    rows = with_province(data.feed_rows(), data.provinces)
-    rows = with_classic_province(rows, data.provinces, "province_half_open")
+    rows, provinces = Dataset(spark, folder).rows_and_provinces()
+    rows = with_classic_province(with_province(rows, provinces), provinces, "province_half_open")
     return rows.select(*PLACE, POSTAL_CODE, "province", "province_half_open")
 
 
