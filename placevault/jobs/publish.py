@@ -140,7 +140,7 @@ def publish_lossless_long_table(
         provinces: the postal-code ranges; Belgium's by default.
     """
     filesystem.require_apart(spark, source, output, keys, quarantine)
-    store = KeyStore(spark, keys)
+    store = _settled_store(spark, output, keys)
     with Scratch(spark) as scratch:
         records, counts = _load_latest(spark, source, RECORD.names, quarantine, scratch)
         blocks = long_table.lossless_blocks(records)
@@ -191,6 +191,7 @@ def publish_resumably(
         raise ValueError("a release name may only have letters, digits, '_', '.' and '-'")
     spark = store.spark
     filesystem.require_apart(spark, output, store.path)
+    KeyedTable(spark, output, store.path, BRAND).settle()
 
     def marker(brand: str) -> str:
         return f"{files.partition_folder(output, BRAND, brand)}/_RELEASE-{release}"
@@ -216,6 +217,12 @@ def seal_addresses(records: DataFrame, keys: DataFrame) -> DataFrame:
     return encrypt_fields(records, keys, PLACE_ID, PROTECTED, on_missing_key="null")
 
 
+def _settled_store(spark: SparkSession, output: str, keys: str) -> KeyStore:
+    """The key store, once any replacement that an earlier run left unfinished is complete."""
+    KeyedTable(spark, output, keys, BRAND).settle()
+    return KeyStore(spark, keys)
+
+
 def _parse_feeds(
     spark: SparkSession,
     source: str,
@@ -259,7 +266,7 @@ def _write_places(
     records: DataFrame, output: str, keys: str, provinces: RangeTable | None, **counts: int
 ) -> JobResult:
     spark = records.sparkSession
-    store = KeyStore(spark, keys)
+    store = _settled_store(spark, output, keys)
     keys_added = store.ensure(records)
     places = place_rows(records, provinces or belgian_provinces(spark))
     table = files.write_partitioned(seal_addresses(places, store.read()), output, BRAND)
