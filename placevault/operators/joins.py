@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from placevault.runtime.sizing import HotKeys, find_hot_keys, is_dwarfed_by, is_small
 
-_PIECE = "_piece"
 # A Bloom filter has at most so many 64-bit words, enough for some tens of millions of keys.
 _FILTER_WORDS = 2**22
 
@@ -42,12 +41,15 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(on), how)
 
+    piece = "_piece"
+    while piece in rows.columns + lookup.columns:
+        piece += "_"
     salt = F.hash(F.spark_partition_id(), *split_by)
-    split = rows.withColumn(_PIECE, F.pmod(salt, hot.pieces(*on)))
+    split = rows.withColumn(piece, F.pmod(salt, hot.pieces(*on)))
     same_types = [F.col(key).try_cast(rows.select(key).schema[0].dataType) for key in on]
     every_piece = F.sequence(F.lit(0), hot.pieces(*same_types) - 1)
-    repeated = lookup.withColumn(_PIECE, F.explode(every_piece))
-    return split.join(repeated, [*on, _PIECE], how).drop(_PIECE)
+    repeated = lookup.withColumn(piece, F.explode(every_piece))
+    return split.join(repeated, [*on, piece], how).drop(piece)
 
 
 def relevant_part(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -18,12 +18,13 @@ def test_nearest_service_place(spark, tables):
     ]
     offers = [(place, spot) for place, spot, offered in located if offered]
     result = availability.nearest_service_place(spark, tables.folder).collect()
-    lacking = {(place, *spot) for place, spot, _ in located if place not in dict(offers)}
+    offering = dict(offers)
+    lacking = {(place, *spot) for place, spot, _ in located if place not in offering}
     assert_rows([row[:3] for row in result], lacking)
     for _, *here, nearest, distance in result:
         measured = [(great_circle_km(here, spot), place) for place, spot in offers]
         assert distance == pytest.approx(min(measured)[0])
-        assert (pytest.approx(distance), nearest) in measured
+        assert distance == pytest.approx(min(km for km, place in measured if place == nearest))
 
 
 def test_closures_in_free_text_count_as_entries(spark):
