@@ -129,7 +129,7 @@ class _Benchmark:
             found = [each for part in text_portions(texts) for each in self._scan(texts[part])]
             return pa.array(found, self._type)
 
-        return leaks("text")
+        return leaks(F.make_valid_utf8("text"))
 
     def _scan(self, texts: pa.Array) -> list[list[tuple]]:
         words, owners = _words(texts)

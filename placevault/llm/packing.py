@@ -57,7 +57,7 @@ def pack_documents(
         ``ids`` as little-endian unsigned 32-bit integers.
     """
     encoder = Encoder(tokenizer_path, end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     encoded = stored(
         texts.mapInArrow(partial(_tokenise, encoder), _ENCODED).withColumns(
             {"size": F.length("ids") + _ROW_BYTES, "origin": F.spark_partition_id()}

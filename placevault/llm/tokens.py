@@ -92,8 +92,7 @@ class _Lexicon:
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
 
         data, offsets = arrays.raw_bytes(words)
-        chains = _is_break(data[offsets[:-1]]) & _ends_solid(data)[offsets[1:] - 1]
-        chains &= self.by_word and _is_utf8(words)
+        chains = _is_break(data[offsets[:-1]]) & _ends_solid(data)[offsets[1:] - 1] & self.by_word
         for chosen, encode in ((chains, self._encode_chained), (~chains, self._encode_apart)):
             new = np.flatnonzero(chosen & (entries < 0))
             entries[new] = len(self._words) + np.arange(len(new))
@@ -116,8 +115,7 @@ class _Lexicon:
         return pa.array([self._ids_of(word.as_py()).tobytes() for word in words], pa.binary())
 
     def _ids_of(self, text: bytes) -> np.ndarray:
-        batch = [text.decode(errors="replace")]
-        [encoding] = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, self._id_type)
 
 
@@ -163,14 +161,6 @@ def _ends_solid(data: np.ndarray) -> np.ndarray:
     return solid
 
 
-def _is_utf8(values: pa.Array) -> bool:
-    try:
-        values.cast(pa.string())
-    except pa.ArrowInvalid:
-        return False
-    return True
-
-
 def _is_letter(character: str) -> bool:
     """A token that holds only part of a character decodes to the replacement character."""
     return character.isalnum() or character == "\N{REPLACEMENT CHARACTER}"
