@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placevault.operators.schema import spare_names
 from placevault.runtime.sizing import HotKeys, find_hot_keys, is_dwarfed_by, is_small
 
 # A Bloom filter has at most so many 64-bit words, enough for some tens of millions of keys.
@@ -41,9 +42,7 @@ def lookup_join(
     if not hot:
         return rows.join(lookup, list(on), how)
 
-    piece = "_piece"
-    while piece in rows.columns + lookup.columns:
-        piece += "_"
+    (piece,) = spare_names(rows, "piece")
     salt = F.hash(F.spark_partition_id(), *split_by)
     split = rows.withColumn(piece, F.pmod(salt, hot.pieces(*on)))
     same_types = [F.col(key).try_cast(rows.select(key).schema[0].dataType) for key in on]
@@ -65,12 +64,22 @@ def possible_matches(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> D
     A large table can thus be filtered for a batch as it is read. What is broadcast is a Bloom
     filter of the batch's keys, with four bits per key in one word, and its size has a fixed limit.
     """
+    return _bloom_join(lookup, rows, on, "left_semi")
+
+
+def sure_misses(lookup: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``lookup`` that :func:`possible_matches` leaves out. Null keys count as equal."""
+    return _bloom_join(lookup, rows, on, "left_anti")
+
+
+def _bloom_join(lookup: DataFrame, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    hashed, place, filled = spare_names(lookup, "hash", "word", "bits")
     key_types = (field.dataType for field in lookup.select(*on).schema)
     key = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(on, key_types)))
-    word = F.expr(f"_hash & {_FILTER_WORDS - 1}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {at} & 63))" for at in (32, 40, 48, 56)))
+    word = F.col(hashed).bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {n} & 63))" for n in (32, 40, 48, 56)))
 
-    words = rows.select(key.alias("_hash")).groupBy(word.alias("_word"))
-    bloom = F.broadcast(words.agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return lookup.withColumn("_hash", key).join(bloom, passes, "left_semi").drop("_hash")
+    words = rows.select(key.alias(hashed)).groupBy(word.alias(place))
+    bloom = F.broadcast(words.agg(F.bit_or(bits).alias(filled)))
+    passes = (word == F.col(place)) & (F.col(filled).bitwiseAND(bits) == bits)
+    return lookup.withColumn(hashed, key).join(bloom, passes, how).drop(hashed)

@@ -45,6 +45,15 @@ def add_missing(df: DataFrame, schema: T.StructType, text_fill: str | None = Non
     return df.withColumns(fillers)
 
 
+def spare_names(df: DataFrame, *wishes: str) -> list[str]:
+    """Names for working columns that no column of ``df`` has."""
+    taken = {name.lower() for name in df.columns}
+    prefix = "_"
+    while any(prefix + wish in taken for wish in wishes):
+        prefix += "_"
+    return [prefix + wish for wish in wishes]
+
+
 def move_to_front(df: DataFrame, *columns: str) -> DataFrame:
     """The same table with these columns first."""
     return df.select(*columns, *df.drop(*columns).columns)
