@@ -22,15 +22,6 @@ def stored(df: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         return (scratch or Scratch(df.sparkSession)).materialise(df)
 
 
-def spare_names(df: DataFrame, *wishes: str) -> list[str]:
-    """Names for working columns that no column of ``df`` has."""
-    taken = {name.lower() for name in df.columns}
-    prefix = "_"
-    while any(prefix + wish in taken for wish in wishes):
-        prefix += "_"
-    return [prefix + wish for wish in wishes]
-
-
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
     return F.coalesce(F.col("text"), F.lit(""))

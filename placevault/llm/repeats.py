@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from placevault.llm import arrays
 from placevault.llm.anchors import find_pieces
 from placevault.llm.bwt import GAP, insert_columns
-from placevault.llm.frames import digest, spare_names, stored, whole_text
+from placevault.llm.frames import digest, stored, whole_text
 from placevault.operators.joins import lookup_join
+from placevault.operators.schema import spare_names
 from placevault.runtime.scratch import Scratch
 
 _PLACES = "key binary, anchor long, start long, length long, lead long, echo long"

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placevault.llm.arrays import whole_groups
-from placevault.llm.frames import digest, spare_names, stored
+from placevault.llm.frames import digest, stored
 from placevault.operators.joins import lookup_join
 from placevault.operators.linking import link_groups
+from placevault.operators.schema import spare_names
 
 _BITS = 64
 _SEED = 42
