@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from placevault.llm.arrays import whole_groups
 from placevault.llm.frames import digest, stored
-from placevault.operators.joins import lookup_join
+from placevault.operators.joins import lookup_join, possible_matches, sure_misses
 from placevault.operators.linking import link_groups
 from placevault.operators.schema import spare_names
 
@@ -76,27 +76,28 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
     The smallest id stays and null ids come last. Rows that tie are told apart by their content, so
-    the choice does not depend on how the input is partitioned.
+    the choice does not depend on how the input is partitioned. A Bloom filter of the contested ids
+    lets all other documents pass without a shuffle.
     """
     (key,) = spare_names(docs, "key")
-    keyed = docs.withColumn(key, digest(F.to_json(F.struct("*"))))
-    rows = stored(
-        keyed.select("doc_id", key, fingerprint("text", shingle_words).alias("fingerprint"))
-    )
+    content = digest(F.to_json(F.struct("*")))
+    prints = fingerprint("text", shingle_words).alias("fingerprint")
+    rows = stored(docs.select("doc_id", content.alias(key), prints))
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", key)
     leaders = _group_leaders(rows, precedence, max_bits, tile_size)
     led = lookup_join(rows, leaders, ["fingerprint"], "inner", split_by=[key])
     contested = stored(
-        led.groupBy(key)
+        led.groupBy(key, "doc_id")
         .agg(F.bool_or(F.col(key) == F.col("leader")[key]).alias("leads"), F.count("*").alias("n"))
         .where("NOT leads OR n > 1")
     )
-    kept = lookup_join(keyed, contested.select(key), [key], "left_anti")
+    doubtful = possible_matches(docs, contested, ["doc_id"]).withColumn(key, content)
+    kept = lookup_join(doubtful, contested.select(key), [key], "left_anti")
     repeated_leaders = stored(contested.where("leads").select(key))
     if not repeated_leaders.isEmpty():
-        repeats = lookup_join(keyed, repeated_leaders, [key], "left_semi")
+        repeats = lookup_join(doubtful, repeated_leaders, [key], "left_semi")
         kept = kept.union(repeats.dropDuplicates([key]))
-    return kept.drop(key)
+    return sure_misses(docs, contested, ["doc_id"]).union(kept.drop(key))
 
 
 def spanning_links(prints: DataFrame, max_bits: int = 3, tile_size: int = 512) -> DataFrame:
