@@ -34,7 +34,6 @@ from placevault.operators.nested import (
     extract_fields,
     flatten_structs,
 )
-from placevault.operators.schema import union_all
 from placevault.places.feeds import Feeds, feeds_with, has_list, merge_feeds
 from placevault.places.schema import (
     BRAND,

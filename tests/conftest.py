@@ -1,5 +1,6 @@
 """The Spark session and the table folders that all tests share."""
 
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
@@ -14,6 +15,8 @@ from tests.support.tables import Tables, data_folder
 MADE_UP = "made-up"
 # Queries run on these tables with broadcasting off, and on all others with it on.
 AS_IF_LARGE = "odd"
+# The tests compile much code, and Hadoop starts a process for every local file that they write.
+QUICK_JVM = "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
 
 # Every example runs Spark jobs, so there are few, and each holds many rows.
 settings.register_profile(
@@ -48,6 +51,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM if sys.platform == "linux" else "")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
