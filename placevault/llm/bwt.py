@@ -5,11 +5,12 @@ each step inserts one more suffix of every string, placed by the last-to-first m
 prefix follows from a range minimum over those of the step before, so no suffixes are compared.
 
 The strings here are aligned, and a symbol is a byte together with its column (the positional form
-of Durbin, 2014). A step's suffixes therefore form a segment of the transform of their own. It is
-written once, in order, and only the next step reads it, so the work is linear in the input.
+of Durbin, 2014). A step's suffixes therefore form a segment of the transform of their own, which is
+appended without rewriting the earlier ones. The work is linear in the input, and a step needs only
+one column and one segment in memory. ``bwt_files`` streams them from and to files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,39 +20,56 @@ GAP = 256
 
 
 class Segment(NamedTuple):
-    """The suffixes that start in one column, sorted within each collection."""
+    """The suffixes that start in one column, sorted within each collection.
+
+    For each it has the symbol before it, and the length of the prefix that it shares with the
+    suffix sorted before it.
+    """
 
     column: int
-    strings: np.ndarray
     preceding: np.ndarray
     lcp: np.ndarray
 
 
-def insert_columns(symbols: np.ndarray, collections: np.ndarray) -> Iterator[Segment]:
-    """The segments of many collections at once, from the last column to the first.
+def insert_columns(
+    columns: Iterable[tuple[int, np.ndarray]], collections: np.ndarray
+) -> Iterator[Segment]:
+    """The segments of many collections at once, one for each of ``columns``.
 
-    ``symbols[column, string]`` is a byte or ``GAP``, and ``collections`` numbers each string's
-    collection in ascending order. For each suffix, a segment has the string that it belongs to, the
-    symbol before it, and the length of the prefix that it shares with the suffix sorted before it.
+    ``columns`` counts down from the strings' width to 0, and gives every string's symbol before
+    that column: a byte or ``GAP``. ``collections`` numbers each string's collection, ascending.
     """
-    n_strings = symbols.shape[1]
-    buckets = collections * (GAP + 1)
-    strings, lcp = np.arange(n_strings), np.zeros(n_strings + 1, np.int32)
-    preceding = symbols[-1]
-    for column in reversed(range(len(symbols))):
-        keys = buckets + preceding
-        came_from = np.argsort(keys, kind="stable")
-        keys = keys[came_from]
-        above, below = came_from[:-1], came_from[1:]
-        extends = (keys[1:] == keys[:-1]) & (preceding[below] != GAP)
+    strings, lcp = np.arange(len(collections)), np.zeros(len(collections) + 1, np.int32)
+    same_collection = collections[1:] == collections[:-1]
+    for column, symbols in columns:
+        preceding = symbols[strings]
+        yield Segment(column, preceding, lcp[:-1])
 
+        came_from = _last_to_first(preceding, collections)
+        above, below, heads = came_from[:-1], came_from[1:], preceding[came_from]
+        extends = same_collection & (heads[1:] == heads[:-1]) & (heads[1:] != GAP)
         shared = lcp[below]
         apart = np.flatnonzero(extends & (below != above + 1))
         between = np.column_stack([above[apart], below[apart]]).ravel() + 1
         shared[apart] = np.minimum.reduceat(lcp, between)[::2]
         lcp = np.zeros_like(lcp)
         lcp[1:-1] = (shared + 1) * extends
-
         strings = strings[came_from]
-        preceding = symbols[column - 1][strings] if column else np.full(n_strings, GAP)
-        yield Segment(column, strings, preceding, lcp[:-1])
+
+
+def with_owners(
+    segments: Iterable[Segment], collections: np.ndarray
+) -> Iterator[tuple[Segment, np.ndarray]]:
+    """Each segment beside its part of the suffix array: the string that each suffix belongs to.
+
+    The transform implies it, so it never has to be stored.
+    """
+    strings = np.arange(len(collections))
+    for segment in segments:
+        yield segment, strings
+        strings = strings[_last_to_first(segment.preceding, collections)]
+
+
+def _last_to_first(preceding: np.ndarray, collections: np.ndarray) -> np.ndarray:
+    """For each suffix of the next segment, the place in this one of the suffix that it extends."""
+    return np.argsort(collections * (GAP + 1) + preceding, kind="stable")

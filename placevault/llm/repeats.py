@@ -4,8 +4,8 @@ One suffix array over the whole corpus would tie all machines together. Instead
 into pieces around anchors (``anchors``), so that equal windows lie in pieces with the same anchor.
 An anchor that occurs once proves its windows unique, and its bytes are never moved. The pieces of
 every other anchor are a small collection, whose Burrows-Wheeler transform and common prefixes are
-built column by column (``bwt``) while its task streams through Spark's sorted shuffle files. A
-suffix that shares a window's length with a neighbour starts a repeated window.
+built column by column (``bwt``) through sequential files (``bwt_files``). A suffix that shares a
+window's length with a neighbour starts a repeated window.
 
 An anchor with too many pieces for one task, such as one inside a very common line, is split by
 searching those pieces again with a longer anchor.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from placevault.llm import arrays
 from placevault.llm.anchors import find_pieces
-from placevault.llm.bwt import GAP, insert_columns
+from placevault.llm.bwt_files import build_transform, shared_windows
 from placevault.llm.frames import digest, stored, whole_text
 from placevault.operators.joins import lookup_join
 from placevault.operators.schema import spare_names
@@ -29,7 +29,6 @@ from placevault.runtime.scratch import Scratch
 
 _PLACES = "key binary, anchor long, start long, length long, lead long, echo long"
 _PIECES = "key binary, anchor long, start long, lead long, copies long, content binary"
-_SPANS = "key binary, start long, end long"
 _SPAN_LIST = "array<struct<start: long, end: long>>"
 
 
@@ -71,8 +70,8 @@ def _repeated_spans(
     sizes = pieces.groupBy("anchor").count()
     crowded = stored(sizes.where(F.col("count") > group_size).select("anchor"), scratch)
     groups = lookup_join(pieces.drop("copies"), crowded, ["anchor"], "left_anti", split_by=["key"])
-    streamed = groups.repartition("anchor").sortWithinPartitions("anchor")
-    sorted_out = stored(streamed.mapInArrow(partial(_search_groups, window), _SPANS), scratch)
+    with Scratch(texts.sparkSession) as brief:
+        sorted_out = shared_windows(build_transform(groups, brief), window, scratch)
     spans = sorted_out.union(copied).union(echoes)
     if crowded.isEmpty():
         return spans
@@ -139,37 +138,6 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _search_groups(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of a piece overlap, so its repeated ones always form a single span."""
-    for pieces in arrays.whole_groups(batches, "anchor"):
-        _, sizes = np.unique(pieces["anchor"].to_numpy(), return_counts=True)
-        pieces, sizes = pieces.filter(np.repeat(sizes > 1, sizes)), sizes[sizes > 1]
-        if not len(pieces):
-            continue
-        symbols, indents = _aligned(pieces)
-        first, last = np.full(len(pieces), -1), np.full(len(pieces), -1)
-        for segment in insert_columns(symbols, np.repeat(np.arange(len(sizes)), sizes)):
-            deep = np.flatnonzero(segment.lcp >= window)
-            repeated = segment.strings[np.concatenate([deep - 1, deep])]
-            first[repeated] = segment.column
-            last[repeated] = np.maximum(last[repeated], segment.column)
-        origins = pieces["start"].to_numpy() - indents
-        spans = {"key": pieces["key"], "start": origins + first, "end": origins + last + window}
-        yield pa.record_batch(spans).filter(first >= 0)
-
-
-def _aligned(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces' symbols by column, with all anchors in the same columns, and their indents."""
-    data, offsets = arrays.raw_bytes(pieces["content"])
-    leads = pieces["lead"].to_numpy()
-    indents = leads.max() - leads
-    ends = indents + np.diff(offsets)
-    columns = np.arange(ends.max())
-    symbols = np.full((len(pieces), len(columns)), GAP, np.uint16)
-    symbols[(indents[:, None] <= columns) & (columns < ends[:, None])] = data
-    return np.ascontiguousarray(symbols.T), indents
-
-
 def _merge_spans(lists: pa.Array) -> pa.Array:
     """Join the sorted spans of each list wherever they overlap or touch."""
     owners, starts, ends = _entries(lists)

@@ -11,10 +11,12 @@ import pytest
 
 from placevault.llm import queries
 from placevault.llm.anchors import find_pieces
-from placevault.llm.bwt import GAP, insert_columns
+from placevault.llm.bwt import GAP, Segment, insert_columns, with_owners
+from placevault.llm.bwt_files import build_transform
 from placevault.llm.repeats import remove_repeats
+from placevault.runtime.scratch import Scratch
 from tests.llm.corpus import documents, given_folder, given_rows, odd_rows, prose
-from tests.support.rows import assert_rows
+from tests.support.rows import assert_rows, table
 
 
 def counting_windows(rows, window):
@@ -41,7 +43,10 @@ def test_the_transform_equals_that_of_sorted_suffixes():
     draw = np.random.default_rng(0)
     strings = draw.choice([0, 1, 255, GAP], (60, 14), p=[0.6, 0.3, 0.05, 0.05])
     collections = np.sort(draw.integers(0, 3, 60))
-    for column, order, preceding, lcp in insert_columns(strings.T, collections):
+    columns = reversed(list(enumerate([np.full(60, GAP), *strings.T])))
+    segments = list(insert_columns(columns, collections))
+    assert [segment.column for segment in segments] == list(range(14, -1, -1))
+    for (column, preceding, lcp), order in with_owners(segments, collections):
         suffixes = sorted((collections[n], list(strings[n, column:]), n) for n in range(60))
         assert list(order) == [n for *_, n in suffixes]
         assert list(preceding) == [strings[n, column - 1] if column else GAP for n in order]
@@ -50,6 +55,37 @@ def test_the_transform_equals_that_of_sorted_suffixes():
             assert shared == (len(list(same)) if above[0] == below[0] else 0)
 
 
+def test_the_strings_come_back_from_the_transform_files_alone(spark):
+    contents = [prose(n % 7, 20 + 3 * n).encode() for n in range(20)]
+    pieces = [(bytes([n]), 7, 1000 * n, n % 3, content) for n, content in enumerate(contents)]
+    given = table(spark, "key binary, anchor long, start long, lead long, content binary", pieces)
+    with Scratch(spark) as scratch:
+        records = build_transform(given, scratch).collect()
+
+    strings = records[0].strings
+    segments = [
+        Segment(column, *(np.frombuffer(field, f"u{len(field) // 20}") for field in fields))
+        for _, column, *fields in records
+    ]
+    found = {
+        (bytes(strings[owner].key), strings[owner].origin + segment.column - 1): symbol
+        for segment, owners in with_owners(segments, np.zeros(20, int))
+        for owner, symbol in zip(owners, segment.preceding)
+        if symbol != GAP
+    }
+    assert found == {
+        (key, at): byte for key, _, start, _, text in pieces for at, byte in enumerate(text, start)
+    }
+
+
+def test_files_are_read_whole_whatever_the_session_says_about_their_size(spark, set_conf):
+    set_conf("spark.sql.files.maxRecordsPerFile", 100)
+    set_conf("spark.sql.files.maxPartitionBytes", 2**14)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    check(spark, [(n, f"{prose(n, 30)} {prose(n % 4, 200)}") for n in range(10)], 200)
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "100"
+
+
 def test_every_window_lies_in_one_piece_and_a_long_rule_stays_one_piece():
     texts = [prose(1, 20_000), "short", None, prose(2, 50), "-" * 100_000]
     pieces = find_pieces(pa.array(texts), 200, 66)
