@@ -17,7 +17,6 @@ from placevault.operators.ranges import RangeTable
 from placevault.places import long_table
 from placevault.places.deliveries import (
     RECENCY,
-    identify_lines,
     is_invalid,
     read_lines,
     screen_lines,
@@ -245,13 +244,16 @@ def _parse_feeds(
 def _load_latest(
     spark: SparkSession, source: str, fields: Sequence[str], quarantine: str, scratch: Scratch
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Read the lines once: quarantine the invalid ones and return each place's latest record."""
-    lines = identify_lines(read_lines(spark, source))
+    """Parse the lines once: quarantine the invalid ones and return each place's latest record.
+
+    Of a valid line only ``fields`` are shuffled, not its payload.
+    """
+    lines = screen_lines(read_lines(spark, source), fields)
     # Every invalid line is a group of its own, so it passes through the same shuffle.
     grouped = lines.withColumn("_invalid_line", F.when(is_invalid(), F.col("line_id")))
     n_lines = F.count("*").alias("n_lines")
     latest = latest_per_key(grouped, [*PLACE_KEY, "_invalid_line"], RECENCY, n_lines)
-    screened = scratch.materialise(screen_lines(latest, fields))
+    screened = scratch.materialise(latest)
 
     rejected = screened.where(is_invalid()).select(*DELIVERY_LINE.names, "reason")
     rejected.write.parquet(quarantine, mode="overwrite")

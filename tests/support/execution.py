@@ -28,7 +28,7 @@ def largest_task_share(df: DataFrame) -> float:
 
 @contextmanager
 def records_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, how many records its jobs ``read`` from storage and ``shuffled``."""
+    """After the block, the records its jobs ``read`` and ``shuffled``, and ``shuffled_bytes``."""
     context, java, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     with TemporaryDirectory() as folder:
         plain = context.getConf().set("spark.eventLog.compress", "false")
@@ -49,7 +49,9 @@ def records_moved(spark: SparkSession) -> Iterator[Counter]:
             for event in map(json.loads, path.read_bytes().splitlines()):
                 if task := event.get("Task Metrics"):
                     moved["read"] += task["Input Metrics"]["Records Read"]
-                    moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    written = task["Shuffle Write Metrics"]
+                    moved["shuffled"] += written["Shuffle Records Written"]
+                    moved["shuffled_bytes"] += written["Shuffle Bytes Written"]
 
 
 def snapshot(folder: Path | str) -> dict[Path, bytes]:
