@@ -26,6 +26,7 @@ from placevault.llm.bwt import GAP, Segment, insert_columns, with_owners
 from placevault.llm.frames import stored
 from placevault.runtime.scratch import Scratch
 from placevault.runtime.settings import session_setting
+from placevault.runtime.sizing import estimated_bytes
 
 _STRINGS = "strings array<struct<collection: long, key: binary, origin: long>>"
 _COLUMNS = f"{_STRINGS}, column long, preceding binary"
@@ -33,6 +34,8 @@ _TRANSFORM = f"{_COLUMNS}, lcp binary"
 _SPANS = "key binary, start long, end long"
 
 _RECORDS_AT_ONCE = 64
+# Files are never split, so their number follows the data and not the session's shuffle partitions.
+_PIECE_BYTES_PER_FILE = 2**24
 _LARGER_THAN_ANY_FILE = 2**36
 _WRITE_WHOLE_FILES = {
     "spark.sql.files.maxRecordsPerFile": 0,
@@ -50,10 +53,12 @@ def build_transform(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     """Write the transform files of the pieces, with one collection for each ``anchor``.
 
     A piece is the ``content`` at ``start`` of the text ``key``, and has ``lead`` bytes before its
-    anchor. The caller bounds the pieces of one anchor. A piece that is alone with its anchor has
-    nothing to be compared with and is left out.
+    anchor. ``pieces`` is part of a stored table, and the caller bounds those of one anchor. A piece
+    that is alone with its anchor has nothing to be compared with and is left out.
     """
-    by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    n_files = max(cores, estimated_bytes(pieces) // _PIECE_BYTES_PER_FILE)
+    by_anchor = pieces.repartition(n_files, "anchor").sortWithinPartitions("anchor")
     with Scratch(pieces.sparkSession) as brief:
         columns = _run_pass(by_anchor.mapInArrow(_transpose, _COLUMNS), brief, _WRITE_WHOLE_FILES)
         segments = columns.mapInArrow(_insert, _TRANSFORM)
