@@ -2,10 +2,10 @@
 
 Documents are tokenised once and sorted by MinHashes of their words, so that texts with a similar
 vocabulary fall into the same shard. Each shard has a BM25 inverted index, weighted by the term
-statistics of the whole corpus. A seed document queries it, and the best unused neighbours fill the
-seed's window. The document that runs over the window's end seeds the next one (Staniszewski et al.,
-"Structured Packing in LLM Training", 2023). A document belongs to one shard, so tasks never compete
-for a neighbour.
+statistics of the whole corpus. A seed document queries it with all its words, and the best unused
+neighbours fill the seed's window. The document that runs over the window's end seeds the next one
+(Staniszewski et al., "Structured Packing in LLM Training", 2023). A document belongs to one shard,
+so tasks never compete for a neighbour.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from placevault.llm import arrays, bm25
 from placevault.llm.frames import stored
+from placevault.llm.neighbours import NeighbourIndex, greedy_order
 from placevault.llm.tokens import N_TERMS, Encoder
 
 # Odd multipliers, each of which orders the terms for one MinHash.
@@ -40,16 +41,14 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     window: int = 2048,
-    query_terms: int = 32,
     shard_bytes: int = 2**23,
 ) -> DataFrame:
     """A row for each piece of a document, placed in a sequence of at most ``window`` tokens.
 
     A document is its token ids and then ``end_id``; a null text is empty. Every id lies in exactly
-    one piece, also for repeated rows and null ids. Only the last sequence of each task is short. A
-    seed's query is its ``query_terms`` weightiest terms. When it has no unused neighbour left, the
-    next document of the shard takes over. Shard borders come from a sample, so write the result out
-    if it is needed twice.
+    one piece, also for repeated rows and null ids. Only the last sequence of each task is short.
+    When a seed has no unused neighbour left, the next document of the shard takes over. Shard
+    borders come from a sample, so write the result out if it is needed twice.
 
     Returns:
         ``doc_id``; ``start``, the document's ids before the piece; ``length``; ``doc_tokens``;
@@ -66,7 +65,7 @@ def pack_documents(
     totals = encoded.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(avg(n_words), 0)")
     n_docs, n_bytes, mean_words = totals.first()
     rarity = bm25.rarity(n_docs, _count_holders(encoded, encoder))
-    ranking = _Ranking(rarity, max(mean_words, 1), query_terms)
+    ranking = _Ranking(rarity, max(mean_words, 1))
 
     # Each task ends with a short sequence, so none gets less than a shard.
     shuffle_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,42 +90,20 @@ def to_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFram
 
 @dataclass(frozen=True)
 class _Ranking:
-    """The corpus-wide BM25 statistics, and the length of a query."""
+    """The corpus-wide BM25 statistics."""
 
     rarity: np.ndarray
     mean_words: float
-    query_terms: int
 
 
-class _ShardIndex:
-    """The postings of one shard, by document and by term."""
-
-    def __init__(self, encoded: pa.Array, encoder: Encoder, ranking: _Ranking) -> None:
-        postings = []
+def _index_shard(encoded: pa.Array, encoder: Encoder, ranking: _Ranking) -> NeighbourIndex:
+    def postings() -> Iterator[tuple[np.ndarray, ...]]:
         for part, docs, terms, counts in _term_counts(encoder, encoded):
             lengths = np.bincount(docs, counts)[docs]
             impacts = ranking.rarity[terms] * bm25.saturation(counts, lengths, ranking.mean_words)
-            postings.append((np.int32(docs + part.start), np.int32(terms), np.float32(impacts)))
-        docs, terms, impacts = map(np.concatenate, zip(*postings))
-
-        # A term that only one document has cannot lead to another.
-        n_holders = np.bincount(terms, minlength=N_TERMS)
-        n_holders[n_holders == 1] = 0
-        useful = (n_holders > 0)[terms]
-        self._docs, self._terms, self._impacts = docs[useful], terms[useful], impacts[useful]
-        self._docs_from = np.searchsorted(self._docs, np.arange(len(encoded) + 1))
-        self._by_term = bm25.count_pairs(self._terms, np.arange(len(self._terms)))[1]
-        self._n_holders, self._terms_from = n_holders, arrays.offsets_of(n_holders)
-        self._query_terms = ranking.query_terms
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
-        """The unused documents that match the seed's query, best last."""
-        own = slice(self._docs_from[seed], self._docs_from[seed + 1])
-        query = self._terms[own][np.argsort(self._impacts[own])[-self._query_terms :]]
-        hits = self._by_term[arrays.ranges(self._terms_from[query], self._n_holders[query])]
-        scores = np.bincount(self._docs[hits], self._impacts[hits], len(unused))
-        found = np.flatnonzero((scores > 0) & unused)[::-1]
-        return found[np.argsort(scores[found], kind="stable")].tolist()
+            yield np.int32(docs + part.start), np.int32(terms), np.float32(impacts)
+
+    return NeighbourIndex(len(encoded), *map(np.concatenate, zip(*postings())))
 
 
 def _term_counts(encoder: Encoder, encoded: pa.Array) -> Iterator[tuple]:
@@ -188,8 +165,8 @@ def _pack(
     first_sequence, laid = TaskContext.get().partitionId() << 32, 0
     for shard in _shards(batches, shard_bytes):
         lengths = np.diff(encoder.unpack(shard["ids"])[1])
-        index = _ShardIndex(shard["ids"], encoder, ranking)
-        shard = shard.take(list(_greedy_order(index, lengths.tolist(), laid % window, window)))
+        index = _index_shard(shard["ids"], encoder, ranking)
+        shard = shard.take(list(greedy_order(index, lengths.tolist(), laid % window, window)))
 
         ids, offsets = encoder.unpack(shard["ids"])
         cuts = np.union1d(offsets, np.arange(-laid % window, len(ids), window))
@@ -215,19 +192,3 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         sizes = batch["size"].to_numpy()
         n_shards = max(round(sizes.sum() / shard_bytes), 1)
         yield from (batch[part] for part in arrays.portions(sizes, sizes.sum() // n_shards + 1))
-
-
-def _greedy_order(
-    index: _ShardIndex, lengths: list[int], filled: int, window: int
-) -> Iterator[int]:
-    """All documents of a shard in packing order, starting in a window with ``filled`` tokens."""
-    unused = np.ones(len(lengths), bool)
-    for seed in range(len(lengths)):
-        waiting = [seed] if unused[seed] else []
-        while waiting:
-            doc = waiting.pop()
-            unused[doc] = False
-            yield doc
-            windows_closed, filled = divmod(filled + lengths[doc], window)
-            if windows_closed or doc == seed:
-                waiting = index.neighbours(doc, unused)
