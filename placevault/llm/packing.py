@@ -12,6 +12,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placevault.llm import arrays, bm25
-from placevault.llm.frames import stored
+from placevault.llm.frames import in_even_ranges, stored
 from placevault.llm.neighbours import NeighbourIndex, greedy_order
 from placevault.llm.tokens import N_TERMS, Encoder
 
 # Odd multipliers, each of which orders the terms for one MinHash.
 _MINHASHES = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
+_MINHASH_BITS = 12
+# The lowest bits of a document's place tell apart those of one topic, so that it can span tasks.
+_SALT_BITS = 63 - len(_MINHASHES) * _MINHASH_BITS
 # What a document weighs in a shard beside its ids, which bounds the documents of a shard.
 _ROW_BYTES = 1024
 _TEXT_AT_ONCE = 2**22
@@ -47,8 +52,8 @@ def pack_documents(
 
     A document is its token ids and then ``end_id``; a null text is empty. Every id lies in exactly
     one piece, also for repeated rows and null ids. Only the last sequence of each task is short.
-    When a seed has no unused neighbour left, the next document of the shard takes over. Shard
-    borders come from a sample, so write the result out if it is needed twice.
+    When a seed has no unused neighbour left, the next document of the shard takes over. The same
+    input in the same partitions is always packed alike, given the same session settings.
 
     Returns:
         ``doc_id``; ``start``, the document's ids before the piece; ``length``; ``doc_tokens``;
@@ -57,9 +62,10 @@ def pack_documents(
     """
     encoder = Encoder(tokenizer_path, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    salt = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(2**_SALT_BITS))
     encoded = stored(
         texts.mapInArrow(partial(_tokenise, encoder), _ENCODED).withColumns(
-            {"size": F.length("ids") + _ROW_BYTES, "origin": F.spark_partition_id()}
+            {"size": F.length("ids") + _ROW_BYTES, "place": F.shiftleft("topic", _SALT_BITS) + salt}
         )
     )
     totals = encoded.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(avg(n_words), 0)")
@@ -71,8 +77,8 @@ def pack_documents(
     shuffle_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_tasks = max(len(encoded.inputFiles()), shuffle_partitions)
     n_tasks = min(max(math.ceil(n_bytes / shard_bytes), 1), most_tasks)
-    order = ["topic", "doc_id", "origin", F.xxhash64("ids")]
-    in_order = encoded.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    ranged = in_even_ranges(encoded, "place", "size", n_bytes, n_tasks)
+    in_order = ranged.sortWithinPartitions("place", "doc_id", "ids")
     return in_order.select("doc_id", "size", "ids").mapInArrow(
         partial(_pack, encoder, ranking, window, shard_bytes), _PIECES
     )
@@ -134,8 +140,9 @@ def _topics(docs: np.ndarray, terms: np.ndarray, n_docs: int) -> np.ndarray:
     topics = np.zeros(n_docs, np.int64)
     starts = np.flatnonzero(np.diff(docs, prepend=-1))
     for multiplier in _MINHASHES:
-        topics *= N_TERMS
-        topics[docs[starts]] += np.minimum.reduceat(terms * multiplier & N_TERMS - 1, starts)
+        lowest = np.minimum.reduceat(terms * multiplier & N_TERMS - 1, starts)
+        topics <<= _MINHASH_BITS
+        topics[docs[starts]] += lowest % 2**_MINHASH_BITS
     return topics
 
 
@@ -187,8 +194,14 @@ def _pack(
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Each batch in equal parts of about ``shard_bytes``."""
-    for batch in batches:
-        sizes = batch["size"].to_numpy()
-        n_shards = max(round(sizes.sum() / shard_bytes), 1)
-        yield from (batch[part] for part in arrays.portions(sizes, sizes.sum() // n_shards + 1))
+    """The task's rows, cut after every ``shard_bytes`` however they were batched."""
+
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        before = 0
+        for batch in batches:
+            offsets = before + arrays.offsets_of(batch["size"].to_numpy())
+            before, numbers = offsets[-1], offsets[:-1] // shard_bytes
+            yield from ((numbers[run.start], batch[run]) for run in arrays.runs(numbers))
+
+    for _, parts in groupby(numbered_parts(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])

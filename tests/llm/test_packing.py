@@ -80,6 +80,19 @@ def test_documents_on_one_subject_are_packed_together(spark):
         assert ids == content + (7).to_bytes(4, "little") * (256 - n_tokens)
 
 
+def test_a_rerun_in_other_batches_gives_the_same_packing(spark, set_conf):
+    docs = documents(spark, [(n, prose(n % 2000 if n % 3 else "copy", 9)) for n in range(6000)])
+
+    def pack():
+        return sorted(pack_documents(docs, tokenizer_path(), 1, 128, shard_bytes=400_000).collect())
+
+    first = pack()
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
+    assert pack() == first
+    pieces_per_task = Counter(piece.sequence_id >> 32 for piece in first)
+    assert max(pieces_per_task.values()) < len(first) / 5
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     check_pieces(pack_documents(documents(spark, rows), tokenizer_path(), 1).collect(), rows, 2048)
