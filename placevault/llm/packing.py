@@ -123,13 +123,14 @@ def _tokenise(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         for some in arrays.text_portions(batch["text"], _TEXT_AT_ONCE):
             encoded = encode(batch["text"][some])
-            for part, docs, terms, counts in _term_counts(encoder, encoded):
+            for part in arrays.text_portions(encoded):
                 ids = encoded[part]
+                docs, terms = encoder.terms(ids)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][some][part],
                         "topic": _topics(docs, terms, len(ids)),
-                        "n_words": np.bincount(docs, counts, len(ids)).astype(np.int64),
+                        "n_words": np.bincount(docs, minlength=len(ids)),
                         "ids": ids,
                     }
                 )

@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from placevault.llm import arrays
+from placevault.llm.merge_ranks import merge_ranks, rank_encoder
 
 N_TERMS = 2**18
 _WORDS_PER_CALL = 512
 _LEXICON_BYTES = 2**24
+# Unicode still assigns letters beyond U+07FF, so two libraries may split such words differently.
+_UNSETTLED = r"[^\x00-\x{7ff}]"
 
 
 class Encoder:
@@ -28,6 +32,7 @@ class Encoder:
         n_ids = max(tokenizer.get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(max(n_ids - 1, end_id))
         by_word = _splits_before_spaces(tokenizer)
+        self._ranks = merge_ranks(tokenizer) if by_word else None
         self._id_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(n_ids)])
 
         shown = [tokenizer.decode([n]) for n in range(n_ids)] + [""] * (end_id + 1 - n_ids)
@@ -42,7 +47,7 @@ class Encoder:
         Where the tokenizer never merges across a space, the task encodes each distinct word only
         once, which gives the same ids several times faster.
         """
-        lexicon = _Lexicon(_load(self._definition), self._id_bytes, self.id_type)
+        lexicon = _Lexicon(_load(self._definition), self._ranks, self._id_bytes, self.id_type)
 
         def encode(texts: pa.Array) -> pa.Array:
             data, offsets = arrays.raw_bytes(texts)
@@ -64,6 +69,7 @@ class Encoder:
     def terms(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For every word of the encoded texts, the number of its text and a hash under N_TERMS."""
         ids, offsets = self.unpack(encoded)
+        ids = ids.astype(np.intp)
         hashes = self._hashes.take(ids)
         opens = ~self._continues.take(ids)
         opens[1:] |= hashes[:-1] == 0
@@ -72,15 +78,25 @@ class Encoder:
         words = np.diff(np.cumsum(hashes, dtype=np.uint32)[starts[1:] - 1], prepend=np.uint32(0))
         n_words = np.diff(np.searchsorted(starts[:-1], offsets))
         owners = np.repeat(np.arange(len(encoded)), n_words)
-        return owners[words != 0], words[words != 0] % N_TERMS
+        is_word = words != 0
+        return owners[is_word], words[is_word] & N_TERMS - 1
 
 
 class _Lexicon:
     """The words that a task has met so far, with their packed ids. It starts anew when full."""
 
-    def __init__(self, tokenizer: Tokenizer, id_bytes: np.ndarray, id_type: np.dtype) -> None:
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        ranks: dict[bytes, int] | None,
+        id_bytes: np.ndarray,
+        id_type: np.dtype,
+    ) -> None:
         self.by_word = _splits_before_spaces(tokenizer)
         self._tokenizer, self._id_bytes, self._id_type = tokenizer, id_bytes, id_type
+        self._by_rank = rank_encoder(ranks) if ranks else None
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._unusual = "|".join([_UNSETTLED, *map(re.escape, added)])
         self._words = self._ids = pa.array([], pa.binary())
 
     def look_up(self, words: pa.Array) -> pa.Array:
@@ -93,21 +109,29 @@ class _Lexicon:
 
         data, offsets = arrays.raw_bytes(words)
         chains = _is_break(data[offsets[:-1]]) & _ends_solid(data)[offsets[1:] - 1] & self.by_word
-        for chosen, encode in ((chains, self._encode_chained), (~chains, self._encode_apart)):
+        unusual = pc.match_substring_regex(words.view(pa.string()), self._unusual)
+        plain = ~unusual.to_numpy(zero_copy_only=False) & (self._by_rank is not None)
+        for chosen, encode in (
+            (chains & plain, partial(self._encode_chained, self._ids_by_rank)),
+            (chains & ~plain, partial(self._encode_chained, self._ids_of)),
+            (~chains, self._encode_apart),
+        ):
             new = np.flatnonzero(chosen & (entries < 0))
+            if not len(new):
+                continue
             entries[new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, words.take(new)])
             self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
         return self._ids.take(entries)
 
-    def _encode_chained(self, words: pa.Array) -> pa.Array:
+    def _encode_chained(self, ids_of: Callable[[bytes], np.ndarray], words: pa.Array) -> pa.Array:
         """Words that begin with white space and end without can share a call of the tokenizer.
 
         They are told apart again by the number of bytes that each id stands for.
         """
         data, offsets = arrays.raw_bytes(words)
         calls = np.split(data, offsets[_WORDS_PER_CALL:-1:_WORDS_PER_CALL])
-        ids = np.concatenate([self._ids_of(call.tobytes()) for call in calls])
+        ids = np.concatenate([ids_of(call.tobytes()) for call in calls])
         bytes_before = arrays.offsets_of(self._id_bytes[ids])
         return arrays.cut_bytes(ids, np.searchsorted(bytes_before, offsets))
 
@@ -118,6 +142,9 @@ class _Lexicon:
         [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, self._id_type)
 
+    def _ids_by_rank(self, text: bytes) -> np.ndarray:
+        return self._by_rank.encode_to_numpy(text.decode()).astype(self._id_type)
+
 
 def _load(definition: str) -> Tokenizer:
     # Spark runs one task per core, so the tokenizer's own threads would only take memory.

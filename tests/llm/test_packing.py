@@ -1,5 +1,6 @@
 """Packing as an exact round trip to the tokenizer's own ids. The texts are made up."""
 
+import json
 import os
 import random
 import zlib
@@ -12,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from placevault.llm import queries
+from placevault.llm.merge_ranks import merge_ranks
 from placevault.llm.packing import pack_documents, to_sequences
 from placevault.llm.tokens import Encoder
 from tests.llm.corpus import documents, given_folder, given_rows, odd_rows, prose
@@ -58,6 +60,24 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == plain_ids(texts, name)
 
 
+def test_every_character_is_split_and_merged_as_by_the_tokenizer():
+    codes = [*range(0x900), 0x1C89, 0xA7CB, 0x10D50, 0x323B0]
+    texts = [" a{0}'s 1{0}2 .{0}! {0}{0} {0}x".format(chr(code)) for code in codes]
+    encoder = Encoder(tokenizer_path(), end_id=1)
+    ids, offsets = encoder.unpack(encoder.start()(pa.array(texts)))
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == plain_ids(texts)
+
+
+def test_only_vocabularies_that_merge_in_the_order_of_their_ids_get_ranks():
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    assert len(merge_ranks(tokenizer)) == 50_256
+    definition = json.loads(tokenizer.to_str())
+    out_of_order, unreachable = [["i", "n"], ["h", "e"]], [["h", "e"], ["t", "h"], ["th", "e"]]
+    for merges in (out_of_order, unreachable):
+        definition["model"]["merges"] = merges
+        assert merge_ranks(Tokenizer.from_str(json.dumps(definition))) is None
+
+
 def test_odd_rows_in_many_shards_make_the_round_trip(spark):
     rows = [*odd_rows(), *((n, prose(n % 150, 1 + n % 150)) for n in range(300))]
     docs = documents(spark, rows, "ids", "size", "origin")
