@@ -30,7 +30,7 @@ from placevault.places.feeds import (
     identified,
     merge_feeds,
 )
-from placevault.places.place_table import place_rows
+from placevault.places.place_table import place_rows, with_service_columns
 from placevault.places.provinces import belgian_provinces, with_classic_province, with_province
 from placevault.places.schema import (
     BRAND,
@@ -271,5 +271,6 @@ def _write_places(
     store = _settled_store(spark, output, keys)
     keys_added = store.ensure(records)
     places = place_rows(records, provinces or belgian_provinces(spark))
-    table = files.write_partitioned(seal_addresses(places, store.read()), output, BRAND)
+    sealed = with_service_columns(seal_addresses(places, store.read()), records)
+    table = files.write_partitioned(sealed, output, BRAND)
     return report("place table", table, **counts, keys_added=keys_added, rows_written=table.count())

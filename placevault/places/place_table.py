@@ -10,11 +10,18 @@ from placevault.places.schema import HOURS, LATITUDE, LONGITUDE, POSTAL_CODE, SE
 
 
 def place_rows(records: DataFrame, provinces: RangeTable) -> DataFrame:
-    """Add ``postal_code``, ``lat``, ``lon``, ``province`` and a 0/1 column for each service.
+    """Add ``postal_code``, ``lat``, ``lon`` and ``province``.
 
-    The opening hours are left out and the partners stay a list. The input is read twice.
+    The opening hours are left out and the partners stay a list.
     """
     location = {"postal_code": F.col(POSTAL_CODE), "lat": F.col(LATITUDE), "lon": F.col(LONGITUDE)}
-    located = with_province(records.withColumns(location), provinces).drop("geocoordinates", HOURS)
+    return with_province(records.withColumns(location), provinces).drop("geocoordinates", HOURS)
+
+
+def with_service_columns(places: DataFrame, records: DataFrame) -> DataFrame:
+    """Add a 0/1 column for each service of the ``records`` that the places were made from.
+
+    Do this last, so that no join or shuffle has to carry those columns.
+    """
     names = indicator_names(list_labels(records, SERVICES), "service")
-    return add_indicators(located, SERVICES, names)
+    return add_indicators(places, SERVICES, names)

@@ -128,8 +128,10 @@ def _publish_from_lines(spark: SparkSession, folder: str, job: _Job) -> tuple[Da
 
 def _place_table_view(published: DataFrame, keys: DataFrame) -> DataFrame:
     """The indicator columns depend on the data, so they are shown as one list."""
-    flags = F.array(*indicator_columns(published).values()).cast("array<int>")
-    return decrypt_fields(published, keys, PLACE_ID, PROTECTED).select(
+    indicators = indicator_columns(published).values()
+    flags = F.expr(f"array({', '.join(indicators)})").cast("array<int>")
+    narrow = published.withColumn("service_flags", flags).drop(*indicators)
+    return decrypt_fields(narrow, keys, PLACE_ID, PROTECTED).select(
         *PLACE,
         "commercialname",
         *PROTECTED,
@@ -138,5 +140,5 @@ def _place_table_view(published: DataFrame, keys: DataFrame) -> DataFrame:
         "lat",
         "lon",
         PARTNERS,
-        flags.alias("service_flags"),
+        "service_flags",
     )
