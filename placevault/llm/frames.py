@@ -11,8 +11,6 @@ from placevault.runtime.scratch import Scratch
 from placevault.runtime.settings import session_setting
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SAMPLES_PER_RANGE = 64
-_MOST_SAMPLES = 2**22
 
 
 def stored(df: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -46,24 +44,3 @@ def total_before(amount: Column) -> Column:
             carried += int(amounts.sum())
 
     return running_total.asNondeterministic()(amount.cast("long"))
-
-
-def in_even_ranges(rows: DataFrame, key: str, size: str, total: int, n_ranges: int) -> DataFrame:
-    """Partition a stored table into ranges of a long ``key`` that have similar sums of ``size``.
-
-    ``repartitionByRange`` evens out rows, not sizes, and draws other borders in every run. Here a
-    hash of the key decides which rows are sampled for the borders, with a chance in step with their
-    share of the ``total`` size, so equal tables are always cut alike.
-    """
-    step = max(total // min(_SAMPLES_PER_RANGE * n_ranges, _MOST_SAMPLES), 1)
-    sampled = rows.where(F.pmod(F.xxhash64(key), F.lit(step)) < F.col(size))
-    weights = sampled.groupBy(key).agg(F.sum(F.greatest(size, F.lit(step))))
-    keys, weights = (column.to_numpy() for column in weights.toArrow().sort_by(key).columns)
-    numbers = (np.cumsum(weights) - weights) // (weights.sum() // n_ranges + 1)
-    borders = keys[1:][np.diff(numbers) > 0]
-
-    @F.arrow_udf("int")
-    def range_of(values: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, values.to_numpy(), side="right"), pa.int32())
-
-    return rows.repartitionById(n_ranges, range_of(key))

@@ -1,14 +1,14 @@
 """Packing documents into training sequences, related documents side by side.
 
-Documents are tokenised once and sorted by MinHashes of their words, so that texts with a similar
-vocabulary fall into the same shard. Each shard has a BM25 inverted index, weighted by the term
-statistics of the whole corpus. A seed document queries it with all its words, and the best unused
-neighbours fill the seed's window. The document that runs over the window's end seeds the next one
-(Staniszewski et al., "Structured Packing in LLM Training", 2023). A document belongs to one shard,
-so tasks never compete for a neighbour.
+Documents are tokenised once and indexed for BM25 in shards, weighted by the term statistics of the
+whole corpus. A seed document queries every shard with all its words, and the best unused neighbours
+fill the seed's window. The document that runs over the window's end seeds the next one
+(Staniszewski et al., "Structured Packing in LLM Training", 2023). The search is exact, so its work
+grows with the number of seeds times the number of documents. The order is settled in one place,
+from a few numbers per document, and the token ids are then cut where they lie.
 """
 
-import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,24 +17,25 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placevault.llm import arrays, bm25
-from placevault.llm.frames import in_even_ranges, stored
+from placevault.llm import arrays, bm25, lanes
+from placevault.llm.frames import stored
+from placevault.llm.lanes import Candidates, IndexShard
 from placevault.llm.neighbours import NeighbourIndex, greedy_order
 from placevault.llm.tokens import N_TERMS, Encoder
+from placevault.runtime.scratch import Scratch
 
-# Odd multipliers, each of which orders the terms for one MinHash.
-_MINHASHES = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
-_MINHASH_BITS = 12
-# The lowest bits of a document's place tell apart those of one topic, so that it can span tasks.
-_SALT_BITS = 63 - len(_MINHASHES) * _MINHASH_BITS
+# The lowest bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROW_BITS = 33
 # What a document weighs in a shard beside its ids, which bounds the documents of a shard.
 _ROW_BYTES = 1024
 _TEXT_AT_ONCE = 2**22
-_ENCODED = "doc_id long, topic long, n_words long, ids binary"
+# Candidates beyond a shard's share, so that a small shard does not often force another search.
+_SPARE = 8
+_ENCODED = "doc_id long, n_words long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -51,9 +52,10 @@ def pack_documents(
     """A row for each piece of a document, placed in a sequence of at most ``window`` tokens.
 
     A document is its token ids and then ``end_id``; a null text is empty. Every id lies in exactly
-    one piece, also for repeated rows and null ids. Only the last sequence of each task is short.
-    When a seed has no unused neighbour left, the next document of the shard takes over. The same
-    input in the same partitions is always packed alike, given the same session settings.
+    one piece, also for repeated rows and null ids. When a seed has no unused neighbour left in the
+    corpus, the first unused document takes over. A corpus of several shards fills many chains of
+    windows side by side; their unfinished windows are joined, so at most one sequence is short.
+    The same input in the same partitions is always packed alike, given the same session settings.
 
     Returns:
         ``doc_id``; ``start``, the document's ids before the piece; ``length``; ``doc_tokens``;
@@ -62,25 +64,30 @@ def pack_documents(
     """
     encoder = Encoder(tokenizer_path, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    salt = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(2**_SALT_BITS))
     encoded = stored(
         texts.mapInArrow(partial(_tokenise, encoder), _ENCODED).withColumns(
-            {"size": F.length("ids") + _ROW_BYTES, "place": F.shiftleft("topic", _SALT_BITS) + salt}
+            {"size": F.length("ids") + _ROW_BYTES, "row": F.monotonically_increasing_id()}
         )
     )
-    totals = encoded.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(avg(n_words), 0)")
-    n_docs, n_bytes, mean_words = totals.first()
-    rarity = bm25.rarity(n_docs, _count_holders(encoded, encoder))
-    ranking = _Ranking(rarity, max(mean_words, 1))
-
-    # Each task ends with a short sequence, so none gets less than a shard.
-    shuffle_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_tasks = max(len(encoded.inputFiles()), shuffle_partitions)
-    n_tasks = min(max(math.ceil(n_bytes / shard_bytes), 1), most_tasks)
-    ranged = in_even_ranges(encoded, "place", "size", n_bytes, n_tasks)
-    in_order = ranged.sortWithinPartitions("place", "doc_id", "ids")
-    return in_order.select("doc_id", "size", "ids").mapInArrow(
-        partial(_pack, encoder, ranking, window, shard_bytes), _PIECES
+    measures = encoded.select("row", "size", "n_words").toArrow().sort_by("row")
+    rows, sizes, n_words = (column.to_numpy() for column in measures.columns)
+    if not len(rows):
+        return docs.sparkSession.createDataFrame([], _PIECES)
+    lengths = (sizes - _ROW_BYTES) // encoder.id_type.itemsize
+    rarity = bm25.rarity(len(rows), _count_holders(encoded, encoder))
+    ranking = _Ranking(rarity, max(n_words.mean(), 1))
+
+    if sizes.sum() <= shard_bytes:
+        ids = encoded.select("row", "ids").toArrow().sort_by("row")["ids"].combine_chunks()
+        index = NeighbourIndex(len(rows), *_postings(ids, encoder, ranking))
+        chains = [np.fromiter(greedy_order(index, lengths.tolist(), 0, window), np.int64)]
+    else:
+        with Scratch(docs.sparkSession) as scratch:
+            shards = _ShardedIndex(encoded, rows, encoder, ranking, shard_bytes, scratch)
+            chains = lanes.fill_lanes(shards.search, lengths, window)
+    layout = docs.sparkSession.sparkContext.broadcast(_lay_out(chains, lengths, window))
+    return encoded.select("row", "doc_id", "ids").mapInArrow(
+        partial(_cut, encoder, _first_numbers(rows), layout, window), _PIECES
     )
 
 
@@ -102,14 +109,16 @@ class _Ranking:
     mean_words: float
 
 
-def _index_shard(encoded: pa.Array, encoder: Encoder, ranking: _Ranking) -> NeighbourIndex:
+def _postings(encoded: pa.Array, encoder: Encoder, ranking: _Ranking) -> Iterator[np.ndarray]:
+    """The documents, the terms and the impacts of all postings."""
+
     def postings() -> Iterator[tuple[np.ndarray, ...]]:
         for part, docs, terms, counts in _term_counts(encoder, encoded):
             lengths = np.bincount(docs, counts)[docs]
             impacts = ranking.rarity[terms] * bm25.saturation(counts, lengths, ranking.mean_words)
             yield np.int32(docs + part.start), np.int32(terms), np.float32(impacts)
 
-    return NeighbourIndex(len(encoded), *map(np.concatenate, zip(*postings())))
+    return map(np.concatenate, zip(*postings()))
 
 
 def _term_counts(encoder: Encoder, encoded: pa.Array) -> Iterator[tuple]:
@@ -125,28 +134,16 @@ def _tokenise(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             encoded = encode(batch["text"][some])
             for part in arrays.text_portions(encoded):
                 ids = encoded[part]
-                docs, terms = encoder.terms(ids)
+                docs, _ = encoder.terms(ids)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][some][part],
-                        "topic": _topics(docs, terms, len(ids)),
                         "n_words": np.bincount(docs, minlength=len(ids)),
                         "ids": ids,
                     }
                 )
 
 
-def _topics(docs: np.ndarray, terms: np.ndarray, n_docs: int) -> np.ndarray:
-    """The MinHashes of each document's terms, side by side in one long."""
-    topics = np.zeros(n_docs, np.int64)
-    starts = np.flatnonzero(np.diff(docs, prepend=-1))
-    for multiplier in _MINHASHES:
-        lowest = np.minimum.reduceat(terms * multiplier & N_TERMS - 1, starts)
-        topics <<= _MINHASH_BITS
-        topics[docs[starts]] += lowest % 2**_MINHASH_BITS
-    return topics
-
-
 def _count_holders(encoded: DataFrame, encoder: Encoder) -> np.ndarray:
     """How many documents of the corpus have each term; at most N_TERMS rows are collected."""
 
@@ -162,33 +159,128 @@ def _count_holders(encoded: DataFrame, encoder: Encoder) -> np.ndarray:
     return np.bincount(terms.to_numpy(), counts.to_numpy(), N_TERMS)
 
 
-def _pack(
+def _first_numbers(rows: np.ndarray) -> np.ndarray:
+    """Documents are numbered from 0 in the order of ``row``; here is the first of each task."""
+    return arrays.offsets_of(np.bincount(rows >> _ROW_BITS))
+
+
+def _numbers(batch: pa.RecordBatch, firsts: np.ndarray) -> np.ndarray:
+    tasks, places = np.divmod(batch["row"].to_numpy(), 2**_ROW_BITS)
+    return (firsts[tasks] + places).astype(np.min_scalar_type(firsts[-1]))
+
+
+class _ShardedIndex:
+    """The index of the whole corpus, stored as a table with a row for each shard."""
+
+    def __init__(
+        self,
+        encoded: DataFrame,
+        rows: np.ndarray,
+        encoder: Encoder,
+        ranking: _Ranking,
+        shard_bytes: int,
+        scratch: Scratch,
+    ) -> None:
+        firsts = _first_numbers(rows)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _shards(batches, shard_bytes):
+                postings = _postings(shard["ids"], encoder, ranking)
+                index = IndexShard.of(_numbers(shard, firsts), *postings)
+                yield pa.record_batch({"shard": [pickle.dumps(tuple(index))]})
+
+        self._context = encoded.sparkSession.sparkContext
+        self._encoded, self._rows = encoded, rows
+        self._encoder = self._context.broadcast(encoder)
+        # A row is megabytes long, so each gets a file and no reader holds many at once.
+        path = scratch.path("index")
+        built = encoded.select("row", "size", "ids").mapInArrow(build, "shard binary")
+        built.write.option("maxRecordsPerFile", 1).parquet(path)
+        self._table = encoded.sparkSession.read.schema(built.schema).parquet(path)
+
+    def search(self, seeds: np.ndarray, unused: np.ndarray) -> Candidates:
+        """Every shard's best unused documents for each seed."""
+        share = lanes.CANDIDATES_AT_ONCE / len(seeds) / unused.sum()
+        block = self._context.broadcast((*self._terms_of(seeds), unused))
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            terms, terms_from, flags = block.value
+            for packed in (each for batch in batches for each in batch["shard"]):
+                shard = IndexShard(*pickle.loads(packed.as_buffer()))
+                if (own := flags[shard.docs]).any():
+                    found = shard.search(terms, terms_from, own, int(own.sum() * share) + _SPARE)
+                    first, packed = int(shard.docs[0]), pickle.dumps(tuple(found))
+                    yield pa.record_batch({"first": [first], "found": [packed]})
+
+        answers = self._table.mapInArrow(answer, "first long, found binary").toArrow()
+        block.destroy()
+        in_order = (answers["found"][at] for at in np.argsort(answers["first"].to_numpy()))
+        return Candidates.merged([pickle.loads(found.as_buffer()) for found in in_order])
+
+    def _terms_of(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms of the seeds end to end, and the offsets between the seeds."""
+        encoder = self._encoder
+
+        def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, docs, terms, _ in _term_counts(encoder.value, batch["ids"]):
+                    rows = batch["row"][part]
+                    bounds = np.searchsorted(docs, np.arange(len(rows) + 1))
+                    listed = arrays.cut_bytes(np.int32(terms), bounds)
+                    yield pa.record_batch({"row": rows, "terms": listed})
+
+        chosen = self._encoded.where(f"`row` IN ({', '.join(map(str, self._rows[seeds]))})")
+        listed = chosen.select("row", "ids").mapInArrow(list_terms, "row long, terms binary")
+        data, offsets = arrays.raw_bytes(listed.toArrow().sort_by("row")["terms"])
+        return data.view(np.int32), offsets // 4
+
+
+def _lay_out(chains: list[np.ndarray], lengths: np.ndarray, window: int) -> np.ndarray:
+    """Four rows with an entry for each document.
+
+    They hold its chain, counted from 1; its place there; how many of its ids lie in that chain's
+    full windows; and the place of its other ids in chain 0, which joins the unfinished windows.
+    """
+    layout, joined = np.empty((4, len(lengths)), np.int64), 0
+    for number, docs in enumerate(chains, 1):
+        places = arrays.offsets_of(lengths[docs])
+        full = places[-1] // window * window
+        beyond = joined + np.maximum(places - full, 0)
+        layout[0, docs] = number
+        layout[1:, docs] = places[:-1], np.diff(np.minimum(places, full)), beyond[:-1]
+        joined = beyond[-1]
+    return layout
+
+
+def _cut(
     encoder: Encoder,
-    ranking: _Ranking,
+    firsts: np.ndarray,
+    layout: Broadcast,
     window: int,
-    shard_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Lay the task's documents end to end, shard by shard, and cut at every full window."""
-    first_sequence, laid = TaskContext.get().partitionId() << 32, 0
-    for shard in _shards(batches, shard_bytes):
-        lengths = np.diff(encoder.unpack(shard["ids"])[1])
-        index = _index_shard(shard["ids"], encoder, ranking)
-        shard = shard.take(list(greedy_order(index, lengths.tolist(), laid % window, window)))
-
-        ids, offsets = encoder.unpack(shard["ids"])
-        cuts = np.union1d(offsets, np.arange(-laid % window, len(ids), window))
-        docs = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-        sequences, places = np.divmod(laid + cuts[:-1], window)
-        laid += len(ids)
+    """Cut each document's stretch in its own chain, and that in chain 0, at every full window."""
+    for rows in (batch[part] for batch in batches for part in arrays.text_portions(batch["ids"])):
+        ids, offsets = encoder.unpack(rows["ids"])
+        lengths = np.diff(offsets)
+        chain, place, n_inside, other_place = layout.value[:, _numbers(rows, firsts)]
+        pairs = (chain, 0 * chain), (place, other_place), (n_inside, lengths - n_inside)
+        chains, places, sizes = (np.column_stack(pair).ravel() for pair in pairs)
+
+        n_pieces = np.where(sizes, (places % window + sizes - 1) // window + 1, 0)
+        stretches = np.repeat(np.arange(len(sizes)), n_pieces)
+        sequences = arrays.ranges(places // window, n_pieces)
+        starts = np.maximum(sequences * window, places[stretches])
+        cuts = np.append((arrays.offsets_of(sizes)[:-1] - places)[stretches] + starts, len(ids))
+        docs = stretches // 2
         yield pa.record_batch(
             {
-                "doc_id": shard["doc_id"].take(docs),
+                "doc_id": rows["doc_id"].take(docs),
                 "start": cuts[:-1] - offsets[docs],
                 "length": np.diff(cuts),
-                "doc_tokens": np.diff(offsets)[docs],
-                "sequence_id": first_sequence + sequences,
-                "offset": places,
+                "doc_tokens": lengths[docs],
+                "sequence_id": (chains[stretches] << 32) + sequences,
+                "offset": starts % window,
                 "ids": arrays.cut_bytes(ids.astype("<u4"), cuts),
             }
         )

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from placevault.llm import queries
 from placevault.llm.merge_ranks import merge_ranks
 from placevault.llm.packing import pack_documents, to_sequences
-from placevault.llm.tokens import Encoder
+from placevault.llm.tokens import N_TERMS, Encoder
 from tests.llm.corpus import documents, given_folder, given_rows, odd_rows, prose
 
 
@@ -100,6 +101,20 @@ def test_documents_on_one_subject_are_packed_together(spark):
         assert ids == content + (7).to_bytes(4, "little") * (256 - n_tokens)
 
 
+def test_a_seed_finds_its_only_neighbour_in_another_shard(spark):
+    draw = random.Random(0)
+    vocabulary = Tokenizer.from_file(tokenizer_path()).get_vocab()
+    words = sorted(token[1:] for token in vocabulary if re.fullmatch("Ġ[a-z]{5,}", token))
+    words = list({zlib.crc32(word.encode()) % N_TERMS: word for word in words}.values())
+    draw.shuffle(words)
+    own = [[words[n % 100], *words[100 + 6 * n :][:6]] for n in range(200)]
+    rows = [(n, f" {' '.join(text)}") for n, text in enumerate(own)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_path(), 1, 64, shard_bytes=20_000)
+    sequences = check_pieces(pieces.collect(), rows, 64)
+    order = [piece.doc_id % 100 for members in sequences.values() for piece in members]
+    assert order[::2] == order[1::2]
+
+
 def test_a_rerun_in_other_batches_gives_the_same_packing(spark, set_conf):
     docs = documents(spark, [(n, prose(n % 2000 if n % 3 else "copy", 9)) for n in range(6000)])
 
