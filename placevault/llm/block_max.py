@@ -1,4 +1,4 @@
-"""A BM25 inverted index that finds every item above a threshold with block-max WAND.
+"""A BM25 inverted index that finds every item above its threshold with block-max WAND.
 
 Blocks are aligned ranges of item numbers (Dimopoulos, Nepomnyachiy and Suel, 2013). The block-max
 test then needs no cursors and runs for thousands of queries at once. WAND's pivot search (Broder
@@ -55,12 +55,25 @@ class BlockMaxIndex:
         self._segments_from = offsets_of(np.bincount(segment_terms))
         self._maxima = np.maximum.reduceat(self._impacts, self._postings_from[:-1])
         self._n_blocks = len(lengths) // _ITEMS_PER_BLOCK + 1
+        self._held = np.flatnonzero(lengths)
+
+    def impacts_of(self, items: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """What each term adds to the score of its item, which must hold it."""
+        n_postings = np.diff(self._postings_from[self._segments_from])
+        postings = np.repeat(np.arange(len(n_postings)), n_postings) << 32 | self._items
+        return self._impacts[np.searchsorted(postings, terms.astype(np.int64) << 32 | items)]
 
     def search(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
+        self, queries: np.ndarray, terms: np.ndarray, threshold: float | np.ndarray
     ) -> Iterator[tuple[int, int, float]]:
-        """Every ``(query, item, score)`` that reaches the threshold; a term counts once a query."""
-        threshold -= _ROUNDING
+        """Every ``(query, item, score)`` that reaches the threshold; a term counts once a query.
+
+        The threshold is one for all items, or one for each.
+        """
+        needed = np.full(self._n_blocks * _ITEMS_PER_BLOCK, np.inf)
+        needed[self._held] = threshold[self._held] if np.ndim(threshold) else threshold
+        needed -= _ROUNDING
+        lowest = needed.reshape(-1, _ITEMS_PER_BLOCK).min(axis=1)
         queries, terms, _ = bm25.count_pairs(queries, terms)
         n_segments = np.diff(self._segments_from)[terms]
         terms_from = offsets_of(np.bincount(queries))
@@ -70,13 +83,14 @@ class BlockMaxIndex:
             segments = ranges(self._segments_from[terms[part]], n_segments[part])
             visits = np.repeat((queries[part] - some.start) * self._n_blocks, n_segments[part])
             visits += self._blocks[segments]
-            is_live = np.bincount(visits, self._maxima[segments]) >= threshold
-            live = np.flatnonzero(is_live[visits])
+            bounds = np.bincount(visits, self._maxima[segments])
+            live = np.flatnonzero(bounds[visits] >= lowest[self._blocks[segments]])
             live = live[np.argsort(visits[live], kind="stable")]
             for visit in runs(visits[live]):
-                query = some.start + int(visits[live[visit.start]]) // self._n_blocks
-                for item, score in self._wand(segments[live[visit]], threshold):
-                    yield query, item, score
+                query, block = divmod(int(visits[live[visit.start]]), self._n_blocks)
+                for item, score in self._wand(segments[live[visit]], float(lowest[block])):
+                    if score >= needed[item]:
+                        yield some.start + query, item, score
 
     def _wand(self, segments: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         """Score only the items at which the bounds of the cursors so far reach the threshold."""

@@ -1,7 +1,8 @@
 """Finding and removing documents that leak the items of an evaluation benchmark.
 
-The items are indexed for BM25. Every passage of every document is a query, all items above a
-threshold are retrieved, and each is verified by how much of its question and its answer the passage
+The items are indexed for BM25. Every passage of every document is a query, made of those of its
+words that could cover a word of some item. An item is retrieved at a score that even its weakest
+leak must reach, and is then verified by how much of its question and its answer the passage
 repeats. The index travels to the documents, so the corpus is never shuffled. A benchmark over
 ``shard_bytes`` is indexed in several shards, at one pass over the corpus each.
 """
@@ -23,6 +24,7 @@ from placevault.llm.frames import stored, whole_text
 from placevault.llm.sharding import shards_in_turn
 
 SHARD_BYTES = 2**24
+_HASH_FACTOR = 0x5851F42D4C957F2D
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 _BLANK_ASCII_MARKS = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
@@ -34,20 +36,19 @@ class LeakRule:
     """When a passage leaks an item. Words are runs of letters and digits, in lower case.
 
     Attributes:
-        min_score: the BM25 score at which an item is retrieved, as a share of the score that its
-            own question gets.
         gram_words: a word of the item is covered if it lies in a run of so many words (or in the
             whole of a shorter item) that the passage has too.
         min_overlap: the share of the question's or of the answer's words that must be covered.
         min_words: how many words must be covered in all; a shorter item must be covered whole.
         stride_words: passages start this far apart, and overlap by the length of the longest item.
+        run_words: so many of an item's words in a row are a leak, whatever their share.
     """
 
-    min_score: float = 0.5
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 10
     stride_words: int = 64
+    run_words: int = 13
 
 
 def as_continuations(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
@@ -68,8 +69,9 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. The result has ``doc_id``, ``item_id``,
     ``score``, ``question_overlap`` and ``answer_overlap``. Null and empty texts leak nothing, an
-    item without words is never leaked, and one without a question is retrieved by its answer. Null
-    ids are carried along, and repeated documents or items give repeated rows.
+    item without words is never leaked, and one without a question is scored by its answer. Null
+    ids are carried along, and repeated documents or items give repeated rows. The score is the
+    passage's BM25 score as a share of the one that the item's own question gets.
     """
     found = (docs.select("doc_id", F.inline(leaks)) for leaks in _leaks(items, rule, shard_bytes))
     return reduce(DataFrame.union, found)
@@ -97,6 +99,19 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(cut_bytes(_BLANK_ASCII_MARKS[data], offsets).view(pa.string()))
 
 
+def _grams(terms: list[int], n: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(terms[skip:] for skip in range(n)))
+
+
+def _gram_hashes(terms: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every run of ``n`` terms."""
+    hashes = np.zeros(max(len(terms) - n + 1, 0), np.int64)
+    for skip in range(n):
+        hashes += terms[skip : skip + len(hashes)]
+        hashes *= _HASH_FACTOR
+    return hashes
+
+
 class _Benchmark:
     """One shard of items with its index."""
 
@@ -122,6 +137,23 @@ class _Benchmark:
         places = np.arange(len(owners)) - self._terms_from[owners]
         is_core = places < np.where(self._asked, self._asked, lengths)[owners]
         self._index = BlockMaxIndex(owners, self._terms, is_core)
+        self._impacts = self._index.impacts_of(owners, self._terms)
+
+        # A leak covers at least so many words, and a term's impact is shared among its occurrences.
+        fewest = places < min(rule.min_words, rule.run_words)
+        _, postings, counts = np.unique(
+            owners.astype(np.int64) << 32 | self._terms, return_inverse=True, return_counts=True
+        )
+        shares = self._impacts / counts[postings]
+        lightest_first = shares[np.lexsort((shares, owners))]
+        self._thresholds = np.bincount(owners, lightest_first * fewest, len(items))
+
+        sizes = np.minimum(lengths, min(rule.gram_words, rule.run_words))[owners]
+        opens_gram = places + sizes <= lengths[owners]
+        self._gram_hashes = {
+            n: pa.array(_gram_hashes(self._terms, n)[np.flatnonzero(opens_gram & (sizes == n))])
+            for n in np.unique(sizes).tolist()
+        }
 
     def column(self) -> Column:
         @F.arrow_udf(from_arrow_type(self._type))
@@ -140,35 +172,53 @@ class _Benchmark:
         opens_passage = places % stride == 0
         starts, passages = np.flatnonzero(opens_passage), np.cumsum(opens_passage) - 1
 
-        known = terms >= 0
+        known = self._in_shared_grams(terms) & (terms >= 0)
         shared = known & (places >= stride) & (places % stride < self._longest)
         retrieved = self._index.search(
             np.concatenate([passages[known], passages[shared] - 1]),
             np.concatenate([terms[known], terms[shared]]),
-            self._rule.min_score,
+            self._thresholds,
         )
 
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for passage, item, score in retrieved:
+        for passage, item, _ in retrieved:
             start = starts[passage]
             owner = owners[start]
             end = min(start + stride + self._longest, words_from[owner + 1])
             if overlaps := self._verify(item, terms[start:end].tolist()):
-                leak = sum(overlaps), score, *overlaps
+                leak = sum(overlaps), self._score(item, terms[start:end]), *overlaps
                 best[owner][item] = max(best[owner].get(item, leak), leak)
         return [[(self._ids[item], *leak[1:]) for item, leak in leaks.items()] for leaks in best]
 
+    def _in_shared_grams(self, terms: np.ndarray) -> np.ndarray:
+        """Marks every word in a run that some item has too. No other word can cover anything."""
+        marked = np.zeros(len(terms), bool)
+        for n, hashes in self._gram_hashes.items():
+            starts = np.flatnonzero(pc.is_in(_gram_hashes(terms, n), hashes))
+            marked[starts[:, None] + np.arange(n)] = True
+        return marked
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The item's score for all the words of the passage."""
+        own = slice(self._terms_from[item], self._terms_from[item + 1])
+        impacts = dict(zip(self._terms[own].tolist(), self._impacts[own].tolist()))
+        present = set(passage.tolist())
+        return sum(impact for term, impact in impacts.items() if term in present)
+
     def _verify(self, item: int, passage: list[int]) -> tuple[float, float] | None:
         """The covered shares of the question and the answer, if they amount to a leak."""
         wanted = self._terms[self._terms_from[item] : self._terms_from[item + 1]].tolist()
         n = min(self._rule.gram_words, len(wanted))
-        present = set(zip(*(passage[skip:] for skip in range(n))))
+        present = set(_grams(passage, n))
         covered = [False] * len(wanted)
-        for at, gram in enumerate(zip(*(wanted[skip:] for skip in range(n)))):
+        for at, gram in enumerate(_grams(wanted, n)):
             if gram in present:
                 covered[at : at + n] = [True] * n
-        if sum(covered) < min(self._rule.min_words, len(wanted)):
-            return None
         parts = covered[: self._asked[item]], covered[self._asked[item] :]
         question, answer = (sum(part) / max(len(part), 1) for part in parts)
+        run = self._rule.run_words
+        if not set(_grams(wanted, run)).isdisjoint(_grams(passage, run)):
+            return question, answer
+        if sum(covered) < min(self._rule.min_words, len(wanted)):
+            return None
         return (question, answer) if max(question, answer) >= self._rule.min_overlap else None

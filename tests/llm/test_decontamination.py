@@ -103,6 +103,45 @@ def test_an_item_is_found_wherever_it_lies_across_passages(spark):
     assert_rows(leaks.drop("score"), [(lead, 11, 1.0, 1.0) for lead in range(200)])
 
 
+def test_a_whole_answer_and_a_long_run_are_leaks(spark):
+    question, answer = prose("long question", 60), prose("long answer", 11)
+    quotes = [answer, *(" ".join(question.split()[20:][:n]) for n in (13, 12))]
+    rows = [(n, f"{prose(n, 55)} says {quote} so {prose(9, 40)}") for n, quote in enumerate(quotes)]
+    leaks = find_leaks(documents(spark, rows), items(spark, [*ITEMS, (30, question, answer)]))
+    assert_rows(leaks["doc_id", "item_id"], [(0, 30), (1, 30)])
+
+
+def test_retrieval_loses_nothing_against_verifying_every_item(spark):
+    draw = random.Random(0)
+    vocabulary = prose("few words", 40).split()
+
+    def some_words(most):
+        return draw.choices(vocabulary[: draw.choice([2, 40, 40])], k=draw.randint(1, most))
+
+    def is_leak(text, question, answer):
+        wanted = question + answer
+
+        def quoted(n):
+            starts = range(len(wanted) - n + 1)
+            return [at for at in starts if f" {' '.join(wanted[at : at + n])} " in f" {text} "]
+
+        n = min(4, len(wanted))
+        covered = {at + skip for at in quoted(n) for skip in range(n)}
+        asked = sum(at < len(question) for at in covered)
+        share = max(asked / len(question), (len(covered) - asked) / len(answer))
+        return quoted(13) or (len(covered) >= min(10, len(wanted)) and share >= 0.6)
+
+    pairs, rows = [(some_words(40), some_words(15)) for _ in range(50)] + [(["x"], ["y"])], []
+    for n in range(400):
+        words = sum(draw.choice(pairs), [])
+        parts = (words[draw.randrange(len(words)) :][: draw.randint(4, 16)] for _ in range(2))
+        rows.append((n, " ".join(word for part in parts for word in some_words(12) + part)))
+    expected = [(n, i) for n, text in rows for i, pair in enumerate(pairs) if is_leak(text, *pair)]
+    assert len(expected) > 100
+    benchmark = items(spark, [(i, *map(" ".join, pair)) for i, pair in enumerate(pairs)])
+    assert_rows(find_leaks(documents(spark, rows), benchmark)["doc_id", "item_id"], expected)
+
+
 @pytest.mark.parametrize("shard_bytes", [2**20, 2000])
 def test_only_leaking_rows_are_dropped(spark, shard_bytes):
     docs = documents(spark, LEAKING + CLEAN, "question")
