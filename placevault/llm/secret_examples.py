@@ -75,6 +75,8 @@ _STAND_INS = (
     "[<PLACEHOLDER>]",
     "<word 2 2>",
 )
+# What follows a secret word in ordinary sentences and settings.
+_PLAIN = ("<word>", "<word>", "<Word>", "<WORD>", "<word>.", "<word>!", "<word>:", "<digit 1 4>")
 
 # Whether it is a secret, then templates for the value, the text before it and the path.
 _KINDS = (
@@ -88,6 +90,7 @@ _KINDS = (
     (False, _IDS, _UNANNOUNCED, _PATHS),
     (False, _NAMES, _UNANNOUNCED, _PATHS),
     (False, _STAND_INS, _NAMED_SECRET, _PATHS),
+    (False, _PLAIN, _NAMED_SECRET, _PATHS),
 )
 
 

@@ -24,14 +24,29 @@ _PEM_EDGE = "[A-Z ]{0,20}PRIVATE KEY-----"
 _PRIVATE_KEY = rf"-----BEGIN {_PEM_EDGE}[A-Za-z0-9+/=\s\\]++-----END {_PEM_EDGE}"
 _ASSIGNED_VALUE = r"""(?<=[=:] {0,2}["']?)(?!//)[^\s"'=,;]{8,}+={0,2}"""
 _PLAIN_WORD = f"[A-Za-z][a-z]*+(?!{_KEY_CHARACTER})"
+_PADDING = r"""(?:={1,2}(?=$|[\s,;]|["'](?!\w)))?"""
 _LONG_TOKEN = (
     rf"(?!{_PLAIN_WORD}){_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{16,}}+){{0,2}}"
-    r"""(?:={1,2}(?=$|[\s,;]|["'](?!\w)))?"""
+    + _PADDING
 )
 # The two leading tests dismiss most places in ordinary prose at once.
-CANDIDATE = (
+_BY_SHAPE = (
     rf"(?<!{_KEY_CHARACTER})(?=\S{{8}})(?:{_PRIVATE_KEY}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 )
+_SECRET_WORD = f"(?i:(?:{'|'.join(SECRET_WORDS)})s?)"
+_LAST_LETTER = f"(?i:[{''.join(sorted({word[-1] for word in SECRET_WORDS}))}s])"
+_SEPARATOR = r"""(?:["']?\s*+(?:=>|[=:]++)\s*+|\s++)["']?"""
+_VALUE_CHARACTER = r"""[^\s"'=,;]"""
+# An announced value must not swallow a key that its shape gives away, as in ``key (AKIA...)``.
+_HOLDS_KEY = rf"{_VALUE_CHARACTER}+?{_BY_SHAPE}|{_BY_SHAPE}[.:?)\]]*+(?!{_VALUE_CHARACTER})"
+# The separator's first sign may have gone into the match before, as in ``db: password=...``.
+_ANNOUNCED = (
+    rf"""((?=[\s"'=:])(?<={_LAST_LETTER})(?<={_SECRET_WORD}){_SEPARATOR}"""
+    rf"""|\G(?<={_SECRET_WORD}[=:])\s*+["']?)"""
+    rf"(?:(?!{_HOLDS_KEY}){_VALUE_CHARACTER}++{_PADDING}|{_BY_SHAPE})"
+)
+# A match is a value, after group 1 if that took part: what separates it from a secret word.
+CANDIDATE = f"{_BY_SHAPE}|{_ANNOUNCED}"
 
 _SHORTEST_WORD, _LONGEST_WORD = 3, 10
 

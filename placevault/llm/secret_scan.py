@@ -24,6 +24,7 @@ from placevault.runtime.scratch import Scratch
 
 _PARTS = ("value", "before", "after", "path")
 _NEIGHBOURHOOD = 40
+_WIDE_SPACE = r"\s+"
 
 
 @dataclass(frozen=True)
@@ -121,17 +122,24 @@ class SecretScanner:
     def _over_candidates(self, doc: str, body: str) -> str:
         """Let ``body`` see the candidates ``found``, their ``scores`` and the ``gaps`` between."""
         text, pattern = f"{doc}.text", literal(CANDIDATE)
+        # The word that announces a value may be far away, or be a candidate itself.
+        before = f"""concat(
+            IF(at > 0 AND trim(between[at]) = '', hits[at - 1], ''),
+            between[at],
+            regexp_replace(leads[at], {literal(_WIDE_SPACE)}, ' '))"""
         finding = f"""named_struct(
-            'value', value,
-            'before', right(gaps[at], {_NEIGHBOURHOOD}),
+            'value', substring(hit, length(leads[at]) + 1),
+            'before', right({before}, {_NEIGHBOURHOOD}),
             'after', left(gaps[at + 1], {_NEIGHBOURHOOD}),
             'path', {doc}.path)"""
         votes = f"({' + '.join(self.trees)}) / {len(self.trees)}"
         score = let_sql("x", features_sql("finding", self.dictionary), votes)
         steps = {
             "hits": f"regexp_extract_all({text}, {pattern}, 0)",
-            "gaps": f"IF(size(hits) = 0, array({text}), split({text}, {pattern}))",
-            "found": f"transform(coalesce(hits, array()), (value, at) -> {finding})",
+            "leads": f"IF(size(hits) = 0, hits, regexp_extract_all({text}, {pattern}, 1))",
+            "between": f"IF(size(hits) = 0, array({text}), split({text}, {pattern}))",
+            "gaps": "zip_with(between, leads, (gap, lead) -> concat_ws('', gap, lead))",
+            "found": f"transform(coalesce(hits, array()), (hit, at) -> {finding})",
             "scores": f"transform(found, finding -> {score})",
         }
         for name, value in reversed(steps.items()):

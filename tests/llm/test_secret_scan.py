@@ -56,6 +56,25 @@ def test_secrets_are_redacted_and_everything_else_is_kept(spark, scanner):
     assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(redacted, "simple"))
 
 
+def test_any_value_after_a_secret_word_is_judged(spark, scanner):
+    announced = [
+        ("password={}", "Und42!"),
+        ("my password {} is new", "Thesen2024!"),
+        ("token {} expired", HEX[:12]),
+        (f"PASSWORD ={' ' * 60}\t'{{}}'", "Kalo77#"),
+        ("DATABASE_ADMIN_PASSWORD={}", "Und42!"),
+        ("secret key: {}", "Und42!"),
+        ("db: password={}", "Und42!"),
+        ("the key ({}) is old", "AKIA" + "QZ7WXJ4NVB2KDP6R"),
+    ]
+    plain = ["the key is under the mat", "a token of thanks", "keep the secret safe.", "keys: 3"]
+    texts = [form.format(secret) for form, secret in announced] + plain
+    expected = [form.format("[REDACTED]") for form, _ in announced] + plain
+    report = sorted(scanner.report(documents(spark, list(enumerate(texts)))).collect())
+    assert [row.text for row in report] == expected
+    assert all(row.n_candidates for row in report)
+
+
 def test_findings_say_where_each_candidate_is(spark, scanner):
     text = f'😀 commit {HEX} {prose(1, 30)} token = "{HEX[::-1]}"'
     found = scanner.findings(documents(spark, [(1, text), (1, text), (2, None)]))
