@@ -28,6 +28,7 @@ from placevault.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
 GOOD_ENOUGH = 0.7
+CONTEXT_BYTES = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 
@@ -84,7 +85,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under models learnt from nine tenths of them."""
-    scores = score_texts(_documents(spark, folder), learn_from=~_is_held_out(10, 0))
+    scores = score_texts(_documents(spark, folder), ~_is_held_out(10, 0), CONTEXT_BYTES)
     return scores.select("doc_id", (~F.col("learnt")).alias("held_out"), *scores.columns[2:])
 
 

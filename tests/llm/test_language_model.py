@@ -60,7 +60,7 @@ def baseline_of(row):
     return row.n_tokens, row.n_known, row.train_tokens, row.base_score
 
 
-@pytest.mark.parametrize("depth", [0, 3])
+@pytest.mark.parametrize("depth", [0, 3, 5])
 def test_scores_equal_the_recursive_definition(spark, depth):
     texts = ["abab abab Abba", "the cat\tTHE  hat the", None, "abab abab Abba", "the é", "", "xyz"]
     docs = documents(spark, list(enumerate(texts)), "block", "score")
@@ -96,6 +96,15 @@ def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     assert score_texts(documents(spark, []), F.lit(True), depth=1).collect() == []
 
 
+def test_the_query_looks_five_bytes_back(spark, tmp_path):
+    rows = [(n, ["xabcd1", "yabcd2"][n % 2]) for n in range(200)]
+    docs = documents(spark, [*rows, (None, "xabcd2")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scored = queries.language_model_scores(spark, str(tmp_path))
+    scores = dict(scored["doc_id", "score"].collect())
+    assert scores[None] < scores[0] - 1
+
+
 def test_the_query_on_the_given_documents(spark):
     rows = sorted(given_rows("documents", "doc_id text"))
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in rows]
