@@ -39,13 +39,21 @@ class BlockMaxIndex:
         items, terms: the item number and the term number of every word, both counted from 0.
         is_core: marks the words that an item is measured by. Scores are scaled per item so that a
             query of exactly those words scores 1.
+        whole: the statistics of all items, where these are only some of them.
     """
 
-    def __init__(self, items: np.ndarray, terms: np.ndarray, is_core: np.ndarray) -> None:
+    def __init__(
+        self,
+        items: np.ndarray,
+        terms: np.ndarray,
+        is_core: np.ndarray,
+        whole: bm25.Statistics | None = None,
+    ) -> None:
         lengths = np.bincount(items)
         term, item, counts = bm25.count_pairs(terms, items)
-        impacts = bm25.rarity(len(lengths), np.bincount(term)[term])
-        impacts *= bm25.saturation(counts, lengths[item], len(items) / max(len(lengths), 1))
+        whole = whole or bm25.Statistics.of(lengths, term)
+        impacts = bm25.rarity(whole.n_texts, whole.n_holders[term])
+        impacts *= bm25.saturation(counts, lengths[item], whole.mean_length)
         core = np.isin(term << 32 | item, terms[is_core].astype(np.int64) << 32 | items[is_core])
         self._items = item
         self._impacts = impacts / np.bincount(item, impacts * core)[item]

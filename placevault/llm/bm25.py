@@ -1,11 +1,28 @@
 """Okapi BM25 weights, for whole arrays of postings."""
 
+from typing import NamedTuple, Self
+
 import numpy as np
 
 K1 = 1.2
 B = 0.75
 
 
+class Statistics(NamedTuple):
+    """Of a collection: its texts, their mean and greatest length, and the holders of each term."""
+
+    n_texts: int
+    mean_length: float
+    longest: int
+    n_holders: np.ndarray
+
+    @classmethod
+    def of(cls, lengths: np.ndarray, terms: np.ndarray) -> Self:
+        """From the length of every text and the term of every posting."""
+        mean_length = lengths.sum() / max(len(lengths), 1)
+        return cls(len(lengths), mean_length, lengths.max(initial=0), np.bincount(terms))
+
+
 def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs, such as of text and term, in sorted order, and how often each occurs."""
     pairs, counts = np.unique(major.astype(np.int64) << 32 | minor, return_counts=True)

@@ -4,10 +4,11 @@ The items are indexed for BM25. Every passage of every document is a query, made
 words that could cover a word of some item. An item is retrieved at a score that even its weakest
 leak must reach, and is then verified by how much of its question and its answer the passage
 repeats. The index travels to the documents, so the corpus is never shuffled. A benchmark over
-``shard_bytes`` is indexed in several shards, at one pass over the corpus each.
+``shard_bytes`` is indexed in several shards, at one pass over the corpus each. All shards use the
+statistics of the whole benchmark, so the result does not depend on how it is divided.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from placevault.llm import bm25
 from placevault.llm.arrays import cut_bytes, offsets_of, raw_bytes, split_words, text_portions
 from placevault.llm.block_max import BlockMaxIndex
 from placevault.llm.frames import stored, whole_text
 from placevault.llm.sharding import shards_in_turn
+from placevault.runtime.scratch import Scratch
 
 SHARD_BYTES = 2**24
 _HASH_FACTOR = 0x5851F42D4C957F2D
@@ -89,8 +92,36 @@ def drop_contaminated(
 def _leaks(items: DataFrame, rule: LeakRule, shard_bytes: int) -> Iterator[Column]:
     """For each shard of the items, a column that lists what ``text`` leaks of it."""
     size = F.octet_length(F.concat_ws(" ", "question", "answer")) + 16
-    for shard in shards_in_turn(items.select("item_id", "question", "answer"), size, shard_bytes):
-        yield _Benchmark(shard, rule).column()
+    items = items.select("item_id", "question", "answer")
+    with Scratch(items.sparkSession) as scratch:
+        statistics = _measure(items, scratch)
+        for shard in shards_in_turn(items, size, shard_bytes):
+            yield _Benchmark(shard, rule, statistics).column()
+
+
+def _measure(items: DataFrame, scratch: Scratch) -> Callable[[pa.Array], bm25.Statistics]:
+    """A function from some of the words to the statistics of all items that have any word."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, owners = _words(batch["text"].cast(pa.string()))
+            bounds = offsets_of(np.bincount(owners, minlength=len(batch)))
+            yield pa.record_batch({"words": pa.ListArray.from_arrays(bounds, words)})
+
+    texts = items.select(F.concat_ws(" ", "question", "answer").alias("text"))
+    split = stored(texts.mapInArrow(tally, "words array<string>").where("size(words) > 0"), scratch)
+    lengths = split.selectExpr("size(words) AS n")
+    totals = lengths.selectExpr("count(*)", "coalesce(avg(n), 1)", "coalesce(max(n), 0)").first()
+    held = split.select(F.explode(F.array_distinct("words")).alias("word"))
+    holders = stored(held.groupBy("word").count(), scratch)
+
+    def statistics(vocabulary: pa.Array) -> bm25.Statistics:
+        asked = items.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
+        found = holders.join(asked, "word", "semi").toArrow()
+        counts = found["count"].take(pc.index_in(vocabulary, found["word"]))
+        return bm25.Statistics(*totals, counts.to_numpy())
+
+    return statistics
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -115,7 +146,9 @@ def _gram_hashes(terms: np.ndarray, n: int) -> np.ndarray:
 class _Benchmark:
     """One shard of items with its index."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(
+        self, items: pa.Table, rule: LeakRule, statistics: Callable[[pa.Array], bm25.Statistics]
+    ) -> None:
         questions, answers = (
             items[part].cast(pa.string()).fill_null("").combine_chunks()
             for part in ("question", "answer")
@@ -123,6 +156,7 @@ class _Benchmark:
         words, owners = _words(pc.binary_join_element_wise(questions, answers, " "))
         encoded = words.dictionary_encode()
         lengths = np.bincount(owners, minlength=len(items))
+        whole = statistics(encoded.dictionary)
 
         self._rule = rule
         self._ids = items["item_id"].to_pylist()
@@ -130,13 +164,13 @@ class _Benchmark:
         self._terms = encoded.indices.to_numpy()
         self._terms_from = offsets_of(lengths)
         self._asked = np.bincount(_words(questions)[1], minlength=len(items))
-        self._longest = int(lengths.max(initial=0))
+        self._longest = whole.longest
         measures = [(name, pa.float64()) for name in _MEASURES]
         self._type = pa.list_(pa.struct([("item_id", items["item_id"].type), *measures]))
 
         places = np.arange(len(owners)) - self._terms_from[owners]
         is_core = places < np.where(self._asked, self._asked, lengths)[owners]
-        self._index = BlockMaxIndex(owners, self._terms, is_core)
+        self._index = BlockMaxIndex(owners, self._terms, is_core, whole)
         self._impacts = self._index.impacts_of(owners, self._terms)
 
         # A leak covers at least so many words, and a term's impact is shared among its occurrences.

@@ -97,6 +97,17 @@ def test_planted_leaks_are_found_and_nothing_else(spark, shard_bytes):
     assert (overlaps[1], overlaps[3]) == ((1, 1), (1, 0))
 
 
+def test_shards_of_the_benchmark_do_not_change_any_measure(spark):
+    docs = documents(spark, LEAKING)
+    benchmark = items(spark, [*ITEMS, *ODD_ITEMS, (30, prose("longest", 150), "yes")])
+
+    def measures(shard_bytes):
+        leaks = find_leaks(docs, benchmark, shard_bytes=shard_bytes).collect()
+        return {(*leak[:2], at): leak[at] for leak in leaks for at in (2, 3, 4)}
+
+    assert measures(2000) == pytest.approx(measures(2**20), rel=1e-12)
+
+
 def test_an_item_is_found_wherever_it_lies_across_passages(spark):
     rows = [(n, f"{prose(n, n)} {whole(11)} {prose('end', n % 3)}") for n in range(200)]
     leaks = find_leaks(documents(spark, rows), items(spark, ITEMS))
