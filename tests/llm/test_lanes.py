@@ -44,3 +44,11 @@ def test_every_choice_is_the_best_unused_document_of_all_shards(monkeypatch, n_b
         closed, filled = divmod(filled + lengths[doc], 100)
         states[lane] = impacts[doc] if closed or not scores[doc] else query, filled
         unused[doc] = False
+
+
+def test_a_ranking_holds_only_sure_neighbours_and_says_when_there_may_be_more():
+    scores = np.float32([[1, 5, 5, 2], [1, 5, 3, 2], [0, 0, 4, 0], [0, 0, 0, 0]])
+    found = Candidates(np.tile(np.arange(4), (4, 1)), scores, np.float32([0, 3, 0, 0]))
+    docs, has_more = found.ranking(np.arange(6, 10), 3)
+    assert docs.tolist() == [[1, 2, 3], [1, 2, 7], [2, 8, 8], [9, 9, 9]]
+    assert has_more.tolist() == [True, True, False, False]

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from placevault.llm import queries
+from placevault.llm import lanes, queries
 from placevault.llm.merge_ranks import merge_ranks
 from placevault.llm.packing import pack_documents, to_sequences
 from placevault.llm.tokens import N_TERMS, Encoder
@@ -115,6 +115,23 @@ def test_a_seed_finds_its_only_neighbour_in_another_shard(spark):
     assert order[::2] == order[1::2]
 
 
+def test_a_search_collects_a_bounded_ranking_however_many_shards_answer(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(400)])
+    seeds, found = np.arange(0, 400, 4), {}
+
+    def search_twice(search, lengths, window):
+        for limit in (10**6, 500):
+            monkeypatch.setattr(lanes, "CANDIDATES_AT_ONCE", limit)
+            found[limit] = search(seeds, np.arange(400) % 4 > 0)
+        return [np.arange(400)]
+
+    monkeypatch.setattr(lanes, "fill_lanes", search_twice)
+    pack_documents(docs, tokenizer_path(), 1, shard_bytes=20_000)
+    assert found[500].docs.size == 500
+    assert (found[500].docs == found[10**6].docs[:, :5]).all()
+    assert found[500].floor.all() and not found[10**6].floor.any()
+
+
 def test_a_rerun_in_other_batches_gives_the_same_packing(spark, set_conf):
     docs = documents(spark, [(n, prose(n % 2000 if n % 3 else "copy", 9)) for n in range(6000)])
 
