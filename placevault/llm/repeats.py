@@ -8,7 +8,8 @@ built column by column (``bwt``) through sequential files (``bwt_files``). A suf
 window's length with a neighbour starts a repeated window.
 
 An anchor with too many pieces for one task, such as one inside a very common line, is split by
-searching those pieces again with a longer anchor.
+searching those pieces again with a longer anchor. A Bloom filter keeps the texts that share nothing
+out of the shuffles.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,8 @@ from placevault.llm import arrays
 from placevault.llm.anchors import find_pieces
 from placevault.llm.bwt_files import build_transform, shared_windows
 from placevault.llm.frames import digest, stored, whole_text
-from placevault.operators.joins import lookup_join
+from placevault.operators.joins import lookup_join, possible_matches, sure_misses
+from placevault.operators.nested import compute_once
 from placevault.operators.schema import spare_names
 from placevault.runtime.scratch import Scratch
 
@@ -54,10 +56,13 @@ def remove_repeats(docs: DataFrame, window: int = 200, group_size: int = 2000) -
         merged = F.arrow_udf(_merge_spans, _SPAN_LIST)(F.sort_array("spans"))
         per_text = stored(listed.select(F.col("key").alias(key), merged.alias(found)))
 
-    joined = lookup_join(docs.withColumn(key, digest(content)), per_text, [key])
-    marked = joined.withColumn("spans", F.coalesce(found, F.array().cast(_SPAN_LIST)))
+    keyed, no_spans = compute_once(docs, {key: digest(content)}), F.array().cast(_SPAN_LIST)
+    whole = sure_misses(keyed, per_text, [key]).withColumns({"spans": no_spans, "kept": content})
+    suspects = possible_matches(keyed, per_text, [key])
+    joined = lookup_join(suspects, per_text, [key], stream_rows=True)
+    marked = joined.withColumn("spans", F.coalesce(found, no_spans))
     kept = F.arrow_udf(_without_spans, "binary")(content, "spans")
-    return marked.withColumn("kept", kept).drop(key, found)
+    return marked.withColumn("kept", kept).drop(found).unionByName(whole).drop(key)
 
 
 def _repeated_spans(
@@ -89,18 +94,21 @@ def _shared_pieces(
     texts: DataFrame, window: int, anchor_bytes: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """The pieces whose anchor occurs again, once per distinct text, and the periodic stretches."""
-    keyed = texts.select(digest(F.col("content")).alias("key"), "content")
+    keyed = compute_once(texts, {"key": digest(F.col("content"))})
     with Scratch(texts.sparkSession) as brief:
         places = stored(keyed.mapInArrow(partial(_locate, window, anchor_bytes), _PLACES), brief)
         shared = stored(places.groupBy("anchor").count().where("count > 1").drop("count"), brief)
-        candidates = lookup_join(places, shared, ["anchor"], "left_semi", split_by=["start"])
+        candidates = lookup_join(
+            places, shared, ["anchor"], "left_semi", split_by=["start"], stream_rows=True
+        )
         place = ["start", "length", "anchor", "lead"]
         counted = candidates.groupBy("key", *place).agg(F.count("*").alias("copies"))
         # Overlapping pieces compress well when they are stored in the order of their text.
         listed = F.sort_array(F.collect_list(F.struct(*place, "copies"))).alias("wanted")
         wanted = stored(counted.groupBy("key").agg(listed), brief)
 
-        needed = keyed.dropDuplicates(["key"]).join(wanted, "key")
+        suspects = possible_matches(keyed, wanted, ["key"])
+        needed = suspects.dropDuplicates(["key"]).join(wanted, "key")
         echoes = places.where("echo > 0").selectExpr("key", "start", "start + echo AS end")
         return stored(needed.mapInArrow(_cut_pieces, _PIECES), scratch), stored(echoes, scratch)
 

@@ -12,10 +12,11 @@ import pytest
 from placevault.llm import queries
 from placevault.llm.anchors import find_pieces
 from placevault.llm.bwt import GAP, Segment, insert_columns, with_owners
-from placevault.llm.bwt_files import build_transform
+from placevault.llm.bwt_files import build_transform, shared_windows
 from placevault.llm.repeats import remove_repeats
 from placevault.runtime.scratch import Scratch
 from tests.llm.corpus import documents, given_folder, given_rows, odd_rows, prose
+from tests.support.execution import records_moved
 from tests.support.rows import assert_rows, table
 
 
@@ -78,6 +79,25 @@ def test_the_strings_come_back_from_the_transform_files_alone(spark):
     }
 
 
+def test_equal_pieces_share_one_string_of_the_transform(spark):
+    contents = [b"abcdefgh"] * 30 + [b"abcdefXY", b"ab345678"]
+    pieces = [(bytes([n]), 7, n, 0, content) for n, content in enumerate(contents)]
+    given = table(spark, "key binary, anchor long, start long, lead long, content binary", pieces)
+    with Scratch(spark) as scratch:
+        transform = build_transform(given, scratch)
+        assert {len(record.lcp) for record in transform.collect()} == {3}
+        expected = [(bytes([n]), n, n + 8) for n in range(30)] + [(bytes([30]), 30, 36)]
+        assert_rows(shared_windows(transform, 5, scratch), expected)
+
+
+def test_texts_that_share_nothing_are_not_shuffled(spark, nothing_is_small):
+    rows = [(n, random.Random(n % 199).randbytes(10_000).hex()) for n in range(200)]
+    with records_moved(spark) as moved:
+        cleaned = remove_repeats(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in cleaned if not row.kept) == [0, 199]
+    assert moved["shuffled_bytes"] < sum(len(text) for _, text in rows)
+
+
 def test_files_are_read_whole_whatever_the_session_says_about_their_size(spark, set_conf):
     set_conf("spark.sql.files.maxRecordsPerFile", 100)
     set_conf("spark.sql.files.maxPartitionBytes", 2**14)
