@@ -43,11 +43,15 @@ from placevault.places.schema import (
 )
 from placevault.runtime import filesystem
 from placevault.runtime.scratch import Scratch
+from placevault.runtime.settings import session_setting
 from placevault.runtime.threads import side_by_side
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 from placevault.sources.switchover import KeyedTable
 
+# A task that meets more brands than this sorts its remaining rows, spilling them if need be.
+_OPEN_FILES_PER_TASK = 16
+
 
 def publish_classic_long_table(
     spark: SparkSession,
@@ -94,7 +98,7 @@ def publish_classic_long_table(
         sealed = seal_addresses(identified(blocks), store.read())
         located = with_classic_province(sealed, provinces or belgian_provinces(spark))
         rows = long_table.classic_rows(located, services)
-        rows_written = files.write_partitioned(rows, location, BRAND).count()
+        rows_written = _write_long_table(rows, location).count()
     counts = {**parsed.counts(), "rows_merged": rows_merged, "rows_written": rows_written}
     return report("classic long table", spark.read.schema(rows.schema).parquet(output), **counts)
 
@@ -148,7 +152,7 @@ def publish_lossless_long_table(
         )
         sealed = seal_addresses(blocks, store.read())
         located = with_province(sealed, provinces or belgian_provinces(spark))
-        table = files.write_partitioned(long_table.lossless_rows(located, services), output, BRAND)
+        table = _write_long_table(long_table.lossless_rows(located, services), output)
     return report("lossless long table", table, **counts, rows_written=table.count())
 
 
@@ -264,6 +268,13 @@ def _load_latest(
     return screened.where(~is_invalid()).select(*fields, BRAND), counts.first().asDict()
 
 
+def _write_long_table(rows: DataFrame, path: str) -> DataFrame:
+    """Send each row straight to its brand's file, so that no task holds its rows to sort them."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with session_setting(rows.sparkSession, setting, _OPEN_FILES_PER_TASK):
+        return files.write_partitioned(rows, path, BRAND)
+
+
 def _write_places(
     records: DataFrame, output: str, keys: str, provinces: RangeTable | None, **counts: int
 ) -> JobResult:

@@ -212,7 +212,9 @@ def _open_distinct_tokens(
     keyed = attach_keys(counted.drop("_n_rows"), keys, on, [_TOKENS], how)
     texts = _open_tokens(keyed, _by_field(_TOKENS, fields), token_format)
     hot_tokens = partial(hot_keys_by_count, counted, [on, _TOKENS], "_n_rows")
-    opened = lookup_join(df.select("*", tokens), texts, [on, _TOKENS], how, hot_keys=hot_tokens)
+    opened = lookup_join(
+        df.select("*", tokens), texts, [on, _TOKENS], how, hot_keys=hot_tokens, stream_rows=True
+    )
     return opened.select(*df.columns, _TEXTS)
 
 

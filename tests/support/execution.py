@@ -28,7 +28,10 @@ def largest_task_share(df: DataFrame) -> float:
 
 @contextmanager
 def records_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the records its jobs ``read`` and ``shuffled``, and ``shuffled_bytes``."""
+    """After the block, the records its jobs ``read`` and ``shuffled``, and ``shuffled_bytes``.
+
+    ``task_memory`` is the most bytes that one task held for sorting, joining and grouping.
+    """
     context, java, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     with TemporaryDirectory() as folder:
         plain = context.getConf().set("spark.eventLog.compress", "false")
@@ -52,6 +55,7 @@ def records_moved(spark: SparkSession) -> Iterator[Counter]:
                     written = task["Shuffle Write Metrics"]
                     moved["shuffled"] += written["Shuffle Records Written"]
                     moved["shuffled_bytes"] += written["Shuffle Bytes Written"]
+                    moved["task_memory"] = max(moved["task_memory"], task["Peak Execution Memory"])
 
 
 def snapshot(folder: Path | str) -> dict[Path, bytes]:
