@@ -2,7 +2,8 @@
 
 The targets are sorted into ever finer map cells. Each cell has a bounding box in space and one real
 target. A search descends level by level: the real targets give it a distance to beat, and it only
-enters cells whose box lies nearer than that. Each level is one equi-join on the parent cell.
+enters cells whose box lies nearer than that. Each level is one equi-join on the parent cell, which
+brings all its children in one row, so those that a sibling rules out are never shuffled.
 """
 
 from itertools import count
@@ -42,28 +43,31 @@ def nearest_targets(points: DataFrame, targets: DataFrame, target_id: str) -> Da
             placed = unplaced.withColumn("cell", _cell(level))
             cells = scratch.materialise(_summarise(placed))
             visits = scratch.materialise(_visit(searches, cells))
-            found.append(visits.select(*POSITION, "best"))
-            searches = visits.where("is_open").drop("is_open").withColumnRenamed("cell", "parent")
+            found.append(visits.where("size(open) = 0").drop("open"))
+            searches = visits.select(*POSITION, "best", F.explode("open").alias("parent"))
             if searches.isEmpty():
                 break
             sizes = cells.where("n > 1").select("cell", (F.col("n") <= _LEAF_SIZE).alias("is_leaf"))
             inside = lookup_join(placed.drop("parent", "is_leaf"), sizes, ["cell"], "inner")
             unplaced = scratch.materialise(inside.withColumnRenamed("cell", "parent"))
 
-        best = union_all(found).groupBy(*POSITION).agg(F.min("best").alias("best"))
         angle = 2 * F.asin(F.least(F.col("best.chord") / 2, F.lit(1.0)))
         distance = (EARTH_RADIUS_KM * angle).alias("distance_km")
-        return materialise(best.select(*POSITION, "best.nearest", distance))
+        return materialise(union_all(found).select(*POSITION, "best.nearest", distance))
 
 
 def _at_root(positions: DataFrame) -> DataFrame:
+    return positions.withColumn("parent", F.lit(0).cast("long"))
+
+
+def _in_space(positions: DataFrame) -> DataFrame:
+    """Add the point on the unit sphere, which is cheaper to compute again than to move."""
     latitude, longitude = map(F.radians, POSITION)
     return positions.withColumns(
         {
             "x": F.cos(latitude) * F.cos(longitude),
             "y": F.cos(latitude) * F.sin(longitude),
             "z": F.sin(latitude),
-            "parent": F.lit(0).cast("long"),
         }
     )
 
@@ -75,7 +79,8 @@ def _cell(level: int) -> Column:
 
 
 def _summarise(placed: DataFrame) -> DataFrame:
-    return placed.groupBy("parent", "cell").agg(
+    by_cell = _in_space(placed).groupBy("parent", "cell")
+    return by_cell.agg(
         F.count("*").alias("n"),
         F.min(F.struct("nearest", *_AXES)).alias("target"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
@@ -84,24 +89,27 @@ def _summarise(placed: DataFrame) -> DataFrame:
 
 
 def _visit(searches: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each search's best target so far, and the cells that may still hold a better one."""
-
-    def norm(offset: str) -> Column:
-        return F.expr(f"sqrt({' + '.join(f'pow({offset}, 2)'.format(axis) for axis in _AXES)})")
-
-    offer = F.struct(norm("{0} - target.{0}").alias("chord"), "target.nearest")
-    earlier = F.col("best") if "best" in searches.columns else offer
-    probes = lookup_join(searches, cells, ["parent"], "inner", split_by=POSITION).select(
-        *POSITION,
-        *_AXES,
-        "cell",
-        F.least(offer, earlier).alias("offer"),
-        norm("greatest(low_{0} - {0}, {0} - high_{0}, 0)").alias("to_box"),
-    )
-    is_open = F.col("to_box") < F.col("best.chord") - _TOLERANCE
-    holds_best = F.expr("offer = best AND to_box <= best.chord")
-    return (
-        probes.withColumn("best", F.min("offer").over(Window.partitionBy(*POSITION)))
-        .where(is_open | holds_best)
-        .select(*POSITION, *_AXES, "cell", "best", is_open.alias("is_open"))
+    """A row per search: its ``best`` target so far and the ``open`` cells that may beat it."""
+
+    def norm(offset: str) -> str:
+        return f"sqrt({' + '.join(f'pow({offset}, 2)'.format(axis) for axis in _AXES)})"
+
+    chord = norm("{0} - child.target.{0}")
+    to_box = norm("greatest(child.low_{0} - {0}, {0} - child.high_{0}, 0)")
+    child = F.struct(*cells.drop("parent", "n").columns)
+    families = cells.groupBy("parent").agg(F.collect_list(child).alias("children"))
+    met = _in_space(lookup_join(searches, families, ["parent"], "inner", split_by=POSITION))
+
+    offers = f"transform(children, child -> struct({chord} AS chord, child.target.nearest))"
+    offer = F.array_min(F.expr(offers))
+    offered = met.withColumn("best", F.least(offer, "best") if "best" in met.columns else offer)
+    near = f"filter(children, child -> {to_box} < best.chord - {_TOLERANCE})"
+    boxes = F.expr(f"transform({near}, child -> struct(child.cell, {to_box} AS to_box))")
+    merged = (
+        offered.select(*POSITION, "best", boxes.alias("boxes"))
+        .repartition(*POSITION)
+        .groupBy(*POSITION)
+        .agg(F.min("best").alias("best"), F.flatten(F.collect_list("boxes")).alias("boxes"))
     )
+    still_near = f"filter(boxes, box -> box.to_box < best.chord - {_TOLERANCE})"
+    return merged.selectExpr(*POSITION, "best", f"{still_near}.cell AS open")
