@@ -1,6 +1,7 @@
 """Scores against context-tree weighting by its recursive definition, in exact fractions."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -13,6 +14,7 @@ from placevault.llm import queries
 from placevault.llm.context_tree import gram_probabilities
 from placevault.llm.language_model import score_texts
 from tests.llm.corpus import documents, given_folder, given_rows, lower_words, odd_rows, prose
+from tests.support.execution import records_moved
 from tests.support.rows import table
 
 
@@ -96,6 +98,25 @@ def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     assert score_texts(documents(spark, []), F.lit(True), depth=1).collect() == []
 
 
+def test_grams_are_not_shuffled_one_by_one_for_every_block(spark, nothing_is_small):
+    text = random.Random(0).randbytes(1000).hex()
+    n_grams = len({text[at : at + 3] for at in range(len(text))})
+    docs = documents(spark, [(n, text) for n in range(300)])
+    with records_moved(spark) as moved:
+        scored = score_texts(docs, F.lit(True), depth=2, block_bytes=2000).collect()
+    assert len(scored) == 300 and len({row.score for row in scored}) == 1
+    assert moved["shuffled"] < 300 * n_grams / 2
+
+
+def test_scores_do_not_depend_on_parts_and_waves(spark, monkeypatch):
+    texts = [prose(n, 3) for n in range(12)]
+    monkeypatch.setattr("placevault.llm.language_model._STORED_BYTES_PER_PART", 500)
+    monkeypatch.setattr("placevault.llm.language_model._STORED_BYTES_PER_WAVE", 100)
+    docs = documents(spark, list(enumerate(texts)))
+    scored = sorted(score_texts(docs, F.col("doc_id") < 4, 1, block_bytes=40).collect())
+    assert [row.score for row in scored] == pytest.approx(plain_scores(texts[:4], texts, 1))
+
+
 def test_the_query_looks_five_bytes_back(spark, tmp_path):
     rows = [(n, ["xabcd1", "yabcd2"][n % 2]) for n in range(200)]
     docs = documents(spark, [*rows, (None, "xabcd2")])
