@@ -1,5 +1,7 @@
 """Lanes that compete for neighbours, against scoring every unused document at every choice."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -46,6 +48,27 @@ def test_every_choice_is_the_best_unused_document_of_all_shards(monkeypatch, n_b
         unused[doc] = False
 
 
+def test_a_search_by_long_seeds_is_exact_and_takes_less_memory_than_their_terms():
+    draw = np.random.default_rng(0)
+    holds = draw.random((200, 50_000)) < 1 / np.arange(1, 50_001)
+    impacts = np.float32(holds * draw.integers(1, 9, holds.shape))
+    shard = IndexShard.of(np.arange(200), *np.nonzero(holds), impacts[holds])
+    asks = draw.random((100, 50_000)) < 0.1
+    terms = np.tile(np.int32(np.nonzero(asks)[1]), 30)
+    terms_from = arrays.offsets_of(np.tile(asks.sum(axis=1), 30))
+
+    tracemalloc.start()
+    try:
+        found = shard.search(terms, terms_from, np.ones(200, bool), 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    scores = np.tile(asks @ impacts.T, (30, 1))
+    assert (found.scores == np.take_along_axis(scores, found.docs, axis=1)).all()
+    assert (np.sort(found.scores) == np.sort(scores)[:, -5:]).all()
+    assert peak < terms.nbytes
+
+
 def test_a_ranking_holds_only_sure_neighbours_and_says_when_there_may_be_more():
     scores = np.float32([[1, 5, 5, 2], [1, 5, 3, 2], [0, 0, 4, 0], [0, 0, 0, 0]])
     found = Candidates(np.tile(np.arange(4), (4, 1)), scores, np.float32([0, 3, 0, 0]))
