@@ -2,6 +2,7 @@
 
 import json
 import os
+import pickle
 import random
 import re
 import zlib
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from placevault.llm import lanes, queries
+from placevault.llm import lanes, queries, tokens
 from placevault.llm.merge_ranks import merge_ranks
 from placevault.llm.packing import pack_documents, to_sequences
 from placevault.llm.tokens import N_TERMS, Encoder
@@ -132,6 +133,58 @@ def test_a_search_collects_a_bounded_ranking_however_many_shards_answer(spark, m
     assert found[500].floor.all() and not found[10**6].floor.any()
 
 
+def test_long_seeds_are_sent_in_bounded_blocks_and_find_the_same_neighbours(spark, monkeypatch):
+    docs = documents(spark, [(n, f"{prose(n % 90, 300)} {prose(-n, 100)}") for n in range(180)])
+    broadcast, sent, found = spark.sparkContext.broadcast, [], []
+
+    def measure(value):
+        sent[-1].append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    def search_twice(search, lengths, window):
+        monkeypatch.setattr(spark.sparkContext, "broadcast", measure)
+        for n_words in (10**6, 10**4):
+            monkeypatch.setattr("placevault.llm.packing._WORDS_PER_BLOCK", n_words, raising=False)
+            sent.append([])
+            found.append(search(np.arange(90), np.arange(180) >= 90))
+        monkeypatch.undo()
+        return [np.arange(180)]
+
+    monkeypatch.setattr(lanes, "fill_lanes", search_twice)
+    pack_documents(docs, tokenizer_path(), 1, shard_bytes=50_000)
+    assert max(sent[1]) < 4 * 10**4 < max(sent[0])
+    for candidates in found:
+        assert candidates.docs[:, 0].tolist() == list(range(90, 180))
+        assert (np.sort(candidates.docs[:, :90]) == np.arange(90, 180)).all()
+        assert not candidates.floor.any()
+
+
+def test_only_tasks_hold_the_candidates(spark, monkeypatch):
+    rows = [(n, prose(n, 10)) for n in range(60)]
+    caller, from_ranking = os.getpid(), lanes.Candidates.from_ranking.__func__
+
+    def rank_elsewhere(cls, docs, has_more):
+        if os.getpid() == caller:
+            raise AssertionError("the calling process was sent the candidates")
+        return from_ranking(cls, docs, has_more)
+
+    monkeypatch.setattr(lanes.Candidates, "from_ranking", classmethod(rank_elsewhere))
+    pieces = pack_documents(documents(spark, rows), tokenizer_path(), 1, 64, shard_bytes=20_000)
+    check_pieces(pieces.collect(), rows, 64)
+
+
+def test_only_tasks_load_the_tokenizer(spark, monkeypatch):
+    rows, caller, load = [(1, "a few words")], os.getpid(), tokens._load
+
+    def load_elsewhere(definition):
+        if os.getpid() == caller:
+            raise AssertionError("the calling process loaded the tokenizer")
+        return load(definition)
+
+    monkeypatch.setattr(tokens, "_load", load_elsewhere)
+    check_pieces(pack_documents(documents(spark, rows), tokenizer_path(), 1).collect(), rows, 2048)
+
+
 def test_a_rerun_in_other_batches_gives_the_same_packing(spark, set_conf):
     docs = documents(spark, [(n, prose(n % 2000 if n % 3 else "copy", 9)) for n in range(6000)])
 
