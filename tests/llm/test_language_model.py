@@ -108,6 +108,16 @@ def test_grams_are_not_shuffled_one_by_one_for_every_block(spark, nothing_is_sma
     assert moved["shuffled"] < 300 * n_grams / 2
 
 
+def test_words_are_not_shuffled_one_by_one_for_every_block(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("placevault.llm.language_model._STORED_BYTES_PER_PART", 4000)
+    texts = [" ".join(map(str, range(20 * n, 20 * n + 2000))) for n in range(50)]
+    docs = documents(spark, list(enumerate(texts)))
+    with records_moved(spark) as moved:
+        scored = sorted(score_texts(docs, F.col("doc_id") < 40, 0, block_bytes=2000).collect())
+    assert list(map(baseline_of, scored)) == list(plain_baselines(texts[:40], texts))
+    assert moved["shuffled"] < 50 * 2000 / 10
+
+
 def test_scores_do_not_depend_on_parts_and_waves(spark, monkeypatch):
     texts = [prose(n, 3) for n in range(12)]
     monkeypatch.setattr("placevault.llm.language_model._STORED_BYTES_PER_PART", 500)
