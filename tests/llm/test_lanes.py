@@ -1,6 +1,7 @@
 """Lanes that compete for neighbours, against scoring every unused document at every choice."""
 
 import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -69,6 +70,42 @@ def test_a_search_by_long_seeds_is_exact_and_takes_less_memory_than_their_terms(
     assert peak < terms.nbytes
 
 
+def search_one_shard(impacts, asks, unused, n_best):
+    """Checks a search against the product of all seeds with all documents."""
+    shard = IndexShard.of(np.arange(len(impacts)), *np.nonzero(impacts), impacts[impacts > 0])
+    asked = np.nonzero(asks)[1], arrays.offsets_of(asks.sum(axis=1))
+    found, scores = shard.search(*asked, unused[shard.docs], n_best), asks @ impacts.T
+    best = np.sort(scores[:, unused])[:, -n_best:]
+    assert unused[found.docs].all() and np.diff(np.sort(found.docs)).all()
+    assert (found.scores == np.take_along_axis(scores, found.docs, axis=1)).all()
+    assert (np.sort(found.scores) == best).all()
+    assert (found.floor == best[:, 0] * (unused.sum() > n_best)).all()
+
+
+def test_the_common_words_of_small_languages_are_not_added_one_match_at_a_time():
+    draw = np.random.default_rng(0)
+    own_words = np.arange(3000)[:, None] % 6 == np.arange(600) % 6
+    holds = draw.random(own_words.shape) < np.where(own_words, 0.25, 0.002)
+    holds[:, 0] = draw.random(3000) < 0.5
+    impacts, unused = np.float32(holds * draw.integers(1, 9, holds.shape)), np.arange(3000) >= 900
+
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        search_one_shard(impacts, holds[~unused], unused, 20)
+    n_matches = holds[unused].sum(axis=0) @ holds[~unused].sum(axis=0)
+    assert 0 < sum(len(call.args[1]) for call in add.at.call_args_list) < n_matches / 4
+
+
+@pytest.mark.parametrize("n_docs, n_seeds, n_best", [(1, 1, 1), (200, 256, 70), (70, 255, 1000)])
+@pytest.mark.parametrize("held, asked", [(0, 0.3), (0.3, 0), (1, 1), (0.3, 0.3)])
+def test_a_search_is_exact_in_small_steps(monkeypatch, n_docs, n_seeds, n_best, held, asked):
+    monkeypatch.setattr(lanes, "_TERMS_AT_ONCE", 2000)
+    monkeypatch.setattr("placevault.llm.seed_scores._MATRIX_CELLS", 500)
+    monkeypatch.setattr("placevault.llm.seed_scores._SCORES_AT_ONCE", 3000)
+    draw = np.random.default_rng(0)
+    impacts, asks = np.float32(draw.random((n_docs, 40)) < held), draw.random((n_seeds, 40)) < asked
+    search_one_shard(impacts, asks, np.arange(n_docs) % 5 != 1, n_best)
+
+
 def test_a_ranking_holds_only_sure_neighbours_and_says_when_there_may_be_more():
     scores = np.float32([[1, 5, 5, 2], [1, 5, 3, 2], [0, 0, 4, 0], [0, 0, 0, 0]])
     found = Candidates(np.tile(np.arange(4), (4, 1)), scores, np.float32([0, 3, 0, 0]))

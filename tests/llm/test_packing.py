@@ -159,6 +159,24 @@ def test_long_seeds_are_sent_in_bounded_blocks_and_find_the_same_neighbours(spar
         assert not candidates.floor.any()
 
 
+def test_the_index_shrinks_with_the_unused_documents_and_finds_them_all(spark, monkeypatch):
+    n_docs = 100 * spark.sparkContext.defaultParallelism
+    docs = documents(spark, [(n, f"shared {prose(n % (n_docs - 20), 30)}") for n in range(n_docs)])
+    n_shards = []
+
+    def search_thrice(search, lengths, window):
+        for first in (20, n_docs - 20, 20):
+            found = search(np.arange(20), np.arange(n_docs) >= first).docs
+            assert found[:, 0].tolist() == list(range(n_docs - 20, n_docs))
+            assert (np.sort(found[:, : n_docs - first]) == np.arange(first, n_docs)).all()
+            n_shards.append(search._table.count())
+        return [np.arange(n_docs)]
+
+    monkeypatch.setattr(lanes, "fill_lanes", search_thrice)
+    pack_documents(docs, tokenizer_path(), 1, shard_bytes=20_000)
+    assert 2 * n_shards[1] < n_shards[2] <= n_shards[0]
+
+
 def test_only_tasks_hold_the_candidates(spark, monkeypatch):
     rows = [(n, prose(n, 10)) for n in range(60)]
     caller, from_ranking = os.getpid(), lanes.Candidates.from_ranking.__func__
