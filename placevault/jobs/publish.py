@@ -43,15 +43,12 @@ from placevault.places.schema import (
 )
 from placevault.runtime import filesystem
 from placevault.runtime.scratch import Scratch
-from placevault.runtime.settings import session_setting
+from placevault.runtime.settings import unsorted_writes
 from placevault.runtime.threads import side_by_side
 from placevault.sources import files
 from placevault.sources.key_store import KeyStore
 from placevault.sources.switchover import KeyedTable
 
-# A task that meets more brands than this sorts its remaining rows, spilling them if need be.
-_OPEN_FILES_PER_TASK = 16
-
 
 def publish_classic_long_table(
     spark: SparkSession,
@@ -88,8 +85,8 @@ def publish_classic_long_table(
                 store.renew(blocks)
 
         parsed = _parse_feeds(spark, source, output, keys, quarantine, schemas, scratch)
-        blocks = scratch.materialise(long_table.classic_blocks(parsed.feeds, scratch))
-        services, _, rows_merged = side_by_side(
+        blocks = long_table.classic_blocks(parsed.feeds, scratch)
+        services, _, (rows_merged, rows_written) = side_by_side(
             spark,
             lambda: long_table.fit_services(blocks),
             store_keys,
@@ -98,7 +95,7 @@ def publish_classic_long_table(
         sealed = seal_addresses(identified(blocks), store.read())
         located = with_classic_province(sealed, provinces or belgian_provinces(spark))
         rows = long_table.classic_rows(located, services)
-        rows_written = _write_long_table(rows, location).count()
+        _write_long_table(rows, location)
     counts = {**parsed.counts(), "rows_merged": rows_merged, "rows_written": rows_written}
     return report("classic long table", spark.read.schema(rows.schema).parquet(output), **counts)
 
@@ -270,8 +267,7 @@ def _load_latest(
 
 def _write_long_table(rows: DataFrame, path: str) -> DataFrame:
     """Send each row straight to its brand's file, so that no task holds its rows to sort them."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    with session_setting(rows.sparkSession, setting, _OPEN_FILES_PER_TASK):
+    with unsorted_writes(rows.sparkSession):
         return files.write_partitioned(rows, path, BRAND)
 
 

@@ -16,6 +16,7 @@ from placevault.functions.digests import fingerprint
 from placevault.operators.joins import lookup_join
 from placevault.operators.nested import compute_once
 from placevault.runtime.scratch import Scratch
+from placevault.runtime.settings import unsorted_writes
 from placevault.runtime.sizing import hot_keys_by_count
 
 REST = "_rest"
@@ -63,13 +64,14 @@ def count_twins(df: DataFrame, likeness: Column, scratch: Scratch) -> DataFrame:
 
 
 def split_by_twins(
-    df: DataFrame, likeness: Column, twins: DataFrame
+    df: DataFrame, likeness: Column, twins: DataFrame, stored_at: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``likeness`` is null or unique, and those that share it with another row.
 
     With a cheap hash as the likeness, a costly comparison need only look at the second part.
     ``twins`` is the result of :func:`count_twins`. Both parts come from one join, so a plan that
-    uses both shuffles the rows at most once.
+    uses both shuffles the rows at most once, but runs the join for each. Given a new location in
+    ``stored_at``, it runs once and each part is read from a folder of its own there.
     """
     joined = lookup_join(
         df.withColumn(LIKENESS, likeness),
@@ -78,4 +80,13 @@ def split_by_twins(
         hot_keys=lambda: hot_keys_by_count(twins, [LIKENESS], "count"),
     )
     flagged = compute_once(joined, {"_twin": F.isnotnull("_found")}).drop(LIKENESS, "_found")
+    if stored_at:
+        with unsorted_writes(df.sparkSession):
+            flagged.write.parquet(stored_at, partitionBy="_twin")
+        flagged = df.sparkSession.read.schema(flagged.schema).parquet(stored_at)
     return flagged.where("NOT _twin").drop("_twin"), flagged.where("_twin").drop("_twin")
+
+
+def alone_folder(stored_at: str) -> str:
+    """The folder that holds the first part of :func:`split_by_twins` as a table of its own."""
+    return f"{stored_at}/_twin=false"

@@ -14,6 +14,7 @@ There are two sets of rules:
 """
 
 import operator
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,8 @@ from placevault.functions.arrays import (
     has_entries,
     length,
 )
-from placevault.operators.dedup import count_twins, split_by_twins
+from placevault.functions.text import non_blank
+from placevault.operators.dedup import alone_folder, count_twins, split_by_twins
 from placevault.operators.encoding import Vocabulary
 from placevault.operators.nested import (
     compute_once,
@@ -43,11 +45,13 @@ from placevault.places.schema import (
     LISTS,
     LONGITUDE,
     PARTNERS,
+    PLACE_ID,
     POSTAL_CODE,
     RECORD,
     SERVICES,
 )
 from placevault.runtime.scratch import Scratch
+from placevault.runtime.settings import task_per_file
 
 _CLOSURE_FIELDS = ("from", "till")
 _HOURS_FIELDS = ("date", "opens", "closes")
@@ -108,7 +112,7 @@ def classic_lists(feeds: Feeds) -> dict[str, Column]:
 
 
 def classic_blocks(feeds: Feeds, scratch: Scratch) -> DataFrame:
-    """Blocks under the classic rules, from feeds that are read more than once.
+    """Blocks under the classic rules, stored in ``scratch``. The feeds are read twice.
 
     Equal rows count once, except in a feed that has no list to expand. Two records can only share
     rows if they are equal outside their lists. Just those few are shuffled, expanded and
@@ -124,14 +128,27 @@ def classic_blocks(feeds: Feeds, scratch: Scratch) -> DataFrame:
     lists = {f"_{name}": entries for name, entries in classic_lists(feeds).items()}
     records = compute_once(merged, lists).drop(*LISTS).withColumnsRenamed(dict(zip(lists, LISTS)))
     yields_rows = reduce(operator.and_, map(has_entries, LISTS))
-    alone, overlapping = split_by_twins(records.where(yields_rows), likeness, twins)
+    spark, path = merged.sparkSession, scratch.path(uuid.uuid4().hex)
+    alone, overlapping = split_by_twins(records.where(yields_rows), likeness, twins, stored_at=path)
+
     rows = explode_combinations(overlapping, LISTS).distinct()
-    return alone.unionByName(rows.withColumns({name: F.array(name) for name in LISTS}))
+    single_rows = rows.withColumns({name: F.array(name) for name in LISTS})
+    with task_per_file(spark):
+        single_rows.write.parquet(alone_folder(path), mode="append")
+    return spark.read.schema(alone.schema).parquet(alone_folder(path))
+
 
+def count_rows(blocks: DataFrame) -> tuple[int, int]:
+    """How many rows classic blocks stand for, and how many are published for them.
 
-def count_rows(blocks: DataFrame) -> int:
-    """The number of rows that the blocks stand for."""
-    return blocks.agg(F.sum(fan_out(*LISTS))).first()[0] or 0
+    Rows without a ``placeid`` are left out, and those with a service appear twice. A classic block
+    has either no blank service or no other, so its first one tells.
+    """
+    n_rows = fan_out(*LISTS)
+    n_forms = F.when(non_blank(F.get(SERVICES, 0)), 2).otherwise(1)
+    n_published = F.when(F.isnotnull(PLACE_ID), n_rows * n_forms)
+    merged, published = blocks.agg(F.sum(n_rows), F.sum(n_published)).first()
+    return merged or 0, published or 0
 
 
 def fit_services(blocks: DataFrame) -> Vocabulary:

@@ -1,10 +1,13 @@
 """Session settings that apply to one step only."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task that meets more folders than this sorts its remaining rows, spilling them if need be.
+_OPEN_FILES_PER_TASK = 16
+
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
@@ -15,3 +18,14 @@ def session_setting(spark: SparkSession, name: str, value: str | int | bool) ->
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send each row straight to its folder's file, so that no task holds its rows to sort them."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+
+
+def task_per_file(spark: SparkSession) -> AbstractContextManager[None]:
+    """Do not pack small files into one task. That suits rows which multiply once they are read."""
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return session_setting(spark, "spark.sql.files.openCostInBytes", whole_task)

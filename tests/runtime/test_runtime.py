@@ -8,8 +8,10 @@ import pytest
 
 from placevault.runtime import filesystem
 from placevault.runtime.scratch import CHECKPOINT_SETTING, Scratch
+from placevault.runtime.settings import task_per_file, unsorted_writes
 from placevault.runtime.sizing import find_hot_keys, spread
 from placevault.runtime.threads import side_by_side
+from tests.support.execution import records_moved
 from tests.support.rows import assert_rows, column
 
 
@@ -62,6 +64,24 @@ def test_only_a_middling_input_is_spread(spark):
     assert spread(large) is large
 
 
+def test_small_files_can_be_read_by_a_task_each(spark):
+    n_files = 3 * spark.sparkContext.defaultParallelism
+    with Scratch(spark) as scratch:
+        stored = scratch.materialise(spark.range(n_files, numPartitions=n_files))
+        with task_per_file(spark):
+            assert stored.select("id").rdd.getNumPartitions() == n_files
+        assert stored.select("id").rdd.getNumPartitions() < n_files
+
+
+def test_rows_can_be_written_to_their_folders_without_being_held(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS folder")
+    with Scratch(spark) as scratch:
+        with records_moved(spark) as moved, unsorted_writes(spark):
+            stored = scratch.materialise(rows, "folder")
+        assert moved["task_memory"] == 0
+        assert_rows(stored, rows)
+
+
 def test_steps_side_by_side_keep_their_order_and_their_failures(spark):
     assert side_by_side(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
