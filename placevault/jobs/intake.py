@@ -23,8 +23,9 @@ from placevault.places.schema import (
 from placevault.places.views import has_position
 from placevault.runtime import filesystem
 from placevault.runtime.scratch import Scratch
+from placevault.runtime.settings import unsorted_writes
 from placevault.sources import files
-from placevault.sources.quarantine import ScreenedTable, write_screened
+from placevault.sources.quarantine import OUTCOME, ScreenedTable, with_outcome, write_screened
 
 
 def load_feeds(
@@ -34,13 +35,15 @@ def load_feeds(
 
     Both tables are partitioned by brand and replaced. The result's breakdown has each brand's
     ``loaded`` and ``damaged`` lines. With ``strict``, only plain JSON objects are loaded.
+
+    The lines are parsed once into a scratch folder per outcome, so each table reads only its own.
     """
     filesystem.require_apart(spark, source, output, quarantine)
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, unsorted_writes(spark):
         parsed = read_feed_lines(spark, source, strict=strict).drop(CLOSURE_NOTES)
-        lines = scratch.materialise(parsed)
-        records = lines.where(~is_damaged()).select(*RECORD.names, BRAND)
-        rejected = lines.where(is_damaged()).select(RAW_LINE, BRAND).hint("rebalance")
+        lines = ScreenedTable(scratch.materialise(with_outcome(parsed, is_damaged()), OUTCOME))
+        records = lines.accepted.select(*RECORD.names, BRAND)
+        rejected = lines.quarantined.select(RAW_LINE, BRAND).hint("rebalance")
         loaded = files.write_partitioned(records, output, BRAND)
         damaged = files.write_partitioned(rejected, quarantine, BRAND)
     counts = _count_per_brand({"loaded": loaded, "damaged": damaged})

@@ -78,6 +78,42 @@ def test_a_feed_load_counts_and_keeps_its_damaged_lines(spark, tmp_path):
     assert_rows(result.breakdown, [("A", 1, 1), ("B", 1, 0)])
 
 
+def test_a_feed_load_reads_no_record_to_fill_its_quarantine(spark, tmp_path):
+    source = write_json_lines(tmp_path / "feeds", a=[*map(record, range(1000)), "text"])
+    with records_moved(spark) as moved:
+        result = intake.load_feeds(spark, source, f"{tmp_path}/out", f"{tmp_path}/damaged")
+    assert result.counts == {"loaded": 1000, "damaged": 1}
+    # A record is read to be parsed, to be stored by brand and to be counted.
+    assert moved["read"] < 3 * 1000 + 20
+
+
+@pytest.mark.parametrize(
+    ("sent", "ids", "damaged"),
+    [
+        (
+            ['{"placeId": 1}', '{"placeId": null}', "{}", "null", '{"placeId": 2', " \t"] * 2,
+            [1, None, None] * 2,
+            ["null", '{"placeId": 2'] * 2,
+        ),
+        (['{"placeId": 1}'], [1], []),
+        (["[]"], [], ["[]"]),
+        (["", " "], [], []),
+    ],
+    ids=["odd and repeated lines", "no damage", "only damage", "no line"],
+)
+def test_each_line_of_a_feed_ends_up_on_one_side(spark, tmp_path, sent, ids, damaged):
+    source, output, quarantine = (f"{tmp_path}/{name}" for name in ("feeds", "out", "damaged"))
+    (tmp_path / "feeds").mkdir()
+    (tmp_path / "feeds" / "007.json").write_text("\n".join(sent))
+    result = intake.load_feeds(spark, source, output, quarantine, strict=True)
+    assert result.counts == {"loaded": len(ids), "damaged": len(damaged)}
+    stored = files.read_partitioned(spark, output, "brand")
+    assert stored.columns == [*RECORD.names, "brand"]
+    assert_rows(stored.select("placeid", "brand"), [(place, "007") for place in ids])
+    set_aside = files.read_partitioned(spark, quarantine, "brand")
+    assert_rows(set_aside, [(text, "007") for text in damaged])
+
+
 def test_a_merge_shuffles_its_batch_and_not_the_table(spark, tmp_path, nothing_is_small):
     places = refresh.CurrentPlaces(spark, str(tmp_path))
     places.load_snapshot({"A": spark.range(20_000).toDF("placeid")})
