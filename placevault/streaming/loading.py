stream_protected_publish: parse each batch once

Symptom: The protected stream parsed many lines twice and ran extra stages over every batch, although the batch was cached.
Evidence: The key lookup started two jobs on the still empty cache at the same time, and they read 324,997 rows to parse 200,000 lines. Four more stages per batch only went over the cache again. The query read 2,590,116 rows in 59 stages.
Fix: Fill the cache in one job before the key lookup uses it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 989 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 11.37 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 3396 -> 3247 s, shuffle 8.84 -> 8.84 GB, spill 0.09 -> 0.70 GB, read 111.25 -> 68.11 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 558 -> 558 MB; with hot keys, at 1 GB of input CPU 939 -> 952 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 11.39 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 240 -> 240 MB.

@@ -122,6 +122,9 @@ class ProtectedStream(LineStream):
     def _append_sealed(self, lines: DataFrame, batch_id: int) -> None:
         screened = screen_lines(lines).drop("payload").persist()
         try:
+            # Fill the cache first. The key lookup reads the batch in two jobs at the same time,
+            # and each would parse every part that is not cached yet.
+            screened.select("line_id").write.format("noop").save(mode="overwrite")
             with self._store.keys_for(screened) as keys:
                 sealed = seal_addresses(screened.where(~is_invalid()), keys)
                 rejected = screened.where(is_invalid()).drop(*RECORD.names)
